@@ -1,12 +1,13 @@
 """Which table is built from which: the plain warehouse, and the star built from screened rows."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import gold, screening, silver
 from tillhouse.schemas import BRONZE, FEEDS, GOLD, SILVER, Feed
+from tillhouse.session import run_side_by_side
 from tillhouse.sources.feeds import FeedFolder
 
 Tables = Mapping[str, DataFrame]
@@ -61,6 +62,15 @@ WAREHOUSE_MODELS = _by_name(
     Model("fct_orders", GOLD, ("fct_order_items",), gold.fct_orders),
 )
 
+# The order in which Silver and Gold are built. The tables of a stage don't depend on each other.
+BUILD_STAGES = (
+    ("stg_pos_order_items", "stg_pos_orders", "stg_customers", "stg_catalog"),
+    ("dim_item",),
+    ("fct_order_items", "dim_customer", "dim_store", "dim_date"),
+    ("fct_orders",),
+)
+BUILT_TABLES = tuple(name for name, model in WAREHOUSE_MODELS.items() if model.layer != BRONZE)
+
 ACCEPTED_MODELS = _by_name(
     Model("listings", SILVER, ("catalog_feed",), screening.accepted_listings),
     Model("members", SILVER, ("loyalty_feed",), _latest_records),
@@ -88,6 +98,17 @@ class DerivedTables(Mapping[str, DataFrame]):
             self._planned[name] = self._given[name] if is_given else self._models[name].build(self)
         return self._planned[name]
 
+    def store(
+        self, spark: SparkSession, names: Collection[str], save: Callable[[str, DataFrame], DataFrame]
+    ) -> None:
+        """Compute the named models in dependency order; later readers get what ``save`` returns."""
+
+        def store_one(name: str) -> None:
+            self._planned[name] = save(name, self[name])
+
+        for stage in BUILD_STAGES:
+            run_side_by_side(spark, store_one, [name for name in stage if name in names])
+
     def __contains__(self, name: object) -> bool:
         return name in self._given or name in self._models
 
@@ -98,17 +119,17 @@ class DerivedTables(Mapping[str, DataFrame]):
         return len({*self._given, *self._models})
 
 
-def warehouse_tables(feeds: Tables) -> Tables:
+def warehouse_tables(feeds: Tables) -> DerivedTables:
     """Bronze, Silver and Gold over the feeds as they are, faults included."""
     return DerivedTables(feeds, WAREHOUSE_MODELS)
 
 
-def accepted_tables(feeds: Tables) -> Tables:
+def accepted_tables(feeds: Tables) -> DerivedTables:
     """The star over the accepted rows, which bad or resent rows neither block nor inflate."""
     return DerivedTables(feeds, ACCEPTED_MODELS)
 
 
-def load_warehouse(spark: SparkSession, data_dir: str) -> Tables:
+def load_warehouse(spark: SparkSession, data_dir: str) -> DerivedTables:
     return warehouse_tables(FeedFolder(spark, data_dir))
 
 
