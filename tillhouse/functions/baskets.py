@@ -42,6 +42,11 @@ def is_readable_basket(basket: Column) -> Column:
     )
 
 
+def has_return(basket: Column) -> Column:
+    """True if some token starts with a minus."""
+    return basket.rlike(r"(?:\A|\|) *+-")
+
+
 def loose_quantities(basket: Column) -> Column:
     """Every number that is followed by an x, read without splitting the basket into tokens."""
     return F.regexp_extract_all(basket, F.lit(QUANTITY_PATTERN), 1).try_cast("array<int>")

@@ -1,5 +1,6 @@
 """Which table is built from which: the plain warehouse, and the star built from screened rows."""
 
+from collections import ChainMap
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -119,6 +120,11 @@ class DerivedTables(Mapping[str, DataFrame]):
         return len({*self._given, *self._models})
 
 
+def with_replaced(tables: Tables, replacements: Tables) -> Tables:
+    """``tables`` with some of them swapped, without planning any of the others."""
+    return ChainMap(dict(replacements), tables)
+
+
 def warehouse_tables(feeds: Tables) -> DerivedTables:
     """Bronze, Silver and Gold over the feeds as they are, faults included."""
     return DerivedTables(feeds, WAREHOUSE_MODELS)

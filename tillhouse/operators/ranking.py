@@ -44,3 +44,8 @@ def with_rank(
     """Number the rows of each group from 1. ``order`` must have no ties."""
     counted = with_total_before(df, name, F.lit(1), order, by)
     return counted.withColumn(name, (F.col(name) + 1).cast("int"))
+
+
+def top_rows(df: DataFrame, name: str, order: Sequence[Column], count: int) -> DataFrame:
+    """The first ``count`` rows, numbered from 1. Each partition hands on only its own first ones."""
+    return df.orderBy(*order).limit(count).withColumn(name, F.row_number().over(Window.orderBy(*order)))
