@@ -4,6 +4,8 @@ Store times carry no zone. Nothing here passes through a zoned timestamp, which
 made during a daylight-saving gap of the session's time zone.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,10 @@ def parse_iso_time(text: Column) -> Column:
     return F.when(trimmed.rlike(_ISO_DATE_OR_TIME), trimmed.try_cast("timestamp_ntz"))
 
 
+def interval(length: timedelta) -> Column:
+    return F.make_dt_interval(secs=F.lit(length.total_seconds()))
+
+
 def day_of(time: Column | str) -> Column:
     return (F.col(time) if isinstance(time, str) else time).cast("date")
 

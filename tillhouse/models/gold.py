@@ -141,16 +141,11 @@ def transaction_lines(transactions: DataFrame, items: DataFrame) -> DataFrame:
     return shared.select(FCT_ORDER_ITEMS.columns)
 
 
-def order_totals() -> list[Column]:
-    """The aggregates that turn a transaction's lines into its order."""
-    return [
+def fct_orders(lines: DataFrame) -> DataFrame:
+    """One row per transaction. It is a return order only if every one of its lines is a return."""
+    return lines.groupBy(*HEADER_COLUMNS).agg(
         F.count("*").try_cast("int").alias("line_count"),
         F.sum("quantity").try_cast("int").alias("unit_count"),
         F.sum("line_revenue").try_cast(MONEY).alias("order_revenue"),
         F.bool_and("is_return").alias("is_return_order"),
-    ]
-
-
-def fct_orders(lines: DataFrame) -> DataFrame:
-    """One row per transaction. It is a return order only if every one of its lines is a return."""
-    return lines.groupBy(*HEADER_COLUMNS).agg(*order_totals())
+    )

@@ -45,34 +45,46 @@ def inspect_till_rows(till: DataFrame) -> DataFrame:
     return parsed.withColumn("fault", fault)
 
 
+def faulty_till_rows(till: DataFrame) -> DataFrame:
+    """The rows with a fault, unchanged, with that fault as their ``verdict``."""
+    faulty = inspect_till_rows(till).where(F.col("fault").isNotNull())
+    return faulty.select(*till.columns, F.col("fault").alias("verdict"))
+
+
+def as_transactions(inspected: DataFrame) -> DataFrame:
+    """Inspected rows as cleaned headers, each with its raw basket and its delivery date."""
+    return inspected.select(F.trim("tx_id").alias("tx_id"), *_transaction_columns())
+
+
 def sound_transactions(till: DataFrame) -> DataFrame:
-    """Every sound row, resends included, as a cleaned header with its basket and delivery date."""
-    sound = inspect_till_rows(till).where(F.col("fault").isNull())
-    header = silver.header_columns(F.col("sold_at"), F.col("store"))
-    return sound.select(*header, "items_sold", "delivered_on")
+    """Every sound row as a transaction, resends included."""
+    return as_transactions(inspect_till_rows(till).where(F.col("fault").isNull()))
 
 
-def accepted_transactions(till: DataFrame, *aggregates: Column) -> DataFrame:
-    """The accepted row of each transaction, in the columns of ``sound_transactions``.
+def accepted_transactions(till: DataFrame, **aggregates: Column) -> DataFrame:
+    """The accepted row of each id as a transaction, with the ``version`` by which it won.
 
     Versions are reduced inside every input partition before the one shuffle, which leaves the
     result partitioned by ``tx_id``. ``aggregates`` are computed over all sound rows of the id.
     """
-    sound = inspect_till_rows(till).where(F.col("fault").isNull())
     winner = F.max(F.struct(*TILL_VERSION_ORDER, "sold_at", "store")).alias("winner")
-    reduced = sound.groupBy(F.trim("tx_id").alias("key")).agg(winner, *aggregates)
-    extras = reduced.columns[2:]
-    _, *header = silver.header_columns(F.col("sold_at"), F.col("store"))
-    return reduced.select("key", "winner.*", *extras).select(
-        F.col("key").alias("tx_id"), *header, "items_sold", "delivered_on", *extras
+    return (
+        inspect_till_rows(till)
+        .where(F.col("fault").isNull())
+        .groupBy(F.trim("tx_id").alias("key"))
+        .agg(winner, *(column.alias(name) for name, column in aggregates.items()))
+        .select("key", "winner.*", *aggregates)
+        .withColumn("version", F.struct(*TILL_VERSION_ORDER))
+        .select(F.col("key").alias("tx_id"), *_transaction_columns(), "version", *aggregates)
     )
 
 
 def screen_till_rows(till: DataFrame) -> DataFrame:
-    """Every till row unchanged, with its ``verdict``: a fault, accepted or superseded."""
+    """Every till row unchanged and inspected, with its ``verdict``: a fault, accepted or superseded."""
     inspected = inspect_till_rows(till).withColumn("key", F.trim("tx_id"))
     order = [F.col(column).desc_nulls_last() for column in TILL_VERSION_ORDER]
-    return _with_verdict(inspected, "key", order).select(*till.columns, "verdict")
+    keys_only = till.select(F.trim("tx_id").alias("key"))
+    return _with_verdict(inspected, "key", order, keys_only).drop("key")
 
 
 def accepted_listings(catalog: DataFrame) -> DataFrame:
@@ -88,6 +100,10 @@ def screen_catalog_rows(catalog: DataFrame) -> DataFrame:
     return _with_verdict(inspected, "item_code", [F.col(column) for column in LISTING_ORDER])
 
 
+def _transaction_columns() -> list[Column | str]:
+    return [*silver.header_columns(F.col("sold_at"), F.col("store")), "items_sold", "delivered_on"]
+
+
 def _listing_fault() -> Column:
     return (
         F.when(text.is_missing(F.col("item_code")), "missing_code")
@@ -96,7 +112,9 @@ def _listing_fault() -> Column:
     )
 
 
-def _with_verdict(inspected: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    flagged = flag_first(inspected, [key], order, "wins", eligible=F.col("fault").isNull())
+def _with_verdict(
+    inspected: DataFrame, key: str, order: list[Column], keys_only: DataFrame | None = None
+) -> DataFrame:
+    flagged = flag_first(inspected, [key], order, "wins", F.col("fault").isNull(), keys_only)
     verdict = F.coalesce("fault", F.when(F.col("wins"), ACCEPTED).otherwise(SUPERSEDED))
     return flagged.withColumn("verdict", verdict).drop("fault", "wins")

@@ -72,10 +72,9 @@ def latest_records(records: DataFrame) -> DataFrame:
 
 
 def header_columns(sold_at: Column, store: Column) -> list[Column]:
-    """The cleaned header of a till row whose time and store JSON are already parsed."""
+    """The cleaned time, contact and store of a till row whose time and JSON are already parsed."""
     contact = text.normalize_email(F.col("customer_contact"))
     return [
-        F.trim("tx_id").alias("tx_id"),
         sold_at.alias("sale_timestamp"),
         contact.alias("customer_contact"),
         text.classify_contact(contact).alias("contact_type"),
@@ -87,7 +86,8 @@ def stg_pos_orders(till: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One header per till row: its id, time, contact and store."""
     parsed = till.withColumn("store", stores.parse_store(F.col("store_metadata")))
     sold_at = times.parse_sale_time(F.col("sale_timestamp"))
-    return parsed.select(*header_columns(sold_at, F.col("store")), *keep)
+    header = header_columns(sold_at, F.col("store"))
+    return parsed.select(F.trim("tx_id").alias("tx_id"), *header, *keep)
 
 
 def basket_tokens(rows: DataFrame, keep: Sequence[Column | str]) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import day_of
+from tillhouse.functions.times import day_of, interval
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.skew import find_hot_keys
 
@@ -103,7 +103,7 @@ def merge_intervals(
         in_order = Window.partitionBy(*group).orderBy(start, end)
         reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            intervals.withColumn("_opens", F.col(start) > reach + _interval(gap))
+            intervals.withColumn("_opens", F.col(start) > reach + interval(gap))
             .withColumn("_run", F.count_if("_opens").over(in_order))
             .groupBy(*group, "_run")
             .agg(F.min(start).alias(start), F.max(end).alias(end), F.sum(weight).alias(weight))
@@ -123,7 +123,3 @@ def _carried_into_days(events: DataFrame, keys: Sequence[str], match: str) -> Da
 def _differs(value: str, window: WindowSpec) -> Column:
     """True on the first row of a window and wherever the value differs from the row before."""
     return ~F.lag(F.struct(value)).over(window).eqNullSafe(F.struct(value))
-
-
-def _interval(length: timedelta) -> Column:
-    return F.make_dt_interval(secs=F.lit(length.total_seconds()))

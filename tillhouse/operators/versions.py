@@ -26,19 +26,25 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 
 
 def flag_first(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], flag: str, eligible: Column
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    flag: str,
+    eligible: Column,
+    keys_only: DataFrame | None = None,
 ) -> DataFrame:
     """Keep every row and set ``flag`` on the first eligible one of each key, even among copies.
 
     The rows of a hot key first compete within the input partition they come from, and only the
-    winners of those heats meet in one task. ``eligible`` must not be null.
+    winners of those heats meet in one task. ``eligible`` must not be null. If ``df`` is costly to
+    compute, pass the same keys as ``keys_only`` for the hot ones to be found in.
     """
 
     def wins(contends: Column, *group: Column) -> Column:
         ranking = Window.partitionBy(*keys, *group).orderBy(contends.desc(), *order)
         return contends & (F.row_number().over(ranking) == 1)
 
-    is_hot = find_hot_keys(df, keys)
+    is_hot = find_hot_keys(df if keys_only is None else keys_only, keys)
     if is_hot is None:
         return df.withColumn(flag, wins(eligible))
     heat, won_heat = F.col("_heat"), F.col(flag)

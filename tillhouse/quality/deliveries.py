@@ -53,9 +53,7 @@ def held_back_tables(catalog: DataFrame, loyalty: DataFrame, till: DataFrame) ->
 def lateness_by_store(till: DataFrame) -> DataFrame:
     """How many days each store's transactions take to arrive, and how many are late or resent."""
     first, last = F.min("delivered_on"), F.max("delivered_on")
-    transactions = screening.accepted_transactions(
-        till, first.alias("arrived_on"), (first < last).alias("is_resent")
-    )
+    transactions = screening.accepted_transactions(till, arrived_on=first, is_resent=first < last)
     delay, count = F.col("delay"), F.col("transactions")
     histogram = transactions.groupBy(
         "store_id", F.date_diff("arrived_on", times.day_of("sale_timestamp")).alias("delay")

@@ -45,3 +45,8 @@ def run_side_by_side(
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Like ``run_side_by_side``, for actions that differ from each other."""
+    return run_side_by_side(spark, lambda action: action(), actions)

@@ -17,6 +17,7 @@ from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import ddl_of, literal_rows
 from tillhouse.sources.filesystem import Location
@@ -28,11 +29,16 @@ _UNPARTITIONED = ""
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's entry in the manifest. ``folders`` lists, per partition, paths under the root."""
+    """A table's entry in the manifest.
+
+    ``folders`` lists, per partition, paths under the root. ``origin`` is whatever the job that
+    wrote the table uses to recognise the same inputs again.
+    """
 
     layer: str
     ddl: str
     folders: dict[str, list[str]]
+    origin: str | None = None
 
 
 class Warehouse(Mapping[str, DataFrame]):
@@ -67,9 +73,16 @@ class Warehouse(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.tables)
 
+    def require_published(self) -> None:
+        if self.version == 0:
+            raise FileNotFoundError(f"nothing has been published at {self.root.url}")
+
     def names_in(self, layer: str) -> list[str]:
         return sorted(name for name, table in self.tables.items() if table.layer == layer)
 
+    def origin(self, name: str) -> str | None:
+        return self.tables[name].origin if name in self else None
+
     def paths(self, table: StoredTable, partitions: Collection[str] | None = None) -> list[str]:
         """The Parquet folders of a table, or of some of its partitions."""
         return [
@@ -85,21 +98,14 @@ class Warehouse(Mapping[str, DataFrame]):
             return literal_rows(self.spark, [], table.ddl)
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
-    def rows_like(
-        self, name: str, like: DataFrame, partitions: Collection[str] | None = None
-    ) -> DataFrame:
-        """A table's rows in the given partitions; before its first write, an empty ``like``."""
-        if name not in self:
-            return literal_rows(self.spark, [], ddl_of(like))
-        return self.read(self.tables[name], partitions)
-
     def draft(self) -> "Draft":
         """Begin the next version."""
         return Draft(self)
 
-    def publish(self, tables: Mapping[str, StoredTable], notes: Mapping[str, Any]) -> None:
-        """Make written tables current. Fails if another writer has published in the meantime."""
-        version = self.version + 1
+    def publish(
+        self, version: int, tables: Mapping[str, StoredTable], notes: Mapping[str, Any]
+    ) -> None:
+        """Make written tables current. Fails if that version has been published in the meantime."""
         tables, notes = {**self.tables, **tables}, {**self.notes, **notes}
         entries = {name: asdict(table) for name, table in tables.items()}
         manifest = {"version": version, "tables": entries, "notes": notes}
@@ -128,17 +134,26 @@ class Draft:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._folder = f"{_version_prefix(warehouse.version + 1)}{uuid.uuid4().hex[:8]}"
+        self.version = warehouse.version + 1
+        self.folder = f"{_version_prefix(self.version)}{uuid.uuid4().hex[:8]}"
         self._tables: dict[str, StoredTable] = {}
         self.notes: dict[str, Any] = {}
 
-    def replace(
-        self, name: str, rows: DataFrame, layer: str, partition: Column | None = None
-    ) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, layer: str, origin: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as stored."""
-        self._tables[name] = StoredTable(layer, ddl_of(rows), self._write(name, rows, partition))
+        self._tables[name] = StoredTable(layer, ddl_of(rows), self._write(name, rows, None), origin)
         return self.read(name)
 
+    def replace_two(
+        self, rows: DataFrame, condition: Column, if_true: tuple[str, str], if_false: tuple[str, str]
+    ) -> None:
+        """Divide ``rows`` between two tables, each given as name and layer, in a single pass."""
+        labelled = rows.withColumn(_PARTITION_COLUMN, F.when(condition, "yes").otherwise("no"))
+        folders = self._write_labelled(f"{if_true[0]}-{if_false[0]}", labelled)
+        for label, (name, layer) in {"yes": if_true, "no": if_false}.items():
+            own = {_UNPARTITIONED: folders.get(label, [])}
+            self._tables[name] = StoredTable(layer, ddl_of(rows), own)
+
     def append(
         self,
         name: str,
@@ -146,39 +161,59 @@ class Draft:
         layer: str,
         partition: Column | None = None,
         dropping: Collection[str] = (),
-    ) -> None:
+    ) -> set[str]:
         """Add ``rows`` to a table, which first loses the partitions named in ``dropping``.
 
-        ``partition`` gives each row's partition as a non-null date or number.
+        ``partition`` gives each row's partition as a non-null date or number. Returns the
+        partitions that received rows.
         """
         earlier = self._warehouse.tables[name].folders if name in self._warehouse else {}
         folders = {part: list(paths) for part, paths in earlier.items() if part not in dropping}
-        for part, paths in self._write(name, rows, partition).items():
+        added = self._write(name, rows, partition)
+        for part, paths in added.items():
             folders.setdefault(part, []).extend(paths)
         self._tables[name] = StoredTable(layer, ddl_of(rows), folders)
+        return set(added)
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table as it will be once this draft is published."""
         table = self._tables.get(name) or self._warehouse.tables[name]
         return self._warehouse.read(table, partitions)
 
+    def added_to(self, name: str) -> DataFrame:
+        """The rows that this draft has written to a table, read back."""
+        table = self._tables[name]
+        own = [f for folders in table.folders.values() for f in folders if f.startswith(self.folder)]
+        return self._warehouse.read(StoredTable(table.layer, table.ddl, {_UNPARTITIONED: own}))
+
+    def rows_like(
+        self, name: str, like: DataFrame, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """As ``read``, but a table that doesn't exist yet is empty and has the columns of ``like``."""
+        if name in self._tables or name in self._warehouse:
+            return self.read(name, partitions)
+        return literal_rows(self._warehouse.spark, [], ddl_of(like))
+
     def withdraw(self, name: str) -> None:
         """Leave a table out of this version, so that its published content stays."""
         self._tables.pop(name, None)
 
     def publish(self) -> None:
-        self._warehouse.publish(self._tables, self.notes)
+        self._warehouse.publish(self.version, self._tables, self.notes)
 
     def _write(self, name: str, rows: DataFrame, partition: Column | None) -> dict[str, list[str]]:
-        folder = f"{self._folder}/{name}"
-        target = self._warehouse.root.child(folder)
         if partition is None:
-            rows.write.parquet(target.url)
+            folder = f"{self.folder}/{name}"
+            rows.write.parquet(self._warehouse.root.child(folder).url)
             return {_UNPARTITIONED: [folder]}
         # Rebalancing merges small partitions into few files and splits large ones across tasks.
         labelled = rows.withColumn(_PARTITION_COLUMN, partition.cast("string"))
-        balanced = labelled.hint("rebalance", _PARTITION_COLUMN)
-        balanced.write.partitionBy(_PARTITION_COLUMN).parquet(target.url)
+        return self._write_labelled(name, labelled.hint("rebalance", _PARTITION_COLUMN))
+
+    def _write_labelled(self, name: str, labelled: DataFrame) -> dict[str, list[str]]:
+        folder = f"{self.folder}/{name}"
+        target = self._warehouse.root.child(folder)
+        labelled.write.partitionBy(_PARTITION_COLUMN).parquet(target.url)
         prefix = f"{_PARTITION_COLUMN}="
         return {
             child.removeprefix(prefix): [f"{folder}/{child}"]
