@@ -4,6 +4,7 @@ The builders resolve no conflicts. A repeated transaction id or catalog code mul
 store with two addresses gets two, for the checks to find. ``screening`` removes such rows first.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -141,11 +142,15 @@ def transaction_lines(transactions: DataFrame, items: DataFrame) -> DataFrame:
     return shared.select(FCT_ORDER_ITEMS.columns)
 
 
-def fct_orders(lines: DataFrame) -> DataFrame:
-    """One row per transaction. It is a return order only if every one of its lines is a return."""
+def fct_orders(lines: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
+    """One row per transaction, with any further aggregates of its lines in ``also``.
+
+    It is a return order only if every one of its lines is a return.
+    """
     return lines.groupBy(*HEADER_COLUMNS).agg(
         F.count("*").try_cast("int").alias("line_count"),
         F.sum("quantity").try_cast("int").alias("unit_count"),
         F.sum("line_revenue").try_cast(MONEY).alias("order_revenue"),
         F.bool_and("is_return").alias("is_return_order"),
+        *also,
     )

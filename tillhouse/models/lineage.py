@@ -92,6 +92,7 @@ class DerivedTables(Mapping[str, DataFrame]):
         self._given = given
         self._models = models
         self._planned: dict[str, DataFrame] = {}
+        self._stored: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._planned:
@@ -99,6 +100,15 @@ class DerivedTables(Mapping[str, DataFrame]):
             self._planned[name] = self._given[name] if is_given else self._models[name].build(self)
         return self._planned[name]
 
+    def __contains__(self, name: object) -> bool:
+        return name in self._given or name in self._models
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(dict.fromkeys([*self._given, *self._models]))
+
+    def __len__(self) -> int:
+        return len({*self._given, *self._models})
+
     def store(
         self, spark: SparkSession, names: Collection[str], save: Callable[[str, DataFrame], DataFrame]
     ) -> None:
@@ -106,18 +116,14 @@ class DerivedTables(Mapping[str, DataFrame]):
 
         def store_one(name: str) -> None:
             self._planned[name] = save(name, self[name])
+            self._stored.add(name)
 
         for stage in BUILD_STAGES:
             run_side_by_side(spark, store_one, [name for name in stage if name in names])
 
-    def __contains__(self, name: object) -> bool:
-        return name in self._given or name in self._models
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(dict.fromkeys([*self._given, *self._models]))
-
-    def __len__(self) -> int:
-        return len({*self._given, *self._models})
+    def is_view(self, name: str) -> bool:
+        """True if reading the table computes it from its inputs."""
+        return name not in self._given and name not in self._stored
 
 
 def with_replaced(tables: Tables, replacements: Tables) -> Tables:

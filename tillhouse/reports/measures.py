@@ -2,16 +2,17 @@
 
 Each measure is made of *parts* that simply add up. A fact is summed to the grain of its foreign
 keys before it meets a dimension, so the guest customer or the busiest store reaches a join as a few
-rows. The two facts are summed apart and stacked, so no order's revenue counts once per line.
+rows. The two facts are stacked and never joined, so no order's revenue counts once per line.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_per, percent, total
-from tillhouse.models.lineage import Tables
+from tillhouse.models import gold
+from tillhouse.models.lineage import DerivedTables, Tables
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.versions import first_per_key
 from tillhouse.reports.slicing import DIMENSIONS, Selection, dimension_of, slice_star
@@ -77,13 +78,6 @@ def line_parts(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_fractional_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add each line's share of a purchase. Lines of return-only transactions have none."""
-    others = orders.where(~is_purchase().eqNullSafe(True)).select("tx_id", F.lit(0).alias("_share"))
-    share = F.coalesce("_share", "order_fraction")
-    return lines.join(others, "tx_id", "left").withColumn("fractional_orders", share).drop("_share")
-
-
 def totals(*names: str) -> list[Column]:
     """The aggregates that give the named measures, or parts, from rows that hold parts."""
 
@@ -104,25 +98,30 @@ def subtotal(parts: DataFrame, *by: Column | str, also: Sequence[Column] = ()) -
     return parts.groupBy(*by).agg(*totals(*held), *also)
 
 
-def measure_parts(star: Tables, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Partly summed rows with the dimension columns ``by`` and the parts of the named measures."""
+def fact_parts(star: Tables, names: Sequence[str]) -> DataFrame:
+    """Rows with the facts' keys that, between them, hold the parts of the named measures."""
     if unknown := set(names) - {*ORDER_MEASURES, *LINE_MEASURES}:
         raise ValueError(f"unknown measures: {sorted(unknown)}")
+    of_lines = [name for name in names if name in LINE_MEASURES]
+    if not of_lines:
+        return order_parts(star["fct_orders"])
+    lines = line_parts(star["fct_order_items"])
+    if "fractional_orders" in names:
+        lines = _with_fractional_orders(lines, star)
+    if len(of_lines) == len(names):
+        return lines
+    if _orders_are_a_view(star):
+        return order_parts(gold.fct_orders(lines, also=totals(*of_lines)))
+    return union_all([order_parts(star["fct_orders"]), lines])
+
+
+def measure_parts(star: Tables, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Partly summed rows with the dimension columns ``by`` and the parts of the named measures."""
+    _require_grain(names, by)
     wanted = [dimension_of(attribute) for attribute in by]
     dimensions = [dimension for dimension in DIMENSIONS if dimension in wanted]
     keys = [dimension.key[0] for dimension in dimensions]
-
-    facts = []
-    if set(names) & set(ORDER_MEASURES):
-        if DIM_ITEM in dimensions:
-            raise ValueError("orders have no item; use line_revenue and fractional_orders")
-        facts.append(order_parts(star["fct_orders"]))
-    if set(names) & set(LINE_MEASURES):
-        lines = line_parts(star["fct_order_items"])
-        needs_orders = "fractional_orders" in names
-        facts.append(with_fractional_orders(lines, star["fct_orders"]) if needs_orders else lines)
-
-    parts = union_all(subtotal(fact, *keys) for fact in facts)
+    parts = subtotal(fact_parts(star, names), *keys)
     for dimension, key in zip(dimensions, keys, strict=True):
         if attributes := [name for name in by if name in dimension.types and name != key]:
             members = star[dimension.name]
@@ -141,8 +140,7 @@ def measure(
     Groups without sales are left out, but without ``by`` there is always one row.
     """
     if selection:
-        if selection.values_on(DIM_ITEM) and set(names) & set(ORDER_MEASURES):
-            raise ValueError("orders have no item; use line_revenue and fractional_orders")
+        _require_grain(names, selection.values_on(DIM_ITEM))
         star = slice_star(star, selection)
     return measure_parts(star, names, by).groupBy(*by).agg(*totals(*names))
 
@@ -151,3 +149,25 @@ def with_share(report: DataFrame, column: str, name: str) -> DataFrame:
     """Add each row's percentage of a column's total; null if the total is 0."""
     rows = checkpoint(report)
     return rows.withColumn(name, percent(F.col(column), rows.agg(F.sum(column)).scalar()))
+
+
+def _require_grain(names: Sequence[str], attributes: Iterable[str]) -> None:
+    if set(names) & set(ORDER_MEASURES) and set(attributes) & set(DIM_ITEM.columns):
+        raise ValueError("an order has no single item; use line_revenue and fractional_orders")
+
+
+def _orders_are_a_view(star: Tables) -> bool:
+    """True if reading the orders beside the lines would compute the lines a second time."""
+    return isinstance(star, DerivedTables) and star.is_view("fct_orders")
+
+
+def _with_fractional_orders(lines: DataFrame, star: Tables) -> DataFrame:
+    """Add each line's share of a purchase. Lines of return-only transactions have none."""
+    if _orders_are_a_view(star):
+        in_purchase = ~F.bool_and("is_return").over(Window.partitionBy("tx_id"))
+    else:
+        # The few transactions that are no purchase make a far smaller side than those that are.
+        others = star["fct_orders"].where(~is_purchase().eqNullSafe(True))
+        lines = lines.join(others.select("tx_id", "line_count"), "tx_id", "left")
+        in_purchase = F.col("line_count").isNull()
+    return lines.withColumn("fractional_orders", F.when(in_purchase, F.col("order_fraction")))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions import times
 from tillhouse.functions.numbers import money_total, total
 from tillhouse.models.lineage import Tables
-from tillhouse.operators.frames import union_all
 from tillhouse.operators.ranking import with_rank
 from tillhouse.operators.rollups import roll_up
 from tillhouse.reports import measures
@@ -100,9 +99,8 @@ def measure_cube(star: Tables) -> DataFrame:
     """
     slicers = {"week_start_date": 4, "store_id": 2, "customer_type": 1}
     week = times.week_start("date_day").alias("week_start_date")
-    facts = [measures.order_parts(star["fct_orders"]), measures.line_parts(star["fct_order_items"])]
     per_customer = (
-        subtotal(union_all(facts), week, "store_id", "customer_id")
+        subtotal(measures.fact_parts(star, HEADLINE_MEASURES), week, "store_id", "customer_id")
         .repartition("customer_id")
         .join(star["dim_customer"].select("customer_id", "customer_type"), "customer_id")
     )
