@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import times
 from tillhouse.functions.numbers import money_total
-from tillhouse.learning.holdout import days_before_holdout
+from tillhouse.learning.training import days_before_holdout
 from tillhouse.models.lineage import Tables
 from tillhouse.scratch import checkpoint
 

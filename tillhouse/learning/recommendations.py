@@ -1,12 +1,11 @@
 """Recommending items that customers of similar taste have bought."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.learning.holdout import SEED, training_rows
+from tillhouse.learning.training import training_rows, with_clusters
 from tillhouse.models.lineage import Tables
 from tillhouse.operators.frames import union_all
 from tillhouse.reports.measures import is_identified
@@ -52,9 +51,9 @@ def _with_taste(customers: DataFrame) -> DataFrame:
         HashingTF(inputCol="bought", outputCol="present", numFeatures=_HASHED_ITEMS, binary=True),
         IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=TASTE_GROUPS, predictionCol="taste", maxIter=20, seed=SEED),
     ]
-    clustered = Pipeline(stages=stages).fit(customers).transform(customers)
+    points = Pipeline(stages=stages).fit(customers).transform(customers)
+    clustered = with_clusters(points, "taste", TASTE_GROUPS, max_passes=20)
     return checkpoint(clustered.select(*customers.columns, "taste"))
 
 

@@ -1,11 +1,10 @@
 """Customer segments learned from recency, frequency and spend."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.learning.holdout import SEED, training_rows
+from tillhouse.learning.training import training_rows, with_clusters
 from tillhouse.models.lineage import Tables
 from tillhouse.reports.customers import customer_activity
 
@@ -20,12 +19,10 @@ def customer_segments(star: Tables, segments: int = 5) -> DataFrame:
     """
     customers = training_rows(customer_activity(star), "customer_id")
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _FEATURES]
-    count, *moments = customers.agg(
-        F.count("*"), *(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)
-    ).first()
-    if count == 0:
-        return customers.withColumn("segment", F.lit(0))
-    scaled = [(value - mean) / (spread or 1.0) for value, (mean, spread) in zip(logs, moments)]
+    moments = customers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    scaled = [
+        (log - mean) / spread if spread else F.lit(0.0)
+        for log, (mean, spread) in zip(logs, moments, strict=True)
+    ]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    clustering = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.005, seed=SEED)
-    return clustering.fit(points).transform(points).drop("features")
+    return with_clusters(points, "segment", segments, max_passes=100).drop("features")

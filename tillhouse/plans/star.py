@@ -2,11 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models import gold, screening
-from tillhouse.models.lineage import Tables, accepted_tables
+from tillhouse.models.lineage import Tables, accepted_tables, with_replaced
 from tillhouse.schemas import DIM_ITEM, GOLD, QUARANTINE, SILVER
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Draft, Warehouse
@@ -67,6 +67,14 @@ def publish_star(feeds: Tables, warehouse: Warehouse) -> None:
     draft.publish()
 
 
+def open_star(spark: SparkSession, warehouse_dir: str) -> Tables:
+    """A star that ``publish_star`` stored, with the ``transactions`` that a few reports also read."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.require_published()
+    transactions = screening.as_transactions(warehouse[ACCEPTED_TILL])
+    return with_replaced(warehouse, {"transactions": transactions})
+
+
 def _divide(draft: Draft, screened: DataFrame, accepted: str, quarantined: str) -> None:
     is_accepted = F.col("verdict") == screening.ACCEPTED
     draft.replace_two(screened, is_accepted, (accepted, SILVER), (quarantined, QUARANTINE))
