@@ -22,7 +22,7 @@ def folder(data_root):
 def test_the_accepted_facts_take_one_shuffle_and_no_python(spark, folder):
     star = load_star(spark, folder)
     lines = gold.transaction_lines(star["transactions"], written(star["dim_item"]))
-    plan = physical_plan(gold.fct_orders(lines))
+    plan = physical_plan(gold.transaction_orders(lines))
     assert len(re.findall(r"\bExchange ", plan)) == 1
     assert "partial_max" in plan
     assert "Python" not in plan
@@ -30,7 +30,7 @@ def test_the_accepted_facts_take_one_shuffle_and_no_python(spark, folder):
 
 def test_filtering_on_soundness_does_not_repeat_the_json_parsing(spark, folder):
     sound = screening.sound_transactions(load_star(spark, folder)["till_feed"])
-    assert physical_plan(sound).count("from_json") == 1
+    assert physical_plan(sound).count("parseJson") == 1
 
 
 def test_a_report_on_both_facts_reads_the_till_feed_once(spark, folder):

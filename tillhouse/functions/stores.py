@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import normalize_code, title_case
 
 _FIELDS = ("store_id", "city", "region")
-_WRAPPED_STORE = "array<struct<store: struct<store_id: string, city: string, region: string>>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STORE_TYPE = "struct<store_id: string, city: string, region: string>"
 
 # The layout that tills normally write: the three keys in order, and no escapes.
 _PLAIN_VALUE = r' ?"[^"\\\x00-\x1f]*+"'
@@ -17,8 +16,9 @@ _USUAL_LAYOUT = r"\A\{" + ", ?".join(f'"{field}":{_PLAIN_VALUE}' for field in _F
 def parse_store(metadata: Column) -> Column:
     """A struct of the raw ``store_id``, ``city`` and ``region``; null if the JSON is malformed.
 
-    Setting up a JSON parser is the costliest step in reading a till row, so the values of the
-    usual layout are cut from between their quotes, and the parser takes every other text.
+    An object that repeats a key counts as malformed. Setting up a JSON parser is the costliest
+    step in reading a till row, so the values of the usual layout are cut from between their
+    quotes, and the parser takes every other text.
     """
     between_quotes = [
         F.substring_index(F.substring_index(metadata, '"', 4 * position), '"', -1).alias(field)
@@ -42,6 +42,7 @@ def clean_store(store: Column) -> list[Column]:
 
 
 def _parse_any_layout(metadata: Column) -> Column:
+    """Parse as a variant, which unlike ``from_json`` keeps the whole scan in generated code."""
     # The parser stops after the first value. Wrapped in another, trailing text is an error too.
     wrapped = F.concat(F.lit('[{"store":'), metadata, F.lit("}]"))
-    return F.get(F.from_json(wrapped, _WRAPPED_STORE, _STRICT_JSON), 0)["store"]
+    return F.try_variant_get(F.try_parse_json(wrapped), "$[0].store", _STORE_TYPE)

@@ -20,6 +20,7 @@ from tillhouse.schemas import (
     DIM_ITEM,
     DIM_STORE,
     FCT_ORDER_ITEMS,
+    FCT_ORDERS,
     GUEST_ID,
     MONEY,
     NO_TIER,
@@ -30,6 +31,9 @@ from tillhouse.schemas import (
 )
 
 HEADER_COLUMNS = ("tx_id", "sale_timestamp", "date_day", "customer_id", "store_id")
+# A unique id determines its day. Grouping by both lets a filter on days skip whole baskets.
+TRANSACTION_KEY = ("tx_id", "date_day")
+_CARRIED_HEADER = ("sale_timestamp", "customer_id", "store_id")
 
 DEFAULT_ITEM = {
     "item_code": UNKNOWN_ITEM,
@@ -125,32 +129,41 @@ def fct_order_items(orders: DataFrame, lines: DataFrame, items: DataFrame) -> Da
     conformed = conform_items(lines, items).repartition("tx_id")
     priced = price_lines(dimensions.net_quantities(conformed, ["tx_id", "item_code"]), items)
     shared = priced.join(headers.groupBy("tx_id").count(), "tx_id").withColumn(
-        "order_fraction", dimensions.equal_share("tx_id", copies=F.col("count"))
+        "order_fraction", dimensions.equal_share(["tx_id"], copies=F.col("count"))
     )
     return salted_join(headers, shared, ["tx_id"]).select(FCT_ORDER_ITEMS.columns)
 
 
 def transaction_lines(transactions: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``fct_order_items`` for cleaned headers with unique ids and their baskets.
+    """The rows of ``fct_order_items`` for transactions with unique ids, as screening gives them.
 
     Each basket is taken apart beside its own header, so lines and headers need no join. Input that
-    is partitioned by ``tx_id``, as screening leaves it, is not shuffled again.
+    is already partitioned by ``tx_id`` is not shuffled again.
     """
-    tokens = basket_tokens(with_header_keys(transactions), HEADER_COLUMNS)
-    netted = dimensions.net_quantities(conform_items(tokens, items), [*HEADER_COLUMNS, "item_code"])
-    shared = price_lines(netted, items).withColumn("order_fraction", dimensions.equal_share("tx_id"))
-    return shared.select(FCT_ORDER_ITEMS.columns)
+    tokens = conform_items(basket_tokens(transactions, HEADER_COLUMNS), items)
+    netted = dimensions.net_quantities(tokens, [*TRANSACTION_KEY, "item_code"], _CARRIED_HEADER)
+    share = dimensions.equal_share(TRANSACTION_KEY)
+    lines = price_lines(netted, items).withColumn("order_fraction", share)
+    return lines.select(FCT_ORDER_ITEMS.columns)
 
 
-def fct_orders(lines: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
-    """One row per transaction, with any further aggregates of its lines in ``also``.
+def fct_orders(lines: DataFrame) -> DataFrame:
+    """One row per distinct header. It is a return order only if every line of it is a return."""
+    return lines.groupBy(*HEADER_COLUMNS).agg(*_order_totals())
 
-    It is a return order only if every one of its lines is a return.
-    """
-    return lines.groupBy(*HEADER_COLUMNS).agg(
+
+def transaction_orders(lines: DataFrame, **aggregates: Column) -> DataFrame:
+    """The rows of ``fct_orders`` where each id has one header, with any further ``aggregates``."""
+    further = [column.alias(name) for name, column in aggregates.items()]
+    header = dimensions.carried(_CARRIED_HEADER)
+    orders = lines.groupBy(*TRANSACTION_KEY).agg(*header, *_order_totals(), *further)
+    return orders.select(*FCT_ORDERS.columns, *aggregates)
+
+
+def _order_totals() -> list[Column]:
+    return [
         F.count("*").try_cast("int").alias("line_count"),
         F.sum("quantity").try_cast("int").alias("unit_count"),
         F.sum("line_revenue").try_cast(MONEY).alias("order_revenue"),
         F.bool_and("is_return").alias("is_return_order"),
-        *also,
-    )
+    ]

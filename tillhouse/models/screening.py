@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import baskets, stores, text, times
-from tillhouse.models import silver
+from tillhouse.models import gold, silver
 from tillhouse.operators.frames import with_columns_once
 from tillhouse.operators.versions import first_per_key, flag_first
 from tillhouse.schemas import CATALOG
@@ -52,8 +52,8 @@ def faulty_till_rows(till: DataFrame) -> DataFrame:
 
 
 def as_transactions(inspected: DataFrame) -> DataFrame:
-    """Inspected rows as cleaned headers, each with its raw basket and its delivery date."""
-    return inspected.select(F.trim("tx_id").alias("tx_id"), *_transaction_columns())
+    """Inspected rows as cleaned headers with their dimension keys, basket and delivery date."""
+    return _transactions(inspected, F.trim("tx_id"))
 
 
 def sound_transactions(till: DataFrame) -> DataFrame:
@@ -68,15 +68,15 @@ def accepted_transactions(till: DataFrame, **aggregates: Column) -> DataFrame:
     result partitioned by ``tx_id``. ``aggregates`` are computed over all sound rows of the id.
     """
     winner = F.max(F.struct(*TILL_VERSION_ORDER, "sold_at", "store")).alias("winner")
-    return (
+    winners = (
         inspect_till_rows(till)
         .where(F.col("fault").isNull())
         .groupBy(F.trim("tx_id").alias("key"))
         .agg(winner, *(column.alias(name) for name, column in aggregates.items()))
         .select("key", "winner.*", *aggregates)
         .withColumn("version", F.struct(*TILL_VERSION_ORDER))
-        .select(F.col("key").alias("tx_id"), *_transaction_columns(), "version", *aggregates)
     )
+    return _transactions(winners, F.col("key"), "version", *aggregates)
 
 
 def screen_till_rows(till: DataFrame) -> DataFrame:
@@ -100,8 +100,10 @@ def screen_catalog_rows(catalog: DataFrame) -> DataFrame:
     return _with_verdict(inspected, "item_code", [F.col(column) for column in LISTING_ORDER])
 
 
-def _transaction_columns() -> list[Column | str]:
-    return [*silver.header_columns(F.col("sold_at"), F.col("store")), "items_sold", "delivered_on"]
+def _transactions(inspected: DataFrame, tx_id: Column, *keep: str) -> DataFrame:
+    header = silver.header_columns(F.col("sold_at"), F.col("store"))
+    cleaned = inspected.select(tx_id.alias("tx_id"), *header, "items_sold", "delivered_on", *keep)
+    return gold.with_header_keys(cleaned)
 
 
 def _listing_fault() -> Column:

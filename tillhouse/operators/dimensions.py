@@ -37,18 +37,28 @@ def conform_key(df: DataFrame, dimension: DataFrame, key: str, fallback: str) ->
     return df.join(listed, key, "left").withColumn(key, conformed).select(*df.columns)
 
 
-def net_quantities(df: DataFrame, keys: Sequence[str], quantity: str = "quantity") -> DataFrame:
-    """Sum a signed quantity per key. Zero sums stay; a sum beyond 32 bits is null."""
-    return df.groupBy(*keys).agg(F.sum(quantity).try_cast("int").alias(quantity))
+def net_quantities(df: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """Sum the signed ``quantity`` per key. Zero sums stay; a sum beyond 32 bits is null."""
+    net = F.sum("quantity").try_cast("int").alias("quantity")
+    return df.groupBy(*keys).agg(*carried(carry), net)
 
 
-def equal_share(key: str, copies: Column | int = 1) -> Column:
+def carried(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that hand on columns which the grouping key determines.
+
+    Spark would compute and compare them in every query if they were part of the key. As aggregates
+    they cost nothing unless they are read.
+    """
+    return [F.any_value(column).alias(column) for column in columns]
+
+
+def equal_share(keys: Sequence[str], copies: Column | int = 1) -> Column:
     """1 divided by the number of rows with the same key, to four places.
 
     ``copies`` says how often a later join will repeat each of them, so that shares can be worked
     out while the groups are still small.
     """
-    rows = F.count("*").over(Window.partitionBy(key)) * copies
+    rows = F.count("*").over(Window.partitionBy(*keys)) * copies
     return (F.lit(1).cast("decimal(1,0)") / rows).cast(FRACTION)
 
 

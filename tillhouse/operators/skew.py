@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
+
 PROBE_FRACTION = 0.01
 HOT_KEY_MIN_ROWS = 5_000
 # A key that is not among the largest thousand holds less than a thousandth of the rows.
@@ -44,7 +46,7 @@ def salted_join(
     is_hot = find_hot_keys(rows, keys)
     if is_hot is None:
         return rows.join(lookup, list(keys), how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     spread = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     replicated = lookup.withColumn(_SALT, F.explode(every_salt))

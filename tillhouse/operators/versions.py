@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import find_hot_keys
+from tillhouse.session import shuffle_partitions
 
 
 def top_per_key(
@@ -40,19 +41,19 @@ def flag_first(
     compute, pass the same keys as ``keys_only`` for the hot ones to be found in.
     """
 
-    def wins(contends: Column, *group: Column) -> Column:
-        ranking = Window.partitionBy(*keys, *group).orderBy(contends.desc(), *order)
+    def wins(contends: Column, *heat: str) -> Column:
+        ranking = Window.partitionBy(*keys, *heat).orderBy(contends.desc(), *order)
         return contends & (F.row_number().over(ranking) == 1)
 
+    def run_heats(rows: DataFrame, heat: Column, contends: Column) -> DataFrame:
+        # Copies compress so well that, left to go by bytes, Spark would merge the heats again.
+        tasks = shuffle_partitions(df.sparkSession)
+        spread = rows.withColumn("_heat", heat).repartition(tasks, *keys, "_heat")
+        return spread.withColumn(flag, wins(contends, "_heat"))
+
     is_hot = find_hot_keys(df if keys_only is None else keys_only, keys)
     if is_hot is None:
         return df.withColumn(flag, wins(eligible))
-    heat, won_heat = F.col("_heat"), F.col(flag)
-    crowded = (
-        df.where(is_hot)
-        .withColumn("_heat", F.spark_partition_id())
-        .withColumn(flag, wins(eligible, heat))
-        .withColumn(flag, wins(won_heat, F.when(~won_heat, heat)))
-        .drop("_heat")
-    )
-    return df.where(~is_hot).withColumn(flag, wins(eligible)).unionByName(crowded)
+    heats = run_heats(df.where(is_hot), F.spark_partition_id(), eligible)
+    final = run_heats(heats, F.when(~F.col(flag), F.col("_heat")), F.col(flag))
+    return df.where(~is_hot).withColumn(flag, wins(eligible)).unionByName(final.drop("_heat"))

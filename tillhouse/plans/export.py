@@ -45,7 +45,7 @@ def describe_export(export: Warehouse) -> DataFrame:
     """Each exported table in name order, with the rows and columns that its files really hold."""
 
     def describe(position: int, name: str) -> DataFrame:
-        files = export.spark.read.parquet(*export.paths(export.tables[name]))
+        files = export.read_files(name)
         return files.agg(
             F.lit(name).alias("table_name"),
             F.lit(position).alias("export_order"),

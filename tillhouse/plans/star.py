@@ -76,5 +76,5 @@ def open_star(spark: SparkSession, warehouse_dir: str) -> Tables:
 
 
 def _divide(draft: Draft, screened: DataFrame, accepted: str, quarantined: str) -> None:
-    is_accepted = F.col("verdict") == screening.ACCEPTED
-    draft.replace_two(screened, is_accepted, (accepted, SILVER), (quarantined, QUARANTINE))
+    table = F.when(F.col("verdict") == screening.ACCEPTED, accepted).otherwise(quarantined)
+    draft.replace_several({accepted: SILVER, quarantined: QUARANTINE}, screened, table)

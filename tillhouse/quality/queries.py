@@ -88,7 +88,13 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the stored Gold tables, and two look-alike inputs, against the star's declarations."""
-    tables = _stored(spark, load_warehouse(spark, data_dir), [*STAR_TABLES, "stg_pos_orders"])
+    tables, folder = load_warehouse(spark, data_dir), scratch.new_folder(spark, "audit")
+
+    def as_stored(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    tables.store(spark, [*STAR_TABLES, "stg_pos_orders"], as_stored)
     audited = {**STAR_TABLES, "catalog_feed": DIM_ITEM, "stg_pos_orders": FCT_ORDERS}
     return union_all(
         rules.audit_table(tables[name], declared).select(F.lit(name).alias("table_name"), "*")

@@ -111,7 +111,7 @@ def fact_parts(star: Tables, names: Sequence[str]) -> DataFrame:
     if len(of_lines) == len(names):
         return lines
     if _orders_are_a_view(star):
-        return order_parts(gold.fct_orders(lines, also=totals(*of_lines)))
+        return order_parts(gold.transaction_orders(lines, **{n: F.sum(n) for n in of_lines}))
     return union_all([order_parts(star["fct_orders"]), lines])
 
 
@@ -157,14 +157,14 @@ def _require_grain(names: Sequence[str], attributes: Iterable[str]) -> None:
 
 
 def _orders_are_a_view(star: Tables) -> bool:
-    """True if reading the orders beside the lines would compute the lines a second time."""
-    return isinstance(star, DerivedTables) and star.is_view("fct_orders")
+    """True for a star planned from the feeds, where reading both facts computes the lines twice."""
+    return isinstance(star, DerivedTables) and "transactions" in star and star.is_view("fct_orders")
 
 
 def _with_fractional_orders(lines: DataFrame, star: Tables) -> DataFrame:
     """Add each line's share of a purchase. Lines of return-only transactions have none."""
     if _orders_are_a_view(star):
-        in_purchase = ~F.bool_and("is_return").over(Window.partitionBy("tx_id"))
+        in_purchase = ~F.bool_and("is_return").over(Window.partitionBy(*gold.TRANSACTION_KEY))
     else:
         # The few transactions that are no purchase make a far smaller side than those that are.
         others = star["fct_orders"].where(~is_purchase().eqNullSafe(True))

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import scratch
-from tillhouse.models import gold, history
+from tillhouse.models import history
 from tillhouse.models.lineage import load_star
 from tillhouse.reports import customers, products, returns, sales, sketches, slicing, trends
 from tillhouse.reports.measures import measure, with_share
@@ -167,7 +167,7 @@ def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of three or more days in which a store reported no sales."""
-    return trends.store_sales_gaps(_headers(spark, data_dir))
+    return trends.store_sales_gaps(load_star(spark, data_dir)["transactions"])
 
 
 def slice_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,9 +189,9 @@ def revenue_by_tier_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct customers by store and month, estimated from one stored sketch per store and month."""
-    stored = scratch.written(sketches.customer_sketches(_headers(spark, data_dir)))
-    return sketches.distinct_customers(stored)
+    """Distinct customers at four levels, estimated from one stored sketch per store and month."""
+    monthly = sketches.customer_sketches(load_star(spark, data_dir)["transactions"])
+    return sketches.distinct_customers(scratch.written(monthly))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,8 +238,3 @@ def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's percentage of all line revenue."""
     categories = measure(load_star(spark, data_dir), ["line_revenue"], by=["item_category"])
     return with_share(categories, "line_revenue", "revenue_share_pct")
-
-
-def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys of the order fact, for reports that need no basket to be priced."""
-    return gold.with_header_keys(load_star(spark, data_dir)["transactions"])

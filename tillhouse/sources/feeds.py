@@ -36,12 +36,12 @@ _ROWS_KEPT_TOGETHER = 256
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one feed table with its declared schema.
 
-    A table too small to give every core a scan task is dealt out over more of them. Larger tables
-    are not shuffled.
+    A single file too small to give every core a scan task is dealt out over more of them. Larger
+    files, and folders of files, are not shuffled.
     """
     table = Location(spark, data_dir).child(f"{name}.parquet")
     rows = spark.read.schema(FEED_SCHEMAS[name]).parquet(table.url)
-    size = table.size()
+    size = table.file_size()
     tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
     if tasks < 2 * (1 + size // _SMALLEST_SCAN_BYTES):
         return rows

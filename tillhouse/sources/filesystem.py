@@ -20,9 +20,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        return self._files.getContentSummary(self._path).getLength()
+    def file_size(self) -> int:
+        """The bytes in this file; 0 for a folder."""
+        status = self._files.getFileStatus(self._path)
+        return status.getLen() if status.isFile() else 0
 
     def child_names(self) -> list[str]:
         """The names in this folder, sorted; none if it doesn't exist."""

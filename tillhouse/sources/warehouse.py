@@ -98,6 +98,10 @@ class Warehouse(Mapping[str, DataFrame]):
             return literal_rows(self.spark, [], table.ddl)
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
+    def read_files(self, name: str) -> DataFrame:
+        """A table with the schema that its files really have, as another tool would see it."""
+        return self.spark.read.parquet(*self.paths(self.tables[name]))
+
     def draft(self) -> "Draft":
         """Begin the next version."""
         return Draft(self)
@@ -130,28 +134,32 @@ class Warehouse(Mapping[str, DataFrame]):
 
 
 class Draft:
-    """Tables that are written but that nobody else sees until ``publish``."""
+    """Tables that are written but that nobody else sees until ``publish``.
+
+    A draft writes each table at most once, and different tables may be written concurrently.
+    """
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
         self.version = warehouse.version + 1
-        self.folder = f"{_version_prefix(self.version)}{uuid.uuid4().hex[:8]}"
-        self._tables: dict[str, StoredTable] = {}
         self.notes: dict[str, Any] = {}
+        self._warehouse = warehouse
+        self._folder = f"{_version_prefix(self.version)}{uuid.uuid4().hex[:8]}"
+        self._tables: dict[str, StoredTable] = {}
+        self._added: dict[str, StoredTable] = {}
 
-    def replace(self, name: str, rows: DataFrame, layer: str, origin: str | None = None) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, layer: str, origin: str | None = None
+    ) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as stored."""
-        self._tables[name] = StoredTable(layer, ddl_of(rows), self._write(name, rows, None), origin)
+        folders = self._write(name, rows, _UNPARTITIONED)
+        self._tables[name] = StoredTable(layer, ddl_of(rows), folders, origin)
         return self.read(name)
 
-    def replace_two(
-        self, rows: DataFrame, condition: Column, if_true: tuple[str, str], if_false: tuple[str, str]
-    ) -> None:
-        """Divide ``rows`` between two tables, each given as name and layer, in a single pass."""
-        labelled = rows.withColumn(_PARTITION_COLUMN, F.when(condition, "yes").otherwise("no"))
-        folders = self._write_labelled(f"{if_true[0]}-{if_false[0]}", labelled)
-        for label, (name, layer) in {"yes": if_true, "no": if_false}.items():
-            own = {_UNPARTITIONED: folders.get(label, [])}
+    def replace_several(self, layers: Mapping[str, str], rows: DataFrame, table: Column) -> None:
+        """Replace the tables in ``layers`` in one pass. ``table`` names the one each row goes to."""
+        folders = self._write("-".join(layers), rows, table)
+        for name, layer in layers.items():
+            own = {_UNPARTITIONED: folders.get(name, [])}
             self._tables[name] = StoredTable(layer, ddl_of(rows), own)
 
     def append(
@@ -159,19 +167,21 @@ class Draft:
         name: str,
         rows: DataFrame,
         layer: str,
-        partition: Column | None = None,
+        partition: Column | str = _UNPARTITIONED,
         dropping: Collection[str] = (),
     ) -> set[str]:
         """Add ``rows`` to a table, which first loses the partitions named in ``dropping``.
 
-        ``partition`` gives each row's partition as a non-null date or number. Returns the
-        partitions that received rows.
+        ``partition`` is one label for all rows, or gives each row's as a non-null date or number.
+        Every task writes a file to each partition it has rows of, so bring those together first.
+        Returns the partitions that were written to.
         """
         earlier = self._warehouse.tables[name].folders if name in self._warehouse else {}
         folders = {part: list(paths) for part, paths in earlier.items() if part not in dropping}
         added = self._write(name, rows, partition)
         for part, paths in added.items():
             folders.setdefault(part, []).extend(paths)
+        self._added[name] = StoredTable(layer, ddl_of(rows), added)
         self._tables[name] = StoredTable(layer, ddl_of(rows), folders)
         return set(added)
 
@@ -181,18 +191,15 @@ class Draft:
         return self._warehouse.read(table, partitions)
 
     def added_to(self, name: str) -> DataFrame:
-        """The rows that this draft has written to a table, read back."""
-        table = self._tables[name]
-        own = [f for folders in table.folders.values() for f in folders if f.startswith(self.folder)]
-        return self._warehouse.read(StoredTable(table.layer, table.ddl, {_UNPARTITIONED: own}))
+        """The rows that this draft has appended to a table, read back."""
+        return self._warehouse.read(self._added[name])
 
-    def rows_like(
+    def published(
         self, name: str, like: DataFrame, partitions: Collection[str] | None = None
     ) -> DataFrame:
-        """As ``read``, but a table that doesn't exist yet is empty and has the columns of ``like``."""
-        if name in self._tables or name in self._warehouse:
-            return self.read(name, partitions)
-        return literal_rows(self._warehouse.spark, [], ddl_of(like))
+        """A table as it was before this draft. If it is new, no rows in the columns of ``like``."""
+        table = self._warehouse.tables.get(name) or StoredTable("", ddl_of(like), {})
+        return self._warehouse.read(table, partitions)
 
     def withdraw(self, name: str) -> None:
         """Leave a table out of this version, so that its published content stays."""
@@ -201,18 +208,13 @@ class Draft:
     def publish(self) -> None:
         self._warehouse.publish(self.version, self._tables, self.notes)
 
-    def _write(self, name: str, rows: DataFrame, partition: Column | None) -> dict[str, list[str]]:
-        if partition is None:
-            folder = f"{self.folder}/{name}"
-            rows.write.parquet(self._warehouse.root.child(folder).url)
-            return {_UNPARTITIONED: [folder]}
-        # Rebalancing merges small partitions into few files and splits large ones across tasks.
-        labelled = rows.withColumn(_PARTITION_COLUMN, partition.cast("string"))
-        return self._write_labelled(name, labelled.hint("rebalance", _PARTITION_COLUMN))
-
-    def _write_labelled(self, name: str, labelled: DataFrame) -> dict[str, list[str]]:
-        folder = f"{self.folder}/{name}"
+    def _write(self, name: str, rows: DataFrame, partition: Column | str) -> dict[str, list[str]]:
+        folder = f"{self._folder}/{name}"
         target = self._warehouse.root.child(folder)
+        if isinstance(partition, str):
+            rows.write.parquet(target.url)
+            return {partition: [folder]}
+        labelled = rows.withColumn(_PARTITION_COLUMN, partition)
         labelled.write.partitionBy(_PARTITION_COLUMN).parquet(target.url)
         prefix = f"{_PARTITION_COLUMN}="
         return {
@@ -223,8 +225,14 @@ class Draft:
 
 
 def partitions_of(rows: DataFrame, partition: Column) -> set[str]:
-    """The partitions that ``rows`` fall into. There are as few as the calendar has periods."""
-    return {label for (label,) in rows.select(partition.cast("string")).distinct().collect()}
+    """The partitions that ``rows`` fall into, which are at most the weeks or deliveries so far."""
+    return {str(label) for (label,) in rows.select(partition).distinct().collect()}
+
+
+def clustered(rows: DataFrame, partition: Column) -> DataFrame:
+    """Bring the rows of small partitions together and split large ones, ready to be written."""
+    labelled = rows.withColumn(_PARTITION_COLUMN, partition)
+    return labelled.hint("rebalance", _PARTITION_COLUMN).drop(_PARTITION_COLUMN)
 
 
 def _version_prefix(version: int) -> str:
