@@ -45,7 +45,7 @@ ODD_BASKETS = [
 ]
 PRICES = ["$1.25", " 2.50 ", "3.005", "-$0.75", "0", "$ 4", "5.$", ".5"]
 BAD_PRICES = [None, "", "$", "1,200.00", "€3", "tbd", "123456789012"]
-DESCRIPTIONS = ["Brews - Tea", "Bakes | Bun - Large", "brews - Mate", "Gear\t-\tMug", "T-Shirt", " "]
+DESCRIPTIONS = ["Brews - Tea", "Bakes | Bun - Big", "brews - Mate", "Gear\t-\tMug", "T-Shirt", " "]
 NAMES = ["Ann Lee", "LEE, ANN", "lee,ann,jr", " émile   o'hara ", "", ",", None]
 TIERS = ["Gold", " silver ", "NONE", "", None, "staff  RATE"]
 
@@ -168,7 +168,9 @@ LOYALTY_FILES = {
 }
 TILL_FILES = {
     "week 1.csv": f"{_TILL_HEADER}\nT1,3/8/2026 2:30,,1x A|2x b,{_QUOTED_STORE}\n\n,,,,",
-    "week 2.csv": f'\n{_TILL_HEADER}\r\n"T2","2026-3-9 8:0:0","A@mail.example","1x Z",{_QUOTED_STORE}',
+    "week 2.csv": (
+        f'\n{_TILL_HEADER}\r\n"T2","2026-3-9 8:0:0","A@mail.example","1x Z",{_QUOTED_STORE}'
+    ),
     "week 3.csv": f"{_TILL_HEADER}\nT3,3/9/2026 9:00,,1x A,{store()}",
     "week 4.csv": f"{_TILL_HEADER.upper()}\nT4,3/9/2026 9:00,,1x A,{_QUOTED_STORE}",
 }

@@ -24,7 +24,11 @@ ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "date": pa.date32()}
 
 WEEK_1, WEEK_2, WEEK_3 = date(2026, 3, 9), date(2026, 3, 16), date(2026, 3, 23)
 
-MENU = [("TEA", "Brews - Tea", "$2.00"), ("BUN", "Bakes - Bun", "3.50"), ("POT", "Gear | Pot", "20")]
+MENU = [
+    ("TEA", "Brews - Tea", "$2.00"),
+    ("BUN", "Bakes - Bun", "3.50"),
+    ("POT", "Gear | Pot", "20"),
+]
 
 
 def store(store_id="N1", city="Ashby", region="QA1"):

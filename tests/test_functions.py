@@ -14,7 +14,7 @@ def assert_maps(spark, expression_of, expected):
 
 
 def test_money_ignores_dollars_and_spaces_and_rounds_away_from_zero(spark):
-    readable = {"$ 4.5": "4.50", "3.00$\t": "3.00", "2.255": "2.26", "-$0.755": "-0.76", ".5": "0.50"}
+    readable = {"$ 4.5": "4.5", "3.00$\t": "3", "2.255": "2.26", "-$0.755": "-0.76", ".5": "0.5"}
     unreadable = [None, "", "$", "1,200.00", "€3", "2.10.0", "NaN", "99999999.995"]
     expected = {raw: Decimal(amount) for raw, amount in readable.items()}
     assert_maps(spark, numbers.parse_money, {**expected, **dict.fromkeys(unreadable)})
@@ -111,14 +111,16 @@ def test_store_json_reads_the_same_in_any_layout(spark):
         '{"region":"qa1", "till":{"city":"no"}, "city":"ÉL FARO", "memo":"\\"", "store_id":"n1"}',
     ]
     malformed = [None, "", "offline", usual[:-1], usual + "}", usual + " x", f"[{usual}]"]
+    malformed += [usual.replace('"', "'"), usual.replace("region", "city")]
     expected = {
         **dict.fromkeys(layouts, ("n1", "Él Faro", "QA1")),
-        **dict.fromkeys([*malformed, usual.replace('"', "'")], (None, None, None)),
+        **dict.fromkeys(malformed, (None, None, None)),
         '{"store_id": 7, "city": null}': ("7", None, None),
     }
     assert_maps(spark, lambda raw: F.struct(*stores.clean_store(stores.parse_store(raw))), expected)
 
 
+MALFORMED_TOKENS = ["", " ", "2xA", "+2x A", "1.5x A", "1x A B", "\t1x A", "1x A\n"]
 TOKENS = {
     " 2 X\ta-1 ": (2, "A-1"),
     "-3x b": (-3, "B"),
@@ -126,7 +128,7 @@ TOKENS = {
     "00000000007x A": (7, "A"),
     "-2147483648x A": (-(2**31), "A"),
     "2147483648x A": (None, "A"),
-    **dict.fromkeys(["", " ", "2xA", "+2x A", "1.5x A", "1x A B", "\t1x A", "1x A\n"], (None, None)),
+    **dict.fromkeys(MALFORMED_TOKENS, (None, None)),
 }
 
 

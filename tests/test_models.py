@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.support import MENU, WEEK_2, WEEK_3, bag, feed, feeds, record, sale, store
 from tillhouse.models import accounts, screening, silver
-from tillhouse.models.lineage import accepted_tables, warehouse_tables
+from tillhouse.models.lineage import PlannedStar, PlannedWarehouse
 from tillhouse.schemas import STAR_TABLES
 from tillhouse.sources.feeds import FeedFolder
 
 
 def built(spark, name, *columns, **rows):
-    table = warehouse_tables(feeds(spark, **rows))[name]
+    table = PlannedWarehouse(feeds(spark, **rows))[name]
     return bag(table.select(*columns) if columns else table)
 
 
@@ -62,7 +62,8 @@ def test_the_calendar_includes_days_without_sales(spark):
 def test_unlisted_codes_become_one_line_at_the_default_price(spark, listed, revenue):
     columns = ["item_code", "quantity", "line_revenue", "order_fraction"]
     rows = {"till": [sale("1", "1x NEW1|2x NEW2")], "catalog": MENU + listed}
-    assert built(spark, "fct_order_items", *columns, **rows) == bag([("UNKNOWN_ITEM", 3, revenue, 1)])
+    lines = built(spark, "fct_order_items", *columns, **rows)
+    assert lines == bag([("UNKNOWN_ITEM", 3, revenue, 1)])
 
 
 def test_only_a_transaction_of_nothing_but_returns_is_a_return_order(spark):
@@ -72,7 +73,8 @@ def test_only_a_transaction_of_nothing_but_returns_is_a_return_order(spark):
         sale("even", "1x TEA|-1x tea"),
         sale("no basket", None),
     ]
-    assert built(spark, "fct_orders", "tx_id", "order_revenue", "is_return_order", till=till) == bag(
+    orders = built(spark, "fct_orders", "tx_id", "order_revenue", "is_return_order", till=till)
+    assert orders == bag(
         [("back", Decimal("-5.50"), True), ("mixed", -18, False), ("even", 0, False)]
     )
 
@@ -81,7 +83,8 @@ def test_unscreened_resends_inflate_the_facts_and_screened_ones_do_not(spark):
     till = [sale("1"), sale("1 ")]
     columns = ["quantity", "order_fraction"]
     assert built(spark, "fct_order_items", *columns, till=till) == bag([(2, Decimal("0.5"))] * 2)
-    assert accepted_tables(feeds(spark, till))["fct_order_items"].select(columns).collect() == [(1, 1)]
+    screened = PlannedStar(feeds(spark, till))["fct_order_items"]
+    assert screened.select(columns).collect() == [(1, 1)]
 
 
 def test_the_latest_sound_version_of_a_transaction_is_accepted(spark):
@@ -105,14 +108,14 @@ def test_the_accepted_star_is_the_plain_star_of_the_accepted_rows(spark, data_ro
     raw = FeedFolder(spark, str(data_root / "sf0.001"))
     is_accepted = F.col("verdict") == "accepted"
     catalog = screening.screen_catalog_rows(raw["catalog_feed"]).where(is_accepted)
-    plain = warehouse_tables(
+    plain = PlannedWarehouse(
         {
             "catalog_feed": catalog.select("raw.*"),
             "loyalty_feed": raw["loyalty_feed"],
             "till_feed": screening.screen_till_rows(raw["till_feed"]).where(is_accepted),
         }
     )
-    star = accepted_tables(raw)
+    star = PlannedStar(raw)
     for name, declared in STAR_TABLES.items():
         assert star[name].dtypes == plain[name].dtypes == list(declared.types.items())
         assert bag(star[name]) == bag(plain[name])

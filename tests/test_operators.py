@@ -38,7 +38,7 @@ def moment(dice, step_minutes=10, days=20):
 def test_only_large_keys_are_hot(spark, keys):
     rows = literal_rows(spark, zip(keys), "key string")
     is_hot = skew.find_hot_keys(rows, ["key"])
-    found = set() if is_hot is None else {row.key for row in rows.where(is_hot).distinct().collect()}
+    found = set() if is_hot is None else {row.key for row in rows.where(is_hot).collect()}
     assert found == {"hot"} & set(keys)
 
 
@@ -55,7 +55,8 @@ def test_salted_join_spreads_identical_copies_over_tasks(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("id")
-    joined = skew.salted_join(session.range(0, 60_000, 1, 16).select(key), session.range(60_000), ["id"])
+    rows = session.range(60_000, numPartitions=16).select(key)
+    joined = skew.salted_join(rows, session.range(60_000), ["id"])
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 60_000
     assert max(sizes) < 20_000
@@ -64,7 +65,8 @@ def test_salted_join_spreads_identical_copies_over_tasks(spark):
 def test_exactly_one_eligible_row_per_key_is_flagged(spark, keys, dice):
     rows = [(key, dice.randrange(5), dice.random() < 0.5) for key in keys] + [("none", 0, False)]
     frame = literal_rows(spark, rows, "key string, value int, eligible boolean")
-    flagged = versions.flag_first(frame, ["key"], [F.desc("value")], "flag", F.col("eligible")).collect()
+    order = [F.desc("value")]
+    flagged = versions.flag_first(frame, ["key"], order, "flag", F.col("eligible")).collect()
     best = {key: value for key, value, eligible in sorted(rows) if eligible}
     assert bag(row[:3] for row in flagged) == bag(rows)
     assert bag(row[:3] for row in flagged if row.flag) == bag((*kv, True) for kv in best.items())
@@ -81,7 +83,8 @@ def test_ranks_run_on_across_slices(spark, keys, dice, by):
         group = row[0] if by else "all"
         seen[group] += 1
         expected.append((*row, seen[group]))
-    assert bag(ranking.with_rank(frame, "rank", [F.desc("score"), F.asc("id")], by)) == bag(expected)
+    ranked = ranking.with_rank(frame, "rank", [F.desc("score"), F.asc("id")], by)
+    assert bag(ranked) == bag(expected)
 
 
 @pytest.mark.parametrize("values", [["a", "b", None], ["a"] * 30 + ["b"]], ids=["flips", "steady"])
@@ -143,7 +146,8 @@ def test_components_follow_long_chains_hubs_and_cycles(spark, dice):
         **dict.fromkeys([*range(1001, 13_000), 20_000], 1000),
         **dict.fromkeys([301, 302], 300),
     }
-    assert bag(connected_components(literal_rows(spark, pairs, "a int, b int"))) == bag(expected.items())
+    roots = connected_components(literal_rows(spark, pairs, "a int, b int"))
+    assert bag(roots) == bag(expected.items())
 
 
 def test_nearest_spelling_equals_comparing_every_pair(spark, dice):
@@ -194,7 +198,8 @@ def test_roll_up_keeps_null_groups_and_the_total_of_nothing(spark):
         return bag(roll_up(frame, "level", {"key": ["key"], "all": []}, [F.count("n").alias("n")]))
 
     assert rolled([]) == bag([("all", None, 0)])
-    assert rolled([("a", 1), (None, 1)]) == bag([("all", None, 2), ("key", "a", 1), ("key", None, 1)])
+    expected = [("all", None, 2), ("key", "a", 1), ("key", None, 1)]
+    assert rolled([("a", 1), (None, 1)]) == bag(expected)
 
 
 def test_versions_compare_with_null_equal_to_null(spark):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import feeds, record, sale
-from tillhouse.models.lineage import WAREHOUSE_MODELS, warehouse_tables
+from tillhouse.models.lineage import WAREHOUSE_MODELS, PlannedWarehouse
 from tillhouse.operators.frames import ddl_of, literal_rows
 from tillhouse.quality import rules
 from tillhouse.quality.checks import NotNull, run_checks, status_totals
@@ -18,20 +18,20 @@ from tillhouse.schemas import DIM_ITEM
 @pytest.fixture(scope="module")
 def clean(spark):
     till = [sale("1", "1x TEA|2x BUN|1x POT", contact="a@mail.example"), sale("2", "-1x TEA")]
-    tables = warehouse_tables(feeds(spark, till, [record("a@mail.example")]))
+    tables = PlannedWarehouse(feeds(spark, till, [record("a@mail.example")]))
     return {
         name: literal_rows(spark, tables[name].collect(), ddl_of(tables[name]))
         for name in WAREHOUSE_MODELS
     }
 
 
-def overwrite(column, value):
+def fill(column, value):
     return lambda rows: rows.withColumn(column, F.lit(value).cast(dict(rows.dtypes)[column]))
 
 
 def test_the_suite_has_65_distinct_checks():
     kinds = Counter(check.name if check.column_name else "other" for check in WAREHOUSE_CHECKS)
-    assert kinds == {"not_null": 35, "unique": 9, "accepted_values": 4, "relationships": 9, "other": 8}
+    assert kinds == Counter(not_null=35, unique=9, accepted_values=4, relationships=9, other=8)
     assert len({(c.table, c.name, c.column_name) for c in WAREHOUSE_CHECKS}) == 65
 
 
@@ -43,19 +43,19 @@ def test_a_clean_warehouse_passes_everything(spark, clean):
 @pytest.mark.parametrize(
     ("check", "table", "damage", "failures", "status"),
     [
-        ("not_null", "fct_orders", overwrite("store_id", None), 2, "error"),
+        ("not_null", "fct_orders", fill("store_id", None), 2, "error"),
         ("unique", "fct_order_items", lambda rows: rows.union(rows).union(rows), 4, "error"),
-        ("accepted_values", "dim_customer", overwrite("tier", "gold"), 1, "error"),
-        ("relationships", "fct_order_items", overwrite("item_code", "GONE"), 4, "error"),
-        ("check_fraction_sums", "fct_order_items", overwrite("order_fraction", 1), 1, "error"),
-        ("check_members_latest", "dim_customer", overwrite("updated_at", "2020-01-01"), 1, "error"),
-        ("check_members_latest", "stg_customers", overwrite("cust_email", "b@b.example"), 2, "error"),
+        ("accepted_values", "dim_customer", fill("tier", "gold"), 1, "error"),
+        ("relationships", "fct_order_items", fill("item_code", "GONE"), 4, "error"),
+        ("check_fraction_sums", "fct_order_items", fill("order_fraction", 1), 1, "error"),
+        ("check_members_latest", "dim_customer", fill("updated_at", "2020-01-01"), 1, "error"),
+        ("check_members_latest", "stg_customers", fill("cust_email", "b@b.example"), 2, "error"),
         ("reconcile_order_count", "fct_orders", lambda rows: rows.where("tx_id = '1'"), 1, "error"),
-        ("reconcile_quantity", "fct_order_items", overwrite("quantity", None), 1, "error"),
-        ("reconcile_revenue", "stg_catalog", overwrite("unit_price", 1), 1, "error"),
-        ("warn_unknown_items", "stg_catalog", overwrite("item_code", "TEA"), 2, "warn"),
-        ("warn_unsplit_descriptions", "stg_catalog", overwrite("item_category", "Unknown"), 3, "warn"),
-        ("warn_sale_and_return", "brz_pos_system", overwrite("items_sold", "2x A|-1x a"), 2, "warn"),
+        ("reconcile_quantity", "fct_order_items", fill("quantity", None), 1, "error"),
+        ("reconcile_revenue", "stg_catalog", fill("unit_price", 1), 1, "error"),
+        ("warn_unknown_items", "stg_catalog", fill("item_code", "TEA"), 2, "warn"),
+        ("warn_unsplit_descriptions", "stg_catalog", fill("item_category", "Unknown"), 3, "warn"),
+        ("warn_sale_and_return", "brz_pos_system", fill("items_sold", "2x A|-1x a"), 2, "warn"),
     ],
 )
 def test_damage_is_found_by_its_check(spark, clean, check, table, damage, failures, status):
@@ -64,13 +64,15 @@ def test_damage_is_found_by_its_check(spark, clean, check, table, damage, failur
 
 
 def test_a_check_hands_out_its_violating_rows(clean):
-    (row,) = NotNull("t", "tier").violations({"t": clean["stg_customers"].replace("Gold", None)}).collect()
+    damaged = {"stg_customers": fill("tier", None)(clean["stg_customers"])}
+    (row,) = NotNull("stg_customers", "tier").violations(damaged).collect()
     assert row.cust_email == "a@mail.example"
 
 
 def test_shares_may_miss_one_by_exactly_the_tolerance(spark):
     shares = [("edge", "1.0010"), *[("three", "0.3333")] * 3, *[("many", "0.0323")] * 31]
-    rows = literal_rows(spark, [(k, Decimal(v)) for k, v in shares], "id string, share decimal(10,4)")
+    values = [(key, Decimal(share)) for key, share in shares]
+    rows = literal_rows(spark, values, "id string, share decimal(10,4)")
     assert rules.incomplete_shares(rows, "id", "share").collect() == [("many", Decimal("1.0013"))]
     assert rules.incomplete_shares(rows, "id", "share", Decimal("0.002")).isEmpty()
 
@@ -80,9 +82,9 @@ def test_shares_may_miss_one_by_exactly_the_tolerance(spark):
     [
         (lambda rows: rows, (True, True, 0, 0, True)),
         (lambda rows: rows.select(rows.columns[::-1]), (False, True, 0, 0, False)),
-        (lambda rows: rows.withColumn("unit_price", rows.unit_price * 1), (True, False, 0, 0, False)),
+        (lambda rows: rows.withColumn("unit_price", F.lit(1.5)), (True, False, 0, 0, False)),
         (lambda rows: rows.drop("item_code"), (False, False, 4, 0, False)),
-        (overwrite("item_code", "SAME"), (True, True, 0, 1, False)),
+        (fill("item_code", "SAME"), (True, True, 0, 1, False)),
     ],
 )
 def test_a_table_is_audited_against_its_declaration(clean, change, expected):

@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import physical_plan
 from tillhouse.models import gold, screening, silver
-from tillhouse.models.lineage import load_star, load_warehouse
+from tillhouse.models.lineage import plan_star, plan_warehouse
 from tillhouse.reports import queries
 from tillhouse.reports.measures import measure
 from tillhouse.reports.slicing import Selection
@@ -20,7 +20,7 @@ def folder(data_root):
 
 
 def test_the_accepted_facts_take_one_shuffle_and_no_python(spark, folder):
-    star = load_star(spark, folder)
+    star = plan_star(spark, folder)
     lines = gold.transaction_lines(star["transactions"], written(star["dim_item"]))
     plan = physical_plan(gold.transaction_orders(lines))
     assert len(re.findall(r"\bExchange ", plan)) == 1
@@ -29,7 +29,7 @@ def test_the_accepted_facts_take_one_shuffle_and_no_python(spark, folder):
 
 
 def test_filtering_on_soundness_does_not_repeat_the_json_parsing(spark, folder):
-    sound = screening.sound_transactions(load_star(spark, folder)["till_feed"])
+    sound = screening.sound_transactions(plan_star(spark, folder)["till_feed"])
     assert physical_plan(sound).count("parseJson") == 1
 
 
@@ -38,17 +38,17 @@ def test_a_report_on_both_facts_reads_the_till_feed_once(spark, folder):
 
 
 def test_a_dimension_reads_only_its_own_column(spark, folder):
-    plan = physical_plan(load_warehouse(spark, folder)["dim_date"])
+    plan = physical_plan(plan_warehouse(spark, folder)["dim_date"])
     assert "ReadSchema: struct<sale_timestamp:string>" in plan
 
 
 def test_loyalty_versions_are_reduced_before_they_are_shuffled(spark, folder):
-    records = silver.loyalty_records(load_star(spark, folder)["loyalty_feed"])
+    records = silver.loyalty_records(plan_star(spark, folder)["loyalty_feed"])
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(silver.latest_records(records)))
 
 
 def test_a_date_selection_reaches_the_scan_of_a_stored_fact(spark, folder):
-    star = load_star(spark, folder)
+    star = plan_star(spark, folder)
     stored = {name: written(star[name]) for name in ("fct_orders", "fct_order_items")}
     report = measure(stored, ["orders"], selection=Selection(first_day=date(2026, 3, 1)))
     assert "GreaterThanOrEqual(date_day,2026-03-01)" in physical_plan(report)

@@ -46,7 +46,8 @@ def test_errors_hold_back_dependants_until_a_resumed_run_has_good_rows(spark, wa
 
     reopened = Warehouse(spark, warehouse.root.url)
     assert [reopened[t].count() for t in ("dim_item", "stg_pos_orders", "fct_orders")] == [5, 2, 2]
-    assert bag(reopened["refresh_log"].where("version = 2").drop("version")) == bag(second.frame(spark))
+    logged = reopened["refresh_log"].where("version = 2").drop("version")
+    assert bag(logged) == bag(second.frame(spark))
     errors = reopened["check_log"].where("status = 'error'").select("version", "column_name")
     assert errors.collect() == [(2, "sale_timestamp")]
 
@@ -71,8 +72,8 @@ def test_building_twice_replaces_and_everything_is_open_to_sql(spark, warehouse)
         build_layers(feeds(spark, SALES, MEMBERS), warehouse)
     assert set(warehouse) == set(STAR_TABLES)
     assert all(spark.catalog.tableExists(name) for name in WAREHOUSE_MODELS)
-    revenue = spark.sql("SELECT sum(order_revenue) FROM fct_orders JOIN stg_pos_orders USING (tx_id)")
-    assert revenue.collect() == [(Decimal("7.50"),)]
+    revenue = "SELECT sum(order_revenue) FROM fct_orders JOIN stg_pos_orders USING (tx_id)"
+    assert spark.sql(revenue).collect() == [(Decimal("7.50"),)]
 
 
 def test_the_export_holds_gold_only_with_rows_and_types_kept(spark, warehouse, tmp_path):
@@ -116,7 +117,8 @@ def test_the_weekly_run_can_be_restarted_after_a_stop_at_any_step(spark, tmp_pat
     summary = weekly.describe_weekly_refresh(spark, run, folders[2])
     facts = summary.dropna().select("table_name", "row_count", "exported", "exported_revenue")
     revenue = Decimal("7.50")
-    assert bag(facts) == bag([("fct_order_items", 3, True, revenue), ("fct_orders", 2, True, revenue)])
+    expected = [("fct_order_items", 3, True, revenue), ("fct_orders", 2, True, revenue)]
+    assert bag(facts) == bag(expected)
     assert run.reused == set(BUILT_TABLES)
     refused = Warehouse(spark, folders[1])["file_report"].where("status != 'loaded'")
     assert refused.select("file_name").collect() == [("refused.csv",)]

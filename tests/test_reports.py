@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support import bag, by_sql, feeds, record, sale, store
-from tillhouse.models.lineage import accepted_tables
+from tillhouse.models.lineage import PlannedStar
 from tillhouse.plans.star import open_star, publish_star
 from tillhouse.reports import customers, products, returns, sales, trends
 from tillhouse.reports.measures import ORDER_MEASURES, measure
@@ -30,7 +30,7 @@ WEEK = [
 def star(request, spark, tmp_path_factory):
     raw = feeds(spark, WEEK, [record(ANN)])
     if request.param == "planned":
-        return accepted_tables(raw)
+        return PlannedStar(raw)
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("week")))
     publish_star(raw, warehouse)
     return warehouse
@@ -81,8 +81,8 @@ def test_an_empty_selection_still_has_a_row_of_totals(star):
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
-        ({"names": ["orders"], "by": ["item_category"]}, "no single item"),
-        ({"names": ["orders"], "selection": Selection(values={"item_code": ["A"]})}, "no single item"),
+        ({"names": ["orders"], "by": ["item_category"]}, "single item"),
+        ({"names": ["orders"], "selection": Selection(values={"item_code": ["A"]})}, "single item"),
         ({"names": ["profit"]}, "unknown measures"),
         ({"names": ["orders"], "by": ["colour"]}, "no dimension"),
     ],

@@ -43,7 +43,7 @@ def forecast_store_revenue(star: Tables, held_out_days: int = 28) -> DataFrame:
 
 
 def _expected_revenue(history: DataFrame) -> DataFrame:
-    """Per store, the revenue expected on each weekday from Monday on, as the array ``by_weekday``."""
+    """Per store, the array ``by_weekday`` of the revenue expected from Monday to Sunday."""
     decay = 0.5 ** (1 / HALF_LIFE_DAYS)
     sales, weekday = F.col("sales"), times.iso_weekday("date_day")
     sums = F.struct(
@@ -51,7 +51,7 @@ def _expected_revenue(history: DataFrame) -> DataFrame:
         F.sum("revenue").cast("double").alias("revenue"),
         *(F.sum(F.when(weekday == d, sales).otherwise(0)).alias(f"on_{d}") for d in range(1, 8)),
     )
-    # Days without sales have no row, so the weights of all days since opening are summed by formula.
+    # Days without sales have no row, so the weights of all days come from the geometric series.
     all_weights = (1 - F.pow(F.lit(decay), F.max("age"))) / (1 - decay)
     footfall = F.sum(sales * F.pow(F.lit(decay), F.col("age") - 1)) / all_weights
     stores = (

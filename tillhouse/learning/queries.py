@@ -3,24 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.learning import forecast, lapsing, recommendations, segments
-from tillhouse.models.lineage import load_star
+from tillhouse.models.lineage import plan_star
 
 
 def forecast_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's forecast for the last four weeks, beside what it really earned."""
-    return forecast.forecast_store_revenue(load_star(spark, data_dir))
+    return forecast.forecast_store_revenue(plan_star(spark, data_dir))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each identified buyer in one of five segments learned from recency, frequency and spend."""
-    return segments.customer_segments(load_star(spark, data_dir))
+    return segments.customer_segments(plan_star(spark, data_dir))
 
 
 def recommend_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five items that each known customer had not bought before the last eight weeks."""
-    return recommendations.recommend_items(load_star(spark, data_dir))
+    return recommendations.recommend_items(plan_star(spark, data_dir))
 
 
 def predict_lapsing_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's predicted chance of not buying in the last eight weeks, beside the outcome."""
-    return lapsing.predict_lapsing_customers(load_star(spark, data_dir))
+    return lapsing.predict_lapsing_customers(plan_star(spark, data_dir))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.learning.training import training_rows, with_clusters
 from tillhouse.models.lineage import Tables
-from tillhouse.operators.frames import union_all
 from tillhouse.reports.measures import is_identified
 from tillhouse.reports.products import bought_lines
 from tillhouse.scratch import checkpoint, written
@@ -61,11 +60,15 @@ def _favourites(customers: DataFrame) -> DataFrame:
     """Per taste, every item of the history with its score, best first: one catalog each."""
     purchases = customers.select("taste", F.explode("bought").alias("item_code"))
     buyers = checkpoint(purchases.groupBy("taste", "item_code").agg(F.count("*").alias("weight")))
-    everything = buyers.agg(F.sum("weight")).scalar()
-    padding = buyers.withColumn("weight", AVERAGE_PURCHASES * F.col("weight") / everything).withColumn(
-        "taste", F.explode(F.sequence(F.lit(0), F.lit(TASTE_GROUPS - 1)))
+    weight, every_taste = F.col("weight"), F.sequence(F.lit(0), F.lit(TASTE_GROUPS - 1))
+    average = AVERAGE_PURCHASES * weight / buyers.agg(F.sum(weight)).scalar()
+    padding = buyers.withColumn("weight", average).withColumn("taste", F.explode(every_taste))
+    best_first = F.sort_array(F.collect_list(F.struct("score", "item_code")), asc=False)
+    return (
+        buyers.unionByName(padding)
+        .groupBy("taste", "item_code")
+        .agg(F.sum(weight).alias("weight"))
+        .withColumn("score", weight / F.sum(weight).over(Window.partitionBy("taste")))
+        .groupBy("taste")
+        .agg(best_first.alias("favourites"))
     )
-    weights = union_all([buyers, padding]).groupBy("taste", "item_code").agg(F.sum("weight").alias("weight"))
-    score = F.col("weight") / F.sum("weight").over(Window.partitionBy("taste"))
-    ranked = F.sort_array(F.collect_list(F.struct("score", "item_code")), asc=False)
-    return weights.withColumn("score", score).groupBy("taste").agg(ranked.alias("favourites"))

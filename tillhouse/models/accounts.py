@@ -21,9 +21,10 @@ def mailbox_of(address: Column) -> Column:
 
 
 def link_accounts(records: DataFrame) -> DataFrame:
-    """One row per well-formed address, with its person's smallest address and number of accounts."""
-    named = records.where(is_email(F.col("cust_email"))).select("cust_email", "full_name").distinct()
-    named = checkpoint(named.withColumn("node", mailbox_of(F.col("cust_email"))))
+    """Each well-formed address with its person's smallest address and number of accounts."""
+    address = F.col("cust_email")
+    names = records.where(is_email(address)).select(address, "full_name").distinct()
+    named = checkpoint(names.withColumn("node", mailbox_of(address)))
     roots = connected_components(_typo_links(named))
     accounts = checkpoint(
         salted_join(named, roots, ["node"], "left")

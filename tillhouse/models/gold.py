@@ -4,7 +4,6 @@ The builders resolve no conflicts. A repeated transaction id or catalog code mul
 store with two addresses gets two, for the checks to find. ``screening`` removes such rows first.
 """
 
-from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame

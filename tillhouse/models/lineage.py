@@ -1,8 +1,9 @@
 """Which table is built from which: the plain warehouse, and the star built from screened rows."""
 
 from collections import ChainMap
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,75 +82,75 @@ ACCEPTED_MODELS = _by_name(
     Model("dim_store", GOLD, ("transactions",), gold.dim_store),
     Model("dim_date", GOLD, ("transactions",), gold.dim_date),
     Model("fct_order_items", GOLD, ("transactions", "dim_item"), gold.transaction_lines),
-    Model("fct_orders", GOLD, ("fct_order_items",), gold.fct_orders),
+    Model("fct_orders", GOLD, ("fct_order_items",), gold.transaction_orders),
 )
 
 
 class DerivedTables(Mapping[str, DataFrame]):
     """The ``given`` tables plus the models that follow from them, each planned on first use."""
 
-    def __init__(self, given: Tables, models: Mapping[str, Model]):
+    models: ClassVar[Mapping[str, Model]]
+
+    def __init__(self, given: Tables):
         self._given = given
-        self._models = models
         self._planned: dict[str, DataFrame] = {}
-        self._stored: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._planned:
             is_given = name in self._given
-            self._planned[name] = self._given[name] if is_given else self._models[name].build(self)
+            self._planned[name] = self._given[name] if is_given else self.models[name].build(self)
         return self._planned[name]
 
     def __contains__(self, name: object) -> bool:
-        return name in self._given or name in self._models
+        return name in self._given or name in self.models
 
     def __iter__(self) -> Iterator[str]:
-        return iter(dict.fromkeys([*self._given, *self._models]))
+        return iter(dict.fromkeys([*self._given, *self.models]))
 
     def __len__(self) -> int:
-        return len({*self._given, *self._models})
+        return len({*self._given, *self.models})
+
+
+class PlannedWarehouse(DerivedTables):
+    """Bronze, Silver and Gold over the feeds as they are, faults included."""
+
+    models = WAREHOUSE_MODELS
 
     def store(
-        self, spark: SparkSession, names: Collection[str], save: Callable[[str, DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        names: Collection[str],
+        save: Callable[[str, DataFrame], DataFrame],
     ) -> None:
         """Compute the named models in dependency order; later readers get what ``save`` returns."""
 
         def store_one(name: str) -> None:
             self._planned[name] = save(name, self[name])
-            self._stored.add(name)
 
         for stage in BUILD_STAGES:
             run_side_by_side(spark, store_one, [name for name in stage if name in names])
 
-    def is_view(self, name: str) -> bool:
-        """True if reading the table computes it from its inputs."""
-        return name not in self._given and name not in self._stored
-
-
-def with_replaced(tables: Tables, replacements: Tables) -> Tables:
-    """``tables`` with some of them swapped, without planning any of the others."""
-    return ChainMap(dict(replacements), tables)
 
+class PlannedStar(DerivedTables):
+    """The star over the accepted rows, which bad or resent rows neither block nor inflate."""
 
-def warehouse_tables(feeds: Tables) -> DerivedTables:
-    """Bronze, Silver and Gold over the feeds as they are, faults included."""
-    return DerivedTables(feeds, WAREHOUSE_MODELS)
+    models = ACCEPTED_MODELS
 
 
-def accepted_tables(feeds: Tables) -> DerivedTables:
-    """The star over the accepted rows, which bad or resent rows neither block nor inflate."""
-    return DerivedTables(feeds, ACCEPTED_MODELS)
+def plan_warehouse(spark: SparkSession, data_dir: str) -> PlannedWarehouse:
+    return PlannedWarehouse(FeedFolder(spark, data_dir))
 
 
-def load_warehouse(spark: SparkSession, data_dir: str) -> DerivedTables:
-    return warehouse_tables(FeedFolder(spark, data_dir))
+def plan_star(spark: SparkSession, data_dir: str) -> PlannedStar:
+    return PlannedStar(FeedFolder(spark, data_dir))
 
 
-def load_star(spark: SparkSession, data_dir: str) -> Tables:
-    return accepted_tables(FeedFolder(spark, data_dir))
+def with_replaced(tables: Tables, replacements: Tables) -> Tables:
+    """``tables`` with some of them swapped, without planning any of the others."""
+    return ChainMap(dict(replacements), tables)
 
 
-def upstream(names: Iterable[str]) -> set[str]:
-    """The named warehouse tables and all that they depend on, down to Bronze."""
-    found = {name for name in names if name in WAREHOUSE_MODELS}
-    return found.union(*(upstream(WAREHOUSE_MODELS[name].inputs) for name in found))
+def upstream(name: str) -> set[str]:
+    """A warehouse table and everything that it depends on, down to the feeds."""
+    inputs = WAREHOUSE_MODELS[name].inputs if name in WAREHOUSE_MODELS else ()
+    return {name}.union(*map(upstream, inputs))

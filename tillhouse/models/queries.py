@@ -3,58 +3,58 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import accounts, history, silver
-from tillhouse.models.lineage import load_warehouse
+from tillhouse.models.lineage import plan_warehouse
 from tillhouse.sources.feeds import read_feed
 
 
 def stg_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog with normalised codes, split descriptions and parsed prices."""
-    return load_warehouse(spark, data_dir)["stg_catalog"]
+    return plan_warehouse(spark, data_dir)["stg_catalog"]
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All loyalty records cleaned, with the latest one of each address flagged."""
-    return load_warehouse(spark, data_dir)["stg_customers"]
+    return plan_warehouse(spark, data_dir)["stg_customers"]
 
 
 def stg_pos_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """All transaction headers with a parsed time, a classified contact and the store."""
-    return load_warehouse(spark, data_dir)["stg_pos_orders"]
+    return plan_warehouse(spark, data_dir)["stg_pos_orders"]
 
 
 def stg_pos_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baskets as signed lines, one per transaction and code."""
-    return load_warehouse(spark, data_dir)["stg_pos_order_items"]
+    return plan_warehouse(spark, data_dir)["stg_pos_order_items"]
 
 
 def dim_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item dimension, with a default member for unlisted codes."""
-    return load_warehouse(spark, data_dir)["dim_item"]
+    return plan_warehouse(spark, data_dir)["dim_item"]
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension: members, inferred customers and two placeholders."""
-    return load_warehouse(spark, data_dir)["dim_customer"]
+    return plan_warehouse(spark, data_dir)["dim_customer"]
 
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store dimension, in which a store with conflicting details has several rows."""
-    return load_warehouse(spark, data_dir)["dim_store"]
+    return plan_warehouse(spark, data_dir)["dim_store"]
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar from the first sale to the last."""
-    return load_warehouse(spark, data_dir)["dim_date"]
+    return plan_warehouse(spark, data_dir)["dim_date"]
 
 
 def fct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-line fact over the unscreened feeds."""
-    return load_warehouse(spark, data_dir)["fct_order_items"]
+    return plan_warehouse(spark, data_dir)["fct_order_items"]
 
 
 def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact over the unscreened feeds."""
-    return load_warehouse(spark, data_dir)["fct_orders"]
+    return plan_warehouse(spark, data_dir)["fct_orders"]
 
 
 def item_price_history(spark: SparkSession, data_dir: str) -> DataFrame:

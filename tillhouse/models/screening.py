@@ -80,7 +80,7 @@ def accepted_transactions(till: DataFrame, **aggregates: Column) -> DataFrame:
 
 
 def screen_till_rows(till: DataFrame) -> DataFrame:
-    """Every till row unchanged and inspected, with its ``verdict``: a fault, accepted or superseded."""
+    """Every inspected till row with its ``verdict``: its fault, or accepted or superseded."""
     inspected = inspect_till_rows(till).withColumn("key", F.trim("tx_id"))
     order = [F.col(column).desc_nulls_last() for column in TILL_VERSION_ORDER]
     keys_only = till.select(F.trim("tx_id").alias("key"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import baskets, times
 from tillhouse.models import gold, silver
-from tillhouse.models.lineage import load_star, load_warehouse
+from tillhouse.models.lineage import plan_star, plan_warehouse
 from tillhouse.operators import dimensions
 from tillhouse.operators.timeline import day_spine
 from tillhouse.sources.feeds import read_feed
@@ -32,7 +32,7 @@ def net_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Silver line with the code it was sold under and the item it is booked to."""
-    tables = load_warehouse(spark, data_dir)
+    tables = plan_warehouse(spark, data_dir)
     lines = tables["stg_pos_order_items"].withColumn("sold_code", F.col("item_code"))
     conformed = gold.conform_items(lines, tables["dim_item"])
     return conformed.select("tx_id", "sold_code", "item_code", "quantity")
@@ -45,25 +45,25 @@ def net_unknown_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The netted lines with their price, revenue and return flag, before they meet a header."""
-    items = load_warehouse(spark, data_dir)["dim_item"]
+    items = plan_warehouse(spark, data_dir)["dim_item"]
     priced = gold.price_lines(net_unknown_lines(spark, data_dir), items)
     return priced.select(*_LINE_KEY, "quantity", "is_return", "unit_price", "line_revenue")
 
 
 def enrich_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted lines with the time, customer and store of their header, and their price."""
-    lines = load_star(spark, data_dir)["fct_order_items"]
+    lines = plan_star(spark, data_dir)["fct_order_items"]
     return lines.drop("date_day", "is_return", "line_revenue", "order_fraction")
 
 
 def allocate_order_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of its order that each accepted line stands for."""
-    return load_star(spark, data_dir)["fct_order_items"].select(*_LINE_KEY, "order_fraction")
+    return plan_star(spark, data_dir)["fct_order_items"].select(*_LINE_KEY, "order_fraction")
 
 
 def flag_latest_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's latest record, with the number of records it was chosen from."""
-    records = load_warehouse(spark, data_dir)["stg_customers"].dropna(subset=["cust_email"])
+    records = plan_warehouse(spark, data_dir)["stg_customers"].dropna(subset=["cust_email"])
     latest = [
         F.max(F.when(F.col("is_latest"), F.col(column))).alias(column)
         for column in ("full_name", "tier", "updated_at")
@@ -73,29 +73,29 @@ def flag_latest_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that only the tills know, dated by their first transaction."""
-    members = gold.member_customers(load_star(spark, data_dir)["members"])
-    return gold.inferred_customers(load_warehouse(spark, data_dir)["stg_pos_orders"], members)
+    members = gold.member_customers(plan_star(spark, data_dir)["members"])
+    return gold.inferred_customers(plan_warehouse(spark, data_dir)["stg_pos_orders"], members)
 
 
 def append_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension before any sale: the members and the two placeholders."""
-    members = gold.member_customers(load_star(spark, data_dir)["members"])
+    members = gold.member_customers(plan_star(spark, data_dir)["members"])
     return dimensions.append_members(members, gold.PLACEHOLDER_CUSTOMERS)
 
 
 def ensure_default_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price list that accepted sales are valued at, the default item included."""
-    return load_star(spark, data_dir)["dim_item"]
+    return plan_star(spark, data_dir)["dim_item"]
 
 
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day from the first sale to the last, days without sales included."""
-    orders = load_warehouse(spark, data_dir)["stg_pos_orders"]
+    orders = plan_warehouse(spark, data_dir)["stg_pos_orders"]
     return day_spine(orders, "sale_timestamp", "date_day")
 
 
 def calendar_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that till rows are dated on, with their number and the day's calendar attributes."""
-    orders = gold.with_header_keys(load_warehouse(spark, data_dir)["stg_pos_orders"])
+    orders = gold.with_header_keys(plan_warehouse(spark, data_dir)["stg_pos_orders"])
     days = orders.groupBy("date_day").agg(F.count("date_day").alias("till_rows"))
     return days.where(F.col("till_rows") > 0).withColumns(times.calendar_attributes("date_day"))

@@ -91,7 +91,8 @@ def _extend(branches: DataFrame) -> DataFrame:
 def _keep_frequent(branches: DataFrame, frequent: DataFrame) -> DataFrame:
     """Leave each branch only the items with which its set is still frequent."""
     parent = F.slice("item_set", 1, F.array_size("item_set") - 1).alias("item_set")
-    allowed = frequent.groupBy(parent).agg(F.collect_list(F.element_at("item_set", -1)).alias("next"))
+    last_items = F.collect_list(F.element_at("item_set", -1))
+    allowed = frequent.groupBy(parent).agg(last_items.alias("next"))
     narrowed = branches.join(allowed, "item_set").select(
         "item_set", F.array_intersect("items", "next").alias("items")
     )

@@ -34,8 +34,8 @@ def with_total_before(
         .where(F.col("_offset") != 0)
     )
     counted = sliced.select("*", part, total_before(weight, ["_slice", *by], order).alias(name))
-    total = F.col(name) + F.coalesce("_offset", F.lit(0))
-    return counted.join(F.broadcast(offsets), "_part", "left").select(*df.columns, total.alias(name))
+    total = (F.col(name) + F.coalesce("_offset", F.lit(0))).alias(name)
+    return counted.join(F.broadcast(offsets), "_part", "left").select(*df.columns, total)
 
 
 def with_rank(
@@ -47,5 +47,6 @@ def with_rank(
 
 
 def top_rows(df: DataFrame, name: str, order: Sequence[Column], count: int) -> DataFrame:
-    """The first ``count`` rows, numbered from 1. Each partition hands on only its own first ones."""
-    return df.orderBy(*order).limit(count).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    """The first ``count`` rows, numbered from 1. No partition hands on more than that many."""
+    first = df.orderBy(*order).limit(count)
+    return first.withColumn(name, F.row_number().over(Window.orderBy(*order)))

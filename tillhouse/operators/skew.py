@@ -26,7 +26,8 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
     The answer only steers how work is divided. No result depends on it.
     """
     digest = F.xxhash64(*keys)
-    sizes = df.select(digest.alias("digest")).sample(PROBE_FRACTION, seed=0).groupBy("digest").count()
+    probed = df.select(digest.alias("digest")).sample(PROBE_FRACTION, seed=0)
+    sizes = probed.groupBy("digest").count()
     large = sizes.where(F.col("count") >= HOT_KEY_MIN_ROWS * PROBE_FRACTION)
     digests = [row.digest for row in large.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
     return digest.isin(digests) if digests else None

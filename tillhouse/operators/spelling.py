@@ -8,11 +8,11 @@ _LONG_WORD = 48
 
 
 def nearest_spelling(words: DataFrame, vocabulary: DataFrame, max_edits: int = 2) -> DataFrame:
-    """For each ``word`` the ``nearest`` vocabulary entry within ``max_edits``, and its ``distance``.
+    """Each ``word`` with the ``nearest`` vocabulary entry and its ``distance``, in edits.
 
-    Both inputs have one text column. Ties go to the smallest entry, and words without a near entry
-    are left out. Two texts within ``max_edits`` can be made equal by deleting at most that many
-    characters from each, so only texts that share such a shortening are compared.
+    Both inputs have one text column. Ties go to the smallest entry, and words without an entry
+    within ``max_edits`` are left out. Two texts that near can be made equal by deleting at most
+    that many characters from each, so only texts that share such a shortening are compared.
     """
     typed = _index(words.toDF("word").distinct(), "word", max_edits)
     known = _index(vocabulary.toDF("nearest").distinct(), "nearest", max_edits)
@@ -47,7 +47,7 @@ def _shortenings(text: Column, deletions: int) -> Column:
 
 
 def _stretches(text: Column, max_edits: int) -> Column:
-    """All substrings of a width that fits ``max_edits + 1`` times, so that one survives the edits."""
+    """All substrings of a width that fits ``max_edits + 1`` times, so one survives the edits."""
     width = _LONG_WORD // (max_edits + 1)
     starts = F.sequence(F.lit(1), F.length(text) - width + 1)
     return F.transform(starts, lambda start: F.substr(text, start, F.lit(width)))

@@ -23,7 +23,7 @@ def load_bronze(input_dir: str, warehouse: Warehouse, strict: bool = False) -> T
     """Replace the three Bronze tables from the files under ``catalog``, ``loyalty`` and ``till``.
 
     The tables are opened to SQL and returned by name. Every file's status goes to ``file_report``.
-    A refused file is left out, or, if ``strict``, fails the load and leaves the tables as they were.
+    A refused file is left out or, if ``strict``, fails the load and leaves the tables unchanged.
     """
     spark, draft = warehouse.spark, warehouse.draft()
 

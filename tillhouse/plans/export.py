@@ -1,6 +1,7 @@
 """Handing the star to the dashboard: the Parquet export, and the tables behind its pages."""
 
 from collections.abc import Callable
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,15 +64,16 @@ def refresh_dashboard(
     export.require_published()
     star = slice_star(export, selection) if selection else export
     draft = dashboard.draft()
-    reports = [report for page in DASHBOARD_PAGES.values() for report in page]
-    run_side_by_side(
-        dashboard.spark, lambda report: draft.replace(report.__name__, report(star), REPORT), reports
-    )
+
+    def store(report: Report) -> None:
+        draft.replace(report.__name__, report(star), REPORT)
+
+    run_side_by_side(dashboard.spark, store, chain.from_iterable(DASHBOARD_PAGES.values()))
     draft.publish()
 
 
 def describe_dashboard(dashboard: Warehouse) -> DataFrame:
-    """Each stored report with its page, its rows and, if it has a revenue column, that column's sum."""
+    """Each stored report with its page, its rows and the sum of its revenue column, if any."""
 
     def describe(name: str, page: str) -> DataFrame:
         rows = dashboard[name]

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.models.lineage import WAREHOUSE_MODELS, Tables, warehouse_tables
+from tillhouse.models.lineage import WAREHOUSE_MODELS, PlannedWarehouse, Tables
 from tillhouse.schemas import GOLD, STAR_TABLES
 from tillhouse.sources.warehouse import Warehouse
 
@@ -14,7 +14,7 @@ def build_layers(feeds: Tables, warehouse: Warehouse) -> dict[str, DataFrame]:
 
     Bronze and Silver stay views, which are computed from the feeds whenever they are read.
     """
-    tables = warehouse_tables(feeds)
+    tables = PlannedWarehouse(feeds)
     draft = warehouse.draft()
     tables.store(warehouse.spark, STAR_TABLES, partial(draft.replace, layer=GOLD))
     draft.publish()
@@ -24,6 +24,6 @@ def build_layers(feeds: Tables, warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def register_views(tables: Tables) -> None:
-    """Make each table queryable in SQL. Its name starts with its layer: brz, stg, or dim and fct."""
+    """Open tables to SQL. A name tells its layer: brz is Bronze, stg Silver, dim and fct Gold."""
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
-from tillhouse.models.lineage import WAREHOUSE_MODELS, load_star
+from tillhouse.models.lineage import WAREHOUSE_MODELS, plan_star
 from tillhouse.operators.changes import compare_versions
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.skew import salted_join
@@ -136,7 +136,7 @@ def restate_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the newest delivery into the earlier customer dimension, and say what became of whom."""
+    """Upsert the newest delivery into the earlier customers, and say what became of each."""
     feeds = [read_feed(spark, data_dir, name) for name in ("loyalty_feed", "till_feed")]
     newest, warehouse = newest_delivery(*feeds), _new_warehouse(spark)
     versions = []
@@ -172,7 +172,7 @@ def _merge_newest(
 ) -> tuple[DataFrame, DataFrame, date | None]:
     """A table as stored before and after merging the newest delivery, and that delivery's date."""
     till, warehouse = read_feed(spark, data_dir, "till_feed"), _new_warehouse(spark)
-    items = scratch.written(load_star(spark, data_dir)["dim_item"])
+    items = scratch.written(plan_star(spark, data_dir)["dim_item"])
     newest = newest_delivery(till)
     versions = []
     for number, rows in enumerate(split_at_delivery(till, newest)):

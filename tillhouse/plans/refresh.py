@@ -12,9 +12,9 @@ from tillhouse.models.lineage import (
     BUILD_STAGES,
     BUILT_TABLES,
     WAREHOUSE_MODELS,
+    PlannedWarehouse,
     Tables,
     upstream,
-    warehouse_tables,
 )
 from tillhouse.operators.frames import literal_rows
 from tillhouse.quality.checks import ERROR, WARN, Check, Outcome, outcomes_frame, run_checks
@@ -75,7 +75,7 @@ class Refresh:
 def refresh_warehouse(
     feeds: Tables, warehouse: Warehouse, checks: Sequence[Check] = WAREHOUSE_CHECKS
 ) -> Refresh:
-    """Build Silver and Gold from the feeds, or from Bronze tables, and publish the tables that pass.
+    """Build Silver and Gold from feed or Bronze tables, and publish the tables that pass.
 
     A table fails if one of its error-level checks does, and whatever depends on it is then skipped.
     Both keep their last published version. A published table whose inputs have not changed is
@@ -83,7 +83,7 @@ def refresh_warehouse(
     recorded in the tables ``refresh_log`` and ``check_log``.
     """
     spark, draft = warehouse.spark, warehouse.draft()
-    planned = warehouse_tables(feeds)
+    planned = PlannedWarehouse(feeds)
     tables = {feed.bronze_table: planned[feed.bronze_table] for feed in FEEDS}
     origins = _origins(spark, tables)
     reused = frozenset(name for name in BUILT_TABLES if warehouse.origin(name) == origins[name])
@@ -121,10 +121,12 @@ def _origins(spark: SparkSession, bronze: Tables) -> dict[str, str]:
         return f"{name}:{count}:{checksum}"
 
     prints = dict(zip(bronze, run_side_by_side(spark, fingerprint, bronze), strict=True))
-    return {
-        name: " ".join([__version__, *(prints[feed] for feed in prints if feed in upstream([name]))])
-        for name in BUILT_TABLES
-    }
+
+    def origin(name: str) -> str:
+        feeds = sorted(upstream(name).intersection(bronze))
+        return " ".join([__version__, *(prints[feed] for feed in feeds)])
+
+    return {name: origin(name) for name in BUILT_TABLES}
 
 
 def _is_cleared(name: str, results: Mapping[str, TableResult]) -> bool:

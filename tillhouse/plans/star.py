@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models import gold, screening
-from tillhouse.models.lineage import Tables, accepted_tables, with_replaced
+from tillhouse.models.lineage import PlannedStar, Tables, with_replaced
 from tillhouse.schemas import DIM_ITEM, GOLD, QUARANTINE, SILVER
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Draft, Warehouse
@@ -26,7 +26,7 @@ def screen_catalog(draft: Draft, catalog: DataFrame) -> None:
 
 
 def screen_feeds(draft: Draft, feeds: Tables) -> dict[str, DataFrame]:
-    """Screen the till and the catalog, and return the three raw feeds with only what was accepted."""
+    """Screen the till and the catalog, and return the three raw feeds without rejected rows."""
     till = feeds["till_feed"]
     run_together(
         till.sparkSession,
@@ -45,7 +45,7 @@ def publish_star(feeds: Tables, warehouse: Warehouse) -> None:
     draft = warehouse.draft()
     screen_feeds(draft, feeds)
     transactions = screening.as_transactions(draft.read(ACCEPTED_TILL))
-    star = accepted_tables(
+    star = PlannedStar(
         {
             "listings": draft.read(ACCEPTED_CATALOG).select(DIM_ITEM.columns),
             "loyalty_feed": feeds["loyalty_feed"],
@@ -68,7 +68,7 @@ def publish_star(feeds: Tables, warehouse: Warehouse) -> None:
 
 
 def open_star(spark: SparkSession, warehouse_dir: str) -> Tables:
-    """A star that ``publish_star`` stored, with the ``transactions`` that a few reports also read."""
+    """A star that ``publish_star`` stored, with the ``transactions`` that a few reports read."""
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.require_published()
     transactions = screening.as_transactions(warehouse[ACCEPTED_TILL])

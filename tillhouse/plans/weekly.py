@@ -16,7 +16,7 @@ _REVENUE_COLUMNS = {"fct_order_items": "line_revenue", "fct_orders": "order_reve
 def run_weekly_refresh(
     spark: SparkSession, input_dir: str, warehouse_dir: str, export_dir: str, strict: bool = False
 ) -> Refresh:
-    """Repair and load the files, build and check the warehouse, and export Gold if all of it passed.
+    """Repair and load the files, build and check the warehouse, and export Gold if all passed.
 
     Each of the three steps publishes at once or not at all and replaces what was there, so a run
     that was stopped is simply started again.

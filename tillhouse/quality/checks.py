@@ -20,7 +20,7 @@ PASS, WARN, ERROR = "pass", "warn", "error"
 
 @dataclass(frozen=True)
 class Check(ABC):
-    """A rule that guards ``table``. Failures of an ``error`` check block it; a ``warn`` never does."""
+    """A rule that guards ``table``. Its failures block the table unless it only warns."""
 
     table: str
 
@@ -152,11 +152,13 @@ def failure_counters(
 
     def count_nulls(table: str, columns: dict[int, str]) -> DataFrame:
         counts = [F.count_if(F.col(c).isNull()).alias(str(i)) for i, c in columns.items()]
-        stacked = tables[table].groupBy(*by).agg(*counts).unpivot(list(by), None, "check", "failures")
+        counted = tables[table].groupBy(*by).agg(*counts)
+        stacked = counted.unpivot(list(by), None, "check", "failures")
         return stacked.withColumn("check", F.col("check").cast("int"))
 
     def count_violations(position: int, check: Check) -> DataFrame:
-        counted = check.violations(tables, by).groupBy(*by).agg(check.count_failures().alias("failures"))
+        failures = check.count_failures().alias("failures")
+        counted = check.violations(tables, by).groupBy(*by).agg(failures)
         return counted.withColumn("check", F.lit(position))
 
     counters = []

@@ -37,7 +37,7 @@ def held_back_tables(catalog: DataFrame, loyalty: DataFrame, till: DataFrame) ->
     counts = union_all(counter() for counter in failure_counters(tables, checks, by))
 
     def verdict_on(table: str) -> Column:
-        guards = [i for i, check in enumerate(checks) if check.table in upstream([table])]
+        guards = [i for i, check in enumerate(checks) if check.table in upstream(table)]
         failures = F.when(F.col("check").isin(guards) & (F.col("failures") > 0), F.col("failures"))
         return F.struct(
             F.lit(table).alias("table_name"),
@@ -95,7 +95,7 @@ def conflicting_stores(till: DataFrame) -> DataFrame:
 
 
 def unlisted_codes(till: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The sold codes that the cleaned catalog lacks, with their volume and the nearest listed code."""
+    """Each sold code that the cleaned catalog lacks, its volume and the nearest listed code."""
     listed = catalog.where(F.col("item_code") != "").select("item_code")
     tokens = silver.basket_tokens(screening.accepted_transactions(till), ["tx_id"])
     lines = net_quantities(tokens.join(listed, "item_code", "left_anti"), ["tx_id", "item_code"])

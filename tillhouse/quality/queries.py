@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import scratch
 from tillhouse.models import gold, silver
-from tillhouse.models.lineage import (
-    BUILT_TABLES,
-    DerivedTables,
-    load_warehouse,
-    warehouse_tables,
-)
+from tillhouse.models.lineage import BUILT_TABLES, PlannedWarehouse, Tables, plan_warehouse
 from tillhouse.operators.frames import union_all
 from tillhouse.quality import deliveries, reconciliation, rules
 from tillhouse.quality.checks import Check, outcomes_frame, run_checks, status_totals
@@ -30,7 +25,7 @@ _SHARED_TABLES = ("stg_pos_orders", "stg_pos_order_items", "fct_order_items")
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole suite on one build and report each check. The totals are logged."""
-    tables = _stored(spark, load_warehouse(spark, data_dir), BUILT_TABLES)
+    tables = _stored(spark, plan_warehouse(spark, data_dir), BUILT_TABLES)
     outcomes = run_checks(spark, tables, WAREHOUSE_CHECKS)
     log.info("checks by status: %s", status_totals(outcomes))
     return outcomes_frame(spark, outcomes)
@@ -38,26 +33,26 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of nulls in every column that must be filled."""
-    tables = _stored(spark, load_warehouse(spark, data_dir), _SHARED_TABLES)
+    tables = _stored(spark, plan_warehouse(spark, data_dir), _SHARED_TABLES)
     outcomes = outcomes_frame(spark, run_checks(spark, tables, checks_named("not_null")))
     return outcomes.select("table_name", "column_name", F.col("failures").alias("null_rows"))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repeated value of every key."""
-    tables = _stored(spark, load_warehouse(spark, data_dir), _SHARED_TABLES)
+    tables = _stored(spark, plan_warehouse(spark, data_dir), _SHARED_TABLES)
     return _listing("unique", "key_value", lambda check: check.violations(tables))
 
 
 def check_unique_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of transaction and item that the line fact holds more than once."""
-    lines = load_warehouse(spark, data_dir)["fct_order_items"]
+    lines = plan_warehouse(spark, data_dir)["fct_order_items"]
     return rules.repeated_keys(lines, STAR_TABLES["fct_order_items"].key)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tier, contact type and customer type outside its allowed list."""
-    tables = load_warehouse(spark, data_dir)
+    tables = plan_warehouse(spark, data_dir)
     return _listing("accepted_values", "bad_value", lambda check: check.violations(tables))
 
 
@@ -75,7 +70,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     current, earlier = run_side_by_side(
         spark,
-        lambda inputs: _stored(spark, warehouse_tables(inputs), _SHARED_TABLES),
+        lambda inputs: _stored(spark, PlannedWarehouse(inputs), _SHARED_TABLES),
         [feeds, earlier_feeds],
     )
 
@@ -88,7 +83,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the stored Gold tables, and two look-alike inputs, against the star's declarations."""
-    tables, folder = load_warehouse(spark, data_dir), scratch.new_folder(spark, "audit")
+    tables, folder = plan_warehouse(spark, data_dir), scratch.new_folder(spark, "audit")
 
     def as_stored(name: str, rows: DataFrame) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
@@ -103,7 +98,7 @@ def check_table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_one_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that would have two latest records if the newest delivery were just appended."""
+    """The addresses that would get two latest records if the newest delivery were appended."""
     loyalty = read_feed(spark, data_dir, "loyalty_feed")
     batches = split_at_delivery(loyalty, newest_delivery(loyalty))
     appended = union_all(silver.stg_customers(batch) for batch in batches)
@@ -117,7 +112,8 @@ def check_members_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, _ = split_at_delivery(loyalty, newest_delivery(loyalty))
     members = gold.member_customers(silver.latest_records(silver.loyalty_records(earlier)))
     is_valid = F.col("updated_at").isNotNull() & F.col("tier").isin(*TIERS)
-    return reconciliation.member_mismatches(silver.loyalty_records(loyalty).where(is_valid), members)
+    valid = silver.loyalty_records(loyalty).where(is_valid)
+    return reconciliation.member_mismatches(valid, members)
 
 
 def reconcile_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +138,7 @@ def check_fraction_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose revenue differs from the sum of their transaction's lines."""
-    tables = _stored(spark, load_warehouse(spark, data_dir), ["fct_order_items"])
+    tables = _stored(spark, plan_warehouse(spark, data_dir), ["fct_order_items"])
     return reconciliation.order_total_mismatches(tables["fct_orders"], tables["fct_order_items"])
 
 
@@ -181,18 +177,18 @@ def store_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sold codes that the catalog lacks, each with the listed code it was probably meant as."""
-    tables = load_warehouse(spark, data_dir)
+    tables = plan_warehouse(spark, data_dir)
     return deliveries.unlisted_codes(tables["till_feed"], tables["stg_catalog"])
 
 
-def _stored(spark: SparkSession, tables: DerivedTables, names: Collection[str]) -> DerivedTables:
+def _stored(spark: SparkSession, tables: PlannedWarehouse, names: Collection[str]) -> Tables:
     tables.store(spark, names, lambda _, rows: scratch.written(rows))
     return tables
 
 
 def _assertion(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     (check,) = checks_named(name)
-    return check.violations(load_warehouse(spark, data_dir))
+    return check.violations(plan_warehouse(spark, data_dir))
 
 
 def _listing(kind: str, value_name: str, violations_of: Callable[[Check], DataFrame]) -> DataFrame:

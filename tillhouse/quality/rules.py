@@ -50,7 +50,7 @@ def incomplete_shares(
 
 
 def not_exactly_one(df: DataFrame, key: str, flag: str) -> DataFrame:
-    """The non-null keys without exactly one flagged row, with their ``flagged`` and all ``rows``."""
+    """The non-null keys whose number of ``flagged`` rows is not 1, and all their ``rows``."""
     counts = (F.count_if(flag).alias("flagged"), F.count("*").alias("rows"))
     return df.dropna(subset=[key]).groupBy(key).agg(*counts).where(F.col("flagged") != 1)
 

@@ -147,9 +147,8 @@ def cohort_retention(star: Tables) -> DataFrame:
         subtotal(purchases, "customer_id", times.month_start("date_day").alias("month"))
         .withColumn("cohort_month", F.min(month).over(Window.partitionBy("customer_id")))
         .join(star["dim_customer"].select("customer_id", "customer_type"), "customer_id")
-        .groupBy(
-            cohort, "customer_type", F.months_between(month, cohort).cast("int").alias("months_since")
-        )
+        .withColumn("months_since", F.months_between(month, cohort).cast("int"))
+        .groupBy(cohort, "customer_type", "months_since")
         .agg(F.count("*").alias("active_customers"), *totals("purchase_revenue"))
     )
     # Everybody is active in their first month, so no later month can be larger.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_per, percent, total
 from tillhouse.models import gold
-from tillhouse.models.lineage import DerivedTables, Tables
+from tillhouse.models.lineage import PlannedStar, Tables
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.versions import first_per_key
 from tillhouse.reports.slicing import DIMENSIONS, Selection, dimension_of, slice_star
@@ -99,7 +99,11 @@ def subtotal(parts: DataFrame, *by: Column | str, also: Sequence[Column] = ()) -
 
 
 def fact_parts(star: Tables, names: Sequence[str]) -> DataFrame:
-    """Rows with the facts' keys that, between them, hold the parts of the named measures."""
+    """Rows with the facts' keys that, between them, hold the parts of the named measures.
+
+    A planned star derives its orders from its lines, so reading both would compute the lines twice.
+    There, whatever needs both facts is taken from the lines while they are grouped by transaction.
+    """
     if unknown := set(names) - {*ORDER_MEASURES, *LINE_MEASURES}:
         raise ValueError(f"unknown measures: {sorted(unknown)}")
     of_lines = [name for name in names if name in LINE_MEASURES]
@@ -110,7 +114,7 @@ def fact_parts(star: Tables, names: Sequence[str]) -> DataFrame:
         lines = _with_fractional_orders(lines, star)
     if len(of_lines) == len(names):
         return lines
-    if _orders_are_a_view(star):
+    if isinstance(star, PlannedStar):
         return order_parts(gold.transaction_orders(lines, **{n: F.sum(n) for n in of_lines}))
     return union_all([order_parts(star["fct_orders"]), lines])
 
@@ -156,14 +160,9 @@ def _require_grain(names: Sequence[str], attributes: Iterable[str]) -> None:
         raise ValueError("an order has no single item; use line_revenue and fractional_orders")
 
 
-def _orders_are_a_view(star: Tables) -> bool:
-    """True for a star planned from the feeds, where reading both facts computes the lines twice."""
-    return isinstance(star, DerivedTables) and "transactions" in star and star.is_view("fct_orders")
-
-
 def _with_fractional_orders(lines: DataFrame, star: Tables) -> DataFrame:
     """Add each line's share of a purchase. Lines of return-only transactions have none."""
-    if _orders_are_a_view(star):
+    if isinstance(star, PlannedStar):
         in_purchase = ~F.bool_and("is_return").over(Window.partitionBy(*gold.TRANSACTION_KEY))
     else:
         # The few transactions that are no purchase make a far smaller side than those that are.

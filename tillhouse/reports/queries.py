@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import scratch
 from tillhouse.models import history
-from tillhouse.models.lineage import load_star
+from tillhouse.models.lineage import plan_star
 from tillhouse.reports import customers, products, returns, sales, sketches, slicing, trends
 from tillhouse.reports.measures import measure, with_share
 
@@ -27,214 +27,214 @@ SPRING_BREAKFAST_REGULARS = slicing.Selection(
 
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: net revenue, orders, average order value, units sold and returned."""
-    return sales.kpi_overview(load_star(spark, data_dir))
+    return sales.kpi_overview(plan_star(spark, data_dir))
 
 
 def store_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue, orders and average order value per store."""
-    return sales.store_scorecard(load_star(spark, data_dir))
+    return sales.store_scorecard(plan_star(spark, data_dir))
 
 
 def revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores ranked by net revenue."""
-    return sales.revenue_by_store(load_star(spark, data_dir))
+    return sales.revenue_by_store(plan_star(spark, data_dir))
 
 
 def store_orders_aov(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and average order value per store."""
-    return sales.store_orders_aov(load_star(spark, data_dir))
+    return sales.store_orders_aov(plan_star(spark, data_dir))
 
 
 def store_category_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line revenue as a matrix of stores by product category."""
-    return sales.store_category_matrix(load_star(spark, data_dir))
+    return sales.store_category_matrix(plan_star(spark, data_dir))
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue and orders per day."""
-    return sales.daily_revenue(load_star(spark, data_dir))
+    return sales.daily_revenue(plan_star(spark, data_dir))
 
 
 def daily_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's net revenue split by store."""
-    return sales.daily_store_revenue(load_star(spark, data_dir))
+    return sales.daily_store_revenue(plan_star(spark, data_dir))
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures per day, with a total row."""
-    return sales.daily_summary(load_star(spark, data_dir))
+    return sales.daily_summary(plan_star(spark, data_dir))
 
 
 def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly order measures from the chain down through region and city to the store."""
-    return sales.region_rollup(load_star(spark, data_dir))
+    return sales.region_rollup(plan_star(spark, data_dir))
 
 
 def measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for every combination of the week, store and customer-type slicers."""
-    return sales.measure_cube(load_star(spark, data_dir))
+    return sales.measure_cube(plan_star(spark, data_dir))
 
 
 def item_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue, revenue share and fractional orders per item, ranked by revenue."""
-    return products.item_performance(load_star(spark, data_dir))
+    return products.item_performance(plan_star(spark, data_dir))
 
 
 def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and share of orders per product category."""
-    return products.category_mix(load_star(spark, data_dir))
+    return products.category_mix(plan_star(spark, data_dir))
 
 
 def top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling items by units."""
-    return products.top_items(load_star(spark, data_dir))
+    return products.top_items(plan_star(spark, data_dir))
 
 
 def top_items_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's five best sellers per month."""
-    return products.top_items_per_store(load_star(spark, data_dir))
+    return products.top_items_per_store(plan_star(spark, data_dir))
 
 
 def item_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of items found together in at least two baskets, with confidence and lift."""
-    return products.item_pair_affinity(load_star(spark, data_dir))
+    return products.item_pair_affinity(plan_star(spark, data_dir))
 
 
 def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of items found in a thousandth of the baskets, and in at least eight."""
-    return products.frequent_item_sets(load_star(spark, data_dir))
+    return products.frequent_item_sets(plan_star(spark, data_dir))
 
 
 def return_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value lost to returns, per store and category."""
-    return returns.return_value(load_star(spark, data_dir))
+    return returns.return_value(plan_star(spark, data_dir))
 
 
 def hidden_return_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, the returns that netting within a transaction hides from the other reports."""
-    return returns.hidden_return_value(load_star(spark, data_dir))
+    return returns.hidden_return_value(plan_star(spark, data_dir))
 
 
 def returns_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each return with the customer's latest earlier purchase of the item, if there is one."""
-    return returns.returns_to_purchases(load_star(spark, data_dir))
+    return returns.returns_to_purchases(plan_star(spark, data_dir))
 
 
 def tier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue and average order value per current loyalty tier."""
-    return customers.tier_performance(load_star(spark, data_dir))
+    return customers.tier_performance(plan_star(spark, data_dir))
 
 
 def orders_by_customer_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders from members, inferred customers, guests and unknown contacts."""
-    return customers.orders_by_customer_type(load_star(spark, data_dir))
+    return customers.orders_by_customer_type(plan_star(spark, data_dir))
 
 
 def tier_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order measures per tier and customer type, with subtotals."""
-    return customers.tier_breakdown(load_star(spark, data_dir))
+    return customers.tier_breakdown(plan_star(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five identified customers who spent the most."""
-    return customers.top_customers(load_star(spark, data_dir))
+    return customers.top_customers(plan_star(spark, data_dir))
 
 
 def signup_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's buyers who leave an address but have not joined the loyalty programme."""
-    return customers.signup_targets(load_star(spark, data_dir))
+    return customers.signup_targets(plan_star(spark, data_dir))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every identified buyer scored by recency, frequency and spend."""
-    return customers.customer_rfm(load_star(spark, data_dir))
+    return customers.customer_rfm(plan_star(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the monthly cohorts of first-time buyers come back, members and others apart."""
-    return customers.cohort_retention(load_star(spark, data_dir))
+    return customers.cohort_retention(plan_star(spark, data_dir))
 
 
 def store_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per store with trailing, month-to-date and week-on-week figures."""
-    return trends.store_revenue_trend(load_star(spark, data_dir))
+    return trends.store_revenue_trend(plan_star(spark, data_dir))
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's busy hours by weekday."""
-    return trends.weekday_hour_profile(load_star(spark, data_dir))
+    return trends.weekday_hour_profile(plan_star(spark, data_dir))
 
 
 def store_sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of three or more days in which a store reported no sales."""
-    return trends.store_sales_gaps(load_star(spark, data_dir)["transactions"])
+    return trends.store_sales_gaps(plan_star(spark, data_dir)["transactions"])
 
 
 def slice_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brews and bakes that known customers bought in two regions in the spring of 2026."""
-    star = slicing.slice_star(load_star(spark, data_dir), SPRING_BREAKFAST_REGULARS)
+    star = slicing.slice_star(plan_star(spark, data_dir), SPRING_BREAKFAST_REGULARS)
     return star["fct_order_items"]
 
 
 def revenue_at_sale_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far valuing past sales at today's prices misstates each item's monthly revenue."""
-    star = load_star(spark, data_dir)
+    star = plan_star(spark, data_dir)
     return products.revenue_at_sale_price(star, history.price_periods(star["catalog_revisions"]))
 
 
 def revenue_by_tier_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending by the tier held at the time of sale against the tier held today."""
-    star = load_star(spark, data_dir)
+    star = plan_star(spark, data_dir)
     return customers.revenue_by_tier_at_sale(star, history.tier_observations(star["loyalty_feed"]))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers at four levels, estimated from one stored sketch per store and month."""
-    monthly = sketches.customer_sketches(load_star(spark, data_dir)["transactions"])
+    monthly = sketches.customer_sketches(plan_star(spark, data_dir)["transactions"])
     return sketches.distinct_customers(scratch.written(monthly))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and extreme order values per store."""
-    return sketches.order_value_quantiles(load_star(spark, data_dir))
+    return sketches.order_value_quantiles(plan_star(spark, data_dir))
 
 
 def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue per week."""
-    return measure(load_star(spark, data_dir), ["net_revenue"], by=["week_start_date"])
+    return measure(plan_star(spark, data_dir), ["net_revenue"], by=["week_start_date"])
 
 
 def order_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per weekday."""
-    return measure(load_star(spark, data_dir), ["orders"], by=["day_of_week", "day_name"])
+    return measure(plan_star(spark, data_dir), ["orders"], by=["day_of_week", "day_name"])
 
 
 def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average order value per customer type."""
-    return measure(load_star(spark, data_dir), ["average_order_value"], by=["customer_type"])
+    return measure(plan_star(spark, data_dir), ["average_order_value"], by=["customer_type"])
 
 
 def units_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold per category and day."""
-    return measure(load_star(spark, data_dir), ["units_sold"], by=["item_category", "date_day"])
+    return measure(plan_star(spark, data_dir), ["units_sold"], by=["item_category", "date_day"])
 
 
 def units_returned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units returned per store and item."""
-    return measure(load_star(spark, data_dir), ["units_returned"], by=["store_id", "item_code"])
+    return measure(plan_star(spark, data_dir), ["units_returned"], by=["store_id", "item_code"])
 
 
 def line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line revenue per region and category."""
-    return measure(load_star(spark, data_dir), ["line_revenue"], by=["region", "item_category"])
+    return measure(plan_star(spark, data_dir), ["line_revenue"], by=["region", "item_category"])
 
 
 def fractional_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fractional orders per tier and category."""
-    return measure(load_star(spark, data_dir), ["fractional_orders"], by=["tier", "item_category"])
+    return measure(plan_star(spark, data_dir), ["fractional_orders"], by=["tier", "item_category"])
 
 
 def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's percentage of all line revenue."""
-    categories = measure(load_star(spark, data_dir), ["line_revenue"], by=["item_category"])
+    categories = measure(plan_star(spark, data_dir), ["line_revenue"], by=["item_category"])
     return with_share(categories, "line_revenue", "revenue_share_pct")

@@ -39,7 +39,9 @@ def store_orders_aov(star: Tables) -> DataFrame:
     return store_scorecard(star).drop("net_revenue")
 
 
-def store_category_matrix(star: Tables, categories: Sequence[str] = PRODUCT_CATEGORIES) -> DataFrame:
+def store_category_matrix(
+    star: Tables, categories: Sequence[str] = PRODUCT_CATEGORIES
+) -> DataFrame:
     """Line revenue with a row per store and a column per category. No revenue is left out."""
     category = F.col("item_category")
     cells = {
@@ -116,7 +118,8 @@ def measure_cube(star: Tables) -> DataFrame:
         "in_store": first_within("store_id"),
         "in_all": first_within(),
     }
-    marked = per_customer.withColumns({n: mark & measures.is_identified() for n, mark in marks.items()})
+    is_counted = measures.is_identified()
+    marked = per_customer.withColumns({name: mark & is_counted for name, mark in marks.items()})
     cells = subtotal(marked, *slicers, also=[F.count_if(name).alias(name) for name in marks])
     levels = {
         sum(bit for slicer, bit in slicers.items() if slicer not in kept): kept

@@ -20,7 +20,7 @@ PERCENTILES = (25, 50, 75, 90, 99)
 
 
 def customer_sketches(headers: DataFrame) -> DataFrame:
-    """Per store and month, the transactions of identified customers and a sketch of who they are."""
+    """Per store and month, identified customers' transactions and a sketch of who they are."""
     month = times.month_start("date_day").alias("month_start")
     sketch = F.hll_sketch_agg("customer_id", SKETCH_LOG_SIZE).alias("customers")
     identified = headers.where(is_identified())

@@ -17,7 +17,6 @@ from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import ddl_of, literal_rows
 from tillhouse.sources.filesystem import Location
@@ -156,7 +155,7 @@ class Draft:
         return self.read(name)
 
     def replace_several(self, layers: Mapping[str, str], rows: DataFrame, table: Column) -> None:
-        """Replace the tables in ``layers`` in one pass. ``table`` names the one each row goes to."""
+        """Replace the tables in ``layers`` in one pass. ``table`` says where each row goes."""
         folders = self._write("-".join(layers), rows, table)
         for name, layer in layers.items():
             own = {_UNPARTITIONED: folders.get(name, [])}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse import scratch
-from tillhouse.models.lineage import load_star, load_warehouse
+from tillhouse.models.lineage import plan_star, plan_warehouse
 from tillhouse.schemas import TILL
 from tillhouse.sources.feeds import read_feed
 from tillhouse.sources.line_files import restore_files
@@ -35,14 +35,14 @@ def stream_till_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact, with resends and corrections applied as they came."""
-    items = scratch.written(load_star(spark, data_dir)["dim_item"])
+    items = scratch.written(plan_star(spark, data_dir)["dim_item"])
     job = partial(sales.keep_order_facts, items=items)
     return sales.delivered_orders(_replayed(spark, data_dir, "till_feed", job))
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provisional revenue per store and hour, in which plain resends count once."""
-    items = scratch.written(load_star(spark, data_dir)["dim_item"])
+    items = scratch.written(plan_star(spark, data_dir)["dim_item"])
     job = partial(sales.keep_hourly_revenue, items=items)
     return _replayed(spark, data_dir, "till_feed", job)[sales.HOURLY_REVENUE]
 
@@ -55,7 +55,7 @@ def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unknown_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that each store sells but the catalog lacks."""
-    job = partial(sales.keep_unknown_items, catalog=load_warehouse(spark, data_dir)["stg_catalog"])
+    job = partial(sales.keep_unknown_items, catalog=plan_warehouse(spark, data_dir)["stg_catalog"])
     return sales.unknown_items(_replayed(spark, data_dir, "till_feed", job))
 
 
