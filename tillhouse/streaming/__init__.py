@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
-Sales arrive weeks late and none may be dropped, so no job uses a watermark. State that grows with
-the sales therefore lives in tables partitioned by week, of which a batch opens only the weeks it
-touches. Spark's own state store holds only what grows with members, stores and codes.
+Sales arrive weeks late and none may be dropped, so no watermark could ever clear Spark's state
+store. The jobs keep what they must remember in their tables instead, and a batch opens only the
+weeks that it touches. Each job returns a writer, for the caller to give a trigger and start.
 """

@@ -7,28 +7,33 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.models import silver
 from tillhouse.schemas import SILVER
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.sink import aggregate_into_warehouse, current_rows
+from tillhouse.streaming.sink import fold_into_warehouse
 
 LATEST_MEMBERS = "latest_members"
 
-_KEY = ("cust_email",)
-
-
-def keep_latest_members(loyalty: DataFrame, warehouse_dir: str) -> DataStreamWriter:
-    """Keep each address's current record. A record's own time decides, not when it arrives."""
-    record = F.struct("full_name", "tier", "updated_at")
-    members = (
-        silver.loyalty_records(loyalty)
-        .dropna(subset=list(_KEY))
-        .groupBy(*_KEY)
-        .agg(
-            F.min_by(record, silver.record_precedence()).alias("latest"),
-            F.count("*").alias("records_seen"),
-        )
-        .select(*_KEY, "latest.*", "records_seen")
-    )
-    return aggregate_into_warehouse(members, warehouse_dir, LATEST_MEMBERS, SILVER, _KEY)
+
+def keep_latest_members(
+    loyalty: DataFrame, warehouse_dir: str, fold_every: int = 16
+) -> DataStreamWriter:
+    """Keep each address's current record, to be read with ``latest_members``.
+
+    A record's own time decides, not when it arrives. A batch touches members all over the table,
+    so the table is rewritten only once in ``fold_every`` batches.
+    """
+    records = silver.loyalty_records(loyalty).dropna(subset=["cust_email"])
+    counted = records.withColumn("records_seen", F.lit(1))
+    return fold_into_warehouse(counted, warehouse_dir, LATEST_MEMBERS, SILVER, _combine, fold_every)
 
 
 def latest_members(warehouse: Warehouse) -> DataFrame:
-    return current_rows(warehouse[LATEST_MEMBERS], _KEY)
+    """One row per address with its current record and the number of ``records_seen``."""
+    return _combine(warehouse[LATEST_MEMBERS])
+
+
+def _combine(records: DataFrame) -> DataFrame:
+    latest = F.min_by(F.struct("full_name", "tier", "updated_at"), silver.record_precedence())
+    return (
+        records.groupBy("cust_email")
+        .agg(latest.alias("latest"), F.sum("records_seen").alias("records_seen"))
+        .select("cust_email", "latest.*", "records_seen")
+    )

@@ -56,7 +56,7 @@ def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unknown_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that each store sells but the catalog lacks."""
     job = partial(sales.keep_unknown_items, catalog=plan_warehouse(spark, data_dir)["stg_catalog"])
-    return sales.unknown_items(_replayed(spark, data_dir, "till_feed", job))
+    return _replayed(spark, data_dir, "till_feed", job)[sales.UNKNOWN_ITEMS]
 
 
 def stream_customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
