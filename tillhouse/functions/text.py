@@ -1,7 +1,5 @@
 """Codes, names, labels, descriptions and contact details."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,15 +37,14 @@ def normalize_label(text: Column, default: str) -> Column:
     return F.when(F.trim(text) != "", title_case(text)).otherwise(default)
 
 
-def normalize_email(text: Column, missing_words: Sequence[str] = ()) -> Column:
-    """Trim and lower-case an address. It is null if blank or one of ``missing_words``."""
-    address = F.lower(F.trim(text))
-    return F.when(~address.isin("", *missing_words), address)
+def normalize_email(text: Column) -> Column:
+    """Trim and lower-case an address. A blank one is null."""
+    return F.when(F.trim(text) != "", F.lower(F.trim(text)))
 
 
 def normalize_member_email(text: Column) -> Column:
-    """Normalise a loyalty address. That vendor writes the word ``null`` for a missing one."""
-    return normalize_email(text, missing_words=["null"])
+    """Normalise a loyalty address. That vendor also writes the word ``null`` for a missing one."""
+    return F.nullif(normalize_email(text), F.lit("null"))
 
 
 def is_email(address: Column) -> Column:

@@ -40,6 +40,7 @@ DEFAULT_ITEM = {
     "item_category_sub": UNKNOWN_LABEL,
     "unit_price": Decimal("0.00"),
 }
+INFERRED_CUSTOMER = {"full_name": UNKNOWN_LABEL, "tier": NO_TIER, "customer_type": "inferred"}
 PLACEHOLDER_CUSTOMERS = (
     {"customer_id": GUEST_ID, "full_name": "Guest", "tier": NO_TIER, "customer_type": "guest"},
     {
@@ -70,14 +71,12 @@ def inferred_customers(orders: DataFrame, members: DataFrame) -> DataFrame:
     visits = orders.where(F.col("contact_type") == "email").select(
         F.col("customer_contact").alias("customer_id"), F.col("sale_timestamp").alias("updated_at")
     )
-    defaults = {
-        "cust_email": F.col("customer_id"),
-        "full_name": F.lit(UNKNOWN_LABEL),
-        "tier": F.lit(NO_TIER),
-        "customer_type": F.lit("inferred"),
-    }
-    newcomers = dimensions.infer_members(visits, members, "customer_id", "updated_at")
-    return newcomers.withColumns(defaults).select(DIM_CUSTOMER.columns)
+    return (
+        dimensions.infer_members(visits, members, "customer_id", "updated_at")
+        .withColumns({column: F.lit(value) for column, value in INFERRED_CUSTOMER.items()})
+        .withColumn("cust_email", F.col("customer_id"))
+        .select(DIM_CUSTOMER.columns)
+    )
 
 
 def dim_customer(latest_records: DataFrame, orders: DataFrame) -> DataFrame:

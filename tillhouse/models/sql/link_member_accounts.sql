@@ -1,10 +1,14 @@
 -- Compares all accounts of a mailbox or name pairwise, and follows the links to their closure.
 WITH RECURSIVE named AS (
     SELECT DISTINCT cust_email AS address, nullif(full_name, '') AS full_name,
-        replace(split_part(split_part(cust_email, '@', 1), '+', 1), '.', '') || '@' || split_part(cust_email, '@', 2) AS mailbox,
-        [cust_email[:i - 1] || cust_email[i + 1:] FOR i IN range(1, length(cust_email) + 1)] AS shortened
+        replace(split_part(split_part(cust_email, '@', 1), '+', 1), '.', '') || '@'
+            || split_part(cust_email, '@', 2) AS mailbox,
+        [
+            cust_email[:i - 1] || cust_email[i + 1:] FOR i IN range(1, length(cust_email) + 1)
+        ] AS shortened
     FROM loyalty_rows
-    WHERE cust_email LIKE '_%@_%._%' AND cust_email NOT LIKE '%@%@%' AND NOT regexp_matches(cust_email, '[[:space:]]')
+    WHERE cust_email LIKE '_%@_%._%' AND cust_email NOT LIKE '%@%@%'
+        AND NOT regexp_matches(cust_email, '[[:space:]]')
 ), links AS (
     SELECT a.address, b.address AS other
     FROM named AS a JOIN named AS b USING (mailbox)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.skew import salted_join
 from tillhouse.scratch import checkpoint, written
 
 _BATCHES_PER_PRODUCT = 32
@@ -93,7 +94,7 @@ def _keep_frequent(branches: DataFrame, frequent: DataFrame) -> DataFrame:
     parent = F.slice("item_set", 1, F.array_size("item_set") - 1).alias("item_set")
     last_items = F.collect_list(F.element_at("item_set", -1))
     allowed = frequent.groupBy(parent).agg(last_items.alias("next"))
-    narrowed = branches.join(allowed, "item_set").select(
+    narrowed = salted_join(branches, allowed, ["item_set"]).select(
         "item_set", F.array_intersect("items", "next").alias("items")
     )
     return narrowed.where(F.array_size("items") > 1)

@@ -1,7 +1,7 @@
 """Operations on the history of a key: calendars, validity periods, as-of lookups and sessions.
 
 A window over a key's whole history would sort a hot key in one task. These operators work on one
-key and day at a time, and only let a few rows per day meet across the key's history.
+key and day or hour at a time, and only let a few rows of each meet across the key's history.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import day_of, interval
+from tillhouse.functions.times import day_of, hour_start, interval
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.skew import find_hot_keys
 
@@ -77,9 +77,9 @@ def as_of_lookup(
     group = list(keys)
     is_hot = find_hot_keys(events, keys)
     if is_hot is not None:
-        events = events.withColumn("_day", F.when(is_hot, day_of(time)))
-        events = union_all([events, _carried_into_days(events.where(is_hot), keys, match)])
-        group.append("_day")
+        events = events.withColumn("_hour", F.when(is_hot, hour_start(time)))
+        events = union_all([events, _carried_into_hours(events.where(is_hot), keys, match)])
+        group.append("_hour")
     rows_first, entries_first = F.asc_nulls_last("_is_row"), F.asc_nulls_first("_is_row")
     so_far = (
         Window.partitionBy(*group)
@@ -113,11 +113,11 @@ def merge_intervals(
     return fuse(fuse(df.withColumn("_day", day_of(start)), [*keys, "_day"]), keys)
 
 
-def _carried_into_days(events: DataFrame, keys: Sequence[str], match: str) -> DataFrame:
-    """For each key and day, an entry without a time that holds the last match of earlier days."""
-    by_day = Window.partitionBy(*keys).orderBy("_day")
-    before = F.max(match).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
-    return events.groupBy(*keys, "_day").agg(F.max(match).alias(match)).withColumn(match, before)
+def _carried_into_hours(events: DataFrame, keys: Sequence[str], match: str) -> DataFrame:
+    """For each key and hour, an entry without a time that holds the last match of earlier hours."""
+    by_hour = Window.partitionBy(*keys).orderBy("_hour")
+    before = F.max(match).over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
+    return events.groupBy(*keys, "_hour").agg(F.max(match).alias(match)).withColumn(match, before)
 
 
 def _differs(value: str, window: WindowSpec) -> Column:

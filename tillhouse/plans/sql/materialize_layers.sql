@@ -1,4 +1,5 @@
-SELECT 'brz_catalog' AS table_name, 'bronze' AS layer, 'view' AS kind, count(*) AS row_count FROM catalog_feed
+SELECT 'brz_catalog' AS table_name, 'bronze' AS layer, 'view' AS kind, count(*) AS row_count
+FROM catalog_feed
 UNION ALL SELECT 'brz_customers', 'bronze', 'view', count(*) FROM loyalty_feed
 UNION ALL SELECT 'brz_pos_system', 'bronze', 'view', count(*) FROM till_feed
 UNION ALL SELECT 'stg_catalog', 'silver', 'view', count(*) FROM stg_catalog

@@ -1,5 +1,7 @@
 SELECT * EXCLUDE (fault), coalesce(fault, if(
-    row_number() OVER (PARTITION BY item_code, fault ORDER BY unit_price, item_category, item_category_sub) = 1,
+    row_number() OVER (
+        PARTITION BY item_code, fault ORDER BY unit_price, item_category, item_category_sub
+    ) = 1,
     'accepted', 'superseded'
 )) AS verdict
 FROM (

@@ -14,7 +14,6 @@ from tillhouse.quality import deliveries, reconciliation, rules
 from tillhouse.quality.checks import Check, outcomes_frame, run_checks, status_totals
 from tillhouse.quality.suite import WAREHOUSE_CHECKS, checks_named
 from tillhouse.schemas import DIM_ITEM, FCT_ORDERS, STAR_TABLES, TIERS
-from tillhouse.session import run_side_by_side
 from tillhouse.sources.feeds import FeedFolder, newest_delivery, read_feed, split_at_delivery
 
 log = logging.getLogger(__name__)
@@ -63,16 +62,14 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feeds = FeedFolder(spark, data_dir)
     newest = newest_delivery(feeds["till_feed"])
-    earlier_feeds = {
-        "catalog_feed": feeds["catalog_feed"],
-        "loyalty_feed": split_at_delivery(feeds["loyalty_feed"], newest)[0],
-        "till_feed": split_at_delivery(feeds["till_feed"], newest)[0],
-    }
-    current, earlier = run_side_by_side(
-        spark,
-        lambda inputs: _stored(spark, PlannedWarehouse(inputs), _SHARED_TABLES),
-        [feeds, earlier_feeds],
+    earlier = PlannedWarehouse(
+        {
+            "catalog_feed": feeds["catalog_feed"],
+            "loyalty_feed": split_at_delivery(feeds["loyalty_feed"], newest)[0],
+            "till_feed": split_at_delivery(feeds["till_feed"], newest)[0],
+        }
     )
+    current = _stored(spark, PlannedWarehouse(feeds), ["stg_pos_order_items", "fct_order_items"])
 
     def orphans(check: Check) -> DataFrame:
         child, parent = check.reads

@@ -34,11 +34,11 @@ def unexpected_values(
 def orphans(child: DataFrame, parent: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """The non-null values of a foreign key that the parent lacks, with their ``orphan_rows``.
 
-    The child is counted per value first, so the join sees a hot key once.
+    Both sides are reduced to their distinct values first, so the join sees a hot key once.
     """
     keys = [*by, column]
     used = child.dropna(subset=[column]).groupBy(*keys).agg(F.count("*").alias("orphan_rows"))
-    return used.join(parent.select(*keys), keys, "left_anti")
+    return used.join(parent.select(*keys).distinct(), keys, "left_anti")
 
 
 def incomplete_shares(

@@ -10,9 +10,11 @@ WITH newest AS (
     UNION SELECT NULL, 'customer_id', customer_id FROM customer_candidates
         WHERE delivered_on IS NULL OR delivered_on < (SELECT day FROM newest)
     UNION SELECT NULL, 'date_day', date_day::VARCHAR FROM date_spine
-        WHERE date_day BETWEEN (SELECT min(sale_timestamp)::DATE FROM earlier) AND (SELECT max(sale_timestamp)::DATE FROM earlier)
+        WHERE date_day BETWEEN (SELECT min(sale_timestamp)::DATE FROM earlier)
+            AND (SELECT max(sale_timestamp)::DATE FROM earlier)
 )
 SELECT table_name, column_name, value AS missing_value, holders AS orphan_rows
 FROM foreign_key_values AS child
 ANTI JOIN parents
-    ON parents.column_name = child.column_name AND parents.value = child.value AND coalesce(only_for, table_name) = table_name
+    ON parents.column_name = child.column_name AND parents.value = child.value
+        AND coalesce(only_for, table_name) = table_name

@@ -1,6 +1,8 @@
--- The Gold tables are built to their declarations and the two look-alikes are not; the keys are counted.
+-- The Gold tables are built to their declarations and the two look-alikes are not; the keys are
+-- counted.
 WITH audited (table_name, declared_as) AS (
-    VALUES ('dim_item', 'dim_item'), ('dim_customer', 'dim_customer'), ('dim_store', 'dim_store'), ('dim_date', 'dim_date'),
+    VALUES ('dim_item', 'dim_item'), ('dim_customer', 'dim_customer'), ('dim_store', 'dim_store'),
+        ('dim_date', 'dim_date'),
         ('fct_order_items', 'fct_order_items'), ('fct_orders', 'fct_orders'),
         ('catalog_feed', 'dim_item'), ('stg_pos_orders', 'fct_orders')
 ), keys AS (
@@ -17,7 +19,8 @@ WITH audited (table_name, declared_as) AS (
     )
     GROUP BY ALL
 )
-SELECT table_name, declared_as, table_name = declared_as AS names_ok, table_name = declared_as AS types_ok,
+SELECT table_name, declared_as, table_name = declared_as AS names_ok,
+    table_name = declared_as AS types_ok,
     coalesce(sum(holders) FILTER (key IS NULL), 0)::BIGINT AS null_key_rows,
     count(key) FILTER (holders > 1) AS repeated_keys,
     names_ok AND null_key_rows + repeated_keys = 0 AS passed

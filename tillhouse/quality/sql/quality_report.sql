@@ -1,5 +1,6 @@
 WITH parents AS (
-    SELECT 'stg_pos_order_items' AS only_for, 'tx_id' AS column_name, tx_id AS value FROM stg_pos_orders
+    SELECT 'stg_pos_order_items' AS only_for, 'tx_id' AS column_name, tx_id AS value
+    FROM stg_pos_orders
     UNION SELECT 'fct_order_items', 'tx_id', tx_id FROM fct_orders
     UNION SELECT NULL, 'item_code', item_code FROM dim_item
     UNION SELECT NULL, 'store_id', store_id FROM dim_store
@@ -13,14 +14,22 @@ WITH parents AS (
     SELECT table_name, 'not_null', column_name, null_rows FROM check_not_null
     UNION ALL SELECT table_name, 'unique', column_name, 1 FROM check_unique
     UNION ALL SELECT table_name, 'accepted_values', column_name, 1 FROM check_accepted_values
-    UNION ALL SELECT table_name, 'relationships', column_name, holders FROM foreign_key_values AS child
+    UNION ALL SELECT table_name, 'relationships', column_name, holders
+        FROM foreign_key_values AS child
         ANTI JOIN parents
-            ON parents.column_name = child.column_name AND parents.value = child.value AND coalesce(only_for, table_name) = table_name
-    UNION ALL SELECT 'stg_catalog', 'warn_unsplit_descriptions', '', count(*) FROM warn_unsplit_descriptions
-    UNION ALL SELECT 'stg_pos_order_items', 'warn_unknown_items', '', count(*) FROM warn_unknown_items
-    UNION ALL SELECT 'stg_pos_order_items', 'warn_sale_and_return', '', count(*) FROM warn_sale_and_return
+            ON parents.column_name = child.column_name AND parents.value = child.value
+                AND coalesce(only_for, table_name) = table_name
+    UNION ALL SELECT 'stg_catalog', 'warn_unsplit_descriptions', '', count(*)
+        FROM warn_unsplit_descriptions
+    UNION ALL SELECT 'stg_pos_order_items', 'warn_unknown_items', '', count(*)
+        FROM warn_unknown_items
+    UNION ALL SELECT 'stg_pos_order_items', 'warn_sale_and_return', '', count(*)
+        FROM warn_sale_and_return
     UNION ALL SELECT 'dim_customer', 'check_members_latest', '', count(DISTINCT cust_email)
-        FROM ((FROM newest_records EXCEPT FROM members) UNION (FROM members EXCEPT FROM newest_records))
+        FROM (
+            (FROM newest_records EXCEPT FROM members)
+                UNION (FROM members EXCEPT FROM newest_records)
+        )
     UNION ALL SELECT 'fct_order_items', 'reconcile_quantity', '', count(*) FROM reconcile_quantity
     UNION ALL SELECT 'fct_order_items', 'check_fraction_sums', '', count(*) FROM check_fraction_sums
     UNION ALL SELECT 'fct_orders', 'reconcile_order_count', '', count(*) FROM reconcile_order_count

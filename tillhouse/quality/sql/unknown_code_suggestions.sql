@@ -1,8 +1,11 @@
 -- DuckDB counts edits in bytes, so this agrees with the query for codes in ASCII.
-SELECT item_code, transactions, net_units, best.code AS suggested_code, best.edits::INTEGER AS edit_distance
+SELECT item_code, transactions, net_units, best.code AS suggested_code,
+    best.edits::INTEGER AS edit_distance
 FROM (
     SELECT *, (
-        SELECT min({'edits': levenshtein(sold.item_code, listed.item_code), 'code': listed.item_code})
+        SELECT min(
+            {'edits': levenshtein(sold.item_code, listed.item_code), 'code': listed.item_code}
+        )
         FROM stg_catalog AS listed
         WHERE listed.item_code <> '' AND levenshtein(sold.item_code, listed.item_code) <= 2
     ) AS best

@@ -9,6 +9,7 @@ from tillhouse.models.lineage import Tables
 from tillhouse.operators.ranking import top_rows, with_rank, with_total_before
 from tillhouse.operators.rollups import roll_up
 from tillhouse.operators.timeline import as_of_lookup
+from tillhouse.reports.attributes import with_attributes
 from tillhouse.reports.measures import (
     ORDER_MEASURES,
     is_identified,
@@ -47,8 +48,9 @@ def top_customers(star: Tables, count: int = 5) -> DataFrame:
     """The identified customers with the highest net revenue. Ties go to the smaller id."""
     spend = measure(star, ["net_revenue"], by=["customer_id"]).where(is_identified())
     best = top_rows(spend, "spend_rank", [F.desc("net_revenue"), F.asc("customer_id")], count)
-    details = star["dim_customer"].select("customer_id", "full_name", "tier", "customer_type")
-    return details.join(F.broadcast(best), "customer_id")
+    details = ["full_name", "tier", "customer_type"]
+    named = with_attributes(best, star, details)
+    return named.select("customer_id", *details, "net_revenue", "spend_rank")
 
 
 def signup_targets(star: Tables) -> DataFrame:
@@ -64,8 +66,8 @@ def signup_targets(star: Tables) -> DataFrame:
             F.max("last_purchase_at").alias("last_purchase_at"),
         )
     )
-    inferred = star["dim_customer"].where(F.col("customer_type") == "inferred")
-    targets = customers.where(F.col("orders") > 0).join(inferred, "customer_id", "left_semi")
+    members = star["dim_customer"].where(F.col("customer_type") == "member")
+    targets = customers.where(F.col("orders") > 0).join(members, "customer_id", "left_anti")
     order = [F.desc("net_revenue"), F.asc("customer_id")]
     return with_rank(targets, "store_rank", order, by=["usual_store_id"])
 
@@ -86,11 +88,9 @@ def revenue_by_tier_at_sale(star: Tables, tier_observations: DataFrame) -> DataF
         match="held",
     )
     tier_at_sale = F.coalesce("held.tier", F.lit(NO_TIER)).alias("tier_at_sale")
-    members = star["dim_customer"].where(F.col("customer_type") == "member")
     return (
-        subtotal(order_parts(dated), "customer_id", tier_at_sale)
-        .join(members.select("customer_id", "tier"), "customer_id", "left")
-        .groupBy("tier_at_sale", F.coalesce("tier", F.lit(NO_TIER)).alias("current_tier"))
+        with_attributes(subtotal(order_parts(dated), "customer_id", tier_at_sale), star, ["tier"])
+        .groupBy("tier_at_sale", F.col("tier").alias("current_tier"))
         .agg(*totals(*ORDER_MEASURES))
     )
 
@@ -143,10 +143,10 @@ def cohort_retention(star: Tables) -> DataFrame:
     """How many of each month's first-time buyers bought again in each later month, by type."""
     purchases = order_parts(star["fct_orders"].where(is_purchase() & is_identified()))
     month, cohort = F.col("month"), F.col("cohort_month")
+    monthly = subtotal(purchases, "customer_id", times.month_start("date_day").alias("month"))
     active = (
-        subtotal(purchases, "customer_id", times.month_start("date_day").alias("month"))
+        with_attributes(monthly, star, ["customer_type"])
         .withColumn("cohort_month", F.min(month).over(Window.partitionBy("customer_id")))
-        .join(star["dim_customer"].select("customer_id", "customer_type"), "customer_id")
         .withColumn("months_since", F.months_between(month, cohort).cast("int"))
         .groupBy(cohort, "customer_type", "months_since")
         .agg(F.count("*").alias("active_customers"), *totals("purchase_revenue"))

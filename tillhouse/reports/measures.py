@@ -14,9 +14,9 @@ from tillhouse.functions.numbers import money_per, percent, total
 from tillhouse.models import gold
 from tillhouse.models.lineage import PlannedStar, Tables
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.versions import first_per_key
-from tillhouse.reports.slicing import DIMENSIONS, Selection, dimension_of, slice_star
-from tillhouse.schemas import DIM_ITEM, DIM_STORE, FRACTION_TOTAL, MONEY_TOTAL, PLACEHOLDER_IDS
+from tillhouse.reports.attributes import DIMENSIONS, dimension_of, with_attributes
+from tillhouse.reports.slicing import Selection, slice_star
+from tillhouse.schemas import DIM_ITEM, FRACTION_TOTAL, MONEY_TOTAL, PLACEHOLDER_IDS
 from tillhouse.scratch import checkpoint
 
 ORDER_MEASURES = ("net_revenue", "orders", "average_order_value")
@@ -128,11 +128,7 @@ def measure_parts(star: Tables, names: Sequence[str], by: Sequence[str] = ()) ->
     parts = subtotal(fact_parts(star, names), *keys)
     for dimension, key in zip(dimensions, keys, strict=True):
         if attributes := [name for name in by if name in dimension.types and name != key]:
-            members = star[dimension.name]
-            if dimension is DIM_STORE:
-                # A store with conflicting details counts once, under the first of them.
-                members = first_per_key(members, [key], [F.col("city"), F.col("region")])
-            parts = parts.join(members.select(key, *attributes), key)
+            parts = with_attributes(parts, star, attributes)
     return parts
 
 

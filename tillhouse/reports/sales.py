@@ -12,6 +12,7 @@ from tillhouse.models.lineage import Tables
 from tillhouse.operators.ranking import with_rank
 from tillhouse.operators.rollups import roll_up
 from tillhouse.reports import measures
+from tillhouse.reports.attributes import with_attributes
 from tillhouse.reports.measures import HEADLINE_MEASURES, ORDER_MEASURES, measure, subtotal, totals
 from tillhouse.schemas import UNKNOWN_LABEL
 
@@ -101,11 +102,8 @@ def measure_cube(star: Tables) -> DataFrame:
     """
     slicers = {"week_start_date": 4, "store_id": 2, "customer_type": 1}
     week = times.week_start("date_day").alias("week_start_date")
-    per_customer = (
-        subtotal(measures.fact_parts(star, HEADLINE_MEASURES), week, "store_id", "customer_id")
-        .repartition("customer_id")
-        .join(star["dim_customer"].select("customer_id", "customer_type"), "customer_id")
-    )
+    parts = subtotal(measures.fact_parts(star, HEADLINE_MEASURES), week, "store_id", "customer_id")
+    per_customer = with_attributes(parts.repartition("customer_id"), star, ["customer_type"])
 
     def first_within(*columns: str) -> Column:
         rows = Window.partitionBy("customer_id", *columns).orderBy("week_start_date", "store_id")

@@ -3,30 +3,17 @@
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.models.gold import INFERRED_CUSTOMER
 from tillhouse.models.lineage import Tables, with_replaced
-from tillhouse.schemas import (
-    DIM_CUSTOMER,
-    DIM_DATE,
-    DIM_ITEM,
-    DIM_STORE,
-    FCT_ORDER_ITEMS,
-    FCT_ORDERS,
-    TableSpec,
-)
-
-DIMENSIONS = (DIM_DATE, DIM_STORE, DIM_ITEM, DIM_CUSTOMER)
-
-
-def dimension_of(attribute: str) -> TableSpec:
-    for dimension in DIMENSIONS:
-        if attribute in dimension.types:
-            return dimension
-    raise ValueError(f"no dimension has a column {attribute!r}")
+from tillhouse.reports.attributes import DIMENSIONS, dimension_of
+from tillhouse.schemas import FCT_ORDER_ITEMS, FCT_ORDERS, TableSpec
 
 
 @dataclass(frozen=True)
@@ -70,8 +57,15 @@ def _narrow(star: Tables, fact: TableSpec, selection: Selection) -> DataFrame:
         if key in wanted:
             rows = rows.where(F.col(key).isin(*wanted.pop(key)))
         if wanted:
-            members = star[dimension.name]
-            for attribute, values in wanted.items():
-                members = members.where(F.col(attribute).isin(*values))
-            rows = rows.join(members.select(key), key, "left_semi")
+            rows = _with_matching_member(rows, star[dimension.name], key, wanted)
     return rows.select(fact.columns)
+
+
+def _with_matching_member(
+    rows: DataFrame, members: DataFrame, key: str, wanted: Mapping[str, Collection[Any]]
+) -> DataFrame:
+    matches = reduce(and_, (F.col(column).isin(*values) for column, values in wanted.items()))
+    if all(c in INFERRED_CUSTOMER and INFERRED_CUSTOMER[c] in wanted[c] for c in wanted):
+        # Every inferred customer is selected. Dropping the unselected spares finding them all.
+        return rows.join(members.where(~matches.eqNullSafe(True)).select(key), key, "left_anti")
+    return rows.join(members.where(matches).select(key), key, "left_semi")

@@ -1,4 +1,6 @@
 SELECT customer_type,
-    ((10 * sum(purchase_cents) // nullif(count(*) FILTER (is_purchase), 0))::BIGINT * 0.001)::DECIMAL(18, 2) AS average_order_value
+    (
+        (10 * sum(purchase_cents) // nullif(count(*) FILTER (is_purchase), 0))::BIGINT * 0.001
+    )::DECIMAL(18, 2) AS average_order_value
 FROM order_figures
 GROUP BY ALL

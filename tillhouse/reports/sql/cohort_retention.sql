@@ -3,10 +3,12 @@ WITH joined AS (
     FROM order_figures
     WHERE is_purchase AND is_identified
 ), sized AS (
-    SELECT *, count(DISTINCT customer_id) OVER (PARTITION BY cohort_month, customer_type) AS cohort_size
+    SELECT *,
+        count(DISTINCT customer_id) OVER (PARTITION BY cohort_month, customer_type) AS cohort_size
     FROM joined
 )
-SELECT cohort_month, customer_type, date_diff('month', cohort_month, month_start)::INTEGER AS months_since, cohort_size,
+SELECT cohort_month, customer_type,
+    date_diff('month', cohort_month, month_start)::INTEGER AS months_since, cohort_size,
     count(DISTINCT customer_id) AS active_customers,
     sum(revenue)::DECIMAL(18, 2) AS purchase_revenue,
     active_customers / cohort_size AS retention

@@ -1,6 +1,7 @@
 -- Every basket with every frequent set that it contains, grown one item at a time.
 WITH RECURSIVE contained AS (
-    SELECT tx_id, item_code AS item_set, item_code AS last_item, 1 AS set_size, item_baskets AS baskets, all_baskets
+    SELECT tx_id, item_code AS item_set, item_code AS last_item, 1 AS set_size,
+        item_baskets AS baskets, all_baskets
     FROM basket_items
     WHERE baskets >= 8 AND 1000 * baskets >= all_baskets
     UNION ALL

@@ -1,5 +1,9 @@
 SELECT region, item_category,
     sum(revenue)::DECIMAL(18, 2) AS line_revenue
 FROM line_figures
-JOIN (SELECT store_id, first(region ORDER BY city, region) AS region FROM accepted_transactions GROUP BY ALL) USING (store_id)
+JOIN (
+    SELECT store_id, first(region ORDER BY city, region) AS region
+    FROM accepted_transactions
+    GROUP BY ALL
+) USING (store_id)
 GROUP BY ALL

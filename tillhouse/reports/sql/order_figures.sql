@@ -10,7 +10,8 @@ FROM star_orders AS o
 JOIN dim_customer USING (customer_id)
 JOIN accepted_transactions USING (tx_id)
 JOIN (
-    SELECT tx_id, sum(greatest(quantity, 0)) AS units_sold, -sum(least(quantity, 0)) AS units_returned
+    SELECT tx_id, sum(greatest(quantity, 0)) AS units_sold,
+        -sum(least(quantity, 0)) AS units_returned
     FROM star_lines
     GROUP BY ALL
 ) USING (tx_id)
