@@ -32,7 +32,7 @@ def test_description_splits_at_its_first_spaced_separator(spark):
     assert_maps(spark, lambda raw: F.struct(*text.split_category(raw)), expected)
 
 
-def test_names_are_turned_round_and_only_spaces_start_words(spark):
+def test_names_are_reordered_and_only_spaces_start_words(spark):
     expected = {
         " jo-ann   O'NEIL ": "Jo-ann O'neil",
         "LEE, ANN": "Ann Lee",

@@ -8,14 +8,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.frames import union_all
 from tillhouse.plans import export, weekly
 from tillhouse.plans.refresh import refresh_warehouse
 from tillhouse.plans.star import publish_star
 from tillhouse.query_index import all_queries
 from tillhouse.reports.measures import LINE_MEASURES, ORDER_MEASURES, measure
 from tillhouse.reports.slicing import Selection
+from tillhouse.schemas import FEEDS
 from tillhouse.session import build_session
 from tillhouse.sources.feeds import FeedFolder
+from tillhouse.sources.vendor_files import read_vendor_files
 from tillhouse.sources.warehouse import Warehouse
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
@@ -44,6 +47,16 @@ def _weekly(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(run.has_errors)
 
 
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the vendors' loadable CSV files as rectangular CSV in a new folder."""
+    reports = []
+    for feed in FEEDS:
+        files = read_vendor_files(spark, f"{options.inbox}/{feed.name}", feed, options.strict)
+        files.write_repaired(f"{options.repaired}/{feed.name}")
+        reports.append(files.report())
+    _deliver(union_all(reports).orderBy("status", "file_name"), options)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Build and check the warehouse from loaded feed tables."""
     run = refresh_warehouse(FeedFolder(spark, options.feeds), Warehouse(spark, options.warehouse))
@@ -124,9 +137,11 @@ def _parser() -> argparse.ArgumentParser:
             "--where", nargs="+", action="append", default=[], metavar=("COLUMN", "VALUE")
         )
 
-    command("weekly", _weekly, "inbox", "warehouse", "export").add_argument(
-        "--strict", action="store_true", help="stop at a file that cannot be repaired"
-    )
+    def add_strict(to: argparse.ArgumentParser) -> None:
+        to.add_argument("--strict", action="store_true", help="stop at a file that is refused")
+
+    add_strict(command("weekly", _weekly, "inbox", "warehouse", "export"))
+    add_strict(command("repair", _repair, "inbox", "repaired"))
     command("refresh", _refresh, "feeds", "warehouse")
     command("publish", _publish, "feeds", "warehouse")
     command("export", _export, "warehouse", "export")

@@ -145,6 +145,14 @@ def transaction_lines(transactions: DataFrame, items: DataFrame) -> DataFrame:
     return lines.select(FCT_ORDER_ITEMS.columns)
 
 
+def in_date_order(rows: DataFrame) -> DataFrame:
+    """Shuffle into even stretches of days that keep each transaction together.
+
+    Facts built from them need no other shuffle, and a query for some days skips the other files.
+    """
+    return rows.repartitionByRange("date_day", "tx_id")
+
+
 def fct_orders(lines: DataFrame) -> DataFrame:
     """One row per distinct header. It is a return order only if every line of it is a return."""
     return lines.groupBy(*HEADER_COLUMNS).agg(*_order_totals())

@@ -1,3 +1,3 @@
 SELECT *, sale_timestamp::DATE AS date_day
-FROM judged_till_rows
+FROM inspected_till_rows
 WHERE fault IS NULL

@@ -99,13 +99,13 @@ def refresh_warehouse(
     outcomes: list[Outcome] = []
     waiting = list(checks)
     for stage in BUILD_STAGES:
-        so_far = _judge_tables(row_counts, outcomes)
+        so_far = _table_results(row_counts, outcomes)
         run_side_by_side(spark, build, [name for name in stage if _is_cleared(name, so_far)])
         due = [check for check in waiting if set(check.reads) <= set(tables)]
         waiting = [check for check in waiting if check not in due]
         outcomes += run_checks(spark, tables, due)
 
-    run = Refresh(_judge_tables(row_counts, outcomes), outcomes, reused)
+    run = Refresh(_table_results(row_counts, outcomes), outcomes, reused)
     _publish(spark, draft, run)
     return run
 
@@ -134,7 +134,7 @@ def _is_cleared(name: str, results: Mapping[str, TableResult]) -> bool:
     return all(results[table].status == PASSED for table in inputs)
 
 
-def _judge_tables(
+def _table_results(
     row_counts: Mapping[str, int], outcomes: Iterable[Outcome]
 ) -> dict[str, TableResult]:
     findings = [(outcome.check.table, outcome.status) for outcome in outcomes]

@@ -1,6 +1,6 @@
 -- A table is skipped if a table above it fails. The only checks that can lack a table are the
 -- facts' links to a skipped dimension, and those pass on any full build.
-WITH judged AS (
+WITH assessed AS (
     SELECT table_name, above, row_count,
         count(*) FILTER (status = 'error')::INTEGER AS failed_checks,
         count(*) FILTER (status = 'warn')::INTEGER AS warnings
@@ -29,8 +29,8 @@ FROM (
     SELECT *,
         EXISTS (
             SELECT 1
-            FROM judged AS other
-            WHERE other.failed_checks > 0 AND list_contains(judged.above, other.table_name)
+            FROM assessed AS other
+            WHERE other.failed_checks > 0 AND list_contains(assessed.above, other.table_name)
         ) AS is_skipped
-    FROM judged
+    FROM assessed
 )

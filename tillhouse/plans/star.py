@@ -58,9 +58,9 @@ def publish_star(feeds: Tables, warehouse: Warehouse) -> None:
 
     def store_facts() -> None:
         # Baskets are shuffled whole, which is less data than their lines would be.
-        lines = gold.transaction_lines(transactions.repartition("tx_id"), store("dim_item"))
+        lines = gold.transaction_lines(gold.in_date_order(transactions), store("dim_item"))
         stored_lines = draft.replace("fct_order_items", lines, GOLD)
-        draft.replace("fct_orders", gold.fct_orders(stored_lines), GOLD)
+        draft.replace("fct_orders", gold.fct_orders(gold.in_date_order(stored_lines)), GOLD)
 
     dimensions = [partial(store, name) for name in ("dim_customer", "dim_store", "dim_date")]
     run_together(warehouse.spark, store_facts, *dimensions)

@@ -22,7 +22,7 @@ DAYS_BETWEEN_DELIVERIES = 7
 def held_back_tables(catalog: DataFrame, loyalty: DataFrame, till: DataFrame) -> DataFrame:
     """For every delivery and Gold table, the Silver errors that would hold the table back.
 
-    Each delivery is judged on its own rows. All are checked at once, with the delivery date as one
+    Each delivery stands on its own rows. All are checked at once, with the delivery date as one
     more grouping column, so the number of Spark jobs doesn't grow with the number of deliveries.
     """
     spark, by = till.sparkSession, ["delivered_on"]
@@ -90,8 +90,8 @@ def conflicting_stores(till: DataFrame) -> DataFrame:
     )
     store = Window.partitionBy("store_id")
     prevails = F.row_number().over(store.orderBy(F.desc("till_rows"), "city", "region")) == 1
-    judged = addresses.withColumns({"is_prevailing": prevails, "rivals": F.count("*").over(store)})
-    return judged.where(F.col("rivals") > 1).drop("rivals")
+    ranked = addresses.withColumns({"is_prevailing": prevails, "rivals": F.count("*").over(store)})
+    return ranked.where(F.col("rivals") > 1).drop("rivals")
 
 
 def unlisted_codes(till: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -66,8 +66,8 @@ def member_mismatches(records: DataFrame, customers: DataFrame) -> DataFrame:
         ~F.bool_or(is_member) | is_stale, "missing or stale member"
     )
     both = members.unionByName(silver).dropna(subset=["cust_email"])
-    judged = both.groupBy(F.col("cust_email").alias("problem_id")).agg(problem.alias("problem"))
-    return judged.dropna(subset=["problem"])
+    assessed = both.groupBy(F.col("cust_email").alias("problem_id")).agg(problem.alias("problem"))
+    return assessed.dropna(subset=["problem"])
 
 
 def _if_different(expected: DataFrame, actual: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tillhouse.models import silver
 from tillhouse.schemas import QUARANTINE, SILVER, TILL
 from tillhouse.session import run_together
 from tillhouse.sources.line_files import scan_lines
-from tillhouse.sources.vendor_files import LOADED, judge_lines
+from tillhouse.sources.vendor_files import LOADED, inspect_files
 from tillhouse.sources.warehouse import Draft
 from tillhouse.streaming.sink import into_warehouse
 
@@ -23,7 +23,7 @@ def watch_till_files(spark: SparkSession, inbox: str, warehouse_dir: str) -> Dat
     """
 
     def append_files(draft: Draft, lines: DataFrame, _batch_id: int) -> None:
-        files = judge_lines(lines, TILL)
+        files = inspect_files(lines, TILL)
         refused = files.report().where(F.col("status") != LOADED)
         run_together(
             spark,
