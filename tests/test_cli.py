@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from tests.support import MENU, record, sale, write_feed_folder, write_vendor_files
 from tillhouse.cli import main
+from tillhouse.sources.warehouse import Warehouse
 
 
 def run(command, *arguments, output=None, **folders):
@@ -29,7 +30,25 @@ def test_a_week_is_loaded_exported_and_measured(spark, tmp_path, capsys):
     assert dict(spark.read.parquet(str(result)).collect()) == {"TEA": 4, "BUN": Decimal("3.50")}
 
 
-def test_a_refresh_with_errors_exits_with_status_one(spark, tmp_path):
+def test_commands_whose_checks_find_errors_exit_with_status_one(spark, tmp_path):
     folder = write_feed_folder(tmp_path / "feeds", till_feed=[sale(None)], catalog_feed=MENU)
     assert run("refresh", feeds=folder, warehouse=tmp_path / "warehouse") == 1
+    assert run("check", feeds=folder) == 1
     assert run("query", "dim_item", feeds=folder) == 0
+
+
+def test_a_star_is_published_exported_and_sliced_for_the_dashboard(spark, tmp_path):
+    till = [sale("1", "1x POT", "3/2/2026 9:00"), sale("2", "1x TEA", "3/3/2026 9:00"), sale(None)]
+    folder = write_feed_folder(tmp_path / "feeds", till_feed=till, catalog_feed=MENU)
+    star, export, dashboard = (tmp_path / name for name in ("star", "export", "dashboard"))
+    assert run("publish", feeds=folder, warehouse=star) == 0
+    assert run("export", warehouse=star, export=export) == 0
+    assert run("dashboard", "--first-day", "2026-03-03", export=export, dashboard=dashboard) == 0
+    assert Warehouse(spark, str(dashboard))["kpi_overview"].collect() == [(2, 1, 2, 1, 0)]
+
+
+def test_vendor_files_are_repaired_into_a_new_folder(spark, tmp_path):
+    inbox, repaired = write_vendor_files(tmp_path / "inbox", [sale("1")]), tmp_path / "repaired"
+    assert run("repair", "--strict", inbox=inbox, repaired=repaired) == 0
+    (piece,) = repaired.glob("loyalty/file_name=week.csv/*/part-*")
+    assert piece.read_bytes() == b"cust_email,full_name,tier,updated_at\n"

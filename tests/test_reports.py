@@ -92,6 +92,11 @@ def test_questions_without_an_answer_are_refused(arguments, message):
         measure({}, **arguments)
 
 
+def test_a_single_text_is_not_taken_for_a_list_of_letters():
+    with pytest.raises(TypeError, match="must be a list"):
+        Selection(values={"tier": "Gold"})
+
+
 @pytest.mark.parametrize(
     "report",
     [

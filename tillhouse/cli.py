@@ -12,6 +12,8 @@ from tillhouse.operators.frames import union_all
 from tillhouse.plans import export, weekly
 from tillhouse.plans.refresh import refresh_warehouse
 from tillhouse.plans.star import publish_star
+from tillhouse.quality.checks import ERROR, outcomes_frame
+from tillhouse.quality.suite import check_feeds
 from tillhouse.query_index import all_queries
 from tillhouse.reports.measures import LINE_MEASURES, ORDER_MEASURES, measure
 from tillhouse.reports.slicing import Selection
@@ -27,7 +29,7 @@ SHOWN_ROWS = 100
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a refresh left tables unpublished."""
+    """Run one command. The exit status is 1 if a check found errors."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
@@ -64,6 +66,13 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(run.has_errors)
 
 
+def _check(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run every check on loaded feed tables, without publishing anything."""
+    report = check_feeds(spark, FeedFolder(spark, options.feeds))
+    _deliver(outcomes_frame(spark, report.outcomes), options)
+    return int(report.totals[ERROR] > 0)
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Quarantine the bad rows of loaded feed tables and publish the star from the rest."""
     publish_star(FeedFolder(spark, options.feeds), Warehouse(spark, options.warehouse))
@@ -143,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     add_strict(command("weekly", _weekly, "inbox", "warehouse", "export"))
     add_strict(command("repair", _repair, "inbox", "repaired"))
     command("refresh", _refresh, "feeds", "warehouse")
+    command("check", _check, "feeds")
     command("publish", _publish, "feeds", "warehouse")
     command("export", _export, "warehouse", "export")
     add_slicers(command("dashboard", _dashboard, "export", "dashboard"))

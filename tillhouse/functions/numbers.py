@@ -35,4 +35,5 @@ def ratio(part: Column, whole: Column) -> Column:
 
 
 def percent(part: Column, whole: Column) -> Column:
+    """100 times the ``ratio``."""
     return ratio(part * 100, whole)

@@ -29,6 +29,7 @@ def parse_store(metadata: Column) -> Column:
 
 
 def is_complete_store(store: Column) -> Column:
+    """True if a parsed store has all three values, even blank ones."""
     return store["store_id"].isNotNull() & store["city"].isNotNull() & store["region"].isNotNull()
 
 

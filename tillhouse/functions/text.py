@@ -48,6 +48,7 @@ def normalize_member_email(text: Column) -> Column:
 
 
 def is_email(address: Column) -> Column:
+    """True for text without white space that has one @ and a dot somewhere after it."""
     return address.rlike(EMAIL_PATTERN)
 
 

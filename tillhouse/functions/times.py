@@ -35,14 +35,17 @@ def parse_iso_time(text: Column) -> Column:
 
 
 def interval(length: timedelta) -> Column:
+    """A length of time that can be added to a wall-clock time."""
     return F.make_dt_interval(secs=F.lit(length.total_seconds()))
 
 
 def day_of(time: Column | str) -> Column:
+    """The wall-clock date."""
     return (F.col(time) if isinstance(time, str) else time).cast("date")
 
 
 def hour_start(time: Column | str) -> Column:
+    """The start of the hour. ``date_trunc`` would apply the session's time zone."""
     return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
@@ -52,6 +55,7 @@ def week_start(time: Column | str) -> Column:
 
 
 def month_start(time: Column | str) -> Column:
+    """The first day of the month."""
     return F.trunc(day_of(time), "month")
 
 

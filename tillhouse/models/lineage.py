@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import gold, screening, silver
 from tillhouse.schemas import BRONZE, FEEDS, GOLD, SILVER, Feed
+from tillhouse.scratch import written
 from tillhouse.session import run_side_by_side
 from tillhouse.sources.feeds import FeedFolder
 
@@ -120,15 +121,19 @@ class PlannedWarehouse(DerivedTables):
         self,
         spark: SparkSession,
         names: Collection[str],
-        save: Callable[[str, DataFrame], DataFrame],
-    ) -> None:
-        """Compute the named models in dependency order; later readers get what ``save`` returns."""
+        save: Callable[[str, DataFrame], DataFrame] | None = None,
+    ) -> "PlannedWarehouse":
+        """Compute the named models once, in dependency order, and have later readers use those.
+
+        ``save`` writes a named table and reads it back. By default it goes to scratch space.
+        """
 
         def store_one(name: str) -> None:
-            self._planned[name] = save(name, self[name])
+            self._planned[name] = save(name, self[name]) if save else written(self[name])
 
         for stage in BUILD_STAGES:
             run_side_by_side(spark, store_one, [name for name in stage if name in names])
+        return self
 
 
 class PlannedStar(DerivedTables):
@@ -138,10 +143,12 @@ class PlannedStar(DerivedTables):
 
 
 def plan_warehouse(spark: SparkSession, data_dir: str) -> PlannedWarehouse:
+    """The unscreened warehouse over the feed tables of a folder."""
     return PlannedWarehouse(FeedFolder(spark, data_dir))
 
 
 def plan_star(spark: SparkSession, data_dir: str) -> PlannedStar:
+    """The accepted star over the feed tables of a folder."""
     return PlannedStar(FeedFolder(spark, data_dir))
 
 

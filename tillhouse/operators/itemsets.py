@@ -4,7 +4,6 @@ A basket is a row whose array ``items`` holds distinct texts in ascending order.
 """
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,8 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.skew import salted_join
 from tillhouse.scratch import checkpoint, written
 
-_BATCHES_PER_PRODUCT = 32
+# How much basket data a task multiplies at a time, which bounds its memory.
+_BYTES_PER_PRODUCT = 16 << 20
 
 
 def item_counts(baskets: DataFrame) -> DataFrame:
@@ -32,9 +32,16 @@ def pair_counts(baskets: DataFrame, min_baskets: int) -> DataFrame:
     basket's pairs never become rows, and what is shuffled depends on the catalog, not the sales.
     """
 
-    # Nested so that it is sent to the workers whole, and they don't need this package installed.
+    # Nested functions are sent to the workers whole, so those don't need this package installed.
+    def next_chunk(batches: Iterator[pa.RecordBatch]) -> list[pa.Array]:
+        chunk, size = [], 0
+        while size < _BYTES_PER_PRODUCT and (batch := next(batches, None)) is not None:
+            chunk.append(batch["items"])
+            size += batch.nbytes
+        return chunk
+
     def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := [batch["items"] for batch in islice(batches, _BATCHES_PER_PRODUCT)]:
+        while chunk := next_chunk(batches):
             lists = pa.concat_arrays(chunk)
             encoded = lists.flatten().dictionary_encode()
             names, items = encoded.dictionary, encoded.indices.to_numpy()

@@ -14,10 +14,11 @@ def roll_up(
 ) -> DataFrame:
     """Aggregate by the columns of each level, and name the level in the column ``label``.
 
-    Columns outside a level are null. Unlike in Spark's own rollup, a level without columns has its
-    row even if ``df`` is empty. An all-null row sees to that, so aggregates must skip nulls.
+    The finest level must hold all the columns; those outside a coarser level are null in its rows.
+    Unlike in Spark's own rollup, a level without columns has its row even if ``df`` is empty. An
+    all-null row sees to that, so aggregates must skip nulls.
     """
-    columns = list(dict.fromkeys(c for by in sorted(levels.values(), key=len)[::-1] for c in by))
+    columns = list(max(levels.values(), key=len))
 
     def grouping_id(by: Sequence[str]) -> int:
         return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in by)

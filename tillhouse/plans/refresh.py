@@ -54,9 +54,11 @@ class Refresh:
 
     @property
     def has_errors(self) -> bool:
+        """True if any table failed or was skipped."""
         return any(result.status != PASSED for result in self.tables.values())
 
     def raise_for_errors(self) -> None:
+        """Raise ``RefreshError`` unless every table passed."""
         if self.has_errors:
             raise RefreshError(self.summary())
 

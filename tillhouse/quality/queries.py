@@ -1,45 +1,39 @@
 """The checks and diagnostics, run on a warehouse built from the feed tables of a folder."""
 
-import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
 from tillhouse.models import gold, silver
-from tillhouse.models.lineage import BUILT_TABLES, PlannedWarehouse, Tables, plan_warehouse
+from tillhouse.models.lineage import PlannedWarehouse, plan_warehouse
 from tillhouse.operators.frames import union_all
 from tillhouse.quality import deliveries, reconciliation, rules
-from tillhouse.quality.checks import Check, outcomes_frame, run_checks, status_totals
-from tillhouse.quality.suite import WAREHOUSE_CHECKS, checks_named
+from tillhouse.quality.checks import Check, outcomes_frame, run_checks
+from tillhouse.quality.suite import check_feeds, checks_named
 from tillhouse.schemas import DIM_ITEM, FCT_ORDERS, STAR_TABLES, TIERS
 from tillhouse.sources.feeds import FeedFolder, newest_delivery, read_feed, split_at_delivery
 
-log = logging.getLogger(__name__)
-
 # The costly tables that several others are built from.
 _SHARED_TABLES = ("stg_pos_orders", "stg_pos_order_items", "fct_order_items")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole suite on one build and report each check. The totals are logged."""
-    tables = _stored(spark, plan_warehouse(spark, data_dir), BUILT_TABLES)
-    outcomes = run_checks(spark, tables, WAREHOUSE_CHECKS)
-    log.info("checks by status: %s", status_totals(outcomes))
-    return outcomes_frame(spark, outcomes)
+    """Every check of the suite with its number of failures, all run on one build."""
+    return outcomes_frame(spark, check_feeds(spark, FeedFolder(spark, data_dir)).outcomes)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of nulls in every column that must be filled."""
-    tables = _stored(spark, plan_warehouse(spark, data_dir), _SHARED_TABLES)
+    tables = plan_warehouse(spark, data_dir).store(spark, _SHARED_TABLES)
     outcomes = outcomes_frame(spark, run_checks(spark, tables, checks_named("not_null")))
     return outcomes.select("table_name", "column_name", F.col("failures").alias("null_rows"))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repeated value of every key."""
-    tables = _stored(spark, plan_warehouse(spark, data_dir), _SHARED_TABLES)
+    tables = plan_warehouse(spark, data_dir).store(spark, _SHARED_TABLES)
     return _listing("unique", "key_value", lambda check: check.violations(tables))
 
 
@@ -69,7 +63,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
             "till_feed": split_at_delivery(feeds["till_feed"], newest)[0],
         }
     )
-    current = _stored(spark, PlannedWarehouse(feeds), ["stg_pos_order_items", "fct_order_items"])
+    current = PlannedWarehouse(feeds).store(spark, ["stg_pos_order_items", "fct_order_items"])
 
     def orphans(check: Check) -> DataFrame:
         child, parent = check.reads
@@ -135,7 +129,7 @@ def check_fraction_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose revenue differs from the sum of their transaction's lines."""
-    tables = _stored(spark, plan_warehouse(spark, data_dir), ["fct_order_items"])
+    tables = plan_warehouse(spark, data_dir).store(spark, ["fct_order_items"])
     return reconciliation.order_total_mismatches(tables["fct_orders"], tables["fct_order_items"])
 
 
@@ -178,11 +172,6 @@ def unknown_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.unlisted_codes(tables["till_feed"], tables["stg_catalog"])
 
 
-def _stored(spark: SparkSession, tables: PlannedWarehouse, names: Collection[str]) -> Tables:
-    tables.store(spark, names, lambda _, rows: scratch.written(rows))
-    return tables
-
-
 def _assertion(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     (check,) = checks_named(name)
     return check.violations(plan_warehouse(spark, data_dir))

@@ -1,7 +1,12 @@
 """The checks that guard the warehouse, table by table."""
 
+import logging
+from dataclasses import dataclass
 from functools import partial
 
+from pyspark.sql import SparkSession
+
+from tillhouse.models.lineage import BUILT_TABLES, PlannedWarehouse, Tables
 from tillhouse.quality import advisories, reconciliation, rules
 from tillhouse.quality.checks import (
     WARN,
@@ -9,11 +14,16 @@ from tillhouse.quality.checks import (
     Assertion,
     Check,
     NotNull,
+    Outcome,
     Relationship,
     Unique,
+    run_checks,
+    status_totals,
 )
 from tillhouse.schemas import CONTACT_TYPES, CUSTOMER_TYPES, DIM_ITEM, DIM_STORE, TIERS
 
+log = logging.getLogger(__name__)
+
 _DIMENSION_OF = {"date_day": "dim_date", "customer_id": "dim_customer", "store_id": "dim_store"}
 
 
@@ -116,3 +126,20 @@ WAREHOUSE_CHECKS: tuple[Check, ...] = (
 def checks_named(name: str) -> list[Check]:
     """The warehouse's checks of one kind, such as ``unique``, or the one assertion of that name."""
     return [check for check in WAREHOUSE_CHECKS if check.name == name]
+
+
+@dataclass(frozen=True)
+class QualityReport:
+    """Each check's outcome, and as ``totals`` how many passed, warned and found errors."""
+
+    outcomes: list[Outcome]
+    totals: dict[str, int]
+
+
+def check_feeds(spark: SparkSession, feeds: Tables) -> QualityReport:
+    """Build every table in scratch space and run every check. Nothing is skipped or published."""
+    tables = PlannedWarehouse(feeds).store(spark, BUILT_TABLES)
+    outcomes = run_checks(spark, tables, WAREHOUSE_CHECKS)
+    report = QualityReport(outcomes, status_totals(outcomes))
+    log.info("checks by status: %s", report.totals)
+    return report

@@ -28,10 +28,13 @@ class Selection:
     values: Mapping[str, Collection[Any]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        for attribute in self.values:
+        for attribute, values in self.values.items():
             dimension_of(attribute)
+            if isinstance(values, str):
+                raise TypeError(f"the values of {attribute} must be a list, not one text")
 
     def values_on(self, dimension: TableSpec) -> dict[str, Collection[Any]]:
+        """The wanted values of those columns of a dimension that have any."""
         return {name: v for name, v in self.values.items() if v and name in dimension.types}
 
 

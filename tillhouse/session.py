@@ -35,6 +35,7 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session divides a shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

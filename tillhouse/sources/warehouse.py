@@ -73,13 +73,16 @@ class Warehouse(Mapping[str, DataFrame]):
         return len(self.tables)
 
     def require_published(self) -> None:
+        """Raise ``FileNotFoundError`` unless the folder holds a warehouse."""
         if self.version == 0:
             raise FileNotFoundError(f"nothing has been published at {self.root.url}")
 
     def names_in(self, layer: str) -> list[str]:
+        """The names of a layer's tables, sorted."""
         return sorted(name for name, table in self.tables.items() if table.layer == layer)
 
     def origin(self, name: str) -> str | None:
+        """What a table was built from, if it exists and its writer said."""
         return self.tables[name].origin if name in self else None
 
     def paths(self, table: StoredTable, partitions: Collection[str] | None = None) -> list[str]:
@@ -92,6 +95,7 @@ class Warehouse(Mapping[str, DataFrame]):
         ]
 
     def read(self, table: StoredTable, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its partitions. No other folder is even listed."""
         paths = self.paths(table, partitions)
         if not paths:
             return literal_rows(self.spark, [], table.ddl)
@@ -176,6 +180,9 @@ class Draft:
         Returns the partitions that were written to.
         """
         earlier = self._warehouse.tables[name].folders if name in self._warehouse else {}
+        is_partitioned = isinstance(partition, Column) or partition != _UNPARTITIONED
+        if is_partitioned and _UNPARTITIONED in earlier:
+            raise ValueError(f"{name} was written whole, so it has no partitions to merge into")
         folders = {part: list(paths) for part, paths in earlier.items() if part not in dropping}
         added = self._write(name, rows, partition)
         for part, paths in added.items():
