@@ -1,5 +1,9 @@
 """The cleaning expressions, value by value. All values are made up, many corrupt on purpose."""
 
+import csv
+import io
+import json
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -120,6 +124,27 @@ def test_store_json_reads_the_same_in_any_layout(spark):
     assert_maps(spark, lambda raw: F.struct(*stores.clean_store(stores.parse_store(raw))), expected)
 
 
+def test_damaged_store_json_reads_as_a_strict_parser_reads_it(spark):
+    dice = random.Random(3)
+
+    def damaged():
+        metadata = '{"store_id": "N1", "city": "Él Faro", "region": "QA1"}'
+        for _ in range(dice.randint(1, 2)):
+            at = dice.randrange(len(metadata) + 1)
+            stray = dice.choice(["", '\\"', *"\"\\\t\n ,:{}]'"])
+            metadata = metadata[:at] + stray + metadata[at + dice.randrange(2) :]
+        return metadata
+
+    def parsed(metadata):
+        try:
+            return tuple(map(json.loads(metadata).get, ["store_id", "city", "region"]))
+        except json.JSONDecodeError:
+            return None
+
+    texts = {damaged() for _ in range(5000)}
+    assert_maps(spark, stores.parse_store, {metadata: parsed(metadata) for metadata in texts})
+
+
 MALFORMED_TOKENS = ["", " ", "2xA", "+2x A", "1.5x A", "1x A B", "\t1x A", "1x A\n"]
 TOKENS = {
     " 2 X\ta-1 ": (2, "A-1"),
@@ -162,3 +187,19 @@ def test_quotes_only_count_around_a_whole_field(spark):
         '"' + long_value.replace('"', '""') + '"': [long_value],
     }
     assert_maps(spark, csv_fields.split_fields, expected)
+
+
+def test_any_record_survives_being_written_and_read(spark):
+    dice, lines = random.Random(3), {}
+    for _ in range(2000):
+        values = ["".join(dice.choices('a ,"\\é', k=dice.randrange(5))) for _ in range(3)]
+        for quoting in (csv.QUOTE_ALL, csv.QUOTE_MINIMAL):
+            line = io.StringIO()
+            csv.writer(line, quoting=quoting).writerow(values)
+            lines[line.getvalue().removesuffix("\r\n")] = values
+    assert_maps(spark, csv_fields.split_fields, lines)
+
+    def rewritten(line):
+        return csv_fields.join_fields([csv_fields.split_fields(line)[n] for n in range(3)])
+
+    assert list(csv.reader(evaluate(spark, rewritten, lines))) == list(lines.values())

@@ -15,6 +15,7 @@ FROM (
     FROM till_rows
     WHERE contact_type = 'email'
     UNION ALL
-    SELECT '__' || lower(label) || '__', NULL, label, 'None', NULL, lower(label), NULL
-    FROM (SELECT unnest(['Guest', 'Unknown']) AS label)
+    SELECT '__guest__', NULL, 'Guest', 'None', NULL, 'guest', NULL
+    UNION ALL
+    SELECT '__unknown__', NULL, 'Unknown', 'None', NULL, 'unknown', NULL
 )

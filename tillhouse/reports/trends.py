@@ -65,9 +65,9 @@ def weekday_hour_profile(star: Tables) -> DataFrame:
     ]
     parts = order_parts(star["fct_orders"])
     hours = parts.groupBy("store_id", *slot).agg(*totals("orders", "net_revenue"))
-    weekdays = star["dim_date"].groupBy("day_of_week").agg(F.count("*").alias("days"))
+    seven_days = star["dim_date"].groupBy("day_of_week").agg(F.count("*").alias("days"))
     busiest = Window.partitionBy("store_id", "day_of_week").orderBy(F.desc("orders"), "sale_hour")
-    return hours.join(F.broadcast(weekdays), "day_of_week").select(
+    return hours.join(F.broadcast(seven_days), "day_of_week").select(
         *hours.columns,
         ratio(F.col("orders"), F.col("days")).alias("orders_per_day"),
         (F.row_number().over(busiest) == 1).alias("is_peak"),
