@@ -149,7 +149,7 @@ CATALOG_FILES = {
     "_a b+c%20[1]=x:y.csv": '\r\n"item_code","description","unit_price"\r\nC,a"b,3\r',
     "short.csv": "item_code,description,unit_price\nA,B\n  \nA,B,C,\nA,B\n",
     "bad first line.csv": "item_code,description\nitem_code,description\nA,B,1",
-    "only header.csv": "item_code,description,unit_price",
+    "only header, café 😀.csv": "item_code,description,unit_price",
     "": "\n\r\n",
 }
 LOYALTY_FILES = {

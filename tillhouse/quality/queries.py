@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import scratch
 from tillhouse.models import gold, silver
-from tillhouse.models.lineage import PlannedWarehouse, plan_warehouse
+from tillhouse.models.lineage import PlannedWarehouse, plan_warehouse, with_replaced
 from tillhouse.operators.frames import union_all
 from tillhouse.quality import deliveries, reconciliation, rules
 from tillhouse.quality.checks import Check, outcomes_frame, run_checks
@@ -63,11 +63,13 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
             "till_feed": split_at_delivery(feeds["till_feed"], newest)[0],
         }
     )
-    current = PlannedWarehouse(feeds).store(spark, ["stg_pos_order_items", "fct_order_items"])
+    # An id has an order exactly if it has a line, so the earlier facts need not be built.
+    parents = with_replaced(earlier, {"fct_orders": earlier["stg_pos_order_items"]})
+    current = PlannedWarehouse(feeds).store(spark, ["fct_order_items", "fct_orders"])
 
     def orphans(check: Check) -> DataFrame:
         child, parent = check.reads
-        return check.violations({child: current[child], parent: earlier[parent]})
+        return check.violations({child: current[child], parent: parents[parent]})
 
     return _listing("relationships", "missing_value", orphans)
 
