@@ -18,7 +18,13 @@ from tillhouse.sources.line_files import restore_files
 from tillhouse.sources.vendor_files import read_vendor_files
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import files, members, sales
-from tillhouse.streaming.replay import by_delivery_date, by_file, read_feed_stream, replay
+from tillhouse.streaming.replay import (
+    REPLAY_BATCHES,
+    by_delivery_date,
+    by_file,
+    read_feed_stream,
+    replay,
+)
 
 
 def stream_till_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +55,8 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's latest loyalty record, from updates that arrive out of order."""
-    warehouse = _replayed(spark, data_dir, "loyalty_feed", members.keep_latest_members)
-    return members.latest_members(warehouse)
+    job = partial(members.keep_latest_members, fold_every=REPLAY_BATCHES)
+    return members.latest_members(_replayed(spark, data_dir, "loyalty_feed", job))
 
 
 def stream_unknown_items(spark: SparkSession, data_dir: str) -> DataFrame:
