@@ -15,45 +15,20 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.skew import find_hot_keys
 
 
-def day_spine(df: DataFrame, time: str, day: str, by: Sequence[str] = ()) -> DataFrame:
-    """Every day from the first to the last ``time``, per group. No rows if all times are null."""
+def day_spine(df: DataFrame, time: str, day: str) -> DataFrame:
+    """Every ``day`` from the first to the last ``time``. No rows if all times are null."""
     days = F.sequence(day_of(F.min(time)), day_of(F.max(time))).alias("days")
-    return df.groupBy(*by).agg(days).select(*by, F.explode("days").alias(day))
+    return df.agg(days).select(F.explode("days").alias(day))
 
 
 def validity_periods(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """Turn observations, at most one per key and time, into the periods in which a value held.
 
     A period starts at each change. Its ``valid_to`` is the next one's ``valid_from``, or null for
-    the last. Only the first and the last change of a day have to be compared with other days.
+    the last. Only the first and the last period of a day have to be compared with other days.
     """
-    day, is_edge = F.col("_day"), F.col("_opens_day") | F.col("valid_to").isNull()
-    in_day = Window.partitionBy(*keys, day).orderBy("valid_from")
-    changes = (
-        df.select(*keys, F.col(time).alias("valid_from"), value, day_of(time).alias("_day"))
-        .withColumns(
-            {"_opens_day": F.row_number().over(in_day) == 1, "_changes": _differs(value, in_day)}
-        )
-        .where("_changes")
-        .withColumn("valid_to", F.lead("valid_from").over(in_day))
-        .withColumn("_day", F.when(~is_edge, day))
-    )
-    # The edges of all days now share a null day; the changes between them keep their own.
-    starts_period = ~F.col("_opens_day") | _differs(value, in_day)
-    stitched = changes.withColumns(
-        {
-            "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_day)),
-            "_starts": starts_period,
-        }
-    ).withColumn("_period", F.count_if("_starts").over(in_day))
-    return (
-        stitched.groupBy(*keys, day, "_period", value)
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max_by("valid_to", "valid_from").alias("valid_to"),
-        )
-        .select(*keys, "valid_from", "valid_to", value)
-    )
+    observations = df.select(*keys, F.col(time).alias("valid_from"), value)
+    return _stitch_days(_periods_within_days(observations, keys, value), keys, value)
 
 
 def as_of_lookup(
@@ -113,6 +88,40 @@ def merge_intervals(
     return fuse(fuse(df.withColumn("_day", day_of(start)), [*keys, "_day"]), keys)
 
 
+def _periods_within_days(observations: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each day's periods as if there were no other days, so its last one has no ``valid_to``."""
+    in_day = Window.partitionBy(*keys, "_day").orderBy("valid_from")
+    marks = {"_opens_day": F.row_number().over(in_day) == 1, "_changes": _differs(value, in_day)}
+    return (
+        observations.withColumn("_day", day_of("valid_from"))
+        .withColumns(marks)
+        .where("_changes")
+        .withColumn("valid_to", F.lead("valid_from").over(in_day))
+    )
+
+
+def _stitch_days(periods: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """End each day's last period where the next day begins, or fuse the two if the value stays."""
+    # A key's first and last periods of all days share one group. The others keep their day's.
+    is_edge = F.col("_opens_day") | F.col("valid_to").isNull()
+    in_group = Window.partitionBy(*keys, "_group").orderBy("valid_from")
+    neighbours = {
+        "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_group)),
+        "_starts": ~F.col("_opens_day") | _differs(value, in_group),
+    }
+    return (
+        periods.withColumn("_group", F.when(~is_edge, F.col("_day")))
+        .withColumns(neighbours)
+        .withColumn("_period", F.count_if("_starts").over(in_group))
+        .groupBy(*keys, "_group", "_period", value)
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("valid_to", "valid_from").alias("valid_to"),
+        )
+        .select(*keys, "valid_from", "valid_to", value)
+    )
+
+
 def _carried_into_hours(events: DataFrame, keys: Sequence[str], match: str) -> DataFrame:
     """For each key and hour, an entry without a time that holds the last match of earlier hours."""
     by_hour = Window.partitionBy(*keys).orderBy("_hour")
