@@ -17,6 +17,10 @@ class Location:
     def child(self, name: str) -> "Location":
         return Location(self._spark, f"{self.url}/{name}")
 
+    def qualified_url(self) -> str:
+        """The absolute address, with the scheme of its file system."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -47,12 +51,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_child(self, name: str, text: str) -> None:
+    def create_child(self, name: str, content: str | bytes) -> None:
         """Add a small file to this folder. It appears whole or not at all, and replaces nothing."""
         pending, target = self.child(f".{name}.{uuid.uuid4().hex}"), self.child(name)
         stream = self._files.create(pending._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if target.exists() or not self._files.rename(pending._path, target._path):
