@@ -8,12 +8,11 @@ same document and get the same result.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import stored
+from tillhouse.llm.tasks import broadcast_if_few, stored
 
 IDENTITY = ("doc_id", "text_hash")
 
-# At under 100 bytes a row, so many identities make a broadcast of less than 20 MB.
-MAX_BROADCAST_DOCUMENTS = 200_000
+_ROWS_PER_STEP = 100_000
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -21,6 +20,15 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select(*_identity(), "text")
 
 
+def once_per_row(results: DataFrame) -> DataFrame:
+    """Repeat each document's result as often as its number of ``rows`` says."""
+    rows, done = F.col("rows"), F.col("_done")
+    steps = F.sequence(F.lit(0), rows - 1, F.lit(_ROWS_PER_STEP))
+    step = F.sequence(done, F.least(done + _ROWS_PER_STEP, rows) - 1)
+    repeated = results.withColumn("_done", F.explode(steps)).withColumn("_done", F.explode(step))
+    return repeated.drop("rows", "_done")
+
+
 def beside_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join every whole ``row`` of ``docs``, as a struct, to the findings about its document.
 
@@ -33,10 +41,18 @@ def beside_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose identity is not in ``unwanted``."""
-    identities = stored(unwanted.select(*IDENTITY).distinct())
-    if identities.count() <= MAX_BROADCAST_DOCUMENTS:
-        identities = F.broadcast(identities)
-    return beside_findings(docs, identities, "left_anti").select("row.*")
+    return beside_findings(docs, _identities(unwanted), "left_anti").select("row.*")
+
+
+def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One of the rows of ``docs`` for every identity in ``wanted``, the same one in every run."""
+    rows = beside_findings(docs, _identities(wanted), "left_semi")
+    chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+    return rows.groupBy("identity").agg(chosen).select("row.*")
+
+
+def _identities(documents: DataFrame) -> DataFrame:
+    return broadcast_if_few(stored(documents.select(*IDENTITY).distinct()))
 
 
 def _identity() -> list[Column]:

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe
 from tillhouse.llm.decontamination import find_leaks
+from tillhouse.llm.jaccard_join import link_documents
 from tillhouse.llm.language_id import fit_language_model, identify_languages
+from tillhouse.llm.line_dedup import remove_repeated_lines
+from tillhouse.llm.substring_dedup import remove_repeated_passages
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +54,25 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_language_model(docs.where(~is_held_out()))
     predicted = identify_languages(docs.select("doc_id", "text"), model)
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when the 50-byte strings of earlier documents are cut from it."""
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by nine tenths of common three-word shingles."""
+    return link_documents(read_table(spark, data_dir, "documents"), width=3, min_percent=90)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that nearly repeat an earlier line of the corpus."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))

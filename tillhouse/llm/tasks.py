@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,8 @@ Columns = Sequence[pa.Array | pa.ChunkedArray | np.ndarray | list]
 
 CHUNK_BYTES = 1 << 20
 ROW_BYTES = 64
+# At under 100 bytes each, so many rows make a broadcast of less than 20 MB.
+MAX_BROADCAST_ROWS = 200_000
 
 _PACKAGE_FILE = "tillhouse-tasks.zip"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -52,17 +55,26 @@ def stored(df: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Have a stored table of short rows broadcast if it is small, which spares texts a shuffle."""
+    return keys.hint("broadcast") if keys.count() <= MAX_BROADCAST_ROWS else keys
+
+
 def _table_maker(df: DataFrame, schema: str | StructType) -> Callable[[Columns], pa.Table]:
     ship_package(df.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     return lambda columns: pa.Table.from_arrays(list(columns), schema=fields)
 
 
-def _chunks(batch: pa.RecordBatch, sized_by: str, limit: int) -> Iterator[pa.RecordBatch]:
-    column = batch[sized_by]
-    length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
-    weights = length(column).fill_null(0).to_numpy() + ROW_BYTES
-    return (batch[rows] for rows in slices_by_weight(weights, limit))
+def chunks_of(
+    batches: Iterable[pa.RecordBatch], sized_by: str = "text", limit: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each has about ``limit`` bytes, or list elements, in one column."""
+    for batch in batches:
+        column = batch[sized_by]
+        length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+        weights = length(column).fill_null(0).to_numpy() + ROW_BYTES
+        yield from (batch[rows] for rows in slices_by_weight(weights, limit))
 
 
 def map_chunks(
@@ -76,10 +88,9 @@ def map_chunks(
     as_table = _table_maker(df, schema)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in _chunks(batch, sized_by, chunk_bytes):
-                for columns in function(chunk):
-                    yield from as_table(columns).to_batches()
+        for chunk in chunks_of(batches, sized_by, chunk_bytes):
+            for columns in function(chunk):
+                yield from as_table(columns).to_batches()
 
     return df.mapInArrow(mapped, schema)
 
@@ -96,6 +107,28 @@ def map_groups(
     return df.groupBy(*keys).applyInArrow(mapped, schema)
 
 
+def map_packs(
+    df: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Like ``map_groups``, but small groups of texts are passed together, each of them whole."""
+    as_table = _table_maker(df, schema)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for chunk in chunks_of(batches):
+            last = chunk["_group"][-1]
+            cut = pc.index(chunk["_group"], last).as_py()
+            if cut or held and held[0]["_group"][0] != last:
+                pack, held = pa.Table.from_batches([*held, chunk[:cut]]), []
+                yield from as_table(function(pack)).to_batches()
+            held.append(chunk[cut:])
+        if held:
+            yield from as_table(function(pa.Table.from_batches(held))).to_batches()
+
+    grouped = df.withColumn("_group", F.xxhash64(*keys)).repartition("_group")
+    return grouped.sortWithinPartitions("_group").mapInArrow(mapped, schema)
+
+
 def map_cogroups(
     df: DataFrame,
     other: DataFrame,
