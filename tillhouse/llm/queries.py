@@ -12,7 +12,11 @@ from tillhouse.llm.decontamination import find_leaks
 from tillhouse.llm.jaccard_join import link_documents
 from tillhouse.llm.language_id import fit_language_model, identify_languages
 from tillhouse.llm.line_dedup import remove_repeated_lines
+from tillhouse.llm.style_tree import extract_main_text
 from tillhouse.llm.substring_dedup import remove_repeated_passages
+from tillhouse.llm.warc_reader import read_pages
+from tillhouse.llm.warc_writer import write_archives
+from tillhouse.scratch import new_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +80,16 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that nearly repeat an earlier line of the corpus."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article without the furniture of its site."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as it reads back from WARC archives that store every distinct payload once."""
+    folder = f"{new_folder(spark, 'archives')}/pages"
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    return read_pages(spark, folder).drop("url", "payload")
