@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.schemas import CATALOG, LOYALTY, TILL, Feed
-from tillhouse.sources.filesystem import Location
 
 
 def _text_columns(feed: Feed) -> str:
@@ -27,26 +26,10 @@ FEED_SCHEMAS = {
     "till_csv": _ARCHIVED_LINES,
 }
 
-# Spark makes no scan task smaller than 4 MB. That much compressed text takes seconds to parse.
-_SMALLEST_SCAN_BYTES = 4 << 20
-_BYTES_WORTH_A_TASK = 512 << 10
-_ROWS_KEPT_TOGETHER = 256
-
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one feed table with its declared schema.
-
-    A single file too small to give every core a scan task is dealt out over more of them. Larger
-    files, and folders of files, are not shuffled.
-    """
-    table = Location(spark, data_dir).child(f"{name}.parquet")
-    rows = spark.read.schema(FEED_SCHEMAS[name]).parquet(table.url)
-    size = table.file_size()
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    if tasks < 2 * (1 + size // _SMALLEST_SCAN_BYTES):
-        return rows
-    run_of_rows = F.floor(rows.metadataColumn("_metadata")["row_index"] / _ROWS_KEPT_TOGETHER)
-    return rows.withColumn("_run", run_of_rows).repartition(tasks, "_run").drop("_run")
+    """Read one feed table with its declared schema."""
+    return spark.read.schema(FEED_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 class FeedFolder(Mapping[str, DataFrame]):
