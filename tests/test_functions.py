@@ -106,20 +106,32 @@ def test_weeks_start_on_monday(spark):
     )
 
 
+def test_title_case_puts_the_first_character_in_upper_case_not_in_title_case(spark):
+    expected = {"ßeta": "SSeta", "ǆuro": "Ǆuro", " ﬁona  o'ÉIL-ray": "FIona O'éil-ray", None: None}
+    assert_maps(spark, text.title_case, expected)
+
+
 def test_store_json_reads_the_same_in_any_layout(spark):
     usual = '{"store_id": " n1", "city": "él  faro", "region": "qa1 "}'
     layouts = [
         usual,
         usual.replace('": ', '":'),
         usual.replace("é", "\\u00e9"),
+        usual.replace("{", '{"memo": "a", "memo": "b", '),
+        usual.replace("{", '{"till": {"k": 1, "k": 2}, '),
+        usual.replace("{", '{"memo": "%s", "log": [%s0], ' % ("a\\n" * 50_000, "1.5," * 50_000)),
         '{"region":"qa1", "till":{"city":"no"}, "city":"ÉL FARO", "memo":"\\"", "store_id":"n1"}',
     ]
     malformed = [None, "", "offline", usual[:-1], usual + "}", usual + " x", f"[{usual}]"]
-    malformed += [usual.replace('"', "'"), usual.replace("region", "city")]
+    malformed += [usual.replace('"', "'"), usual + ',"x":1', usual + "}] junk", usual + ",1] junk"]
+    malformed += [usual + "]", f"{usual},{usual}", '{"store_id": 07}', "{1: 2}", "\f" + usual]
     expected = {
         **dict.fromkeys(layouts, ("n1", "Él Faro", "QA1")),
         **dict.fromkeys(malformed, (None, None, None)),
         '{"store_id": 7, "city": null}': ("7", None, None),
+        '{"store_id": 7.10, "city": true, "region": 1e2}': ("7.10", "True", "1E2"),
+        '{"store_id": 7.1}': ("7.1", None, None),
+        usual.replace("region", "city"): ("n1", "Él Faro", None),
     }
     assert_maps(spark, lambda raw: F.struct(*stores.clean_store(stores.parse_store(raw))), expected)
 

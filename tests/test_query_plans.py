@@ -30,7 +30,7 @@ def test_the_accepted_facts_take_one_shuffle_and_no_python(spark, folder):
 
 def test_filtering_on_soundness_does_not_repeat_the_json_parsing(spark, folder):
     sound = screening.sound_transactions(plan_star(spark, folder)["till_feed"])
-    assert physical_plan(sound).count("parseJson") == 1
+    assert physical_plan(sound).count("$.store_id") == 1
 
 
 def test_a_report_on_both_facts_reads_the_till_feed_once(spark, folder):

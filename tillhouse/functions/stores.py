@@ -6,19 +6,23 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import normalize_code, title_case
 
 _FIELDS = ("store_id", "city", "region")
-_STORE_TYPE = "struct<store_id: string, city: string, region: string>"
 
 # The layout that tills normally write: the three keys in order, and no escapes.
 _PLAIN_VALUE = r' ?"[^"\\\x00-\x1f]*+"'
 _USUAL_LAYOUT = r"\A\{" + ", ?".join(f'"{field}":{_PLAIN_VALUE}' for field in _FIELDS) + r"\}\z"
 
+# The tokens of JSON as RFC 8259 has them. Spark's parser would accept more, such as single quotes.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+_ONLY_TOKENS = rf"\A\s*+\{{(?:[ \t\r\n{{}}\[\]:,]|{_STRING}|{_NUMBER}|true|false|null)*+\z"
+
 
 def parse_store(metadata: Column) -> Column:
     """A struct of the raw ``store_id``, ``city`` and ``region``; null if the JSON is malformed.
 
-    An object that repeats a key counts as malformed. Setting up a JSON parser is the costliest
-    step in reading a till row, so the values of the usual layout are cut from between their
-    quotes, and the parser takes every other text.
+    Numbers keep their spelling, and of a repeated key the first value that is not null counts.
+    Setting up a JSON parser is the costliest step in reading a till row, so the values of the usual
+    layout are cut from between their quotes, and the parser takes every other text.
     """
     between_quotes = [
         F.substring_index(F.substring_index(metadata, '"', 4 * position), '"', -1).alias(field)
@@ -43,7 +47,22 @@ def clean_store(store: Column) -> list[Column]:
 
 
 def _parse_any_layout(metadata: Column) -> Column:
-    """Parse as a variant, which unlike ``from_json`` keeps the whole scan in generated code."""
-    # The parser stops after the first value. Wrapped in another, trailing text is an error too.
-    wrapped = F.concat(F.lit('[{"store":'), metadata, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$[0].store", _STORE_TYPE)
+    """Read key by key, which unlike ``from_json`` keeps the whole scan in generated code."""
+
+    def value(field: str) -> Column:
+        number_quoted = F.regexp_replace(metadata, rf'("{field}"\s*:\s*)({_NUMBER})', '$1"$2"')
+        return F.get_json_object(number_quoted, f"$.{field}").alias(field)
+
+    return F.when(_is_one_object(metadata), F.struct(*map(value, _FIELDS)))
+
+
+def _is_one_object(text: Column) -> Column:
+    """The parser stops after the first value, so the text is counted as the content of an array.
+
+    A text that closes the array by itself gives the same count whatever comes after it.
+    """
+
+    def elements_with(ending: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
+
+    return text.rlike(_ONLY_TOKENS) & (elements_with("]") == 1) & (elements_with(",0]") == 2)

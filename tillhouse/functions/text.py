@@ -22,7 +22,14 @@ def normalize_code(text: Column) -> Column:
 
 def title_case(text: Column) -> Column:
     """Capitalise each word and leave one space between words. Only a space starts a word."""
-    return F.initcap(F.regexp_replace(F.trim(text), " {2,}", " "))
+
+    def capitalised(word: Column) -> Column:
+        return F.concat(F.upper(F.left(word, F.lit(1))), F.substr(word, F.lit(2)))
+
+    spaced = F.regexp_replace(F.trim(text), " {2,}", " ")
+    by_word = F.array_join(F.transform(F.split(F.lower(spaced), " "), capitalised), " ")
+    # initcap gives title case, which beyond ASCII is not always upper case: ß becomes Ss, not SS.
+    return F.when(F.octet_length(text) == F.length(text), F.initcap(spaced)).otherwise(by_word)
 
 
 def normalize_name(text: Column) -> Column:
