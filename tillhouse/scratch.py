@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,8 @@ from tillhouse.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STEP_FOLDER = "tillhouse.scratch.step"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -26,9 +30,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a fresh folder inside the shared one. It lives as long as the application."""
-    parent = Location(spark, shared_folder(spark))
-    return parent.make_temporary_child(f"tillhouse-{purpose}-{uuid.uuid4().hex}").url
+    """Make a fresh folder inside the shared one, for the current ``step`` or the application."""
+    parent = spark.sparkContext.getLocalProperty(_STEP_FOLDER) or shared_folder(spark)
+    return Location(spark, parent).make_temporary_child(_fresh_name(purpose)).url
+
+
+@contextmanager
+def step(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes when it ends, so an endless job leaves none."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_STEP_FOLDER)
+    with Location(spark, shared_folder(spark)).temporary_child(_fresh_name("step")) as folder:
+        context.setLocalProperty(_STEP_FOLDER, folder.url)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_STEP_FOLDER, outer)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -49,3 +66,7 @@ def written(df: DataFrame) -> DataFrame:
     path = f"{new_folder(spark, 'table')}/rows"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _fresh_name(purpose: str) -> str:
+    return f"tillhouse-{purpose}-{uuid.uuid4().hex}"

@@ -1,6 +1,8 @@
 """The few file operations that DataFrames don't offer, on any file system Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,10 +26,23 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def file_size(self) -> int:
-        """The bytes in this file; 0 for a folder."""
-        status = self._files.getFileStatus(self._path)
-        return status.getLen() if status.isFile() else 0
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def depth(self) -> int:
+        """How many names its absolute path has."""
+        return self._files.makeQualified(self._path).depth()
+
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The address and size of every file under here, except in folders that Spark hides."""
+        waiting = list(self._files.globStatus(self._path) or [])
+        while waiting:
+            for entry in self._files.listStatus(waiting.pop().getPath()):
+                if entry.isFile():
+                    yield entry.getPath().toString(), entry.getLen()
+                elif not entry.getPath().getName().startswith(("_", ".")):
+                    waiting.append(entry)
 
     def child_names(self) -> list[str]:
         """The names in this folder, sorted; none if it doesn't exist."""
@@ -44,6 +59,28 @@ class Location:
         self._files.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def temporary_child(self, name: str) -> Iterator["Location"]:
+        """Make a new folder in this one, to be removed when the block ends."""
+        folder = self.make_temporary_child(name)
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._path, True)
+            self._files.cancelDeleteOnExit(folder._path)
+
+    def copy_to(self, target: "Location") -> None:
+        """Copy this file to a place where there is none yet."""
+        copy = self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        source, settings = (self._files, self._path), self._files.getConf()
+        copy(*source, target._files, target._path, False, False, settings)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder, replacing nothing."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(target.url)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -59,5 +96,4 @@ class Location:
             stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
-        if target.exists() or not self._files.rename(pending._path, target._path):
-            raise FileExistsError(target.url)
+        pending.move_to(target)

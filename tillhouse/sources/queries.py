@@ -49,18 +49,24 @@ def repair_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_every_feed(spark, data_dir, repair)
 
 
+def locate_feed_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file and line of every structural fault, and whether it stops its file's load."""
+    return _for_every_feed(spark, data_dir, VendorFiles.faults)
+
+
 def csv_write_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite every loadable file as rectangular CSV, and return the lines as they were written."""
 
     def written_lines(files: VendorFiles) -> DataFrame:
-        lines = with_file_identity(scan_lines(spark.read, _write_repaired(spark, files)))
+        folder = _write_repaired(spark, files)
+        lines = with_file_identity(scan_lines(spark.read, folder), folder)
         return lines.select("file_name", lines.text.alias("line_text"))
 
     return _for_every_feed(spark, data_dir, written_lines)
 
 
 def _archived_files(spark: SparkSession, data_dir: str, feed: Feed) -> VendorFiles:
-    return read_vendor_files(spark, restore_inbox(spark, data_dir, feed), feed)
+    return read_vendor_files(spark, f"{restore_inbox(spark, data_dir, feed)}/{feed.name}", feed)
 
 
 def _for_every_feed(

@@ -18,12 +18,13 @@ TILL_HEADERS, REFUSED_FILES = "till_headers", "refused_files"
 def watch_till_files(spark: SparkSession, inbox: str, warehouse_dir: str) -> DataStreamWriter:
     """Append each arriving file's cleaned headers to ``till_headers``, once.
 
-    A file must be moved into the inbox whole. One that cannot be repaired is noted in
-    ``refused_files``, gives no rows and doesn't stop the stream.
+    A file must be moved into the inbox whole, under a name that starts with neither an underscore
+    nor a dot. One that cannot be repaired is noted in ``refused_files``, gives no rows and doesn't
+    stop the stream.
     """
 
     def append_files(draft: Draft, lines: DataFrame, _batch_id: int) -> None:
-        files = inspect_files(lines, TILL)
+        files = inspect_files(lines, inbox, TILL)
         refused = files.report().where(F.col("status") != LOADED)
         run_together(
             spark,
