@@ -141,7 +141,8 @@ def _posted_shingles(
     takes_part = block["doc_id"].is_valid().to_numpy() & (sizes > 0)
     digests = pa.array([xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(offsets)])
     posted = (sizes - _least_overlap(sizes, percent) + _surplus(sizes)).clip(0, sizes) * takes_part
-    postings = np.ones(posted.sum(), _POSTING)
+    postings = np.empty(posted.sum(), _POSTING)
+    postings["count"] = np.repeat(block["rows"].to_numpy().clip(max=2), posted)
     postings["group"] = np.repeat(bytes_of(digests)[0].view(np.uint32)[::4], posted)
     state = sizes, posted, pc.if_else(takes_part, digests, None)
     return mix(shingles[ranges(offsets[:-1], posted)]), postings, state
