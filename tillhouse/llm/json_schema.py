@@ -24,7 +24,8 @@ _TYPE_PATTERNS = {
 def violations(value: Column, schema_json: Column) -> Column:
     """What is wrong with a variant, as sorted texts such as ``$.stops[1].city: wrong_type``.
 
-    The value is walked level by level. A schema has no more levels than opening braces.
+    The value is walked level by level; a schema has no more levels than opening braces. The result
+    is null if either is.
     """
     levels = F.array_repeat(F.lit(0), F.regexp_count(schema_json, F.lit(r"\{")) + 1)
     root = _node(F.lit("$"), value, F.try_parse_json(schema_json))
@@ -38,7 +39,8 @@ def violations(value: Column, schema_json: Column) -> Column:
         return state(children, F.concat(before["found"], found))
 
     start = state(F.array(root), F.array().cast("array<string>"))
-    return F.sort_array(F.aggregate(levels, start, descended, lambda last: last["found"]))
+    found = F.aggregate(levels, start, descended, lambda last: last["found"])
+    return F.when(value.isNotNull(), F.sort_array(found))
 
 
 def _node(path: Column, value: Column, schema: Column) -> Column:
