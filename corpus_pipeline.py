@@ -3,7 +3,7 @@
 Every stage takes what the one before it kept. All but the last return the columns they were given.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe
@@ -23,15 +23,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_language_model(docs)
     predicted = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
     accepted = predicted.where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    return accepted.select(F.inline(F.array(F.col("row").withField("lang", F.col("lang_pred")))))
+    return _rows_with(accepted, lang=F.col("lang_pred"))
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that nearly repeat an earlier one, and drop documents that lose all their words."""
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     kept = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
-    row = F.col("row").withField("text", F.col("text"))
-    return kept.select(F.inline(F.array(row.withField("n_chars", F.length("text").cast("long")))))
+    return _rows_with(kept, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def _rows_with(results: DataFrame, **changes: Column) -> DataFrame:
+    """Unpack and change the ``row`` in which a stage kept its input apart from its results."""
+    row = F.col("row")
+    for name, value in changes.items():
+        row = row.withField(name, value)
+    return results.select(row.alias("row")).select("row.*")
