@@ -61,8 +61,14 @@ def test_fractional_orders_count_return_lines_of_mixed_orders_only(star):
 def test_a_store_in_two_regions_is_selected_by_both_and_counted_once(star):
     selection = Selection(values={"region": ["QA1", "QB2"], "tier": []})
     assert measure(star, ["net_revenue"], selection=selection).collect() == [(Decimal("27.50"),)]
-    by_region = dict(measure(star, ["net_revenue"], by=["region"]).collect())
-    assert by_region == {"QA1": Decimal("29.50"), "QB2": -2}
+
+
+def test_a_stray_till_row_moves_only_its_own_revenue_to_another_region(star):
+    by_region = measure(star, ["net_revenue", "line_revenue"], by=["region"])
+    assert bag(by_region) == bag([("QA1", 13, 13), ("QB2", Decimal("14.50"), Decimal("14.50"))])
+    without_till_rows = {name: star[name] for name in ("fct_orders", "dim_store")}
+    with pytest.raises(ValueError, match="store N1 has more than one region"):
+        measure(without_till_rows, ["net_revenue"], by=["region"])
 
 
 def test_item_selections_narrow_the_lines_but_not_the_orders(star):

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.models.gold import INFERRED_CUSTOMER
 from tillhouse.models.lineage import Tables
-from tillhouse.operators.versions import first_per_key
-from tillhouse.schemas import DIM_CUSTOMER, DIM_DATE, DIM_ITEM, DIM_STORE, TableSpec
+from tillhouse.models.screening import as_transactions
+from tillhouse.schemas import ACCEPTED_TILL, DIM_CUSTOMER, DIM_DATE, DIM_ITEM, DIM_STORE, TableSpec
 
 DIMENSIONS = (DIM_DATE, DIM_STORE, DIM_ITEM, DIM_CUSTOMER)
+PLACE = ("city", "region")
 
 
 def dimension_of(attribute: str) -> TableSpec:
@@ -21,18 +22,32 @@ def dimension_of(attribute: str) -> TableSpec:
     raise ValueError(f"no dimension has a column {attribute!r}")
 
 
+def places_of_sales(star: Tables) -> DataFrame | None:
+    """Each transaction's city and region by its own till row; None if the star lacks these rows."""
+    if "transactions" in star:
+        return star["transactions"].select("tx_id", *PLACE)
+    if ACCEPTED_TILL in star:
+        return as_transactions(star[ACCEPTED_TILL]).select("tx_id", *PLACE)
+    return None
+
+
 def with_attributes(rows: DataFrame, star: Tables, attributes: Sequence[str]) -> DataFrame:
     """Add columns of one dimension, neither losing nor repeating a row.
 
-    A store with conflicting details gets the first of them, by city and region.
+    A store whose details conflict is an error, since its rows could belong to either of them.
     """
     if set(attributes) <= set(INFERRED_CUSTOMER):
         return _with_customer_class(rows, star[DIM_CUSTOMER.name], attributes)
     dimension = dimension_of(attributes[0])
-    members = star[dimension.name]
+    members = star[dimension.name].select(*dimension.key, *attributes)
     if dimension is DIM_STORE:
-        members = first_per_key(members, dimension.key, [F.col("city"), F.col("region")])
-    return rows.join(members.select(*dimension.key, *attributes), list(dimension.key))
+        members = members.distinct()
+        if torn := members.groupBy(*dimension.key).count().where("count > 1").first():
+            raise ValueError(
+                f"store {torn.store_id} has more than one {' and '.join(attributes)}; ask the "
+                "warehouse that has the till rows, which say where each sale was made"
+            )
+    return rows.join(members, list(dimension.key))
 
 
 def _with_customer_class(rows: DataFrame, customers: DataFrame, names: Sequence[str]) -> DataFrame:

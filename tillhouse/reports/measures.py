@@ -14,7 +14,13 @@ from tillhouse.functions.numbers import money_per, percent, total
 from tillhouse.models import gold
 from tillhouse.models.lineage import PlannedStar, Tables
 from tillhouse.operators.frames import union_all
-from tillhouse.reports.attributes import DIMENSIONS, dimension_of, with_attributes
+from tillhouse.reports.attributes import (
+    DIMENSIONS,
+    PLACE,
+    dimension_of,
+    places_of_sales,
+    with_attributes,
+)
 from tillhouse.reports.slicing import Selection, slice_star
 from tillhouse.schemas import DIM_ITEM, FRACTION_TOTAL, MONEY_TOTAL, PLACEHOLDER_IDS
 from tillhouse.scratch import checkpoint
@@ -120,12 +126,18 @@ def fact_parts(star: Tables, names: Sequence[str]) -> DataFrame:
 
 
 def measure_parts(star: Tables, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Partly summed rows with the dimension columns ``by`` and the parts of the named measures."""
+    """Partly summed rows with the dimension columns ``by`` and the parts of the named measures.
+
+    A sale counts in the city and region that its own till row names.
+    """
     _require_grain(names, by)
+    own = [name for name in by if name in PLACE and places_of_sales(star) is not None]
+    by = [name for name in by if name not in own]
     wanted = [dimension_of(attribute) for attribute in by]
     dimensions = [dimension for dimension in DIMENSIONS if dimension in wanted]
     keys = [dimension.key[0] for dimension in dimensions]
-    parts = subtotal(fact_parts(star, names), *keys)
+    parts = fact_parts(star, names)
+    parts = subtotal(parts.join(places_of_sales(star), "tx_id") if own else parts, *keys, *own)
     for dimension, key in zip(dimensions, keys, strict=True):
         if attributes := [name for name in by if name in dimension.types and name != key]:
             parts = with_attributes(parts, star, attributes)

@@ -9,8 +9,11 @@ FRACTION = "decimal(10,4)"
 FRACTION_TOTAL = "decimal(18,4)"
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
-# Layers beside the models: rows set aside, bookkeeping of the jobs, and finished reports.
-QUARANTINE, LEDGER, REPORT = "quarantine", "ledger", "report"
+# Layers beside the models: the feeds, rows set aside, bookkeeping of the jobs, and reports.
+RAW, QUARANTINE, LEDGER, REPORT = "raw", "quarantine", "ledger", "report"
+
+# The table beside a stored star that has the till row behind each of its transactions.
+ACCEPTED_TILL = "accepted_till"
 
 # Placeholder keys and labels, which let every sale join to a customer and an item.
 GUEST_ID = "__guest__"
@@ -146,3 +149,4 @@ STAR_TABLES = {
     spec.name: spec
     for spec in (DIM_ITEM, DIM_CUSTOMER, DIM_STORE, DIM_DATE, FCT_ORDER_ITEMS, FCT_ORDERS)
 }
+REVENUE_COLUMNS = {FCT_ORDER_ITEMS.name: "line_revenue", FCT_ORDERS.name: "order_revenue"}
