@@ -2,11 +2,14 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.learning.training import training_rows, with_clusters
 from tillhouse.models.lineage import Tables
+from tillhouse.operators.ranking import with_rank
+from tillhouse.operators.skew import salted_join
+from tillhouse.operators.versions import top_per_key
 from tillhouse.reports.measures import is_identified
 from tillhouse.reports.products import bought_lines
 from tillhouse.scratch import checkpoint, written
@@ -15,7 +18,7 @@ TASTE_GROUPS = 12
 # Every group is padded with this many purchases of average taste, which steadies the small ones.
 AVERAGE_PURCHASES = 200
 
-_HASHED_ITEMS = 1 << 13
+_SLOTS_PER_ITEM = 16
 
 
 def recommend_items(star: Tables, count: int = 5, held_out_days: int = 56) -> DataFrame:
@@ -30,24 +33,25 @@ def recommend_items(star: Tables, count: int = 5, held_out_days: int = 56) -> Da
     is_history = F.col("date_day") <= F.date_sub(last_day, held_out_days)
     bought = F.sort_array(F.collect_set("item_code")).alias("bought")
     histories = bought_lines(star).where(is_identified() & is_history).groupBy("customer_id")
-    customers = _with_taste(training_rows(histories.agg(bought), "customer_id"))
+    slots = 1 << (_SLOTS_PER_ITEM * star["dim_item"].count()).bit_length()
+    customers = _with_taste(training_rows(histories.agg(bought), "customer_id"), slots)
+    purchases = customers.select("customer_id", "taste", F.explode("bought").alias("item_code"))
 
     # The first ``count`` new items are certain to be among this many favourites.
-    shortlist = F.slice("favourites", 1, F.array_size("bought") + count)
-    unseen = F.filter(shortlist, lambda item: ~F.array_contains("bought", item["item_code"]))
-    offers = customers.join(written(_favourites(customers)), "taste").select(
-        "customer_id", F.posexplode(F.slice(unseen, 1, count)).alias("position", "offer")
-    )
-    rank = (F.col("position") + 1).alias("item_rank")
-    return offers.select("customer_id", rank, "offer.item_code", "offer.score")
+    places = F.explode(F.sequence(F.lit(1), F.array_size("bought") + count)).alias("place")
+    shortlists = customers.select("customer_id", "taste", places)
+    offers = salted_join(shortlists, written(_favourites(purchases)), ["taste", "place"])
+    unseen = offers.join(purchases, ["customer_id", "item_code"], "left_anti")
+    best = top_per_key(unseen, ["customer_id"], [F.col("place")], count, "item_rank")
+    return best.select("customer_id", "item_rank", "item_code", "score")
 
 
-def _with_taste(customers: DataFrame) -> DataFrame:
+def _with_taste(customers: DataFrame, slots: int) -> DataFrame:
     """Add the cluster ``taste``. Rare items say more about it than those everybody buys."""
     if customers.isEmpty():
         return customers.withColumn("taste", F.lit(0))
     stages = [
-        HashingTF(inputCol="bought", outputCol="present", numFeatures=_HASHED_ITEMS, binary=True),
+        HashingTF(inputCol="bought", outputCol="present", numFeatures=slots, binary=True),
         IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
     ]
@@ -56,19 +60,14 @@ def _with_taste(customers: DataFrame) -> DataFrame:
     return checkpoint(clustered.select(*customers.columns, "taste"))
 
 
-def _favourites(customers: DataFrame) -> DataFrame:
-    """Per taste, every item of the history with its score, best first: one catalog each."""
-    purchases = customers.select("taste", F.explode("bought").alias("item_code"))
+def _favourites(purchases: DataFrame) -> DataFrame:
+    """For every taste and every item of the history, its ``score`` and its ``place`` from 1."""
     buyers = checkpoint(purchases.groupBy("taste", "item_code").agg(F.count("*").alias("weight")))
-    weight, every_taste = F.col("weight"), F.sequence(F.lit(0), F.lit(TASTE_GROUPS - 1))
-    average = AVERAGE_PURCHASES * weight / buyers.agg(F.sum(weight)).scalar()
-    padding = buyers.withColumn("weight", average).withColumn("taste", F.explode(every_taste))
-    best_first = F.sort_array(F.collect_list(F.struct("score", "item_code")), asc=False)
-    return (
-        buyers.unionByName(padding)
-        .groupBy("taste", "item_code")
-        .agg(F.sum(weight).alias("weight"))
-        .withColumn("score", weight / F.sum(weight).over(Window.partitionBy("taste")))
-        .groupBy("taste")
-        .agg(best_first.alias("favourites"))
-    )
+    weight, taste, tastes = F.col("weight"), F.col("taste"), list(range(TASTE_GROUPS))
+    totals = dict(buyers.groupBy(taste).agg(F.sum(weight)).collect())
+    average = AVERAGE_PURCHASES * weight / max(sum(totals.values()), 1)
+    padding = buyers.withColumn("weight", average).withColumn("taste", F.explode(F.lit(tastes)))
+    padded_total = F.lit([totals.get(group, 0) + AVERAGE_PURCHASES for group in tastes])[taste]
+    items = buyers.unionByName(padding).groupBy("taste", "item_code")
+    scores = items.agg((F.sum(weight) / padded_total).alias("score"))
+    return with_rank(scores, "place", [F.desc("score"), F.desc("item_code")], by=["taste"])
