@@ -4,15 +4,16 @@ The builders resolve no conflicts. A repeated transaction id or catalog code mul
 store with two addresses gets two, for the checks to find. ``screening`` removes such rows first.
 """
 
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import text, times
-from tillhouse.models.silver import basket_tokens
+from tillhouse.models.silver import basket_tokens, stg_pos_order_items, stg_pos_orders
 from tillhouse.operators import dimensions
-from tillhouse.operators.skew import salted_join
+from tillhouse.operators.skew import find_hot_keys, salted_join
 from tillhouse.operators.timeline import day_spine
 from tillhouse.schemas import (
     DIM_CUSTOMER,
@@ -118,18 +119,57 @@ def price_lines(lines: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def fct_order_items(orders: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per transaction and conformed item, with its header, price and share of the order.
+    """One row per transaction and conformed item, with its header, price and share of the order."""
 
-    A transaction has no more netted lines than there are codes, but a till that keeps sending one
-    id gives it any number of headers. Those are only counted per id, and meet the lines last.
+    def usual_lines(is_usual: Column) -> DataFrame:
+        return conform_items(lines.where(is_usual), items).repartition("tx_id")
+
+    return _line_fact(orders, usual_lines, lines, items)
+
+
+def fct_order_items_of_till(till: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``fct_order_items`` straight from till rows, where Silver is not stored.
+
+    The baskets are shuffled once, by id, and that serves both nettings, the shares and the join.
     """
-    headers = with_header_keys(orders).select(*HEADER_COLUMNS).where(F.col("tx_id").isNotNull())
-    conformed = conform_items(lines, items).repartition("tx_id")
-    priced = price_lines(dimensions.net_quantities(conformed, ["tx_id", "item_code"]), items)
-    shared = priced.join(headers.groupBy("tx_id").count(), "tx_id").withColumn(
-        "order_fraction", dimensions.equal_share(["tx_id"], copies=F.col("count"))
-    )
-    return salted_join(headers, shared, ["tx_id"]).select(FCT_ORDER_ITEMS.columns)
+
+    def usual_lines(is_usual: Column) -> DataFrame:
+        baskets = till.select(F.trim("tx_id").alias("tx_id"), "items_sold").where(is_usual)
+        tokens = basket_tokens(baskets.repartition("tx_id"), ["tx_id"])
+        return conform_items(dimensions.net_quantities(tokens, ["tx_id", "item_code"]), items)
+
+    return _line_fact(stg_pos_orders(till), usual_lines, stg_pos_order_items(till), items)
+
+
+def _line_fact(
+    orders: DataFrame,
+    usual_lines: Callable[[Column], DataFrame],
+    lines: DataFrame,
+    items: DataFrame,
+) -> DataFrame:
+    """Join headers and lines, setting apart the ids that a stuck till has sent countless times.
+
+    Such an id has no more netted lines than there are codes, but any number of headers. So its
+    tokens are summed before they are shuffled, and its headers are only counted and then spread.
+    """
+    headers = with_header_keys(orders).select(*HEADER_COLUMNS).dropna(subset="tx_id")
+    is_stuck = find_hot_keys(headers, ["tx_id"])
+    per_id = F.count("*").over(Window.partitionBy("tx_id"))
+
+    def priced(conformed: DataFrame) -> DataFrame:
+        netted = dimensions.net_quantities(conformed, ["tx_id", "item_code"])
+        return price_lines(netted, items).withColumn("lines", per_id)
+
+    is_usual = F.isnotnull("tx_id") & (True if is_stuck is None else ~is_stuck)
+    rows = headers.where(is_usual).withColumn("count", per_id)
+    rows = rows.join(priced(usual_lines(is_usual)), "tx_id")
+    if is_stuck is not None:
+        stuck = headers.where(is_stuck)
+        few = priced(conform_items(lines.where(is_stuck), items))
+        few = few.join(stuck.groupBy("tx_id").count(), "tx_id")
+        rows = rows.unionByName(salted_join(stuck, few, ["tx_id"]))
+    share = dimensions.one_in(F.col("lines") * F.col("count"))
+    return rows.withColumn("order_fraction", share).select(FCT_ORDER_ITEMS.columns)
 
 
 def transaction_lines(transactions: DataFrame, items: DataFrame) -> DataFrame:
@@ -166,10 +206,23 @@ def transaction_orders(lines: DataFrame, **aggregates: Column) -> DataFrame:
     return orders.select(*FCT_ORDERS.columns, *aggregates)
 
 
-def _order_totals() -> list[Column]:
+def with_order_on_first_line(lines: DataFrame) -> DataFrame:
+    """Add to one line of each transaction its totals, while its lines are still together."""
+    in_order = Window.partitionBy(*TRANSACTION_KEY)
+    totals = F.struct(*_order_totals(lambda aggregate: aggregate.over(in_order)))
+    is_first = F.col("item_code") == F.min("item_code").over(in_order)
+    return lines.withColumn("_order", F.when(is_first, totals))
+
+
+def orders_on_first_lines(lines: DataFrame) -> DataFrame:
+    """The rows of ``fct_orders`` from the result of ``with_order_on_first_line``, unshuffled."""
+    return lines.where(F.isnotnull("_order")).select(*HEADER_COLUMNS, "_order.*")
+
+
+def _order_totals(scoped: Callable[[Column], Column] = lambda total: total) -> list[Column]:
     return [
-        F.count("*").try_cast("int").alias("line_count"),
-        F.sum("quantity").try_cast("int").alias("unit_count"),
-        F.sum("line_revenue").try_cast(MONEY).alias("order_revenue"),
-        F.bool_and("is_return").alias("is_return_order"),
+        scoped(F.count("*")).try_cast("int").alias("line_count"),
+        scoped(F.sum("quantity")).try_cast("int").alias("unit_count"),
+        scoped(F.sum("line_revenue")).try_cast(MONEY).alias("order_revenue"),
+        scoped(F.bool_and("is_return")).alias("is_return_order"),
     ]

@@ -93,13 +93,13 @@ class DerivedTables(Mapping[str, DataFrame]):
     models: ClassVar[Mapping[str, Model]]
 
     def __init__(self, given: Tables):
-        self._given = given
+        self._given = ChainMap({}, given)
         self._planned: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._planned:
             is_given = name in self._given
-            self._planned[name] = self._given[name] if is_given else self.models[name].build(self)
+            self._planned[name] = self._given[name] if is_given else self._plan(name)
         return self._planned[name]
 
     def __contains__(self, name: object) -> bool:
@@ -111,6 +111,9 @@ class DerivedTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len({*self._given, *self.models})
 
+    def _plan(self, name: str) -> DataFrame:
+        return self.models[name].build(self)
+
 
 class PlannedWarehouse(DerivedTables):
     """Bronze, Silver and Gold over the feeds as they are, faults included."""
@@ -129,12 +132,19 @@ class PlannedWarehouse(DerivedTables):
         """
 
         def store_one(name: str) -> None:
-            self._planned[name] = save(name, self[name]) if save else written(self[name])
+            stored = save(name, self[name]) if save else written(self[name])
+            self._planned[name] = self._given[name] = stored
 
         for stage in BUILD_STAGES:
             run_side_by_side(spark, store_one, [name for name in stage if name in names])
         return self
 
+    def _plan(self, name: str) -> DataFrame:
+        has_silver = "stg_pos_orders" in self._given or "stg_pos_order_items" in self._given
+        if name == "fct_order_items" and not has_silver:
+            return gold.fct_order_items_of_till(self["brz_pos_system"], self["dim_item"])
+        return super()._plan(name)
+
 
 class PlannedStar(DerivedTables):
     """The star over the accepted rows, which bad or resent rows neither block nor inflate."""

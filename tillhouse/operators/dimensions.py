@@ -52,14 +52,14 @@ def carried(columns: Sequence[str]) -> list[Column]:
     return [F.any_value(column).alias(column) for column in columns]
 
 
-def equal_share(keys: Sequence[str], copies: Column | int = 1) -> Column:
-    """1 divided by the number of rows with the same key, to four places.
+def equal_share(keys: Sequence[str]) -> Column:
+    """Each row's equal share among the rows with the same key."""
+    return one_in(F.count("*").over(Window.partitionBy(*keys)))
 
-    ``copies`` says how often a later join will repeat each of them, so that shares can be worked
-    out while the groups are still small.
-    """
-    rows = F.count("*").over(Window.partitionBy(*keys)) * copies
-    return (F.lit(1).cast("decimal(1,0)") / rows).cast(FRACTION)
+
+def one_in(count: Column) -> Column:
+    """1 divided by a count, to four places."""
+    return (F.lit(1).cast("decimal(1,0)") / count).cast(FRACTION)
 
 
 def _members_like(dimension: DataFrame, members: Iterable[Mapping[str, Any]]) -> DataFrame:
