@@ -1,22 +1,32 @@
-"""Checks bound to named tables, and running many of them."""
+"""Checks bound to named tables, and running many of them.
+
+A check can list its violations. Most can also be told from a few sums per key, which lets any
+number of them be counted together, with two reads of each table and one shuffle.
+"""
 
 from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from decimal import Decimal
+from functools import partial, reduce
+from itertools import starmap, zip_longest
+from operator import and_, or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
 from tillhouse.models.lineage import Tables
-from tillhouse.operators.frames import literal_rows
+from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.quality import rules
 from tillhouse.session import run_side_by_side
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 
+_WHOLE_SHARE = 10_000
+
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -45,9 +55,28 @@ class Check(ABC):
     def violations(self, tables: Tables, by: Sequence[str] = ()) -> DataFrame:
         """The evidence against the table, found separately within each group of ``by``."""
 
-    def count_failures(self) -> Column:
-        """The aggregate that turns the violations into a number of failures."""
-        return F.count("*")
+
+class Tally(NamedTuple):
+    """The sum of a whole-numbered SQL expression over a table's rows with some key."""
+
+    table: str
+    amount: str = "1"
+
+
+class KeyedCheck(Check, ABC):
+    """A check that is decided key by key, from its ``tallies``."""
+
+    @property
+    def key_columns(self) -> tuple[str, ...]:
+        return (self.column_name,)
+
+    @property
+    def tallies(self) -> tuple[Tally, ...]:
+        return (Tally(self.table),)
+
+    @abstractmethod
+    def failures(self, key: Sequence[Column], *sums: Column) -> Column:
+        """How many failures a key, given as text, makes. A sum is null where no row has the key."""
 
 
 @dataclass(frozen=True)
@@ -68,16 +97,19 @@ class NotNull(ColumnCheck):
 
 
 @dataclass(frozen=True)
-class AcceptedValues(ColumnCheck):
+class AcceptedValues(ColumnCheck, KeyedCheck):
     allowed: tuple[str, ...]
     name = "accepted_values"
 
     def violations(self, tables: Tables, by: Sequence[str] = ()) -> DataFrame:
         return rules.unexpected_values(tables[self.table], self.column, self.allowed, by)
 
+    def failures(self, key: Sequence[Column], rows: Column) -> Column:
+        return F.when(rows.isNotNull() & ~key[0].isin(*self.allowed), 1)
+
 
 @dataclass(frozen=True)
-class Relationship(ColumnCheck):
+class Relationship(ColumnCheck, KeyedCheck):
     parent: str
     name = "relationships"
 
@@ -85,15 +117,19 @@ class Relationship(ColumnCheck):
     def reads(self) -> tuple[str, ...]:
         return (self.table, self.parent)
 
+    @property
+    def tallies(self) -> tuple[Tally, ...]:
+        return (Tally(self.table), Tally(self.parent))
+
     def violations(self, tables: Tables, by: Sequence[str] = ()) -> DataFrame:
         return rules.orphans(tables[self.table], tables[self.parent], self.column, by)
 
-    def count_failures(self) -> Column:
-        return total("orphan_rows")
+    def failures(self, key: Sequence[Column], rows: Column, parents: Column) -> Column:
+        return F.when(key[0].isNotNull() & parents.isNull(), rows)
 
 
 @dataclass(frozen=True)
-class Unique(Check):
+class Unique(KeyedCheck):
     key: tuple[str, ...]
     name = "unique"
 
@@ -101,9 +137,40 @@ class Unique(Check):
     def column_name(self) -> str:
         return "|".join(self.key)
 
+    @property
+    def key_columns(self) -> tuple[str, ...]:
+        return self.key
+
     def violations(self, tables: Tables, by: Sequence[str] = ()) -> DataFrame:
         return rules.repeated_keys(tables[self.table], self.key, by)
 
+    def failures(self, key: Sequence[Column], rows: Column) -> Column:
+        return F.when(reduce(and_, map(F.isnotnull, key)) & (rows > 1), 1)
+
+
+@dataclass(frozen=True)
+class FractionSums(KeyedCheck):
+    """The four-place fractions in ``share`` must add up to one for every ``key``."""
+
+    key: str
+    share: str
+    tolerance: Decimal = rules.SHARE_TOLERANCE
+    name = "check_fraction_sums"
+
+    @property
+    def key_columns(self) -> tuple[str, ...]:
+        return (self.key,)
+
+    @property
+    def tallies(self) -> tuple[Tally, ...]:
+        return (Tally(self.table, f"`{self.share}` * {_WHOLE_SHARE}"),)
+
+    def violations(self, tables: Tables, by: Sequence[str] = ()) -> DataFrame:
+        return rules.incomplete_shares(tables[self.table], self.key, self.share, self.tolerance, by)
+
+    def failures(self, key: Sequence[Column], shares: Column) -> Column:
+        return F.when(F.abs(shares - _WHOLE_SHARE) > int(self.tolerance * _WHOLE_SHARE), 1)
+
 
 @dataclass(frozen=True)
 class Assertion(Check):
@@ -147,28 +214,71 @@ def failure_counters(
 ) -> list[Callable[[], DataFrame]]:
     """Independent queries that together give the ``failures`` of each ``check``, by its position.
 
-    All null checks of a table share one pass over it. With ``by``, groups that pass may be absent.
+    With ``by``, they are counted for each group, and groups that pass may be absent.
     """
 
-    def count_nulls(table: str, columns: dict[int, str]) -> DataFrame:
-        counts = [F.count_if(F.col(c).isNull()).alias(str(i)) for i, c in columns.items()]
-        counted = tables[table].groupBy(*by).agg(*counts)
-        stacked = counted.unpivot(list(by), None, "check", "failures")
-        return stacked.withColumn("check", F.col("check").cast("int"))
-
     def count_violations(position: int, check: Check) -> DataFrame:
-        failures = check.count_failures().alias("failures")
-        counted = check.violations(tables, by).groupBy(*by).agg(failures)
+        counted = check.violations(tables, by).groupBy(*by).agg(F.count("*").alias("failures"))
         return counted.withColumn("check", F.lit(position))
 
-    counters = []
-    null_checks: dict[str, dict[int, str]] = {}
-    for position, check in enumerate(checks):
-        if isinstance(check, NotNull):
-            null_checks.setdefault(check.table, {})[position] = check.column
-        else:
-            counters.append(partial(count_violations, position, check))
-    return counters + [partial(count_nulls, *entry) for entry in null_checks.items()]
+    fused = {n: check for n, check in enumerate(checks) if isinstance(check, NotNull | KeyedCheck)}
+    alone = [partial(count_violations, *item) for item in enumerate(checks) if item[0] not in fused]
+    return [partial(_count_together, tables, fused, by), *alone] if fused else alone
+
+
+def _count_together(tables: Tables, checks: dict[int, Check], by: Sequence[str]) -> DataFrame:
+    """Sum the tallies of all checks in one aggregation, like grouping sets over many tables.
+
+    Each distinct list of key columns is a *grouping*, in which each of its tallies has a slot. A
+    row counts once for every grouping of its table. A null check is a grouping of its own, without
+    a key, that only the offending rows enter.
+    """
+    keyed = [check for check in checks.values() if isinstance(check, KeyedCheck)]
+    slots: dict[tuple[str, ...], list[Tally]] = {check.key_columns: [] for check in keyed}
+    for check in keyed:
+        slots[check.key_columns] += [t for t in check.tallies if t not in slots[check.key_columns]]
+    keys = [f"key_{n}" for n in range(max(map(len, slots), default=0))]
+    sums = [f"sum_{n}" for n in range(max(map(len, slots.values()), default=1))]
+
+    def entry(grouping: int, columns: Sequence[str], amounts: Sequence[str]) -> str:
+        key = zip_longest(keys, (f"`{column}`" for column in columns), fillvalue="NULL")
+        tallied = zip_longest(sums, amounts, fillvalue="NULL")
+        fields = [f"string({value}) AS {name}" for name, value in key]
+        fields += [f"bigint({value}) AS {name}" for name, value in tallied]
+        return f"struct({grouping} AS grouping, {', '.join(fields)})"
+
+    def entries_of(table: str) -> Iterator[DataFrame]:
+        groupings = [
+            entry(number, columns, [t.amount if t.table == table else "NULL" for t in tallies])
+            for number, (columns, tallies) in enumerate(slots.items())
+            if any(tally.table == table for tally in tallies)
+        ]
+        if groupings:
+            yield tables[table].selectExpr(*by, f"inline(array({', '.join(groupings)}))")
+        own = {n: check for n, check in checks.items() if check.table == table}
+        if filled := {n: check.column for n, check in own.items() if isinstance(check, NotNull)}:
+            nulls = [entry(~n, [], [f"`{column}` IS NULL"]) for n, column in filled.items()]
+            offending = tables[table].where(reduce(or_, map(F.isnull, filled.values())))
+            yield offending.selectExpr(*by, f"inline(array({', '.join(nulls)}))")
+
+    def verdict(position: int, check: Check) -> tuple[int, Column]:
+        grouping, count = ~position, F.col(sums[0])
+        if isinstance(check, KeyedCheck):
+            columns = check.key_columns
+            own = (F.col(sums[slots[columns].index(tally)]) for tally in check.tallies)
+            grouping = list(slots).index(columns)
+            count = check.failures([F.col(key) for key in keys[: len(columns)]], *own)
+        return grouping, F.struct(F.lit(position).alias("check"), count.cast("long").alias("count"))
+
+    read = dict.fromkeys(table for check in checks.values() for table in check.reads)
+    entries = union_all(rows for table in read for rows in entries_of(table))
+    summed = entries.groupBy(*by, "grouping", *keys).agg(*(F.sum(s).alias(s) for s in sums))
+    verdicts: dict[int, list[Column]] = {}
+    for grouping, count in starmap(verdict, checks.items()):
+        verdicts.setdefault(grouping, []).append(count)
+    choices = (F.when(F.col("grouping") == n, F.array(*counts)) for n, counts in verdicts.items())
+    judged = summed.select(*by, F.inline(F.coalesce(*choices)))
+    return judged.groupBy(*by, "check").agg(total("count").alias("failures"))
 
 
 def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> list[Outcome]:
@@ -176,7 +286,7 @@ def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) ->
     counters = failure_counters(tables, checks)
     results = run_side_by_side(spark, lambda counter: counter().collect(), counters)
     failures = {row.check: row.failures for rows in results for row in rows}
-    return [Outcome(check, failures[position]) for position, check in enumerate(checks)]
+    return [Outcome(check, failures.get(position, 0)) for position, check in enumerate(checks)]
 
 
 def status_totals(outcomes: Iterable[Outcome]) -> dict[str, int]:

@@ -124,6 +124,12 @@ def reconcile_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return _assertion(spark, data_dir, "reconcile_revenue")
 
 
+def trace_reconciliation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions for which orders, quantity or revenue don't reconcile, with the cause."""
+    tables = plan_warehouse(spark, data_dir).store(spark, _SHARED_TABLES)
+    return reconciliation.gaps_by_transaction(tables)
+
+
 def check_fraction_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions whose line fractions don't add up to one."""
     return _assertion(spark, data_dir, "check_fraction_sums")

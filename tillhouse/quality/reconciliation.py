@@ -1,11 +1,13 @@
 """Checks that recompute a figure from an earlier layer, by another route than the model took."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.baskets import loose_quantities
-from tillhouse.functions.numbers import money_total
+from tillhouse.functions.baskets import is_readable_basket, loose_quantities
+from tillhouse.functions.numbers import money_total, total
+from tillhouse.models.lineage import Tables
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.skew import salted_join
 from tillhouse.schemas import MONEY_TOTAL, UNKNOWN_ITEM
 
 
@@ -31,17 +33,50 @@ def revenue_mismatch(silver_lines: DataFrame, catalog: DataFrame, orders: DataFr
 
     A code without a price is valued at the catalog's own price for unknown items, or else at 0.
     """
-    unknown_price = catalog.where(F.col("item_code") == UNKNOWN_ITEM).agg(F.max("unit_price"))
     units = silver_lines.groupBy("item_code").agg(F.sum("quantity").alias("quantity"))
-    values = units.join(catalog, "item_code", "left").select(
-        (F.col("quantity") * F.coalesce("unit_price", unknown_price.scalar())).alias("value")
-    )
+    values = units.join(catalog, "item_code", "left").select(_list_value(catalog).alias("value"))
     return _if_different(
         values.agg(money_total("value").alias("silver_revenue")),
         orders.agg(money_total("order_revenue").alias("gold_revenue")),
     )
 
 
+def gaps_by_transaction(tables: Tables) -> DataFrame:
+    """The three reconciliations above for each transaction, where one of them fails, and why.
+
+    Differences that cancel out in the totals show here. Null ids are one transaction.
+    """
+    till, catalog, basket = tables["brz_pos_system"], tables["stg_catalog"], F.col("items_sold")
+    tx_id = F.trim("tx_id").alias("tx_id")
+    listings = tables["dim_item"].groupBy("item_code").count().where("count > 1")
+    lines = salted_join(tables["fct_order_items"], listings, ["item_code"], "left")
+    sold = salted_join(tables["stg_pos_order_items"], catalog, ["item_code"], "left")
+    figures = [
+        till.select(tx_id, is_readable_basket(basket).alias("is_readable")),
+        till.select(tx_id, F.explode(loose_quantities(basket)).alias("bronze_qty")),
+        sold.select("tx_id", _list_value(catalog).alias("silver_revenue")),
+        lines.selectExpr("tx_id", "quantity AS gold_qty", "count AS listings"),
+        tables["fct_orders"].selectExpr("tx_id", "1 AS orders", "order_revenue AS gold_revenue"),
+    ]
+    till_rows = F.count("is_readable")
+    cause = (
+        F.when(F.isnull("tx_id"), "missing_id")
+        .when(till_rows > 1, "repeated_id")
+        .when(~F.bool_and("is_readable"), "bad_basket")
+        .when(F.count("listings") > 0, "repeated_code")
+        .otherwise("other")
+    )
+    per_transaction = union_all(figures).groupBy("tx_id")
+    return per_transaction.agg(
+        cause.alias("cause"),
+        till_rows.alias("till_rows"),
+        F.isnotnull("tx_id").cast("long").alias("bronze_orders"),
+        total("orders").alias("gold_orders"),
+        *(total(name).alias(name) for name in ("bronze_qty", "gold_qty")),
+        *(money_total(name).alias(name) for name in ("silver_revenue", "gold_revenue")),
+    ).where("(bronze_orders, bronze_qty, silver_revenue) != (gold_orders, gold_qty, gold_revenue)")
+
+
 def order_total_mismatches(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The orders whose revenue is not the ``line_total`` of their transaction.
 
@@ -70,6 +105,11 @@ def member_mismatches(records: DataFrame, customers: DataFrame) -> DataFrame:
     return assessed.dropna(subset=["problem"])
 
 
+def _list_value(catalog: DataFrame) -> Column:
+    unknown_price = catalog.where(F.col("item_code") == UNKNOWN_ITEM).agg(F.max("unit_price"))
+    return F.col("quantity") * F.coalesce("unit_price", unknown_price.scalar())
+
+
 def _if_different(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """Two one-value results side by side if they differ, where null differs from any number."""
     both = union_all([expected, actual])

@@ -42,10 +42,14 @@ def orphans(child: DataFrame, parent: DataFrame, column: str, by: Sequence[str]
 
 
 def incomplete_shares(
-    df: DataFrame, key: str, share: str, tolerance: Decimal = SHARE_TOLERANCE
+    df: DataFrame,
+    key: str,
+    share: str,
+    tolerance: Decimal = SHARE_TOLERANCE,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """The keys whose shares miss 1 by more than ``tolerance``, with their ``total_fraction``."""
-    sums = df.groupBy(key).agg(F.sum(share).cast(FRACTION_TOTAL).alias("total_fraction"))
+    sums = df.groupBy(*by, key).agg(F.sum(share).cast(FRACTION_TOTAL).alias("total_fraction"))
     return sums.where(F.abs(F.col("total_fraction") - 1) > F.lit(tolerance))
 
 

@@ -2,17 +2,17 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tillhouse.models.lineage import BUILT_TABLES, PlannedWarehouse, Tables
-from tillhouse.quality import advisories, reconciliation, rules
+from tillhouse.quality import advisories, reconciliation
 from tillhouse.quality.checks import (
     WARN,
     AcceptedValues,
     Assertion,
     Check,
+    FractionSums,
     NotNull,
     Outcome,
     Relationship,
@@ -86,12 +86,7 @@ WAREHOUSE_CHECKS: tuple[Check, ...] = (
     *_joins_dimensions("fct_order_items"),
     Relationship("fct_order_items", "item_code", "dim_item"),
     Relationship("fct_order_items", "tx_id", "fct_orders"),
-    Assertion(
-        "fct_order_items",
-        "check_fraction_sums",
-        partial(rules.incomplete_shares, key="tx_id", share="order_fraction"),
-        ("fct_order_items",),
-    ),
+    FractionSums("fct_order_items", "tx_id", "order_fraction"),
     Unique("fct_orders", ("tx_id",)),
     *_filled("fct_orders", "tx_id", "order_revenue"),
     *_joins_dimensions("fct_orders"),
