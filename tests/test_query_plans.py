@@ -6,8 +6,12 @@ from datetime import date
 import pytest
 
 from tests.support import physical_plan
+from tillhouse.learning.recommendations import recommend_items
 from tillhouse.models import gold, screening, silver
-from tillhouse.models.lineage import plan_star, plan_warehouse
+from tillhouse.models.lineage import BUILT_TABLES, plan_star, plan_warehouse
+from tillhouse.plans.star import save_facts
+from tillhouse.quality.checks import failure_counters
+from tillhouse.quality.suite import WAREHOUSE_CHECKS
 from tillhouse.reports import queries
 from tillhouse.reports.measures import measure
 from tillhouse.reports.slicing import Selection
@@ -52,3 +56,45 @@ def test_a_date_selection_reaches_the_scan_of_a_stored_fact(spark, folder):
     stored = {name: written(star[name]) for name in ("fct_orders", "fct_order_items")}
     report = measure(stored, ["orders"], selection=Selection(first_day=date(2026, 3, 1)))
     assert "GreaterThanOrEqual(date_day,2026-03-01)" in physical_plan(report)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_a_feed_is_read_without_a_shuffle_at_every_size(spark, data_root, scale):
+    assert "Exchange" not in physical_plan(plan_star(spark, str(data_root / scale))["till_feed"])
+
+
+def test_the_unscreened_facts_shuffle_headers_and_baskets_once_each(spark, data_root):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    tables = plan_warehouse(session, str(data_root / "sf0.1")).store(session, ["dim_item"])
+    plan = physical_plan(tables["fct_orders"])
+    assert len(re.findall(r"\bExchange ", plan)) == plan.count("FileScan parquet [tx_id") == 2
+
+
+def test_both_stored_facts_together_take_one_shuffle(spark, folder):
+    star, shuffles = plan_star(spark, folder), {}
+
+    def save(name, rows):
+        shuffles[name] = len(re.findall(r"\bExchange ", physical_plan(rows)))
+        return written(rows)
+
+    save_facts(save, written(star["transactions"]), written(star["dim_item"]))
+    assert shuffles == {"fct_order_items": 1, "fct_orders": 0}
+
+
+def test_all_checks_read_the_line_fact_three_times_and_shuffle_it_once(spark, folder):
+    tables = plan_warehouse(spark, folder).store(spark, BUILT_TABLES)
+    marked = {**tables, "fct_order_items": tables["fct_order_items"].where("store_id != 'mark'")}
+    plans = [physical_plan(counter()) for counter in failure_counters(marked, WAREHOUSE_CHECKS)]
+    reading = [plan for plan in plans if "= mark)" in plan]
+    assert len(plans) == 8
+    assert len(re.findall(r"- Filter .*= mark\)", "".join(reading))) == 3
+    assert len(re.findall(r"Exchange hashpartitioning\((?!check#)", "".join(reading))) == 1
+
+
+def test_recommendations_are_never_shuffled_by_taste_alone(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = physical_plan(recommend_items(plan_star(session, folder)))
+    assert re.search(r"hashpartitioning\(taste#\d+, place#", plan)
+    assert not re.search(r"hashpartitioning\(taste#\d+, \d|Broadcast", plan)

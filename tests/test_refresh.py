@@ -1,8 +1,10 @@
 """The batch jobs end to end: gating, resuming, exporting and the weekly run, on made-up sales."""
 
 from decimal import Decimal
+from unittest import mock
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import (
     MENU,
@@ -16,9 +18,10 @@ from tests.support import (
 )
 from tillhouse.models.lineage import BUILT_TABLES, WAREHOUSE_MODELS
 from tillhouse.plans import export, star, weekly
-from tillhouse.plans.layers import build_layers
+from tillhouse.plans.layers import build_layers, query_warehouse
 from tillhouse.plans.refresh import RefreshError, refresh_warehouse
-from tillhouse.schemas import SILVER, STAR_TABLES
+from tillhouse.schemas import GOLD, SILVER, STAR_TABLES
+from tillhouse.sources.filesystem import Location
 from tillhouse.sources.vendor_files import RefusedFileError
 from tillhouse.sources.warehouse import Warehouse
 
@@ -65,16 +68,30 @@ def test_a_check_runs_against_a_failed_table_but_not_a_skipped_one(spark, wareho
     read = {table for outcome in run.outcomes for table in outcome.check.reads[1:]}
     assert "dim_store" in read and "dim_customer" not in read
     assert set(BUILT_TABLES) - set(warehouse) == set(expected)
+    session = spark.newSession()
+    assert query_warehouse(session, warehouse.root.url, "TABLE gold.fct_orders").count() == 3
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        query_warehouse(session, warehouse.root.url, "TABLE gold.dim_store")
 
 
 def test_building_twice_replaces_and_everything_is_open_to_sql(spark, warehouse):
     for _ in range(2):
         build_layers(feeds(spark, SALES, MEMBERS), warehouse)
-    assert set(warehouse) == set(STAR_TABLES)
+    assert set(warehouse) & set(WAREHOUSE_MODELS) == set(STAR_TABLES)
     assert all(spark.catalog.tableExists(name) for name in WAREHOUSE_MODELS)
     revenue = "SELECT sum(order_revenue) FROM fct_orders JOIN stg_pos_orders USING (tx_id)"
     assert spark.sql(revenue).collect() == [(Decimal("7.50"),)]
 
+    by_layer = """
+        SELECT 'gold.fct_orders', sum(GOLD.fct_orders.order_revenue), count(items_sold) -- it's all
+        FROM `gold`.`fct_orders`
+        JOIN silver.stg_pos_orders USING (tx_id) JOIN bronze.brz_pos_system USING (tx_id)
+    """
+    answer = query_warehouse(spark.newSession(), warehouse.root.url, by_layer)
+    assert answer.collect() == [("gold.fct_orders", Decimal("7.50"), 2)]
+    with pytest.raises(FileNotFoundError):
+        query_warehouse(spark, f"{warehouse.root.url}/nowhere", "SELECT 1")
+
 
 def test_the_export_holds_gold_only_with_rows_and_types_kept(spark, warehouse, tmp_path):
     star.publish_star(feeds(spark, [*SALES, sale("2", "1x NEW"), sale(None)], MEMBERS), warehouse)
@@ -91,6 +108,44 @@ def test_the_export_holds_gold_only_with_rows_and_types_kept(spark, warehouse, t
         assert bag(spark.read.parquet(folder)) == bag(warehouse[name])
 
 
+def publish_gold(warehouse, rows):
+    draft = warehouse.draft()
+    for name in ("dim_date", "fct_orders"):
+        draft.replace(name, warehouse.spark.range(rows), GOLD)
+    draft.publish()
+
+
+def test_an_export_replaces_the_last_one_at_the_same_paths(spark, warehouse, tmp_path):
+    exported = Warehouse(spark, str(tmp_path / "export"))
+    publish_gold(warehouse, 3)
+    export.export_gold(warehouse, exported)
+    (tmp_path / "export" / "notes.txt").write_text("mine")
+    publish_gold(warehouse, 5)
+    move = Location.move_to
+
+    def stop_at_the_last_table(source, target):
+        if target.url.endswith("export/fct_orders"):
+            raise OSError("simulated stop")
+        move(source, target)
+
+    with mock.patch.object(Location, "move_to", stop_at_the_last_table), pytest.raises(OSError):
+        export.export_gold(warehouse, exported)
+    with pytest.raises(RuntimeError, match="unfinished"):
+        export.require_complete(exported)
+
+    export.export_gold(warehouse, exported)
+    export.require_complete(exported)
+    assert [spark.read.parquet(f"{tmp_path}/export/{name}").count() for name in exported] == [5, 5]
+    assert (tmp_path / "export" / "notes.txt").read_text() == "mine"
+
+
+def test_an_export_does_not_replace_what_it_has_not_written(spark, warehouse, tmp_path):
+    (tmp_path / "export" / "fct_orders").mkdir(parents=True)
+    publish_gold(warehouse, 1)
+    with pytest.raises(FileExistsError, match="fct_orders"):
+        export.export_gold(warehouse, Warehouse(spark, str(tmp_path / "export")))
+
+
 def test_there_is_no_export_without_gold(spark, warehouse, tmp_path):
     exported = Warehouse(spark, str(tmp_path / "export"))
     with pytest.raises(FileNotFoundError, match="nothing has been published"):

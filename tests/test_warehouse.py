@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import scratch
 from tillhouse.schemas import GOLD
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import MAX_FOLDERS, WHOLE, Warehouse
 
 
 def ids(warehouse, name="t"):
@@ -55,12 +55,31 @@ def test_a_writer_that_was_overtaken_is_refused(spark, warehouse):
 def test_appending_replaces_only_the_dropped_partitions(spark, warehouse):
     for rows, dropping in [(spark.range(6), []), (spark.range(6, 8), ["1", "2"])]:
         draft = warehouse.draft()
-        draft.append("t", rows, GOLD, F.col("id") % 3, dropping)
-        assert draft.added_to("t").count() == rows.count()
+        assert draft.append("t", rows, GOLD, F.col("id") % 3, dropping).count() == rows.count()
         draft.publish()
     assert ids(warehouse) == [0, 3, 6, 7]
 
 
+def test_a_table_that_was_written_whole_has_no_partitions_to_append_to(spark, warehouse):
+    publish(warehouse, t=spark.range(1))
+    with pytest.raises(ValueError, match="no partitions to merge into"):
+        warehouse.draft().append("t", spark.range(2), GOLD, F.col("id"))
+
+
+@pytest.mark.parametrize(("rows", "first_folder_stays"), [(5, False), (100_000, True)])
+def test_retired_rows_stay_gone_through_folding(spark, warehouse, rows, first_folder_stays):
+    publish(warehouse, t=spark.range(rows).withColumn("value", F.lit(-1)))
+    (first_folder,) = warehouse.tables["t"].folders[WHOLE]
+    for step in range(6):
+        draft, changed = warehouse.draft(), spark.range(step % 4, step % 4 + 1)
+        draft.append("t", changed.withColumn("value", F.lit(step)), GOLD, retiring=changed)
+        draft.publish()
+    table = warehouse.tables["t"]
+    assert sorted(warehouse["t"].where("id < 5").collect()) == list(enumerate([4, 5, 2, 3, -1]))
+    assert len(table.folders[WHOLE] + table.retired[WHOLE]) <= MAX_FOLDERS
+    assert (first_folder in table.folders[WHOLE]) == first_folder_stays
+
+
 def test_unused_folders_leave_out_current_tables_and_open_drafts(spark, warehouse):
     publish(warehouse, t=spark.range(1), u=spark.range(1))
     first_t = warehouse.paths(warehouse.tables["t"])

@@ -9,9 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import union_all
-from tillhouse.plans import export, weekly
+from tillhouse.plans import export, incremental, weekly
+from tillhouse.plans.layers import query_warehouse
 from tillhouse.plans.refresh import refresh_warehouse
-from tillhouse.plans.star import publish_star
+from tillhouse.plans.star import apply_catalog, publish_star
 from tillhouse.quality.checks import ERROR, outcomes_frame
 from tillhouse.quality.suite import check_feeds
 from tillhouse.query_index import all_queries
@@ -78,10 +79,33 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     publish_star(FeedFolder(spark, options.feeds), Warehouse(spark, options.warehouse))
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge newly loaded till and loyalty rows into a published star."""
+    feeds, warehouse = FeedFolder(spark, options.feeds), Warehouse(spark, options.warehouse)
+    warehouse.require_published()
+    incremental.merge_delivery(warehouse, feeds["till_feed"], loyalty=feeds["loyalty_feed"])
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take the till delivery of one day out of a published star."""
+    incremental.withdraw_delivery(Warehouse(spark, options.warehouse), options.day)
+
+
+def _reprice(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply a newly loaded catalog to all sales of a published star."""
+    catalog = FeedFolder(spark, options.feeds)["catalog_feed"]
+    apply_catalog(Warehouse(spark, options.warehouse), catalog)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Answer a Spark SQL query from a stored warehouse."""
+    _deliver(query_warehouse(spark, options.warehouse, options.statement), options)
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export a warehouse's Gold tables."""
     exported = Warehouse(spark, options.export)
-    export.export_gold(Warehouse(spark, options.warehouse), exported)
+    export.export_gold(Warehouse(spark, options.warehouse), exported, options.suffix)
     _deliver(export.describe_export(exported), options)
 
 
@@ -95,13 +119,13 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 def _measure(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compute measures over a stored star, by any dimension columns."""
     star = Warehouse(spark, options.star)
-    star.require_published()
+    export.require_complete(star)
     report = measure(star, options.measures, options.by, _selection(options))
     _deliver(report.orderBy(*options.by) if options.by else report, options)
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Print the Parquet folders that make up each current table, for other tools to read."""
+    """Print each current table's layer and Parquet folders. Other tools should read an export."""
     warehouse = Warehouse(spark, options.warehouse)
     warehouse.require_published()
     for name, table in sorted(warehouse.tables.items()):
@@ -154,7 +178,12 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, "feeds", "warehouse")
     command("check", _check, "feeds")
     command("publish", _publish, "feeds", "warehouse")
-    command("export", _export, "warehouse", "export")
+    command("merge", _merge, "feeds", "warehouse")
+    command("withdraw", _withdraw, "warehouse").add_argument("day", type=date.fromisoformat)
+    command("reprice", _reprice, "feeds", "warehouse")
+    command("sql", _sql, "warehouse").add_argument("statement")
+    exporting = command("export", _export, "warehouse", "export")
+    exporting.add_argument("--suffix", default="", help="ending of each folder, such as .parquet")
     add_slicers(command("dashboard", _dashboard, "export", "dashboard"))
     measuring = command("measure", _measure, "star")
     measuring.add_argument("measures", nargs="+", choices=(*ORDER_MEASURES, *LINE_MEASURES))

@@ -45,12 +45,6 @@ def inspect_till_rows(till: DataFrame) -> DataFrame:
     return parsed.withColumn("fault", fault)
 
 
-def faulty_till_rows(till: DataFrame) -> DataFrame:
-    """The rows with a fault, unchanged, with that fault as their ``verdict``."""
-    faulty = inspect_till_rows(till).where(F.col("fault").isNotNull())
-    return faulty.select(*till.columns, F.col("fault").alias("verdict"))
-
-
 def as_transactions(inspected: DataFrame) -> DataFrame:
     """Inspected rows as cleaned headers with their dimension keys, basket and delivery date."""
     return _transactions(inspected, F.trim("tx_id"))
@@ -62,7 +56,7 @@ def sound_transactions(till: DataFrame) -> DataFrame:
 
 
 def accepted_transactions(till: DataFrame, **aggregates: Column) -> DataFrame:
-    """The accepted row of each id as a transaction, with the ``version`` by which it won.
+    """The accepted row of each id as a transaction.
 
     Versions are reduced inside every input partition before the one shuffle, which leaves the
     result partitioned by ``tx_id``. ``aggregates`` are computed over all sound rows of the id.
@@ -74,17 +68,19 @@ def accepted_transactions(till: DataFrame, **aggregates: Column) -> DataFrame:
         .groupBy(F.trim("tx_id").alias("key"))
         .agg(winner, *(column.alias(name) for name, column in aggregates.items()))
         .select("key", "winner.*", *aggregates)
-        .withColumn("version", F.struct(*TILL_VERSION_ORDER))
     )
-    return _transactions(winners, F.col("key"), "version", *aggregates)
+    return _transactions(winners, F.col("key"), *aggregates)
 
 
 def screen_till_rows(till: DataFrame) -> DataFrame:
-    """Every inspected till row with its ``verdict``: its fault, or accepted or superseded."""
+    """Every inspected till row with its cleaned id as ``key``, and its ``verdict``.
+
+    That is its fault if it has one, and otherwise accepted or superseded.
+    """
     inspected = inspect_till_rows(till).withColumn("key", F.trim("tx_id"))
     order = [F.col(column).desc_nulls_last() for column in TILL_VERSION_ORDER]
     keys_only = till.select(F.trim("tx_id").alias("key"))
-    return _with_verdict(inspected, "key", order, keys_only).drop("key")
+    return _with_verdict(inspected, "key", order, keys_only)
 
 
 def accepted_listings(catalog: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
 from tillhouse.models.lineage import Tables
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.plans.layers import register_views
+from tillhouse.plans.refresh import fingerprint_of
 from tillhouse.schemas import BRONZE, FEEDS, LEDGER, Feed
 from tillhouse.session import run_side_by_side
 from tillhouse.sources.vendor_files import LOADED, read_vendor_files
@@ -29,7 +30,9 @@ def load_bronze(input_dir: str, warehouse: Warehouse, strict: bool = False) -> T
 
     def load(feed: Feed) -> DataFrame:
         files = read_vendor_files(spark, f"{input_dir}/{feed.name}", feed, strict)
-        draft.replace(feed.bronze_table, files.records().select(*feed.columns), BRONZE)
+        records, seen = files.records().select(*feed.columns), Observation()
+        draft.replace(feed.bronze_table, records.observe(seen, fingerprint_of(records)), BRONZE)
+        draft.set_origin(feed.bronze_table, seen.get["fingerprint"])
         return files.report()
 
     report = draft.replace(FILE_REPORT, union_all(run_side_by_side(spark, load, FEEDS)), LEDGER)

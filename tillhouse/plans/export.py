@@ -1,5 +1,6 @@
 """Handing the star to the dashboard: the Parquet export, and the tables behind its pages."""
 
+import uuid
 from collections.abc import Callable
 from itertools import chain
 
@@ -13,10 +14,12 @@ from tillhouse.reports import customers, products, sales
 from tillhouse.reports.slicing import Selection, slice_star
 from tillhouse.schemas import GOLD, MONEY_TOTAL, REPORT
 from tillhouse.session import run_side_by_side
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import WHOLE, StoredTable, Warehouse
 
 Report = Callable[[Tables], DataFrame]
 
+_STAGED, _REPLACED = "_staged", "_replaced"
+
 DASHBOARD_PAGES: dict[str, tuple[Report, ...]] = {
     "overview": (sales.kpi_overview, sales.revenue_by_store),
     "items": (products.category_mix, products.item_performance, products.top_items),
@@ -31,15 +34,43 @@ DASHBOARD_PAGES: dict[str, tuple[Report, ...]] = {
 }
 
 
-def export_gold(warehouse: Warehouse, export: Warehouse) -> None:
-    """Replace the export by the warehouse's Gold tables, one Parquet folder each, types kept."""
+def export_gold(warehouse: Warehouse, export: Warehouse, suffix: str = "") -> None:
+    """Put each Gold table, types kept, in the plain Parquet folder ``<export>/<table><suffix>``.
+
+    All tables are written aside first and then take their places by renaming, so a reader of such
+    a folder never finds two exports in it. What they replace is kept under ``_replaced``. Only
+    folders that an earlier export made are replaced; any other in the way is an error.
+    """
     warehouse.require_published()
-    names = warehouse.names_in(GOLD)
-    if not names:
+    places = {name: f"{name}{suffix}" for name in warehouse.names_in(GOLD)}
+    if not places:
         raise LookupError(f"the warehouse at {warehouse.root.url} has no Gold table to export")
-    draft = export.draft()
-    run_side_by_side(export.spark, lambda name: draft.replace(name, warehouse[name], GOLD), names)
-    draft.publish()
+    root, own = export.root, set(export.notes.get("places", []))
+    if foreign := set(root.child_names()).intersection(places.values()) - own:
+        raise FileExistsError(f"{root.url} has {sorted(foreign)}, which no export has written")
+
+    version = export.version + 1
+    run = f"{version:08d}-{uuid.uuid4().hex[:8]}"
+    staged = root.child(f"{_STAGED}/{run}")
+
+    def stage(name: str) -> StoredTable:
+        warehouse[name].write.parquet(staged.child(places[name]).url)
+        return StoredTable(GOLD, warehouse.tables[name].ddl, {WHOLE: [places[name]]})
+
+    tables = dict(zip(places, run_side_by_side(export.spark, stage, places), strict=True))
+    export.publish(version, tables, {"places": sorted(own.union(places.values())), "run": run})
+    for place in places.values():
+        if root.child(place).exists():
+            root.child(place).move_to(root.child(f"{_REPLACED}/{run}/{place}"))
+        staged.child(place).move_to(root.child(place))
+
+
+def require_complete(export: Warehouse) -> None:
+    """Raise unless the folder holds tables, and no export has stopped while exchanging them."""
+    export.require_published()
+    run = export.notes.get("run")
+    if run and export.root.child(f"{_STAGED}/{run}").child_names():
+        raise RuntimeError(f"the last export to {export.root.url} is unfinished; run it again")
 
 
 def describe_export(export: Warehouse) -> DataFrame:
@@ -61,7 +92,7 @@ def refresh_dashboard(
     export: Warehouse, dashboard: Warehouse, selection: Selection | None = None
 ) -> None:
     """Replace all report tables together, each computed from the same version of the export."""
-    export.require_published()
+    require_complete(export)
     star = slice_star(export, selection) if selection else export
     draft = dashboard.draft()
 

@@ -1,22 +1,34 @@
-"""Building the warehouse without checks, and opening it to SQL."""
+"""Building the warehouse without checks, and opening a stored warehouse to SQL."""
 
+import re
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.lineage import WAREHOUSE_MODELS, PlannedWarehouse, Tables
-from tillhouse.schemas import GOLD, STAR_TABLES
+from tillhouse.schemas import FEEDS, GOLD, RAW, STAR_TABLES
+from tillhouse.session import run_side_by_side
 from tillhouse.sources.warehouse import Warehouse
 
+_RAW_FEEDS = tuple(f"{feed.name}_feed" for feed in FEEDS)
+
+# A comment or a text, which are passed over, or else a name with a qualifier.
+_QUALIFIED_NAME = re.compile(
+    r"""--[^\n]* | /\*.*?\*/ | '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*"
+    | (?<![\w.`]) `?(?P<layer>\w+)`? \s*\.\s* `?(?P<name>\w+)`?""",
+    re.DOTALL | re.VERBOSE,
+)
+
 
 def build_layers(feeds: Tables, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace the six Gold tables at once, open all models to SQL, and return them by name.
+    """Replace the raw feeds and the Gold tables at once, open all models to SQL and return them.
 
-    Bronze and Silver stay views, which are computed from the feeds whenever they are read.
+    Bronze and Silver stay views, which are computed from the stored feeds whenever they are read.
     """
-    tables = PlannedWarehouse(feeds)
-    draft = warehouse.draft()
-    tables.store(warehouse.spark, STAR_TABLES, partial(draft.replace, layer=GOLD))
+    spark, draft = warehouse.spark, warehouse.draft()
+    raw = run_side_by_side(spark, lambda name: draft.replace(name, feeds[name], RAW), _RAW_FEEDS)
+    tables = PlannedWarehouse(dict(zip(_RAW_FEEDS, raw, strict=True)))
+    tables.store(spark, STAR_TABLES, partial(draft.replace, layer=GOLD))
     draft.publish()
     models = {name: tables[name] for name in WAREHOUSE_MODELS}
     register_views(models)
@@ -27,3 +39,24 @@ def register_views(tables: Tables) -> None:
     """Open tables to SQL. A name tells its layer: brz is Bronze, stg Silver, dim and fct Gold."""
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
+
+
+def query_warehouse(spark: SparkSession, warehouse_dir: str, sql: str) -> DataFrame:
+    """Answer a Spark SQL query from what has been published in a folder, rebuilding nothing.
+
+    A table is named with its layer, as in ``gold.fct_orders``, or without. The tables become
+    temporary views of the session, so no catalog or metastore is touched.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.require_published()
+    layers = {name: table.layer for name, table in warehouse.tables.items()}
+    if all(name in warehouse for name in _RAW_FEEDS):
+        layers |= {name: model.layer for name, model in WAREHOUSE_MODELS.items()}
+    tables = PlannedWarehouse(warehouse)
+    register_views({name: tables[name] for name in layers})
+
+    def as_view(mention: re.Match) -> str:
+        layer, name = map(str.lower, mention.groups(""))
+        return name if layers.get(name) == layer else mention[0]
+
+    return spark.sql(_QUALIFIED_NAME.sub(as_view, sql))

@@ -11,19 +11,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
-from tillhouse.models.lineage import WAREHOUSE_MODELS, plan_star
+from tillhouse.models.lineage import WAREHOUSE_MODELS, plan_star, with_replaced
 from tillhouse.operators.changes import compare_versions
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.skew import salted_join
-from tillhouse.plans import bronze, export, incremental, star, weekly
-from tillhouse.plans.layers import build_layers
+from tillhouse.plans import bronze, effects, export, incremental, star, weekly
+from tillhouse.plans.daily_figures import DAILY_FIGURES, restate_daily_figures
+from tillhouse.plans.layers import build_layers, query_warehouse
 from tillhouse.plans.refresh import REFRESH_LOG, refresh_warehouse
 from tillhouse.quality.deliveries import DAYS_BETWEEN_DELIVERIES
-from tillhouse.schemas import FCT_ORDER_ITEMS, FCT_ORDERS, FEEDS
+from tillhouse.schemas import ACCEPTED_TILL, FCT_ORDER_ITEMS, FCT_ORDERS, FEEDS, STAR_TABLES
+from tillhouse.session import run_side_by_side
 from tillhouse.sources.feeds import FeedFolder, newest_delivery, read_feed, split_at_delivery
 from tillhouse.sources.queries import restore_inbox
 from tillhouse.sources.warehouse import Draft, Warehouse
 
+RECALLED_DELIVERY = date(2026, 3, 2)
+
+CUSTOMER_PROFILES = """
+    WITH records AS (
+        SELECT cust_email, count(*) AS loyalty_records FROM silver.stg_customers GROUP BY ALL
+    ), spellings AS (
+        SELECT lower(trim(cust_email)) AS cust_email, count(DISTINCT cust_email) AS raw_spellings
+        FROM bronze.brz_customers
+        GROUP BY 1
+    ), sales AS (
+        SELECT customer_id, count_if(NOT is_return_order) AS orders, sum(order_revenue) AS revenue
+        FROM gold.fct_orders
+        GROUP BY ALL
+    )
+    SELECT customer_id, customer_type, tier,
+        coalesce(loyalty_records, 0) AS loyalty_records,
+        coalesce(raw_spellings, 0) AS raw_spellings,
+        coalesce(orders, 0) AS orders,
+        CAST(coalesce(revenue, 0) AS DECIMAL(18, 2)) AS net_revenue
+    FROM gold.dim_customer
+    LEFT JOIN records USING (cust_email)
+    LEFT JOIN spellings USING (cust_email)
+    LEFT JOIN sales USING (customer_id)
+"""
+
 
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole week on the archived vendor files and report on each table."""
@@ -53,6 +80,13 @@ def materialize_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def query_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the warehouse, and in a new session profile each customer by SQL on its layers."""
+    warehouse = _new_warehouse(spark)
+    build_layers(FeedFolder(spark, data_dir), warehouse)
+    return query_warehouse(spark.newSession(), warehouse.root.url, CUSTOMER_PROFILES)
+
+
 def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check the warehouse, and report which tables passed, failed or were held back."""
     return refresh_warehouse(FeedFolder(spark, data_dir), _new_warehouse(spark)).frame(spark)
@@ -74,7 +108,7 @@ def screen_till_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     till, draft = read_feed(spark, data_dir, "till_feed"), _new_warehouse(spark).draft()
     star.screen_till(draft, till)
     draft.publish()
-    stored = union_all(map(draft.read, [star.ACCEPTED_TILL, star.QUARANTINED_TILL]))
+    stored = union_all(map(draft.read, [ACCEPTED_TILL, star.QUARANTINED_TILL]))
     return stored.select(*till.columns, "verdict")
 
 
@@ -117,11 +151,11 @@ def merge_weekly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the newest till delivery to the daily store figures, and list those that changed."""
 
-    def restate(draft: Draft, till: DataFrame, items: DataFrame, label: str) -> None:
-        weeks = incremental.merge_transactions(draft, till, items, label, facts=["fct_orders"])
-        incremental.restate_daily_figures(draft, weeks)
+    def restate(draft: Draft, till: DataFrame, items: DataFrame) -> None:
+        changes = incremental.merge_transactions(draft, till, items, with_lines=False)
+        restate_daily_figures(draft, changes.in_facts().both())
 
-    before, after, newest = _merge_newest(spark, data_dir, incremental.DAILY_FIGURES, restate)
+    before, after, newest = _merge_newest(spark, data_dir, DAILY_FIGURES, restate)
     figures = [
         F.coalesce(f"{version}.{measure}", F.lit(0)).alias(f"{name}_{version}")
         for name, measure in {"revenue": "net_revenue", "orders": "orders"}.items()
@@ -135,6 +169,42 @@ def restate_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def republish_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry an exported star forward by the newest deliveries, and say how each table changed."""
+    warehouse, exported = _new_warehouse(spark), _new_warehouse(spark)
+    feeds, weekly_feeds = FeedFolder(spark, data_dir), ("till_feed", "loyalty_feed")
+    newest = newest_delivery(*(feeds[name] for name in weekly_feeds))
+    earlier, (till, loyalty) = zip(*(split_at_delivery(feeds[n], newest) for n in weekly_feeds))
+
+    star.publish_star(with_replaced(feeds, dict(zip(weekly_feeds, earlier))), warehouse)
+    export.export_gold(warehouse, exported, suffix=".parquet")
+    before = run_side_by_side(spark, lambda n: scratch.written(exported.read_files(n)), STAR_TABLES)
+    incremental.merge_delivery(warehouse, till, loyalty=loyalty)
+    export.export_gold(warehouse, exported, suffix=".parquet")
+    return effects.export_changes(dict(zip(STAR_TABLES, before, strict=True)), exported)
+
+
+def apply_catalog_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a star's opening catalog by the current one, and say what became of each sale."""
+    feeds, warehouse = FeedFolder(spark, data_dir), _new_warehouse(spark)
+    revisions, day = feeds["catalog_revisions"], F.col("delivered_on")
+    opening = revisions.where(day == revisions.agg(F.min(day)).scalar())
+    star.publish_star(with_replaced(feeds, {"catalog_feed": opening}), warehouse)
+    before = Warehouse(spark, warehouse.root.url)
+    star.apply_catalog(warehouse, feeds["catalog_feed"])
+    return effects.catalog_effects(before, warehouse)
+
+
+def withdraw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take a recalled till delivery out of the stored facts, and say what became of each sale."""
+    warehouse = _published_star(spark, data_dir)
+    before = star.delivered_orders(warehouse)
+    incremental.withdraw_delivery(warehouse, RECALLED_DELIVERY)
+    changes = compare_versions(before, star.delivered_orders(warehouse), FCT_ORDERS.key)
+    orders = changes.withColumn("order", F.coalesce("after", "before")).select("order.*", "action")
+    return orders.replace({"updated": "restored", "deleted": "removed"}, subset="action")
+
+
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the newest delivery into the earlier customers, and say what became of each."""
     feeds = [read_feed(spark, data_dir, name) for name in ("loyalty_feed", "till_feed")]
@@ -168,16 +238,16 @@ def _merge_newest(
     spark: SparkSession,
     data_dir: str,
     table: str,
-    merge: Callable[[Draft, DataFrame, DataFrame, str], object],
+    merge: Callable[[Draft, DataFrame, DataFrame], object],
 ) -> tuple[DataFrame, DataFrame, date | None]:
     """A table as stored before and after merging the newest delivery, and that delivery's date."""
     till, warehouse = read_feed(spark, data_dir, "till_feed"), _new_warehouse(spark)
     items = scratch.written(plan_star(spark, data_dir)["dim_item"])
     newest = newest_delivery(till)
     versions = []
-    for number, rows in enumerate(split_at_delivery(till, newest)):
+    for rows in split_at_delivery(till, newest):
         draft = warehouse.draft()
-        merge(draft, rows, items, str(number))
+        merge(draft, rows, items)
         draft.publish()
         versions.append(warehouse[table])
     return *versions, newest

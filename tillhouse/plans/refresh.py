@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import __version__
@@ -77,7 +77,7 @@ class Refresh:
 def refresh_warehouse(
     feeds: Tables, warehouse: Warehouse, checks: Sequence[Check] = WAREHOUSE_CHECKS
 ) -> Refresh:
-    """Build Silver and Gold from feed or Bronze tables, and publish the tables that pass.
+    """Build Silver and Gold from feeds, or a warehouse's Bronze, and publish the tables that pass.
 
     A table fails if one of its error-level checks does, and whatever depends on it is then skipped.
     Both keep their last published version. A published table whose inputs have not changed is
@@ -87,16 +87,20 @@ def refresh_warehouse(
     spark, draft = warehouse.spark, warehouse.draft()
     planned = PlannedWarehouse(feeds)
     tables = {feed.bronze_table: planned[feed.bronze_table] for feed in FEEDS}
-    origins = _origins(spark, tables)
+    origins = _origins(spark, tables, feeds)
     reused = frozenset(name for name in BUILT_TABLES if warehouse.origin(name) == origins[name])
     row_counts: dict[str, int] = {}
 
     def build(name: str) -> None:
         model = WAREHOUSE_MODELS[name]
-        if name not in reused:
-            draft.replace(name, model.build(tables), model.layer, origin=origins[name])
-        tables[name] = draft.read(name)
-        row_counts[name] = tables[name].count()
+        if name in reused:
+            tables[name] = warehouse[name]
+            row_counts[name] = tables[name].count()
+        else:
+            seen = Observation()
+            rows = model.build(tables).observe(seen, F.count("*").alias("rows"))
+            tables[name] = draft.replace(name, rows, model.layer, origin=origins[name])
+            row_counts[name] = seen.get["rows"]
 
     outcomes: list[Outcome] = []
     waiting = list(checks)
@@ -112,15 +116,19 @@ def refresh_warehouse(
     return run
 
 
-def _origins(spark: SparkSession, bronze: Tables) -> dict[str, str]:
+def fingerprint_of(rows: DataFrame) -> Column:
+    """An aggregate whose text changes with the rows, but not with their order."""
+    # The hash skips nulls, so it is also told where they are.
+    digest = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return F.concat_ws(":", F.count("*"), F.sum(digest.cast("decimal(20,0)"))).alias("fingerprint")
+
+
+def _origins(spark: SparkSession, bronze: Tables, source: Tables) -> dict[str, str]:
     """For each built table, a text that changes whenever its feeds' rows or this library do."""
 
     def fingerprint(name: str) -> str:
-        rows = bronze[name]
-        # The hash skips nulls, so it is also told where they are.
-        digest = F.xxhash64(*rows.columns, *(F.col(column).isNull() for column in rows.columns))
-        count, checksum = rows.agg(F.count("*"), F.sum(digest.cast("decimal(20,0)"))).first()
-        return f"{name}:{count}:{checksum}"
+        known = source.origin(name) if isinstance(source, Warehouse) else None
+        return f"{name}:{known or bronze[name].agg(fingerprint_of(bronze[name])).first()[0]}"
 
     prints = dict(zip(bronze, run_side_by_side(spark, fingerprint, bronze), strict=True))
 

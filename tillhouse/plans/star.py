@@ -1,5 +1,6 @@
 """Publishing the star that reports read, from screened rows."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,22 +8,24 @@ from pyspark.sql import functions as F
 
 from tillhouse.models import gold, screening
 from tillhouse.models.lineage import PlannedStar, Tables, with_replaced
-from tillhouse.schemas import DIM_ITEM, GOLD, QUARANTINE, SILVER
+from tillhouse.plans.daily_figures import DAILY_FIGURES, restate_daily_figures, week_of_sale
+from tillhouse.schemas import ACCEPTED_TILL, DIM_ITEM, GOLD, QUARANTINE, SILVER
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Draft, Warehouse
 
-ACCEPTED_TILL, QUARANTINED_TILL = "accepted_till", "quarantined_till"
+QUARANTINED_TILL = "quarantined_till"
 ACCEPTED_CATALOG, QUARANTINED_CATALOG = "accepted_catalog", "quarantined_catalog"
 
 
 def screen_till(draft: Draft, till: DataFrame) -> None:
     """Divide the till rows between ``accepted_till`` and ``quarantined_till``."""
-    _divide(draft, screening.screen_till_rows(till), ACCEPTED_TILL, QUARANTINED_TILL)
+    _divide(draft, screening.screen_till_rows(till), "key", ACCEPTED_TILL, QUARANTINED_TILL)
 
 
 def screen_catalog(draft: Draft, catalog: DataFrame) -> None:
     """Divide the catalog rows between ``accepted_catalog`` and ``quarantined_catalog``."""
-    _divide(draft, screening.screen_catalog_rows(catalog), ACCEPTED_CATALOG, QUARANTINED_CATALOG)
+    screened = screening.screen_catalog_rows(catalog)
+    _divide(draft, screened, "item_code", ACCEPTED_CATALOG, QUARANTINED_CATALOG)
 
 
 def screen_feeds(draft: Draft, feeds: Tables) -> dict[str, DataFrame]:
@@ -41,32 +44,49 @@ def screen_feeds(draft: Draft, feeds: Tables) -> dict[str, DataFrame]:
 
 
 def publish_star(feeds: Tables, warehouse: Warehouse) -> None:
-    """Quarantine the rejected rows and replace the six Gold tables, all in one version."""
+    """Quarantine the rejected rows and replace the six Gold tables, all in one version.
+
+    Later deliveries can be merged into the result; see ``incremental``.
+    """
     draft = warehouse.draft()
     screen_feeds(draft, feeds)
     transactions = screening.as_transactions(draft.read(ACCEPTED_TILL))
-    star = PlannedStar(
-        {
-            "listings": draft.read(ACCEPTED_CATALOG).select(DIM_ITEM.columns),
-            "loyalty_feed": feeds["loyalty_feed"],
-            "transactions": transactions,
-        }
-    )
-
-    def store(name: str) -> DataFrame:
-        return draft.replace(name, star[name], GOLD)
+    star = PlannedStar({"loyalty_feed": feeds["loyalty_feed"], "transactions": transactions})
 
-    def store_facts() -> None:
-        # Baskets are shuffled whole, which is less data than their lines would be.
-        lines = gold.transaction_lines(gold.in_date_order(transactions), store("dim_item"))
-        stored_lines = draft.replace("fct_order_items", lines, GOLD)
-        draft.replace("fct_orders", gold.fct_orders(gold.in_date_order(stored_lines)), GOLD)
+    def store(name: str) -> None:
+        draft.replace(name, star[name], GOLD)
 
     dimensions = [partial(store, name) for name in ("dim_customer", "dim_store", "dim_date")]
-    run_together(warehouse.spark, store_facts, *dimensions)
+    run_together(warehouse.spark, lambda: _rebuild_facts(draft, _store_items(draft)), *dimensions)
+    draft.publish()
+
+
+def apply_catalog(warehouse: Warehouse, catalog: DataFrame) -> None:
+    """Replace the catalog of a stored star, and value all past sales by it, in one version.
+
+    The facts are worked out again from the stored baskets, which have the codes as they were sold.
+    They are left alone if the new catalog has the same codes at the same prices.
+    """
+    warehouse.require_published()
+    draft = warehouse.draft()
+    screen_catalog(draft, catalog)
+    items = _store_items(draft)
+    listings = items.unionByName(draft.published("dim_item", items))
+    if not listings.groupBy("item_code", "unit_price").count().where("count = 1").isEmpty():
+        _rebuild_facts(draft, items)
     draft.publish()
 
 
+def save_facts(
+    save: Callable[[str, DataFrame], DataFrame], transactions: DataFrame, items: DataFrame
+) -> None:
+    """Build both facts with one shuffle. ``save`` writes a named table and reads the rows back."""
+    # Baskets are shuffled whole, which is less data than their lines would be.
+    lines = gold.transaction_lines(gold.in_date_order(transactions), items)
+    stored_lines = save("fct_order_items", gold.with_order_on_first_line(lines))
+    save("fct_orders", gold.orders_on_first_lines(stored_lines))
+
+
 def open_star(spark: SparkSession, warehouse_dir: str) -> Tables:
     """A star that ``publish_star`` stored, with the ``transactions`` that a few reports read."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -75,6 +95,24 @@ def open_star(spark: SparkSession, warehouse_dir: str) -> Tables:
     return with_replaced(warehouse, {"transactions": transactions})
 
 
-def _divide(draft: Draft, screened: DataFrame, accepted: str, quarantined: str) -> None:
+def delivered_orders(warehouse: Warehouse) -> DataFrame:
+    """The stored orders, each with the date on which its accepted version was delivered."""
+    deliveries = warehouse[ACCEPTED_TILL].select(F.col("key").alias("tx_id"), "delivered_on")
+    return warehouse["fct_orders"].join(deliveries, "tx_id")
+
+
+def _store_items(draft: Draft) -> DataFrame:
+    listings = draft.read(ACCEPTED_CATALOG).select(DIM_ITEM.columns)
+    return draft.replace("dim_item", gold.dim_item(listings), GOLD)
+
+
+def _rebuild_facts(draft: Draft, items: DataFrame) -> None:
+    transactions = screening.as_transactions(draft.read(ACCEPTED_TILL))
+    save_facts(partial(draft.replace, layer=GOLD, partition=week_of_sale()), transactions, items)
+    if DAILY_FIGURES in draft.warehouse:
+        restate_daily_figures(draft)
+
+
+def _divide(draft: Draft, screened: DataFrame, key: str, accepted: str, quarantined: str) -> None:
     table = F.when(F.col("verdict") == screening.ACCEPTED, accepted).otherwise(quarantined)
-    draft.replace_several({accepted: SILVER, quarantined: QUARANTINE}, screened, table)
+    draft.replace_several({accepted: SILVER, quarantined: QUARANTINE}, screened, table, [key])

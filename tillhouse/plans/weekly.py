@@ -7,22 +7,21 @@ from tillhouse.functions.numbers import money_total
 from tillhouse.plans.bronze import load_bronze
 from tillhouse.plans.export import export_gold
 from tillhouse.plans.refresh import Refresh, refresh_warehouse
-from tillhouse.schemas import MONEY_TOTAL, STAR_TABLES
+from tillhouse.schemas import MONEY_TOTAL, REVENUE_COLUMNS, STAR_TABLES
 from tillhouse.sources.warehouse import Warehouse
 
-_REVENUE_COLUMNS = {"fct_order_items": "line_revenue", "fct_orders": "order_revenue"}
-
 
 def run_weekly_refresh(
     spark: SparkSession, input_dir: str, warehouse_dir: str, export_dir: str, strict: bool = False
 ) -> Refresh:
     """Repair and load the files, build and check the warehouse, and export Gold if all passed.
 
-    Each of the three steps publishes at once or not at all and replaces what was there, so a run
-    that was stopped is simply started again.
+    Each of the three steps writes aside and then replaces what was there, so a run that was
+    stopped is simply started again.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    run = refresh_warehouse(load_bronze(input_dir, warehouse, strict), warehouse)
+    load_bronze(input_dir, warehouse, strict)
+    run = refresh_warehouse(warehouse, warehouse)
     if not run.has_errors:
         export_gold(warehouse, Warehouse(spark, export_dir))
     return run
@@ -35,7 +34,7 @@ def describe_weekly_refresh(spark: SparkSession, run: Refresh, export_dir: str)
     if not run.has_errors:
         export = Warehouse(spark, export_dir)
         exported = name.isin(*STAR_TABLES)
-        for fact, column in _REVENUE_COLUMNS.items():
+        for fact, column in REVENUE_COLUMNS.items():
             amount = export[fact].agg(money_total(column)).scalar()
             revenue = F.when(name == fact, amount).otherwise(revenue)
     return run.frame(spark).withColumns({"exported": exported, "exported_revenue": revenue})

@@ -6,38 +6,53 @@ goes to new folders, and one small manifest, written last, says which folders ma
     <root>/v00000007-1f3a9c2e/fct_orders/part=2026-08-24/*.parquet
     <root>/_manifests/00000007.json
 
+A correction does not rewrite the files that hold the old row. It adds the new row and *retires* the
+old one's key, which readers then leave out. A partition that has gathered too many folders has its
+small ones folded into one, and its large ones only once the changes have grown to their size.
+
 Nothing is ever removed here, so a reader keeps the version it opened. ``unused_folders`` tells a
 retention job what the current version no longer needs. A warehouse has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import ddl_of, literal_rows
 from tillhouse.sources.filesystem import Location
 
+Folders = dict[str, list[str]]
+
+# The one partition of a table that has no others.
+WHOLE = "whole"
+MAX_FOLDERS = 8
+
 _MANIFESTS = "_manifests"
 _PARTITION_COLUMN = "part"
-_UNPARTITIONED = ""
+_VERSION_COLUMN = "_version"
+_FOLD_RATIO = 4
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table's entry in the manifest.
 
-    ``folders`` lists, per partition, paths under the root. ``origin`` is whatever the job that
-    wrote the table uses to recognise the same inputs again.
+    ``folders`` lists, per partition, paths under the root, and ``retired`` those with the ``key``
+    of rows that no longer count. ``origin`` is whatever the job that wrote the table uses to
+    recognise the same inputs again.
     """
 
     layer: str
     ddl: str
-    folders: dict[str, list[str]]
+    folders: Folders
     origin: str | None = None
+    key: list[str] = field(default_factory=list)
+    retired: Folders = field(default_factory=dict)
 
 
 class Warehouse(Mapping[str, DataFrame]):
@@ -85,21 +100,27 @@ class Warehouse(Mapping[str, DataFrame]):
         """What a table was built from, if it exists and its writer said."""
         return self.tables[name].origin if name in self else None
 
-    def paths(self, table: StoredTable, partitions: Collection[str] | None = None) -> list[str]:
-        """The Parquet folders of a table, or of some of its partitions."""
-        return [
-            f"{self.root.url}/{folder}"
-            for partition, folders in table.folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
+    def paths(self, table: StoredTable) -> list[str]:
+        """The Parquet folders of a table. They still hold its retired rows, if it has any."""
+        return self._paths(table.folders)
 
     def read(self, table: StoredTable, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its partitions. No other folder is even listed."""
-        paths = self.paths(table, partitions)
-        if not paths:
-            return literal_rows(self.spark, [], table.ddl)
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+        if not self._paths(table.retired, partitions):
+            return self.scan(table.folders, table.ddl, partitions)
+        rows = self.scan(table.folders, _with_version(table.ddl), partitions)
+        retired = self.scan(table.retired, _with_version(table.ddl), partitions)
+        is_older = F.nvl(rows[_VERSION_COLUMN], F.lit(0)) < retired[_VERSION_COLUMN]
+        same_key = [rows[column] == retired[column] for column in table.key]
+        return rows.join(retired, [*same_key, is_older], "left_anti").drop(_VERSION_COLUMN)
+
+    def scan(
+        self, folders: Folders, ddl: str, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """Everything in some folders."""
+        if paths := self._paths(folders, partitions):
+            return self.spark.read.schema(ddl).parquet(*paths)
+        return literal_rows(self.spark, [], ddl)
 
     def read_files(self, name: str) -> DataFrame:
         """A table with the schema that its files really have, as another tool would see it."""
@@ -124,7 +145,7 @@ class Warehouse(Mapping[str, DataFrame]):
         used = {
             tuple(folder.split("/")[:2])
             for table in self.tables.values()
-            for folders in table.folders.values()
+            for folders in [*table.folders.values(), *table.retired.values()]
             for folder in folders
         }
         return [
@@ -135,93 +156,158 @@ class Warehouse(Mapping[str, DataFrame]):
             if (version, name) not in used
         ]
 
+    def _paths(self, folders: Folders, partitions: Collection[str] | None = None) -> list[str]:
+        chosen = (part for part in folders if partitions is None or part in partitions)
+        return [f"{self.root.url}/{folder}" for part in chosen for folder in folders[part]]
+
 
 class Draft:
     """Tables that are written but that nobody else sees until ``publish``.
 
-    A draft writes each table at most once, and different tables may be written concurrently.
+    A draft writes each table at most once, and different tables may be written concurrently. A
+    ``partition`` gives each row's label as a non-null date or number. Every task writes a file to
+    each partition it has rows of, so bring those together first. A column whose name starts with an
+    underscore is stored and handed back to the writer, but is no part of the table.
     """
 
     def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
         self.version = warehouse.version + 1
         self.notes: dict[str, Any] = {}
-        self._warehouse = warehouse
         self._folder = f"{_version_prefix(self.version)}{uuid.uuid4().hex[:8]}"
         self._tables: dict[str, StoredTable] = {}
-        self._added: dict[str, StoredTable] = {}
 
     def replace(
-        self, name: str, rows: DataFrame, layer: str, origin: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        layer: str,
+        origin: str | None = None,
+        partition: Column | None = None,
     ) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as stored."""
-        folders = self._write(name, rows, _UNPARTITIONED)
-        self._tables[name] = StoredTable(layer, ddl_of(rows), folders, origin)
-        return self.read(name)
+        folders = self._write(name, rows, partition)
+        self._tables[name] = StoredTable(layer, _public_ddl(rows), folders, origin)
+        return self.warehouse.scan(folders, ddl_of(rows))
 
-    def replace_several(self, layers: Mapping[str, str], rows: DataFrame, table: Column) -> None:
+    def replace_several(
+        self, layers: Mapping[str, str], rows: DataFrame, table: Column, order: Sequence[str] = ()
+    ) -> None:
         """Replace the tables in ``layers`` in one pass. ``table`` says where each row goes."""
-        folders = self._write("-".join(layers), rows, table)
+        folders = self._write("-".join(layers), rows, table, order)
         for name, layer in layers.items():
-            own = {_UNPARTITIONED: folders.get(name, [])}
-            self._tables[name] = StoredTable(layer, ddl_of(rows), own)
+            self._tables[name] = StoredTable(layer, ddl_of(rows), {WHOLE: folders.get(name, [])})
 
     def append(
         self,
         name: str,
         rows: DataFrame,
         layer: str,
-        partition: Column | str = _UNPARTITIONED,
+        partition: Column | None = None,
         dropping: Collection[str] = (),
-    ) -> set[str]:
-        """Add ``rows`` to a table, which first loses the partitions named in ``dropping``.
+        retiring: DataFrame | None = None,
+    ) -> DataFrame:
+        """Add ``rows`` to a table, and return them as stored.
 
-        ``partition`` is one label for all rows, or gives each row's as a non-null date or number.
-        Every task writes a file to each partition it has rows of, so bring those together first.
-        Returns the partitions that were written to.
+        The table first loses the partitions named in ``dropping``, and the rows that agree with one
+        of ``retiring`` in all of its columns. These must determine the partition and never vary.
         """
-        earlier = self._warehouse.tables[name].folders if name in self._warehouse else {}
-        is_partitioned = isinstance(partition, Column) or partition != _UNPARTITIONED
-        if is_partitioned and _UNPARTITIONED in earlier:
+        earlier = self.warehouse.tables.get(name) or StoredTable(layer, "", {})
+        if partition is None:
+            partition = F.lit(WHOLE)
+        elif WHOLE in earlier.folders:
             raise ValueError(f"{name} was written whole, so it has no partitions to merge into")
-        folders = {part: list(paths) for part, paths in earlier.items() if part not in dropping}
-        added = self._write(name, rows, partition)
-        for part, paths in added.items():
-            folders.setdefault(part, []).extend(paths)
-        self._added[name] = StoredTable(layer, ddl_of(rows), added)
-        self._tables[name] = StoredTable(layer, ddl_of(rows), folders)
-        return set(added)
+        key, retired = earlier.key, {}
+        if retiring is not None:
+            key = retiring.columns
+            if earlier.folders:
+                keys = clustered(self._stamped(retiring), partition)
+                retired = self._write(f"{name}-retired", keys, partition)
+        added = self._write(name, self._stamped(rows), partition, key)
+        table = StoredTable(
+            layer,
+            _public_ddl(rows),
+            _extended(earlier.folders, added, dropping),
+            key=key,
+            retired=_extended(earlier.retired, retired, dropping),
+        )
+        self._tables[name] = self._folded(name, table, partition)
+        return self.warehouse.scan(added, ddl_of(rows))
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table as it will be once this draft is published."""
-        table = self._tables.get(name) or self._warehouse.tables[name]
-        return self._warehouse.read(table, partitions)
+        return self.warehouse.read(self._table(name), partitions)
 
-    def added_to(self, name: str) -> DataFrame:
-        """The rows that this draft has appended to a table, read back."""
-        return self._warehouse.read(self._added[name])
+    def partitions(self, name: str) -> list[str]:
+        """The sorted partitions that a table will have."""
+        return sorted(self._table(name).folders)
 
     def published(
         self, name: str, like: DataFrame, partitions: Collection[str] | None = None
     ) -> DataFrame:
         """A table as it was before this draft. If it is new, no rows in the columns of ``like``."""
-        table = self._warehouse.tables.get(name) or StoredTable("", ddl_of(like), {})
-        return self._warehouse.read(table, partitions)
+        table = self.warehouse.tables.get(name) or StoredTable("", ddl_of(like), {})
+        return self.warehouse.read(table, partitions)
+
+    def set_origin(self, name: str, origin: str) -> None:
+        """Record an origin that only became known while the table was written."""
+        self._tables[name] = replace(self._tables[name], origin=origin)
 
     def withdraw(self, name: str) -> None:
         """Leave a table out of this version, so that its published content stays."""
         self._tables.pop(name, None)
 
     def publish(self) -> None:
-        self._warehouse.publish(self.version, self._tables, self.notes)
+        self.warehouse.publish(self.version, self._tables, self.notes)
 
-    def _write(self, name: str, rows: DataFrame, partition: Column | str) -> dict[str, list[str]]:
+    def _table(self, name: str) -> StoredTable:
+        return self._tables.get(name) or self.warehouse.tables[name]
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_VERSION_COLUMN, F.lit(self.version))
+
+    def _folded(self, name: str, table: StoredTable, partition: Column) -> StoredTable:
+        """The table with the small folders of its crowded partitions written again as one."""
+        large = {
+            part: folders[: self._count_large(folders, table.retired.get(part, []))]
+            for part, folders in table.folders.items()
+            if len(folders) + len(table.retired.get(part, [])) > MAX_FOLDERS
+        }
+        if not large:
+            return table
+
+        def rewritten(suffix: str, rows: DataFrame) -> Folders:
+            return self._write(f"{name}-{suffix}", clustered(rows, partition), partition, table.key)
+
+        small = {part: table.folders[part][len(kept) :] for part, kept in large.items()}
+        rows = self._stamped(self.warehouse.read(replace(table, folders=small), small))
+        folders, retired = _extended(large, rewritten("folded", rows)), {}
+        if pending := [part for part in table.retired if large.get(part)]:
+            keys = self.warehouse.scan(table.retired, _with_version(table.ddl), pending)
+            retired = rewritten("retired-folded", keys.select(*table.key, _VERSION_COLUMN))
+        return replace(
+            table,
+            folders=_extended(table.folders, folders, large),
+            retired=_extended(table.retired, retired, large),
+        )
+
+    def _count_large(self, folders: list[str], retired: list[str]) -> int:
+        """How many of the oldest folders are each far larger than all that has come after them."""
+        sizes = [self.warehouse.root.child(folder).size() for folder in [*folders, *retired]]
+        most = min(len(folders), MAX_FOLDERS // 2)
+        return next((n for n in range(most) if sizes[n] <= _FOLD_RATIO * sum(sizes[n + 1 :])), most)
+
+    def _write(
+        self, name: str, rows: DataFrame, partition: Column | None, order: Sequence[str] = ()
+    ) -> Folders:
         folder = f"{self._folder}/{name}"
-        target = self._warehouse.root.child(folder)
-        if isinstance(partition, str):
+        target = self.warehouse.root.child(folder)
+        if partition is None:
             rows.write.parquet(target.url)
-            return {partition: [folder]}
+            return {WHOLE: [folder]}
         labelled = rows.withColumn(_PARTITION_COLUMN, partition)
-        labelled.write.partitionBy(_PARTITION_COLUMN).parquet(target.url)
+        in_order = labelled.sortWithinPartitions(_PARTITION_COLUMN, *order)
+        in_order.write.partitionBy(_PARTITION_COLUMN).parquet(target.url)
         prefix = f"{_PARTITION_COLUMN}="
         return {
             child.removeprefix(prefix): [f"{folder}/{child}"]
@@ -231,7 +317,7 @@ class Draft:
 
 
 def partitions_of(rows: DataFrame, partition: Column) -> set[str]:
-    """The partitions that ``rows`` fall into, which are at most the weeks or deliveries so far."""
+    """The partitions that ``rows`` fall into, which are at most the days of the calendar."""
     return {str(label) for (label,) in rows.select(partition).distinct().collect()}
 
 
@@ -241,5 +327,19 @@ def clustered(rows: DataFrame, partition: Column) -> DataFrame:
     return labelled.hint("rebalance", _PARTITION_COLUMN).drop(_PARTITION_COLUMN)
 
 
+def _extended(earlier: Folders, added: Folders, dropping: Collection[str] = ()) -> Folders:
+    kept = {part: folders for part, folders in earlier.items() if part not in dropping}
+    both = {part: kept.get(part, []) + added.get(part, []) for part in {**kept, **added}}
+    return {part: folders for part, folders in both.items() if folders}
+
+
+def _public_ddl(rows: DataFrame) -> str:
+    return ddl_of(rows.drop(*(column for column in rows.columns if column.startswith("_"))))
+
+
+def _with_version(ddl: str) -> str:
+    return f"{ddl}, {_VERSION_COLUMN} int"
+
+
 def _version_prefix(version: int) -> str:
     return f"v{version:08d}-"

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse import scratch
 from tillhouse.models.lineage import plan_star, plan_warehouse
+from tillhouse.plans.star import delivered_orders
 from tillhouse.schemas import TILL
 from tillhouse.sources.feeds import read_feed
 from tillhouse.sources.line_files import restore_files
@@ -43,7 +44,7 @@ def stream_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact, with resends and corrections applied as they came."""
     items = scratch.written(plan_star(spark, data_dir)["dim_item"])
     job = partial(sales.keep_order_facts, items=items)
-    return sales.delivered_orders(_replayed(spark, data_dir, "till_feed", job))
+    return delivered_orders(_replayed(spark, data_dir, "till_feed", job))
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
