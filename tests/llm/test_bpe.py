@@ -1,8 +1,10 @@
 import json
 import os
 import struct
+from itertools import product
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -11,20 +13,23 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import AWKWARD_TEXTS, documents, near_copies, with_clashing_columns
 from tillhouse.llm import bpe
+from tillhouse.llm.bpe_prefixes import PrefixEncoder
+from tillhouse.llm.bpe_vocabulary import DEFAULT_FILE, Vocabulary
 from tillhouse.operators.frames import literal_rows
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
-LIBRARY = Tokenizer.from_file(str(FOLDER / bpe.DEFAULT_VOCABULARY))
-VOCABULARY = bpe.Vocabulary()
+LIBRARY = Tokenizer.from_file(str(FOLDER / DEFAULT_FILE))
+OWN = bpe.Tokenizer()
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", " ", "\x1c", "\x85", "'s", "'LL", "'", "0", "42"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", " ", "\x1c", "\x85", "'s", "'LL", "'", "'ll", "re"]
+FRAGMENTS += ["0", "42", "'d", "'ve", "'m", "'t", "½", "\u0558"]
 FRAGMENTS += ["a", "aaa", "the", "ing", "é", "日本", "🙂", "=", "...", "<|endoftext|>", "<|end"]
 
 
 @settings(deadline=None, database=None, max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)))
 def test_ids_are_those_of_the_tokenizers_library(texts):
-    ids, counts = VOCABULARY.encode(pa.array(texts, pa.string()))
+    ids, counts = OWN.encode(pa.array(texts, pa.string()))
     expected = [LIBRARY.encode(text, add_special_tokens=False).ids for text in texts]
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
@@ -32,11 +37,12 @@ def test_ids_are_those_of_the_tokenizers_library(texts):
 def test_compatibility_is_that_merging_gives_the_pair_back():
     spellings = [LIBRARY.id_to_token(token) for token in range(0, 50_000, 397)]
     spellings += ["a", "aa", "aaaa", "=", "==", "===", "====", "0", "00", "000"]
-    for left in spellings:
-        for right in spellings:
-            pair = [LIBRARY.token_to_id(left), LIBRARY.token_to_id(right)]
-            merged = [token.id for token in LIBRARY.model.tokenize(left + right)]
-            assert VOCABULARY.compatible(*pair) == (merged == pair)
+    pairs = [[*map(LIBRARY.token_to_id, pair)] for pair in product(spellings, repeat=2)]
+    merged = [LIBRARY.model.tokenize(left + right) for left, right in product(spellings, repeat=2)]
+    expected = [[t.id for t in tokens] == pair for tokens, pair in zip(merged, pairs, strict=True)]
+    vocabulary = Vocabulary()
+    assert [vocabulary.compatible(*pair) for pair in pairs] == expected
+    assert PrefixEncoder(vocabulary).compatible(*np.array(pairs).T).tolist() == expected
 
 
 def test_every_row_is_encoded_and_decoded_whole(spark):
@@ -62,9 +68,9 @@ def test_empty_table(spark):
 
 def test_vocabularies_that_would_give_other_ids_are_refused(tmp_path):
     with pytest.raises(ValueError, match="only byte-level"):
-        bpe.Vocabulary(str(FOLDER / "word_bpe_49k.json"))
+        Vocabulary(str(FOLDER / "word_bpe_49k.json"))
     definition = json.loads(LIBRARY.to_str())
     definition["model"]["merges"].reverse()
     (tmp_path / "reversed.json").write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="does not follow"):
-        bpe.Vocabulary(str(tmp_path / "reversed.json"))
+        Vocabulary(str(tmp_path / "reversed.json"))

@@ -1,219 +1,82 @@
-"""Byte-level BPE encoding by dynamic programming over prefixes, and decoding.
-
-A token sequence is the BPE encoding of its bytes exactly when every two neighbours are compatible,
-that is, when encoding just their bytes gives the same two tokens back. So every prefix of a text
-has one possible last token: among the tokens that end there, the one that is compatible with the
-last token of the prefix before it. A suffix-matching automaton lists the tokens that end at each
-byte, and the last tokens serve as back-pointers. No merge is ever carried out.
+"""Byte-level BPE encoding and decoding, with the ids that the ``tokenizers`` library gives.
 
 Every operator here is a plain map over rows, without a shuffle. Each row keeps its other columns,
-except those named like a result. A null text or token list counts as empty.
+except those named like a result. A null text or token list counts as empty. The vocabulary file
+defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
 """
 
-import json
-import os
-import re
-from array import array
-from functools import cached_property, lru_cache
-from pathlib import Path
+from functools import cached_property
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.arrays import binary_column, bytes_of, list_column, offsets_of
+from tillhouse.llm.bpe_pieces import piece_offsets
+from tillhouse.llm.bpe_prefixes import PrefixEncoder
+from tillhouse.llm.bpe_vocabulary import Vocabulary
 from tillhouse.llm.tasks import Columns, with_computed
 
-DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-
-CACHED_WORDS = 1 << 18
-CACHED_PAIRS = 1 << 17
-
-# The pieces that byte-level tokenizers encode one by one, as the pattern reads for ASCII text.
-_ASCII_PIECES = re.compile(
-    r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?\d+| ?[^\sA-Za-z\d]+|\s+(?!\S)|\s+", re.ASCII
-)
-_START = -1
-_NEVER = 1 << 31
-
-
-def _spelling() -> dict[int, int]:
-    """The byte behind each character of a vocabulary file, which spells unprintable bytes anew."""
-    unprintable = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    return dict(enumerate(unprintable, start=256))
-
+# A piece is encoded once per chunk, so large chunks pay off.
+_CHUNK_BYTES = 2 << 20
 
-_TO_BYTES = _spelling()
 
+class Tokenizer:
+    """Encodes and decodes batches. Its large tables are only built in the tasks that use it."""
 
-class Vocabulary:
-    """The tokens and merges of a byte-level ``tokenizer.json``.
-
-    Byte strings are held as Latin-1 text. Added tokens such as ``<|endoftext|>`` are recognised
-    wherever a text spells them out.
-    """
-
-    def __init__(self, path: str | None = None):
-        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-        definition = json.loads(file.read_text(encoding="utf-8"))
-        _require_plain_byte_level(definition)
-        ids = definition["model"]["vocab"]
-        self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        self._tokens = [""] * (max([*ids.values(), *self._added.values()]) + 1)
-        for spelled, token in ids.items():
-            self._tokens[token] = spelled.translate(_TO_BYTES)
-        for content, token in self._added.items():
-            self._tokens[token] = content.encode().decode("latin-1")
-
-        # The rank of each pair's merge, and the rank and halves of each token that can come about.
-        self._ranks: dict[tuple[int, int], int] = {}
-        self._origins = {ids[spelled]: (-1, -1, -1) for spelled in ByteLevel.alphabet()}
-        for rank, merge in enumerate(definition["model"]["merges"]):
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            halves = ids[left], ids[right]
-            if not (self._origins.keys() >= set(halves) and self.compatible(*halves)):
-                raise ValueError(f"merge {rank} of {file} does not follow from the earlier ones")
-            self._ranks[halves] = rank
-            self._origins[ids[left + right]] = (rank, *halves)
-
-    def compatible(self, left: int, right: int) -> bool:
-        """Whether BPE turns the bytes of the two tokens into these two tokens.
-
-        The merges along their boundary are undone, latest first. At no point may the two tokens
-        that face each other have a merge that would have come before the one just undone. Of two
-        equal merges the left one comes first.
-        """
-        deadline = _NEVER
-        while self._ranks.get((left, right), _NEVER) >= deadline:
-            left_rank, _, left_inner = self._origins[left]
-            right_rank, right_inner, _ = self._origins[right]
-            if left_rank > right_rank:
-                left, deadline = left_inner, left_rank
-            elif right_rank >= 0:
-                right, deadline = right_inner, right_rank + 1
-            else:
-                return True
-        return False
+    def __init__(self, vocabulary_file: str | None = None):
+        self._vocabulary = Vocabulary(vocabulary_file)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the number of tokens in each text."""
-        data, offsets = bytes_of(texts)
-        cuts = _word_boundaries(data, offsets)
-        words = binary_column(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array(list(map(self._cached_word, distinct)), pa.large_binary())
-        packed, ends = bytes_of(encoded.take(words.indices))
+        (data, offsets), added = bytes_of(texts), self._vocabulary.added
+        cuts = piece_offsets(data, offsets, added)
+        # Listed first, the added tokens take the first places among the distinct pieces.
+        listed = pa.concat_arrays([pa.array(list(added), pa.binary()), binary_column(data, cuts)])
+        pieces = listed.dictionary_encode()
+        ids, starts = self._encoder.encode(*bytes_of(pieces.dictionary[len(added) :]))
+        ids = np.append(np.array(list(added.values()), np.int32), ids)
+        encoded = binary_column(ids, np.append(np.arange(len(added)), len(added) + starts))
+        packed, ends = bytes_of(encoded.take(pieces.indices[len(added) :]))
         return packed.view(np.int32), np.diff(ends[np.searchsorted(cuts, offsets)]) // 4
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The text of each id sequence. Unknown ids are skipped; broken UTF-8 becomes U+FFFD."""
-        known = np.where((ids >= 0) & (ids < len(self._tokens)), ids, len(self._tokens))
+        unknown = len(self._vocabulary.tokens)
+        known = np.where((ids >= 0) & (ids < unknown), ids, unknown)
         data, ends = bytes_of(self._token_bytes.take(known))
         texts = binary_column(data, ends[offsets_of(counts)]).to_pylist()
         return [text.decode(errors="replace") for text in texts]
 
-    def _encode_word(self, word: bytes) -> bytes:
-        ids = []
-        for place, part in enumerate(self._added_pattern.split(word.decode(errors="replace"))):
-            if place % 2:
-                ids.append(self._added[part])
-            else:
-                for piece in self._pieces(part):
-                    ids += self._encode_piece(piece)
-        return array("i", ids).tobytes()
-
-    def _pieces(self, text: str) -> list[str]:
-        if text.isascii():
-            return _ASCII_PIECES.findall(text)
-        # Which characters are letters depends on the Unicode version of the library's own splitter.
-        return [piece.translate(_TO_BYTES) for piece, _ in self._splitter.pre_tokenize_str(text)]
-
-    def _encode_piece(self, piece: str) -> list[int]:
-        compatible, last_tokens, solved = self._cached_compatible, [_START], 0
-        for end, (token, length) in self._automaton.iter(piece):
-            if end == solved:
-                before = last_tokens[-length]
-                if before == _START or compatible(before, token):
-                    last_tokens.append(token)
-                    solved += 1
-        ids = []
-        while solved:
-            ids.append(last_tokens[solved])
-            solved -= len(self._tokens[last_tokens[solved]])
-        return ids[::-1]
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for token in self._origins:
-            automaton.add_word(self._tokens[token], (token, len(self._tokens[token])))
-        automaton.make_automaton()
-        return automaton
-
     @cached_property
-    def _added_pattern(self) -> re.Pattern:
-        longest_first = sorted(self._added, key=len, reverse=True)
-        return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-    @cached_property
-    def _splitter(self) -> ByteLevel:
-        return ByteLevel(add_prefix_space=False)
+    def _encoder(self) -> PrefixEncoder:
+        return PrefixEncoder(self._vocabulary)
 
     @cached_property
     def _token_bytes(self) -> pa.Array:
-        return pa.array([text.encode("latin-1") for text in [*self._tokens, ""]], pa.large_binary())
-
-    @cached_property
-    def _cached_word(self):
-        return lru_cache(CACHED_WORDS)(self._encode_word)
-
-    @cached_property
-    def _cached_compatible(self):
-        return lru_cache(CACHED_PAIRS)(self.compatible)
-
-
-def _require_plain_byte_level(definition: dict) -> None:
-    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
-    extras = [
-        definition.get("normalizer"),
-        splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
-        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
-        *(
-            token["single_word"] or token["lstrip"] or token["rstrip"] or " " in token["content"]
-            for token in definition["added_tokens"]
-        ),
-    ]
-    if (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel") or any(extras):
-        raise ValueError("only byte-level BPE without normalising or stripping is supported")
-
-
-def _word_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places that no piece reaches across: before each space that touches a visible ASCII byte."""
-    is_visible = np.pad((data > ord(" ")) & (data <= ord("~")), 1)
-    is_cut = np.append((data == ord(" ")) & (is_visible[:-2] | is_visible[2:]), True)
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+        return pa.array([*self._vocabulary.tokens, b""], pa.large_binary())
 
 
 def encode(docs: DataFrame, vocabulary_file: str | None = None, text: str = "text") -> DataFrame:
-    """Add the token ``ids`` of each whole text, with no special tokens put around them."""
-    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_file))
+    """Add the token ``ids`` of each whole text, with no special tokens put around them.
+
+    A special token that a text spells out is recognised.
+    """
+    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer(vocabulary_file))
 
     def encoded(texts: pa.Array) -> Columns:
-        return [list_column(*vocabulary.value.encode(texts))]
+        return [list_column(*tokenizer.value.encode(texts))]
 
-    return with_computed(docs, text, encoded, "ids array<int>")
+    return with_computed(docs, text, encoded, "ids array<int>", _CHUNK_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary_file: str | None = None, ids: str = "ids") -> DataFrame:
     """Add the ``decoded`` text of each id list, special tokens included. Null ids are skipped."""
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_file))
+    tokenizer = encoded.sparkSession.sparkContext.broadcast(Tokenizer(vocabulary_file))
 
     def decoded(lists: pa.Array) -> Columns:
         tokens, counts = lists.flatten().fill_null(-1), lists.value_lengths().fill_null(0)
-        return [vocabulary.value.decode(tokens.to_numpy(), counts.to_numpy())]
+        return [tokenizer.value.decode(tokens.to_numpy(), counts.to_numpy())]
 
     return with_computed(encoded, ids, decoded, "decoded string")
 
@@ -226,11 +89,12 @@ def round_trip(
     Adds ``n_tokens``, the ``packed_ids`` as little-endian unsigned 32-bit integers, and the text
     ``decoded`` from them.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_file))
+    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer(vocabulary_file))
 
     def both_ways(texts: pa.Array) -> Columns:
-        ids, counts = vocabulary.value.encode(texts)
+        ids, counts = tokenizer.value.encode(texts)
         packed = binary_column(ids.astype("<u4"), offsets_of(counts))
-        return [counts, packed, vocabulary.value.decode(ids, counts)]
+        return [counts, packed, tokenizer.value.decode(ids, counts)]
 
-    return with_computed(docs, text, both_ways, "n_tokens long, packed_ids binary, decoded string")
+    schema = "n_tokens long, packed_ids binary, decoded string"
+    return with_computed(docs, text, both_ways, schema, _CHUNK_BYTES)

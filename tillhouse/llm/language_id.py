@@ -12,7 +12,6 @@ text would contain some n-grams of every language, so it is cut into windows tha
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, owners_of, ranges
 from tillhouse.llm.tasks import Columns, map_groups, stored, with_computed
+from tillhouse.llm.words import CharacterKinds
 
 UNDETERMINED = "und"
 
@@ -32,7 +32,9 @@ MAX_LANGUAGES = 1024
 _WINDOWS_PER_PRODUCT = 32
 _EXAMPLES_PER_TASK = 512
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
-_UNSEEN, _OTHER, _MARK, _LETTER = range(4)
+_OTHER, _MARK, _LETTER = range(3)
+_CATEGORY_KINDS = {"M": _MARK, "L": _LETTER}
+_KINDS = CharacterKinds(lambda char: _CATEGORY_KINDS.get(unicodedata.category(char)[0], _OTHER))
 
 
 @dataclass(frozen=True)
@@ -175,22 +177,10 @@ def _letters(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
     lengths = np.array([len(text) for text in padded], np.int64)
     offsets = offsets_of(lengths)
     chars = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    kinds = _kinds_of(chars)
+    kinds = _KINDS.of(chars)
     in_word = kinds >= _MARK
     is_kept = in_word | np.roll(in_word, 1)
     is_kept[offsets[:-1]] = True
     is_kept &= np.repeat(np.maximum.reduceat(kinds, offsets[:-1]) == _LETTER, lengths)
     kept = np.flatnonzero(is_kept)
     return np.where(in_word, chars, ord(" "))[kept], np.diff(np.searchsorted(kept, offsets))
-
-
-def _kinds_of(chars: np.ndarray) -> np.ndarray:
-    known = _known_kinds()
-    for char in np.unique(chars[known.take(chars) == _UNSEEN]):
-        known[char] = {"L": _LETTER, "M": _MARK}.get(unicodedata.category(chr(char))[0], _OTHER)
-    return known.take(chars)
-
-
-@cache
-def _known_kinds() -> np.ndarray:
-    return np.full(0x110000, _UNSEEN, np.uint8)

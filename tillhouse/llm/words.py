@@ -1,6 +1,8 @@
 """Hashing the words and word n-grams of a batch of texts, without a Python object per word."""
 
 import string
+import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,21 @@ AT_WHITESPACE = _folding(string.whitespace)
 AT_PUNCTUATION = _folding(string.whitespace + string.punctuation)
 
 
+class CharacterKinds:
+    """A table of the small number that ``kind_of`` gives each character, filled as they turn up."""
+
+    def __init__(self, kind_of: Callable[[str], int]):
+        self._kind_of, self._known = kind_of, np.full(sys.maxunicode + 1, -1, np.int8)
+
+    def of(self, code_points: np.ndarray) -> np.ndarray:
+        kinds = self._known.take(code_points)
+        unseen = np.flatnonzero(kinds < 0)
+        for code_point in np.unique(code_points[unseen]):
+            self._known[code_point] = self._kind_of(chr(code_point))
+        kinds[unseen] = self._known[code_points[unseen]]
+        return kinds
+
+
 def word_hashes(
     texts: pa.Array | pa.ChunkedArray, split: bytes = AT_WHITESPACE
 ) -> tuple[np.ndarray, np.ndarray]:
