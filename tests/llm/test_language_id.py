@@ -54,7 +54,11 @@ def test_unseen_texts_are_recognised_in_rare_languages_too(spark, model):
 def test_a_text_without_letters_is_undetermined(spark, model):
     texts = [None, "", " \n", "12 + 3", "🙂", "́", None]
     assert set(predictions(spark, model, texts)) == {("und", 0)}
-    assert {lang for lang, _ in predictions(spark, model, ["x", "日"])} <= set(SYLLABLES)
+
+
+def test_an_unknown_script_gets_a_learned_language_with_a_low_score(spark, model):
+    ((language, score),) = predictions(spark, model, ["これは別の文字で書かれた文です"])
+    assert language in SYLLABLES and score < 0.3
 
 
 def test_a_long_text_is_judged_by_all_of_it(spark, model):
@@ -72,6 +76,6 @@ def test_the_model_does_not_depend_on_the_order_of_rows(training, model):
 def test_tables_with_one_example_or_none(spark):
     one = fit_language_model(literal_rows(spark, [(1, "a", "only")] * 3, SCHEMA))
     none = fit_language_model(literal_rows(spark, [], SCHEMA))
-    assert predictions(spark, one, ["b"]) == [("only", 1)]
+    assert predictions(spark, one, ["a"]) == [("only", 1)]
     assert predictions(spark, none, ["b"]) == [("und", 0)]
     assert predictions(spark, one, []) == []

@@ -29,6 +29,8 @@ WINDOW_CHARS = 1024
 FEATURE_BITS = 15
 MAX_LANGUAGES = 1024
 
+# The regression values of a text in a known language add up to about 1, and of others to far less.
+_LEAST_EVIDENCE = 0.5
 _WINDOWS_PER_PRODUCT = 32
 _EXAMPLES_PER_TASK = 512
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
@@ -54,7 +56,7 @@ class LanguageModel:
         evidence = votes.clip(min=0)
         votes[has_letter, 0] = -np.inf
         names = pa.array([UNDETERMINED, *self.languages]).take(votes.argmax(axis=1))
-        return [names, evidence.max(axis=1) / evidence.sum(axis=1).clip(min=1e-300)]
+        return [names, evidence.max(axis=1) / evidence.sum(axis=1).clip(min=_LEAST_EVIDENCE)]
 
 
 def fit_language_model(
@@ -97,7 +99,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """Add ``lang_pred`` and a ``score`` from 0 to 1 to every row, replacing columns of these names.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text for a model
-    that knows no language. A tie goes to the language that sorts first.
+    that knows no language. A tie goes to the language that sorts first, and a text in an unknown
+    script scores near 0. Texts of any length are read whole, repeated rows stay repeated, and an
+    empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, score double"
