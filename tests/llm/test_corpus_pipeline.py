@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm import corpora
+from tests.support import bag
 from tillhouse.operators.frames import literal_rows
 from tillhouse.scratch import written
 
@@ -23,7 +24,7 @@ TEXTS = {
     6: " ".join(LINES[:4]),
     7: f"{LINES[5]} {ITEM} {LINES[6]}",
     8: LINES[7],
-    None: LINES[8],
+    None: " ".join([LINES[8]] * 3_000),
 }
 
 
@@ -59,3 +60,10 @@ def test_each_stage_removes_its_own_case_and_keeps_the_columns(spark, folder):
 
 def test_an_empty_corpus_gives_no_tokens(spark, folder):
     assert corpus_pipeline.run(spark, folder).select("doc_id", "n_tokens").collect() == []
+
+
+def test_every_stage_takes_rows_of_nulls_and_blank_texts(spark, folder):
+    rows = [(None,) * 5, (None,) * 5, (1, "", None, None, 0), (1, " \n", None, None, 2)]
+    docs = literal_rows(spark, rows, SCHEMA)
+    for _, stage in corpus_pipeline.STAGES:
+        assert bag(stage(spark, docs, folder).select(docs.columns)) == bag(rows)

@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding, with the ids that the ``tokenizers`` library gives.
 
 Every operator here is a plain map over rows, without a shuffle. Each row keeps its other columns,
-except those named like a result. A null text or token list counts as empty. The vocabulary file
+except those named like a result. A null text or token list counts as empty, a text of any length is
+encoded whole, repeated rows stay repeated and an empty table stays empty. The vocabulary file
 defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
 """
 

@@ -55,7 +55,8 @@ def find_leaks(
     ``items`` has ``item_id``, ``question`` and, optionally, ``answer``. The result has ``doc_id``,
     ``item_id``, the best passage's BM25 ``score``, ``question_overlap`` and ``answer_overlap``
     (null without such words), and the number of ``shared_runs``. Null texts match nothing, null
-    ids are carried along, and other columns are ignored.
+    ids are carried along, and other columns are ignored. Texts of any length are searched whole,
+    and if either table is empty, so is the result.
 
     No index holds much more than ``index_bytes`` of text. A larger benchmark is divided, and the
     documents are read once for each part, with the word rarities of that part.

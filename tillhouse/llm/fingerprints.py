@@ -71,7 +71,10 @@ def from_text(fingerprint: Column) -> Column:
 def with_fingerprints(
     docs: DataFrame, text: str = "text", width: int = SHINGLE_WORDS, scale: int = SCALE
 ) -> DataFrame:
-    """Add each row's ``sketch`` and ``fingerprint``, replacing columns of these names."""
+    """Add each row's ``sketch`` and ``fingerprint``, replacing columns of these names.
+
+    Equal texts, of any length, get equal ones. Repeated rows stay, and an empty table stays empty.
+    """
     sketched = docs.withColumn("sketch", sketch(F.col(text), width, scale))
     return sketched.withColumn("fingerprint", as_text(F.col("sketch")))
 

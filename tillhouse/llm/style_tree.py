@@ -102,7 +102,8 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds. A null or textless page gives an empty text. A page whose url has no host
     is a site of its own. Where the tree would leave nothing of a page, as on a site whose pages are
-    all copies, it is not applied. Repeated rows are repeated, and other columns are ignored.
+    all copies, it is not applied. No page is too long or too deep. Repeated rows are repeated,
+    other columns are ignored, and an empty table gives an empty one.
     """
     tree = stored(style_tree(pages))
     sizes = tree.where("node = site").select("site", F.col("pages").alias("site_pages"))

@@ -39,7 +39,8 @@ def link_tool_calls(log: DataFrame, tools: DataFrame) -> DataFrame:
 
     Rows that repeat exactly count once. A null ``conv_id`` is a conversation like any other, null
     turns come first, and messages of one turn are ordered by a hash. The first call and the first
-    result of an id are the linked ones. Other columns are ignored.
+    result of an id are the linked ones. Texts of any length are kept whole, other columns are
+    ignored, and an empty log gives no rows.
     """
     content = ["role", "text", "tool_calls", "tool_call_id"]
     digest = F.xxhash64(F.to_json(F.struct(*content))).alias("digest")

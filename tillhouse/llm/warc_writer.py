@@ -38,7 +38,8 @@ def write_archives(
     Of pages with the same payload of ``min_revisit_bytes`` or more, the one with the largest id is
     a ``response`` and the others are ``revisit`` records that refer to it. Rows that tie for the
     largest id are all responses, and a null id is the smallest. A null html is an empty payload,
-    and a null url is ``about:blank``. Other columns are ignored.
+    and a null url is ``about:blank``. A payload of any size is written whole, other columns are
+    ignored, and an empty table gives an archive without records.
 
     Each task writes one archive through Spark's committer, so a failed attempt leaves no file.
     """
