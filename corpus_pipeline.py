@@ -1,6 +1,8 @@
 """From raw documents to token ids: filter by language, remove repeats and leaks, and encode.
 
-Every stage takes what the one before it kept. All but the last return the columns they were given.
+Every stage takes what the one before it kept, and reads each text whole, however long. All but the
+last return exactly the columns they were given, whatever these are called. Any column may hold
+nulls, and an empty table gives an empty one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,36 +17,54 @@ from tillhouse.llm.queries import read_table, read_test_items
 from tillhouse.llm.tasks import stored
 
 # A text that mixes two languages evenly scores about 0.5 and stays.
-MIN_LANGUAGE_SCORE = 0.35
+MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or in no clear language, and set ``lang`` for the others."""
+    """Drop documents without letters or in no clear language, and set ``lang`` for the others.
+
+    A null text has no letters. The languages are learned from the rows that have a ``lang``; if
+    none has, nothing can be judged and all rows stay. Repeated rows stay or go together.
+    """
     model = fit_language_model(docs)
+    if not model.languages:
+        return docs
     predicted = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
     accepted = predicted.where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return _rows_with(accepted, lang=F.col("lang_pred"))
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that nearly repeat an earlier one, and drop documents that lose all their words."""
+    """Cut lines that nearly repeat an earlier one, and drop documents that lose all their words.
+
+    Null ids come first. Null and blank texts stay, and repeated rows get the same text.
+    """
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     kept = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return _rows_with(kept, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of all documents linked by four fifths of common five-word shingles."""
+    """Keep the first of all documents linked by four fifths of common five-word shingles.
+
+    Of a repeated row one stays. Rows without an id or without words link to nothing and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the folder's benchmark."""
+    """Drop the documents that quote an item of the folder's benchmark.
+
+    Each row is judged by its own text, also if its id is null or repeated. Null texts stay.
+    """
     return drop_leaks(docs, read_test_items(spark, sf_dir))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``n_tokens`` and the ``packed_ids``, and say whether these decode to the text again."""
+    """Add ``n_tokens`` and the ``packed_ids``, and say whether these decode to the text again.
+
+    A null text has no tokens. Every row stays, but not a column that is named like a result.
+    """
     is_exact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return bpe.round_trip(docs).withColumn("decodes_exactly", is_exact).drop("decoded")
 
