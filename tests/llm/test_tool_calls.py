@@ -66,6 +66,7 @@ ROWS = [
     calling(3, 0, *random_calls()),
     *(result(3, 1, f"c{n}") for n in range(60)),
     *(said(4, turn, str(turn)) for turn in range(300)),
+    *(said(5, 0, str(number)) for number in range(300)),
     said(None, None, None, None),
     said(None, 1, "x" * 1_000_000),
     said(None, 1, ""),
@@ -133,6 +134,7 @@ def test_calls_and_their_results_are_in_topological_order(parts):
 def test_long_conversations_go_on_in_parts_and_nulls_are_kept(parts):
     contents = [message["content"] for n in (0, 1) for message in json.loads(parts[4, n].json)]
     assert contents == list(map(str, range(300)))
+    assert [parts[5, n].n_messages for n in (0, 1)] == [256, 44]
     first, *others = json.loads(parts[None, 0].json)
     assert first == {} and sorted(len(one["content"]) for one in others) == [0, 1_000_000]
 

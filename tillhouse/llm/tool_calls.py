@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from tillhouse.llm.expressions import labels_where, let
 from tillhouse.llm.json_schema import violations
 from tillhouse.llm.tasks import stored
+from tillhouse.operators.ranking import with_total_before
 from tillhouse.operators.skew import salted_join
 
-TURNS_PER_PART = 256
+MESSAGES_PER_PART = 256
 MAX_BROADCAST_SCHEMA_BYTES = 8 << 20
 
 _MESSAGE = ["conversation", "message"]
@@ -52,19 +53,17 @@ def link_tool_calls(log: DataFrame, tools: DataFrame) -> DataFrame:
     links = _links(calls, messages)
     serialised = _serialised_calls(_with_unknown_dependencies(calls, links), links, tools)
 
-    called = messages.drop("tool_calls").join(serialised, _MESSAGE, "left")
-    answers = messages.select(*_MESSAGE, F.col("tool_call_id").alias("id")).dropna(subset="id")
-    linked = called.join(salted_join(answers, links, _CALL), _MESSAGE, "left")
-    return _formatted(linked)
+    placed = messages.drop("tool_calls").join(_places(messages, links), _MESSAGE)
+    return _formatted(placed.join(serialised, _MESSAGE, "left"))
 
 
-def transcripts(messages: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def transcripts(messages: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
     """The linked messages of each conversation as one ``json`` array, with all their problems.
 
-    A conversation of more than ``turns_per_part`` turns goes on in further rows, numbered by
-    ``part``. A result is always in the same part as its call.
+    After ``messages_per_part`` messages of the log, a conversation goes on in a further row,
+    numbered by ``part``. A result is always in the same part as its call.
     """
-    part = F.floor(F.greatest("place.turn", F.lit(0)) / turns_per_part).alias("part")
+    part = F.floor(F.col("place.position") / messages_per_part).alias("part")
     in_order = F.sort_array(F.collect_list(F.struct("place", "json", "problems"))).alias("all")
     parts = messages.groupBy("conv_id", part).agg(in_order, F.sum("n_calls").alias("n_calls"))
     return parts.select(
@@ -78,7 +77,7 @@ def transcripts(messages: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Da
 
 
 def _in_dependency_order(calls: Column) -> Column:
-    """Number the calls of a message by ``step`` with Kahn's method, and mark those it can't place."""
+    """Number a message's calls by ``step`` with Kahn's method, marking those it can't place."""
 
     def state(placed: Column, waiting: Column, is_done: Column) -> Column:
         return F.struct(placed.alias("placed"), waiting.alias("waiting"), is_done.alias("is_done"))
@@ -108,15 +107,33 @@ def _in_dependency_order(calls: Column) -> Column:
     return F.aggregate(calls, start, with_next_layer, numbered)
 
 
+def _results(messages: DataFrame) -> DataFrame:
+    return messages.select(*_MESSAGE, F.col("tool_call_id").alias("id")).dropna(subset="id")
+
+
 def _links(calls: DataFrame, messages: DataFrame) -> DataFrame:
     """One row per conversation and id, with its first ``call`` and the ``answer`` to it."""
     first_call = F.min(F.struct("message", "step", "name")).alias("call")
     asked = calls.dropna(subset="id").groupBy(*_CALL).agg(first_call)
-    results = messages.select(*_MESSAGE, F.col("tool_call_id").alias("id")).dropna(subset="id")
-    answered = results.groupBy(*_CALL).agg(F.min("message").alias("answer"))
+    answered = _results(messages).groupBy(*_CALL).agg(F.min("message").alias("answer"))
     return stored(asked.join(answered.hint("shuffle_hash"), _CALL, "left"))
 
 
+def _places(messages: DataFrame, links: DataFrame) -> DataFrame:
+    """Each message's ``place``: its position in the log, or if it ``is_answer``, its call's."""
+    keys = messages.select(*_MESSAGE)
+    positions = with_total_before(keys, "position", F.lit(1), [F.col("message")], ["conversation"])
+    is_answer = F.col("message").eqNullSafe(F.col("answer"))
+    anchor = F.when(is_answer, F.col("call.message")).otherwise(F.col("message"))
+    step = F.when(is_answer, F.col("call.step")).otherwise(0).alias("step")
+    return (
+        keys.join(salted_join(_results(messages), links, _CALL), _MESSAGE, "left")
+        .withColumns({"anchor": anchor, "is_answer": is_answer})
+        .join(positions.withColumnRenamed("message", "anchor"), ["conversation", "anchor"])
+        .select(*_MESSAGE, "call", "is_answer", F.struct("position", step).alias("place"))
+    )
+
+
 def _with_unknown_dependencies(calls: DataFrame, links: DataFrame) -> DataFrame:
     """Mark the calls that depend on an id that neither their message nor an earlier one has."""
     needs = calls.select(*_MESSAGE, "step", F.explode(F.array_compact("depends_on")).alias("id"))
@@ -168,14 +185,11 @@ def _problems_of(call_id: Column, faults: Column) -> Column:
 
 
 def _formatted(messages: DataFrame) -> DataFrame:
-    own, call, calls = F.col("message"), F.col("call"), F.col("calls")
-    is_answer = own.eqNullSafe(F.col("answer"))
+    call, calls, is_answer = F.col("call"), F.col("calls"), F.col("is_answer")
     is_result = F.isnotnull("tool_call_id") | (F.col("role") == "tool")
     faults = labels_where(
         orphan_result=is_result & call.isNull(), duplicate_result=call.isNotNull() & ~is_answer
     )
-    anchor = F.when(is_answer, call["message"]).otherwise(own)
-    step = F.when(is_answer, call["step"]).otherwise(0)
 
     def as_written(one: Column) -> Column:
         return F.struct(
@@ -195,7 +209,8 @@ def _formatted(messages: DataFrame) -> DataFrame:
     call_problems = F.coalesce(F.flatten(calls["problems"]), F.array())
     return messages.select(
         "conversation.conv_id",
-        anchor.withField("step", step).alias("place"),
+        "message.turn",
+        "place",
         "role",
         F.coalesce(F.array_size(calls), F.lit(0)).alias("n_calls"),
         F.concat(call_problems, _problems_of(F.col("tool_call_id"), faults)).alias("problems"),
