@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN, offsets_of, owners_of, ranges, runs, slices_by_weight
 from tillhouse.llm.documents import identified, without_documents
-from tillhouse.llm.tasks import ROW_BYTES, Columns, map_chunks, stored
+from tillhouse.llm.tasks import ROW_BYTES, Columns, map_chunks
 from tillhouse.llm.wand import Bm25Index
 from tillhouse.llm.words import AT_PUNCTUATION, shingle_hashes, word_hashes
 from tillhouse.operators.frames import union_all

@@ -55,7 +55,7 @@ class InvertedLists:
         return records[counts >= needed], counts[counts >= needed]
 
     def _merged(self, lists: np.ndarray, needed: int) -> tuple[np.ndarray, np.ndarray]:
-        """Merge the starts and ends of the lists' runs on a heap, counting the runs that are open."""
+        """Merge the starts and ends of the lists' runs on a heap, counting the open runs."""
         bounds = zip(self._first[lists].tolist(), self._first[lists + 1].tolist(), strict=True)
         merged = heapq.merge(*(self._events[start:end].tolist() for start, end in bounds))
         events = np.fromiter(merged, np.int64)

@@ -15,7 +15,7 @@ from tillhouse.llm.words import word_hashes
 
 WORD_SLOTS = 1 << 21
 
-# ``reach`` is the largest overlap that a pair can have if this token is among its first common ones.
+# ``reach`` is the largest overlap of a pair that has this token among its first common ones.
 POSTING = np.dtype(
     [("token", "u4"), ("size", "i4"), ("reach", "i4"), ("bitmap", "u8"), ("line", "i8")]
 )
@@ -109,7 +109,8 @@ class PostingIndex:
                 one, other = np.repeat(probes, taken), ranges(self.low[probes] + done, taken)
                 total = self.size[one] + self.size[other]
                 differing = np.bitwise_count(self._bitmap[one] ^ self._bitmap[other])
-                near = np.flatnonzero(differing * np.int64(100 + percent) <= (100 - percent) * total)
+                is_near = differing * np.int64(100 + percent) <= (100 - percent) * total
+                near = np.flatnonzero(is_near)
                 one, other, total = one[near], other[near], total[near]
                 reach = np.minimum(self._reach[one], self._reach[other])
                 passes = (100 + percent) * reach >= percent * total

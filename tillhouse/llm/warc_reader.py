@@ -124,7 +124,8 @@ def _verified_entries(exits: DataFrame, most_splits: int) -> DataFrame:
         chain = (
             chain.join(landings.toDF(*place, "is_landing"), place, "left")
             .join(onward, ["path", "exit"], "left")
-            .selectExpr(*place, "further AS exit", "is_reached OR is_landing <=> true AS is_reached")
+            .withColumn("is_reached", F.coalesce("is_landing", "is_reached"))
+            .select(*place, F.col("further").alias("exit"), "is_reached")
         )
     return chain.where("is_reached").select(*place)
 

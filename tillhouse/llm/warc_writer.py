@@ -49,8 +49,8 @@ def write_archives(
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
     large = captures.where(F.octet_length("payload") >= min_revisit_bytes)
-    copies = large.groupBy("content").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
-    originals = stored(copies.where("n > 1").drop("n"))
+    original = F.when(F.count("*") > 1, F.max("page_id")).alias("original")
+    originals = stored(large.groupBy("content").agg(original).dropna())
     if originals.count() <= MAX_BROADCAST_ROWS:
         judged = captures.join(F.broadcast(originals), "content", "left")
     else:
