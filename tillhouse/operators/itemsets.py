@@ -72,7 +72,10 @@ def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     with items that have already extended it frequently, so a large basket is not expanded into its
     subsets. Unlike in FP-growth, no task has to hold all the baskets of one item.
     """
-    singles = item_counts(baskets).where(F.col("baskets") >= min_baskets)
+    singles = written(item_counts(baskets).where(F.col("baskets") >= min_baskets))
+    # At a support of one in n, there are at most n times as many as the average basket holds.
+    frequent = [row.item for row in singles.collect()]
+    baskets = baskets.select(F.filter("items", lambda item: item.isin(frequent)).alias("items"))
     pairs = pair_counts(baskets, min_baskets)
     levels = [
         singles.select(F.array("item").alias("item_set"), "baskets"),

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions import times
 from tillhouse.functions.numbers import money_total, total
 from tillhouse.models.lineage import Tables
-from tillhouse.operators.ranking import with_rank
 from tillhouse.operators.rollups import roll_up
 from tillhouse.reports import measures
 from tillhouse.reports.attributes import with_attributes
@@ -32,7 +31,9 @@ def store_scorecard(star: Tables) -> DataFrame:
 def revenue_by_store(star: Tables) -> DataFrame:
     """The stores ranked by net revenue. Ties go to the smaller id."""
     stores = measure(star, ["net_revenue"], by=["store_id"])
-    return with_rank(stores, "revenue_rank", [F.desc("net_revenue"), F.asc("store_id")])
+    # One row per store is little enough for one task, however many sales there are.
+    best_first = Window.orderBy(F.desc("net_revenue"), "store_id")
+    return stores.withColumn("revenue_rank", F.row_number().over(best_first))
 
 
 def store_orders_aov(star: Tables) -> DataFrame:
