@@ -59,6 +59,7 @@ def test_an_unlabelled_template_is_learned_from_the_site(spark, trust_markup):
             "<div><p>The Daily Leaf</p><p>Home, Teas, About us</p></div>"
             f"<div><h2>{paragraphs[0]}</h2>{body}<div>Tell your friends about this page</div></div>"
             f"<div>{rng.choice(['Try our green tea', 'Try our black tea'])}</div>"
+            f"<div>Read also: {rng.choice(words)}</div>"
             f"<p>You are visitor number {number}</p>"
         )
 
@@ -88,6 +89,8 @@ def test_labelled_furniture_copies_and_odd_rows(spark):
     cases = [
         ((1, "https://a.example", LABELLED), article),
         ((None, None, LABELLED), article),
+        ((6, None, f'<form><div class="sidebarLayout">{LABELLED}'), article),
+        ((7, None, '<p><a href=a>Home</a> | <a href=b>Shop</a><p>Text<p id=cookieBar>Ok'), "Text"),
         ((2, "no host", None), ""),
         ((3, "", "<nav>Home</nav>"), ""),
         ((4, "https://b.example", "<p>".join(long)), "\n".join(long)),

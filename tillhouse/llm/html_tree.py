@@ -35,11 +35,12 @@ _ENDED_BY = {
 
 # Elements, ARIA roles and class or id names by which a page declares something to be furniture.
 _FURNITURE_TAGS = set("aside button dialog footer form menu nav select".split())
-_FURNITURE_ROLES = set("alert banner complementary contentinfo dialog menu navigation search".split())
+_FURNITURE_ROLES = set("alert banner complementary contentinfo dialog navigation search".split())
 _FURNITURE_NAME = re.compile(
-    r"(?!(?:has|with|no|tag|category)[-_])(?:.*[-_])?(?:ads?|advert\w*|banner|breadcrumbs?|"
-    r"comments?|consent|cookies?|footer|masthead|menu|nav|navbar|navigation|newsletter|notices?|"
-    r"popup|promo|related|share|sidebar|social|sponsor\w*)(?:[-_].*)?"
+    r"(?!(?:has|with|no|tag|category)[-_])(?:.*[-_])?(?:ads?|advert\w*|aside|banner|breadcrumbs?|"
+    r"comments?|consent|cookies?|copyright|discussion|foot|footer|masthead|menu|modal|nav|navbar|"
+    r"navigation|newsletter|notices?|pager|pagination|popup|promo|related|replies|reply|share|side|"
+    r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar)(?:[-_].*)?"
 )
 _NEVER_SHOWN = set("audio canvas object svg template video".split())
 
@@ -51,6 +52,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _DIGITS = re.compile(r"\d+")
 _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
@@ -76,12 +78,12 @@ class Node:
 
 @dataclass(slots=True)
 class Element:
-    """An open element, with what it and its ancestors declare about their content."""
+    """An open element, with what it and its ancestors declare, and how many are ``furniture``."""
 
     tag: str
     node: Node
     is_hidden: bool = False
-    is_furniture: bool = False
+    furniture: int = 0
     in_main: bool = False
     in_article: bool = False
 
@@ -90,7 +92,7 @@ class Element:
 class Block:
     text: str
     element: Element
-    is_link: bool
+    is_mostly_links: bool
 
 
 class Page:
@@ -103,7 +105,7 @@ class Page:
         self._open = [Element("", root)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._in_link = self._has_plain_text = False
+        self._holder, self._in_link, self._link_chars = self._open[0], False, 0
 
         markup, position = markup or "", 0
         for match in _MARKUP.finditer(markup):
@@ -119,19 +121,18 @@ class Page:
 
     def _text(self, text: str) -> None:
         element = self._open[-1]
-        if not (element.is_hidden or element.is_furniture and element.tag not in _BLOCKS):
+        if not element.is_hidden:
             if "&" in text:
                 text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
             self._pieces.append(text)
             self._holder = element
-            self._has_plain_text |= not self._in_link and any(map(str.isalnum, text))
+            self._link_chars += len(text.strip()) if self._in_link else 0
 
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                is_link = not self._has_plain_text and any(map(str.isalnum, text))
-                self.blocks.append(Block(text, self._holder, is_link))
-            self._pieces, self._has_plain_text = [], False
+                self.blocks.append(Block(text, self._holder, 3 * self._link_chars > 2 * len(text)))
+            self._pieces, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS or tag == "hr":
@@ -157,8 +158,8 @@ class Page:
             Element(
                 tag,
                 self._child(outer.node, tag, label) if is_block and not is_deep else outer.node,
-                outer.is_hidden or role == "hidden",
-                outer.is_furniture and role != "main" or is_furniture,
+                outer.is_hidden or role == "hidden" or is_furniture and not is_block,
+                0 if role == "main" else outer.furniture + is_furniture,
                 outer.in_main or role in ("main", "article"),
                 outer.in_article or role == "article",
             )
@@ -202,7 +203,8 @@ def without_numbers(text: str) -> str:
 @lru_cache(maxsize=4096)
 def _described(tag: str, attributes: str) -> tuple[str, str | None]:
     """An element's label in the site's layout, and the role that its markup declares."""
-    given = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+    found = _ATTRIBUTE.findall(_CAMEL_HUMP.sub("-", attributes).lower())
+    given = {name: "".join(value) for name, *value in found}
     names = without_numbers(f"{given.get('id', '')} {given.get('class', '')}").split()
     label, role = ".".join([tag, *names]), given.get("role")
     style = given.get("style", "").replace(" ", "")

@@ -28,15 +28,17 @@ _TEMPLATE_CHARS = 200
 class Pruning:
     """When a branch of a site's tree is removed from its pages.
 
-    Its importance must be below ``min_importance``. To count as part of the template it must also
-    be on ``min_pages`` pages and ``min_share`` of the site, which bounds the branches per site.
+    Either its importance is below ``min_importance``, or, like a rotating advert, it has a fixed
+    place in the layout and less than ``min_information`` of its parent's. To be judged at all it
+    must be on ``min_pages`` pages and ``min_share`` of the site, which bounds their number.
 
-    Entropy says nothing about a site with few pages, and takes comments and rotating adverts for
-    content. With ``trust_markup``, whatever a page declares to be furniture, or puts outside its
-    declared article, has no importance either.
+    Entropy says nothing about a site with few pages, and takes reader comments for content. With
+    ``trust_markup``, whatever a page declares to be furniture, or puts outside its declared
+    article, has no importance either, and no part of that article is too small to keep.
     """
 
     min_importance: float = 0.4
+    min_information: float = 0.15
     min_pages: int = 3
     min_share: float = 0.01
     trust_markup: bool = True
@@ -86,14 +88,24 @@ def branch_importance(tree: DataFrame, attenuation: float = 0.9) -> DataFrame:
     It is that of the most varied text in the branch, blended with the node's own presentation.
     Running text takes on the presentation of its container if that is higher: a heading that recurs
     amid freely arranged paragraphs is part of the article.
+
+    ``information`` is the branch's text per page, weighted by entropy, as a share of its parent's,
+    and ``setting`` is the parent's presentation.
     """
-    below = tree.select(F.explode("lineage").alias("node"), "content")
-    richest = below.groupBy("node").agg(F.max("content").alias("richest"))
-    settings = tree.select(F.col("node").alias("parent"), F.col("presentation").alias("setting"))
-    placed = salted_join(tree.withColumn("parent", F.get("lineage", 1)), settings, ["parent"], "left")
+    below = tree.select(F.explode("lineage").alias("node"), "content", "chars")
+    totals = F.max("content").alias("richest"), F.sum(F.expr("content * chars")).alias("amount")
+    branches = tree.join(below.groupBy("node").agg(*totals), "node").withColumns(
+        {"amount": F.col("amount") / F.col("pages"), "parent": F.get("lineage", 1)}
+    )
+    branches = stored(branches)
+    parents = branches.select("node", "presentation", "amount").toDF("parent", "setting", "whole")
     blended = attenuation * F.col("richest") + (1 - attenuation) * F.col("presentation")
-    importance = F.greatest(blended, F.when(F.col("is_running_text"), F.col("setting")))
-    return placed.join(richest, "node").select(*tree.columns, importance.alias("importance"))
+    return salted_join(branches, parents, ["parent"], "left").select(
+        *tree.columns,
+        "setting",
+        F.greatest(blended, F.when(F.col("is_running_text"), F.col("setting"))).alias("importance"),
+        F.try_divide("amount", "whole").alias("information"),
+    )
 
 
 def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
@@ -107,23 +119,26 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
     """
     tree = stored(style_tree(pages))
     sizes = tree.where("node = site").select("site", F.col("pages").alias("site_pages"))
-    weak = branch_importance(tree).where(
-        (F.col("importance") < pruning.min_importance) & (F.col("pages") >= pruning.min_pages)
+    is_template = F.col("importance") < pruning.min_importance
+    is_fixed = ~F.col("is_running_text") & (F.col("setting") < pruning.min_importance)
+    is_minor = is_fixed & (F.col("information") < pruning.min_information)
+    weak = branch_importance(tree).where(is_template | is_minor)
+    enough = F.greatest(F.lit(pruning.min_pages), pruning.min_share * F.col("site_pages"))
+    established = salted_join(weak, sizes, ["site"]).where(F.col("pages") >= enough)
+    noise = established.groupBy("site").agg(
+        F.collect_list(F.when(is_template, F.col("node"))).alias("template"),
+        F.collect_list(F.when(~is_template, F.col("node"))).alias("minor"),
     )
-    template = salted_join(stored(weak.select("site", "node", "pages")), sizes, ["site"]).where(
-        F.col("pages") >= pruning.min_share * F.col("site_pages")
-    )
-    noise = stored(template.groupBy("site").agg(F.collect_list("node").alias("noise")))
 
     def extracted(rows: pa.RecordBatch) -> Iterator[Columns]:
         texts = [
-            _main_text(Page(row["site"], row["html"]), set(row["noise"] or ()), pruning)
-            for row in rows.select(["site", "html", "noise"]).to_pylist()
+            _main_text(Page(row["site"], row["html"]), row["template"], row["minor"], pruning)
+            for row in rows.to_pylist()
         ]
         yield [rows["page_id"], rows["url"], texts]
 
     sited = pages.select(F.col("page_id").cast("long"), "url", "html", _site())
-    judged = salted_join(sited, noise, ["site"], "left")
+    judged = salted_join(sited, stored(noise), ["site"], "left")
     return map_chunks(judged, extracted, "page_id long, url string, text string", "html")
 
 
@@ -139,7 +154,7 @@ def _observations(rows: pa.RecordBatch) -> Iterator[Columns]:
     for row in rows.to_pylist():
         page = Page(row["site"], row["html"])
         places = {key: (tuple(n.lineage()), n.is_running_text) for key, n in page.nodes.items()}
-        seen.update((*places[key], digest(" ".join(n.children)), 0) for key, n in page.nodes.items())
+        seen.update((*places[n.key], digest(" ".join(n.children)), 0) for n in page.nodes.values())
         seen.update({(*places[b.element.node.key], *_feature(b.text)) for b in page.blocks})
     yield [*map(list, zip(*seen, strict=True)), list(seen.values())]
 
@@ -150,16 +165,27 @@ def _feature(text: str) -> tuple[int, int]:
     return digest(text), len(text)
 
 
-def _main_text(page: Page, noise: set[int], pruning: Pruning) -> str:
+def _main_text(
+    page: Page, template: list[int] | None, minor: list[int] | None, pruning: Pruning
+) -> str:
+    always, unless_declared = set(template or ()), {*(template or ()), *(minor or ())}
+
+    def is_important(block: Block) -> bool:
+        element = block.element
+        is_declared = element.tag == "h1" or pruning.trust_markup and element.in_article
+        return (always if is_declared else unless_declared).isdisjoint(element.node.lineage())
+
     blocks = _declared_content(page.blocks) if pruning.trust_markup else page.blocks
-    important = [block for block in blocks if noise.isdisjoint(block.element.node.lineage())]
-    return "\n".join(block.text for block in important or blocks)
+    return "\n".join(block.text for block in list(filter(is_important, blocks)) or blocks)
 
 
 def _declared_content(blocks: list[Block]) -> list[Block]:
-    content = [block for block in blocks if not block.element.is_furniture]
+    """A wrapper may be named after the sidebar in it, so the headline's article always counts."""
+    elements = (block.element for block in blocks)
+    allowed = min((e.furniture for e in elements if e.tag == "h1" and e.in_article), default=0)
+    content = [block for block in blocks if block.element.furniture <= allowed]
     return (
         [block for block in content if block.element.in_article]
-        or [block for block in content if block.element.in_main]
-        or [block for block in content if not block.is_link]
+        or [block for block in content if block.element.in_main and not block.is_mostly_links]
+        or [block for block in content if not block.is_mostly_links]
     )
