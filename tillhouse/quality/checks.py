@@ -10,8 +10,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import partial, reduce
-from itertools import starmap, zip_longest
-from operator import and_, or_
+from itertools import zip_longest
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
 from tillhouse.models.lineage import Tables
-from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.operators.frames import literal_rows
 from tillhouse.quality import rules
 from tillhouse.session import run_side_by_side
 
@@ -223,62 +223,84 @@ def failure_counters(
 
     fused = {n: check for n, check in enumerate(checks) if isinstance(check, NotNull | KeyedCheck)}
     alone = [partial(count_violations, *item) for item in enumerate(checks) if item[0] not in fused]
-    return [partial(_count_together, tables, fused, by), *alone] if fused else alone
+    return [partial(_Groupings(fused).count, tables, by), *alone] if fused else alone
 
 
-def _count_together(tables: Tables, checks: dict[int, Check], by: Sequence[str]) -> DataFrame:
-    """Sum the tallies of all checks in one aggregation, like grouping sets over many tables.
+class _Groupings:
+    """The tallies of many checks as one aggregation, like grouping sets over several tables.
 
-    Each distinct list of key columns is a *grouping*, in which each of its tallies has a slot. A
-    row counts once for every grouping of its table. A null check is a grouping of its own, without
-    a key, that only the offending rows enter.
+    Each distinct list of key columns is a numbered *grouping*, in which each of its tallies has a
+    slot. A row counts once for every grouping of its table. A null check is a grouping of its own,
+    with a negative number and no key, that only offending rows enter.
     """
-    keyed = [check for check in checks.values() if isinstance(check, KeyedCheck)]
-    slots: dict[tuple[str, ...], list[Tally]] = {check.key_columns: [] for check in keyed}
-    for check in keyed:
-        slots[check.key_columns] += [t for t in check.tallies if t not in slots[check.key_columns]]
-    keys = [f"key_{n}" for n in range(max(map(len, slots), default=0))]
-    sums = [f"sum_{n}" for n in range(max(map(len, slots.values()), default=1))]
-
-    def entry(grouping: int, columns: Sequence[str], amounts: Sequence[str]) -> str:
-        key = zip_longest(keys, (f"`{column}`" for column in columns), fillvalue="NULL")
-        tallied = zip_longest(sums, amounts, fillvalue="NULL")
-        fields = [f"string({value}) AS {name}" for name, value in key]
-        fields += [f"bigint({value}) AS {name}" for name, value in tallied]
-        return f"struct({grouping} AS grouping, {', '.join(fields)})"
-
-    def entries_of(table: str) -> Iterator[DataFrame]:
-        groupings = [
-            entry(number, columns, [t.amount if t.table == table else "NULL" for t in tallies])
-            for number, (columns, tallies) in enumerate(slots.items())
-            if any(tally.table == table for tally in tallies)
-        ]
-        if groupings:
-            yield tables[table].selectExpr(*by, f"inline(array({', '.join(groupings)}))")
-        own = {n: check for n, check in checks.items() if check.table == table}
-        if filled := {n: check.column for n, check in own.items() if isinstance(check, NotNull)}:
-            nulls = [entry(~n, [], [f"`{column}` IS NULL"]) for n, column in filled.items()]
-            offending = tables[table].where(reduce(or_, map(F.isnull, filled.values())))
-            yield offending.selectExpr(*by, f"inline(array({', '.join(nulls)}))")
-
-    def verdict(position: int, check: Check) -> tuple[int, Column]:
-        grouping, count = ~position, F.col(sums[0])
-        if isinstance(check, KeyedCheck):
-            columns = check.key_columns
-            own = (F.col(sums[slots[columns].index(tally)]) for tally in check.tallies)
-            grouping = list(slots).index(columns)
-            count = check.failures([F.col(key) for key in keys[: len(columns)]], *own)
-        return grouping, F.struct(F.lit(position).alias("check"), count.cast("long").alias("count"))
-
-    read = dict.fromkeys(table for check in checks.values() for table in check.reads)
-    entries = union_all(rows for table in read for rows in entries_of(table))
-    summed = entries.groupBy(*by, "grouping", *keys).agg(*(F.sum(s).alias(s) for s in sums))
-    verdicts: dict[int, list[Column]] = {}
-    for grouping, count in starmap(verdict, checks.items()):
-        verdicts.setdefault(grouping, []).append(count)
-    choices = (F.when(F.col("grouping") == n, F.array(*counts)) for n, counts in verdicts.items())
-    judged = summed.select(*by, F.inline(F.coalesce(*choices)))
-    return judged.groupBy(*by, "check").agg(total("count").alias("failures"))
+
+    def __init__(self, checks: dict[int, Check]):
+        self._nulls = {~n: check for n, check in checks.items() if isinstance(check, NotNull)}
+        self._checks: dict[tuple[str, ...], dict[int, KeyedCheck]] = {}
+        for position, check in checks.items():
+            if isinstance(check, KeyedCheck):
+                self._checks.setdefault(check.key_columns, {})[position] = check
+        self._tallies = {
+            columns: list(dict.fromkeys(tally for check in own.values() for tally in check.tallies))
+            for columns, own in self._checks.items()
+        }
+        self._tables = dict.fromkeys(table for check in checks.values() for table in check.reads)
+        self._keys = [f"key_{n}" for n in range(max(map(len, self._tallies), default=0))]
+        self._sums = [f"sum_{n}" for n in range(max(map(len, self._tallies.values()), default=1))]
+
+    def count(self, tables: Tables, by: Sequence[str]) -> DataFrame:
+        """The ``failures`` of each ``check``."""
+        entries = (rows for name in self._tables for rows in self._entries(name, tables[name], by))
+        groups = reduce(lambda top, bottom: top.union(bottom), entries)
+        summed = groups.groupBy(*by, "grouping", *self._keys).agg(
+            *(F.sum(name).alias(name) for name in self._sums)
+        )
+        # The n-th checks of all groupings share one sum, which keeps the work per key small.
+        totals = []
+        for cases in zip_longest(*self._verdicts()):
+            position, count = (F.coalesce(*each) for each in zip(*filter(None, cases), strict=True))
+            totals.append(F.struct(position.alias("check"), total(count).alias("failures")))
+        judged = summed.groupBy(*by, "grouping").agg(F.array(*totals).alias("totals"))
+        return judged.select(*by, F.inline("totals")).dropna(subset="check")
+
+    def _verdicts(self) -> Iterator[list[tuple[Column, Column]]]:
+        """Per grouping, the position and the failures of each check; null in other groupings."""
+        grouping = F.col("grouping")
+        yield [(F.when(grouping < 0, -1 - grouping), F.when(grouping < 0, F.col("sum_0")))]
+        for number, (columns, own) in enumerate(self._checks.items()):
+            key = [F.col(name) for name in self._keys[: len(columns)]]
+            sums = dict(zip(self._tallies[columns], map(F.col, self._sums), strict=False))
+            here = partial(F.when, grouping == number)
+            yield [
+                (here(position), here(check.failures(key, *map(sums.get, check.tallies))))
+                for position, check in own.items()
+            ]
+
+    def _entries(self, name: str, rows: DataFrame, by: Sequence[str]) -> Iterator[DataFrame]:
+        keyed = {
+            number: {
+                **{f"key_{n}": f"string(`{column}`)" for n, column in enumerate(columns)},
+                **{f"sum_{n}": t.amount for n, t in enumerate(tallies) if t.table == name},
+            }
+            for number, (columns, tallies) in enumerate(self._tallies.items())
+            if any(tally.table == name for tally in tallies)
+        }
+        if keyed:
+            yield self._once_per_grouping(rows, keyed, by)
+        if nulls := {n: f"`{c.column}` IS NULL" for n, c in self._nulls.items() if c.table == name}:
+            offending = rows.where(" OR ".join(nulls.values()))
+            yield self._once_per_grouping(offending, {n: {"sum_0": nulls[n]} for n in nulls}, by)
+
+    def _once_per_grouping(
+        self, rows: DataFrame, values: dict[int, dict[str, str]], by: Sequence[str]
+    ) -> DataFrame:
+        def chosen(name: str) -> str:
+            cases = [f"WHEN {n} THEN {own[name]}" for n, own in values.items() if name in own]
+            value = f"CASE grouping {' '.join(cases)} END" if cases else "NULL"
+            return f"CAST({value} AS {'string' if name in self._keys else 'bigint'}) AS {name}"
+
+        repeated = rows.selectExpr("*", f"explode(array({','.join(map(str, values))})) AS grouping")
+        return repeated.selectExpr(*by, "grouping", *map(chosen, self._keys + self._sums))
 
 
 def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> list[Outcome]:
