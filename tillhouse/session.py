@@ -21,6 +21,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Also the smallest scan task. The default of 4 MB of compressed text takes seconds to parse.
     "spark.sql.files.openCostInBytes": "512k",
+    # A refresh compiles more classes than the 100 that Spark keeps, and with isolated sessions the
+    # compiler makes a remote call for every class name that it tries.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every sort and aggregate of a task claims a whole page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
