@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import scratch
 from tillhouse.operators.frames import union_all
@@ -55,12 +56,17 @@ def locate_feed_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_write_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite every loadable file as rectangular CSV, and return the lines as they were written."""
+    """Rewrite every loadable file as rectangular CSV, and return the lines as they were written.
+
+    The header that every sheet of a file begins with is returned once.
+    """
 
     def written_lines(files: VendorFiles) -> DataFrame:
         folder = _write_repaired(spark, files)
         lines = with_file_identity(scan_lines(spark.read, folder), folder)
-        return lines.select("file_name", lines.text.alias("line_text"))
+        further_sheets = lines.where("part > 1").select("file_name", "part").distinct()
+        headers = further_sheets.select("file_name", F.lit(",".join(files.feed.columns)))
+        return lines.select("file_name", lines.text.alias("line_text")).exceptAll(headers)
 
     return _for_every_feed(spark, data_dir, written_lines)
 
