@@ -33,8 +33,7 @@ def recommend_items(star: Tables, count: int = 5, held_out_days: int = 56) -> Da
     is_history = F.col("date_day") <= F.date_sub(last_day, held_out_days)
     bought = F.sort_array(F.collect_set("item_code")).alias("bought")
     histories = bought_lines(star).where(is_identified() & is_history).groupBy("customer_id")
-    slots = 1 << (_SLOTS_PER_ITEM * star["dim_item"].count()).bit_length()
-    customers = _with_taste(training_rows(histories.agg(bought), "customer_id"), slots)
+    customers = _with_taste(training_rows(histories.agg(bought), "customer_id"))
     purchases = customers.select("customer_id", "taste", F.explode("bought").alias("item_code"))
 
     # The first ``count`` new items are certain to be among this many favourites.
@@ -46,10 +45,12 @@ def recommend_items(star: Tables, count: int = 5, held_out_days: int = 56) -> Da
     return best.select("customer_id", "item_rank", "item_code", "score")
 
 
-def _with_taste(customers: DataFrame, slots: int) -> DataFrame:
+def _with_taste(customers: DataFrame) -> DataFrame:
     """Add the cluster ``taste``. Rare items say more about it than those everybody buys."""
-    if customers.isEmpty():
+    items = customers.select(F.explode("bought")).distinct().count()
+    if not items:
         return customers.withColumn("taste", F.lit(0))
+    slots = 1 << (_SLOTS_PER_ITEM * items).bit_length()
     stages = [
         HashingTF(inputCol="bought", outputCol="present", numFeatures=slots, binary=True),
         IDF(inputCol="present", outputCol="weighted"),
