@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import binary_column, bytes_of, owners_of, runs
 from tillhouse.llm.documents import IDENTITY, identified
 from tillhouse.llm.tasks import ROW_BYTES, Columns, map_cogroups, map_groups
-from tillhouse.operators.skew import find_hot_keys
 
 BLOCK_BYTES = 2 << 20
 
@@ -67,16 +66,20 @@ class Blocks:
     """The distinct documents of a table, dealt by hash into blocks of about ``block_bytes``.
 
     The dealing does not depend on how the input is partitioned, so a block that is computed again
-    after the loss of an executor has the same documents. The texts are shuffled once.
+    after the loss of an executor has the same documents. The texts are shuffled once, unless a row
+    is repeated too often for one block, in which case repeats are merged beforehand.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
-        rows = identified(docs)
-        size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0]
+        rows, weight = identified(docs), F.nvl(F.octet_length("text"), F.lit(0)) + ROW_BYTES
+        loads = rows.groupBy(*IDENTITY).agg(F.sum(weight).alias("all"), F.max(weight).alias("one"))
+        size, repeats = loads.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+        if (repeats or 0) > block_bytes:
+            rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("rows"))
+        else:
+            rows = rows.withColumn("rows", F.lit(1).cast("long"))
         self.count = -(-(size or 1) // block_bytes)
-        self._rows = _without_mass_repeats(rows).withColumn(
-            "block", F.pmod(F.xxhash64(*IDENTITY), F.lit(self.count))
-        )
+        self._rows = rows.withColumn("block", F.pmod(F.xxhash64(*IDENTITY), F.lit(self.count)))
 
     def map_with_totals(
         self, tally: Tally, function: Callable[[pa.Table, np.ndarray, Any], Columns], schema: str
@@ -87,7 +90,6 @@ class Blocks:
         one record per block to its bucket. The bucket answers in the order it was asked.
         """
         buckets = -(-self.count // _BLOCKS_PER_BUCKET)
-        question = np.dtype([("key", np.uint32), ("value", tally.dtype)])
 
         def tallied(block: pa.Table) -> tuple[Any, ...]:
             hashes, values, state = tally.occurrences(block)
@@ -96,24 +98,24 @@ class Blocks:
 
         def ask(block: pa.Table) -> Columns:
             keys, values, _, _ = tallied(_in_order(block))
-            records = np.empty(len(keys), question)
-            records["key"], records["value"] = keys, values
-            bucket, cells = to_cells(keys >> 32, records)
-            return [pa.repeat(block["block"][0], len(cells)), bucket, cells]
+            starts, _ = runs(keys >> 32)
+            offsets, bucket = np.append(starts, len(keys)), (keys[starts] >> 32).view(np.int64)
+            cells = [binary_column(column, offsets) for column in (values, keys.astype(np.uint32))]
+            return [pa.repeat(block["block"][0], len(bucket)), bucket, *cells]
 
         def answer(questions: pa.Table) -> Columns:
-            records, offsets = from_cells(questions["cell"], question)
-            _, totals, places = tally.reduced(records["key"].copy(), records["value"])
+            keys, offsets = from_cells(questions["keys"], np.dtype(np.uint32))
+            _, totals, places = tally.reduced(keys, from_cells(questions["values"], tally.dtype)[0])
             cells = binary_column(totals.take(places), offsets)
             return [questions["block"], questions["bucket"], cells]
 
         def conclude(block: pa.Table, answers: pa.Table) -> Columns:
             _, _, places, state = tallied(block)
-            totals, _ = from_cells(answers.sort_by("bucket")["cell"], tally.dtype)
+            totals, _ = from_cells(answers.sort_by("bucket")["values"], tally.dtype)
             return function(block, totals.take(places), state)
 
-        cells = "block long, bucket long, cell binary"
-        questions = map_groups(self._dealt(), ["block"], ask, cells)
+        cells = "block long, bucket long, values binary"
+        questions = map_groups(self._dealt(), ["block"], ask, f"{cells}, keys binary")
         return self.map_with(map_groups(questions, ["bucket"], answer, cells), conclude, schema)
 
     def map_with(
@@ -135,15 +137,6 @@ class Blocks:
         return self._rows.repartition("block")
 
 
-def _without_mass_repeats(rows: DataFrame) -> DataFrame:
-    """Count the ``rows`` of any document that is repeated too often for one block to hold them."""
-    is_hot = find_hot_keys(rows, ["doc_id"])
-    if is_hot is None:
-        return rows.withColumn("rows", F.lit(1).cast("long"))
-    counted = rows.where(is_hot).groupBy(*rows.columns).agg(F.count("*").alias("rows"))
-    return counted.unionByName(rows.where(~is_hot).withColumn("rows", F.lit(1)))
-
-
 def _in_order(block: pa.Table) -> pa.Table:
     numbered = block.append_column("place", pa.array(np.arange(len(block))))
     documents = numbered.group_by(IDENTITY, use_threads=False)

@@ -33,7 +33,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 @cache
 def ship_package(spark: SparkSession) -> None:
     """Make the library importable on executors that don't have it installed."""
-    if _PACKAGE_FILE in spark.sparkContext._python_includes:
+    if any(url.endswith(_PACKAGE_FILE) for url in spark.sparkContext.listFiles):
         return
     package, content = Path(tillhouse.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
