@@ -46,9 +46,10 @@ def test_search_finds_exactly_the_records_on_enough_lists(sets, data):
 
 
 @pytest.mark.parametrize(
-    ("width", "percent", "block_bytes"), [(3, 90, 12_000), (5, 80, 1 << 21), (1, 50, 30_000)]
+    ("width", "percent", "block_bytes", "count_links"),
+    [(3, 90, 12_000, True), (3, 90, 4_000, False), (5, 80, 1 << 21, True), (1, 50, 30_000, True)],
 )
-def test_matches_brute_force(spark, width, percent, block_bytes):
+def test_matches_brute_force(spark, width, percent, block_bytes, count_links):
     rng = random.Random(percent)
     words = corpora.vocabulary(rng, 500)
     popular, long = corpora.prose(rng, words, 120), corpora.prose(rng, words, 20_000)
@@ -57,8 +58,8 @@ def test_matches_brute_force(spark, width, percent, block_bytes):
     texts += [long, corpora.edited(rng, words, long, 50), popular.upper().replace(" ", "\n ")]
     rows = list(zip(rng.sample(range(-900, 900), len(texts)), texts, strict=True))
     rows += [rows[0], rows[0], (rows[1][0], popular), (None, popular), (None, None)]
-    linked = link_documents(documents(spark, rows), width, percent, block_bytes)
-    assert bag(linked) == bag(brute_force(rows, width, percent))
+    linked = link_documents(documents(spark, rows), width, percent, block_bytes, count_links)
+    assert bag(linked) == bag(row[: 3 + count_links] for row in brute_force(rows, width, percent))
 
 
 def test_the_threshold_is_inclusive_and_one_row_of_a_chain_stays(spark):

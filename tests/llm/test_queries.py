@@ -56,7 +56,7 @@ def test_repeated_passages(spark, folder, docs):
 
 
 def test_near_copy_components(spark, folder, docs):
-    expected = test_jaccard_join.brute_force(docs, 3, 90)
+    expected = [row[:3] for row in test_jaccard_join.brute_force(docs, 3, 90)]
     assert bag(queries.near_copy_components(spark, folder)) == bag(expected)
 
 

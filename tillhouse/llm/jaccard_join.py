@@ -10,11 +10,12 @@ module divides the corpus into small indexes so that no link falls between two o
    in none. A group is named after the first document to post the shingle, which lets one group
    stand for all the shingles that some near copies share.
 3. Documents with equal sets become one *class*. The classes of a group are indexed and searched in
-   one task, or, if they are many, in one task for each two parts of the group.
+   one task. If they are many, the group is divided into parts, and a task takes two of them.
 4. A task returns link counts and a spanning forest, never pairs. The forests give the components.
 
-Counting every link among n different near copies takes n * n / 2 steps, spread over the tasks.
-Shingles are compared by 64-bit hashes.
+The parts of a large group first meet only their neighbours, which connects a crowd of near copies
+in linear time. Then just the classes outside the group's largest component visit all parts. Only
+counting every link takes all pairs of parts. Shingles are compared by 64-bit hashes.
 """
 
 from functools import partial
@@ -24,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import (
@@ -40,6 +41,7 @@ from tillhouse.llm.arrays import (
 from tillhouse.llm.blocks import BLOCK_BYTES, Blocks, Tally
 from tillhouse.llm.divide_skip import InvertedLists
 from tillhouse.llm.documents import IDENTITY, once_per_row, one_row_each, without_documents
+from tillhouse.llm.parts import one_of, with_visitors
 from tillhouse.llm.tasks import Columns, map_groups, stored
 from tillhouse.llm.words import shingle_hashes, word_hashes
 from tillhouse.operators.components import connected_components
@@ -49,8 +51,10 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
 _CLASSES_PER_PART = 1024
+_NEIGHBOURS = 2
 _POSTING = np.dtype([("count", np.uint32), ("group", np.uint32)])
 _NODE = "struct<doc_id: long, text_hash: long>"
+_FOREST = f"node {_NODE}, root {_NODE}, links long"
 
 
 def link_documents(
@@ -58,8 +62,9 @@ def link_documents(
     width: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT,
     block_bytes: int = BLOCK_BYTES,
+    count_links: bool = True,
 ) -> DataFrame:
-    """For every row its ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Every row's ``doc_id``, ``n_shingles``, ``component_id`` and, if counted, ``n_links``.
 
     Words lie between ASCII white space, with A to Z lowered. A document's set is its distinct runs
     of ``width`` words, or the one run of all if there are fewer. Two rows link when the sets'
@@ -67,11 +72,13 @@ def link_documents(
     links lead to, and ``n_links`` counts the other rows that a row links to directly.
 
     A null or wordless text has no shingles and no links. A row without an id has no links and no
-    component. Rows that share an id are judged by their own texts. Other columns are ignored.
+    component. Rows that share an id are judged by their own texts. Texts of any length are
+    compared whole, other columns are ignored, and an empty table gives an empty one.
     """
-    linked = _components(docs, width, min_percent, block_bytes)
+    linked = _components(docs, width, min_percent, block_bytes, count_links)
     component = F.col("root.doc_id").alias("component_id")
-    return once_per_row(linked.select("doc_id", "n_shingles", component, "n_links", "rows"))
+    rows = once_per_row(linked.select("doc_id", "n_shingles", component, "n_links", "rows"))
+    return rows if count_links else rows.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -81,7 +88,7 @@ def drop_near_duplicates(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row of every component of ``link_documents``, that with the smallest id, in full."""
-    linked = _components(docs, width, min_percent, block_bytes).where(F.col("n_links") > 0)
+    linked = _components(docs, width, min_percent, block_bytes, False).where("n_links > 0")
     is_first = (F.struct(*IDENTITY) == F.col("root")).alias("is_first")
     linked = stored(linked.select(*IDENTITY, is_first, "rows").where("NOT is_first OR rows > 1"))
     others = without_documents(docs, linked)
@@ -89,8 +96,13 @@ def drop_near_duplicates(
     return others if repeated.isEmpty() else others.union(one_row_each(docs, repeated))
 
 
-def _components(docs: DataFrame, width: int, percent: int, block_bytes: int) -> DataFrame:
-    """Every distinct document with the identity at the ``root`` of its component."""
+def _components(
+    docs: DataFrame, width: int, percent: int, block_bytes: int, count_links: bool
+) -> DataFrame:
+    """Every distinct document with the identity at the ``root`` of its component.
+
+    Unless links are counted, ``n_links`` only tells whether there are any.
+    """
     if not 0 < percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
     postings = Tally(_POSTING, partial(_posted_shingles, width=width, percent=percent), _combined)
@@ -103,11 +115,20 @@ def _components(docs: DataFrame, width: int, percent: int, block_bytes: int) ->
     routed = stored(routed)
     classes = _classes(routed.where(F.size("groups") > 0))
 
-    search = partial(_search_tile, width=width, percent=percent)
-    schema = f"node {_NODE}, root {_NODE}, links long"
-    found = stored(map_groups(_tiles(classes, block_bytes), ["group", "tile"], search, schema))
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    def searched(tiles: DataFrame) -> DataFrame:
+        search = partial(_search_tile, width=width, percent=percent)
+        return stored(map_groups(tiles, ["tile"], search, _FOREST))
+
+    groups = _groups(classes, block_bytes)
+    found = searched(_paired_parts(_members(classes, groups), count_links))
     roots = connected_components(found.select("node", "root"))
+    unfinished = groups.where(F.col("parts") > 2 * _NEIGHBOURS + 1)
+    if not count_links and not unfinished.isEmpty():
+        further = searched(_visiting_strays(_members(classes, unfinished), roots, block_bytes))
+        roots = connected_components(roots.union(further.select("node", "root")))
+        found = found.union(further)
+
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
     judged = classes.join(links, "node", "left").join(roots, "node", "left")
     judged = judged.select(
         "digest",
@@ -182,19 +203,59 @@ def _classes(documents: DataFrame) -> DataFrame:
     return stored(classes.select("digest", "first.*", "copies", size))
 
 
-def _tiles(classes: DataFrame, part_bytes: int) -> DataFrame:
-    """Each class in every ``tile`` of its groups that its ``part`` is one of the two parts of."""
+def _load(part_bytes: int) -> Column:
+    """How many parts the classes of an aggregate fill."""
+    return F.greatest(F.sum("bytes") / part_bytes, F.count("*") / _CLASSES_PER_PART)
+
+
+def _groups(classes: DataFrame, part_bytes: int) -> DataFrame:
+    """Every ``group`` that is worth searching, with its number of ``parts``.
+
+    A group is not if it has one member, or if all its members have the same earlier group first.
+    """
+    first, group = F.col("groups")[0], F.col("group")
+    is_covered = (F.min(first) == F.max(first)) & (F.max(first) < group)
+    parts = F.when((F.count("*") > 1) & ~is_covered, F.ceil(_load(part_bytes))).alias("parts")
     members = classes.withColumn("group", F.explode("groups"))
-    load = F.greatest(F.sum("bytes") / part_bytes, F.count("*") / _CLASSES_PER_PART)
-    sizes = members.groupBy("group").agg(F.ceil(load).alias("parts"), F.count("*").alias("members"))
-    members = salted_join(members, sizes.where("members > 1"), ["group"])
-    members = members.withColumn("part", F.pmod(F.xxhash64("digest"), F.col("parts")))
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return paired.select(
-        "group",
-        (F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).alias("tile"),
-        (F.col("part") >= F.col("other")).alias("is_query"),
-        (F.col("part") <= F.col("other")).alias("is_target"),
+    return stored(members.groupBy(group).agg(parts).dropna())
+
+
+def _members(classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each class once for each of these groups that it is in. Texts are not shuffled by group."""
+    memberships = classes.select("node", F.explode("groups").alias("group"))
+    seated = salted_join(memberships, groups, ["group"])
+    seats = seated.groupBy("node").agg(F.collect_list(F.struct("group", "parts")).alias("seats"))
+    return classes.join(seats, "node").select(*classes.columns, F.inline("seats"))
+
+
+def _paired_parts(members: DataFrame, with_all: bool) -> DataFrame:
+    """Tiles of each part with itself, and with its neighbours in a ring or else with all."""
+    part, parts, other = one_of("parts", "digest"), F.col("parts"), F.col("other")
+    reach = F.least(F.floor(parts / 2), parts if with_all else F.lit(_NEIGHBOURS))
+    partners = F.transform(F.sequence(-reach, reach), lambda step: F.pmod(part + step, parts))
+    paired = members.withColumn("other", F.explode(F.array_distinct(partners)))
+    sides = [F.least(part, other), F.greatest(part, other)]
+    return _tiles(paired, sides, is_query=part >= other, is_target=part <= other)
+
+
+def _visiting_strays(members: DataFrame, roots: DataFrame, part_bytes: int) -> DataFrame:
+    """Tiles in which the classes outside their group's largest component meet all its classes."""
+    rooted = stored(members.join(roots, "node", "left").withColumn("root", F.nvl("root", "node")))
+    components = rooted.groupBy("group", "root").agg(_load(part_bytes).alias("load"))
+    largest = components.groupBy("group").agg(
+        F.max_by("root", "load").alias("largest"),
+        F.ceil(F.sum("load") - F.max("load")).alias("visits"),
+    )
+    hosts = salted_join(rooted, stored(largest.where("visits > 0")), ["group"])
+    meetings = with_visitors(hosts, hosts.where("root != largest"), "digest")
+    return _tiles(meetings, ["part", "visit"], F.col("is_visitor"), ~F.col("is_visitor"))
+
+
+def _tiles(rows: DataFrame, sides: list, is_query: Column, is_target: Column) -> DataFrame:
+    return rows.select(
+        F.concat_ws("/", "group", *sides).alias("tile"),
+        is_query.alias("is_query"),
+        is_target.alias("is_target"),
         F.filter("groups", lambda group: group < F.col("group")).alias("earlier_groups"),
         "node",
         "copies",

@@ -74,7 +74,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by nine tenths of common three-word shingles."""
-    return link_documents(read_table(spark, data_dir, "documents"), width=3, min_percent=90)
+    docs = read_table(spark, data_dir, "documents")
+    return link_documents(docs, width=3, min_percent=90, count_links=False)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
