@@ -1,12 +1,15 @@
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import AWKWARD_TEXTS, documents, near_copies, with_clashing_columns
 from tests.support import bag
+from tillhouse.llm import substring_dedup
 from tillhouse.llm.substring_dedup import remove_repeated_passages
 from tillhouse.llm.suffix_array import adjacent_common_prefixes, suffix_array
 
@@ -85,5 +88,16 @@ def test_a_row_repeated_very_often_is_returned_as_often(spark):
     assert bag(cut.groupBy("doc_id", "text").count()) == bag([(1, "abcde", 1), (7, "fgh", 30_000)])
 
 
+def test_a_stock_phrase_in_every_document_is_spread_over_the_shards(spark):
+    rng, phrase = random.Random(2), "all rights reserved, and some others too, by"
+    rows = [(n, f"{rng.randbytes(9).hex()} {phrase} {rng.randbytes(9).hex()}") for n in range(3000)]
+    with mock.patch.object(substring_dedup, "map_groups", wraps=substring_dedup.map_groups) as spy:
+        cut = remove_repeated_passages(documents(spark, rows), block_bytes=20_000)
+    sent = spy.call_args.args[0].where("shard >= 0").groupBy("shard")
+    loads = [load for _, load in sent.agg(F.sum(F.length("texts"))).collect()]
+    assert len(loads) > 20 and max(loads) < 1.5 * min(loads)
+    assert outcome(cut) == bag(brute_force(rows, 50))
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []

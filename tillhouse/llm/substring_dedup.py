@@ -9,7 +9,8 @@ mostly share one. A *snippet* is the text under a run of windows with the same a
 3. Each shard builds a suffix array of its snippets. Equal windows are neighbours in it, and all but
    those of the earliest document are sent back as spans to cut.
 
-A block sends equal snippets only once, so a passage in every document does not swell its shard.
+A block sends equal snippets only once. A stock phrase has countless different snippets, so where an
+anchor has more than a shard can hold, each window is sent alone, to the shard of its own hash.
 Hashes only route the text; whether two windows are equal is decided on their bytes.
 """
 
@@ -42,6 +43,7 @@ MIN_BYTES = 50
 
 _WINDOWS_PER_SNIPPET = 128
 _WINDOWS_PER_PASS = 1 << 15
+_MOST_COUNTED = np.iinfo(np.uint16).max
 # No UTF-8 text has this byte.
 _SEPARATOR = 0xFF
 
@@ -62,10 +64,11 @@ def remove_repeated_passages(
     id. A row without an id takes no part and is returned whole. Other columns are ignored.
     """
     blocks = Blocks(docs, block_bytes)
-    anchors = Tally(np.dtype(np.uint8), partial(_snippets, window=min_bytes), _count_to_two)
+    anchors = Tally(np.dtype(np.uint16), partial(_snippets, window=min_bytes), _saturating_sums)
+    crowd = min(2 + block_bytes // (2 * min_bytes), _MOST_COUNTED)
     snippets = blocks.map_with_totals(
         anchors,
-        partial(_send_snippets, shards=blocks.count),
+        partial(_send_snippets, window=min_bytes, shards=blocks.count, crowd=crowd),
         "shard long, block long, snippets binary, texts binary",
     )
     search = partial(_search_shard, window=min_bytes)
@@ -75,16 +78,21 @@ def remove_repeated_passages(
     return once_per_row(cut).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
-def _anchors(data: np.ndarray, window: int) -> np.ndarray:
-    """The anchor of every window of a byte string."""
-    width = -(-window // 2)
-    step = min(width, 8)
-    parts = eight_bytes_at(data) << 64 - 8 * step
-    hashes = np.full(len(data) - width + 1, GOLDEN)
-    for skipped in range(0, width - step + 1, step):
-        hashes += parts[skipped:][: len(hashes)]
+def _hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every substring of ``width`` bytes."""
+    eight, hashes = eight_bytes_at(data), np.full(max(len(data) - width + 1, 0), GOLDEN)
+    for skipped in range(0, width, 8):
+        part, surplus = eight[skipped:][: len(hashes)], skipped + 8 - width
+        hashes += part << 8 * surplus if surplus > 0 else part
         hashes ^= hashes >> 32
         hashes *= GOLDEN
+    return hashes
+
+
+def _anchors(data: np.ndarray, window: int) -> np.ndarray:
+    """The anchor of every window of a byte string."""
+    width = max((window - 1) // 2, 1)
+    hashes = _hashes(data, width)
     covered, choices = 1, window - width + 1
     while covered < choices:
         shift = min(covered, choices - covered)
@@ -117,21 +125,38 @@ def _snippets(block: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, tup
     ends = np.minimum(np.append(changes[1:], len(data))[run], high[doc]) + window - 1
     snippets["length"] = ends - snippets["start"]
     anchors = mix(values[run])
-    return anchors, np.ones(len(run), np.uint8), (data, anchors, snippets)
+    return anchors, np.ones(len(run), np.uint16), (data, anchors, snippets)
+
+
+def _saturating_sums(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    sums = np.diff(offsets_of(counts)[np.append(starts, len(counts))])
+    return sums.clip(max=_MOST_COUNTED).astype(counts.dtype)
 
 
-def _count_to_two(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return np.where(np.diff(starts, append=len(counts)) > 1, np.uint8(2), counts[starts])
+def _single_windows(
+    data: np.ndarray, snippets: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Every window of some snippets as a snippet of its own, with its hash."""
+    lengths = snippets["length"].astype(np.int64)
+    counts = lengths - window + 1
+    singles = np.repeat(snippets, counts)
+    singles["start"], singles["length"] = ranges(snippets["start"], counts), window
+    hashes = _hashes(data[ranges(snippets["start"], lengths)], window)
+    return mix(hashes[ranges(offsets_of(lengths)[:-1], counts)]), singles
 
 
-def _send_snippets(block: pa.Table, counts: np.ndarray, state: tuple, shards: int) -> Columns:
+def _send_snippets(
+    block: pa.Table, counts: np.ndarray, state: tuple, window: int, shards: int, crowd: int
+) -> Columns:
     """Address the block's first copy of every snippet with a repeated anchor to its shard.
 
     Copies in later documents need no search. They pass through the block's own, negative, shard.
     """
     data, anchors, snippets = state
-    repeated = np.flatnonzero(counts > 1)
-    shard, snippets = (anchors[repeated] % np.uint64(shards)).astype(np.int64), snippets[repeated]
+    repeated = np.flatnonzero((counts > 1) & (counts < crowd))
+    hashes, singles = _single_windows(data, snippets[counts >= crowd], window)
+    shard = (np.append(anchors[repeated], hashes) % np.uint64(shards)).astype(np.int64)
+    snippets = np.append(snippets[repeated], singles)
     texts = _slices(data, snippets["start"], snippets["length"]).dictionary_encode()
     content = texts.indices.to_numpy()
     is_later = snippets["doc_id"] > _earliest(snippets["doc_id"], content)[content]
