@@ -58,7 +58,8 @@ def test_matches_brute_force(spark, window, block_bytes):
     texts += [f"{text} {passage[: rng.randint(40, 60)]}" for text in texts[:80]]
     texts += [*AWKWARD_TEXTS * 2, "a" * 70_000, "a" * 50, "a" * 49, "ab" * 400, " ".join(texts)]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts, strict=True))
-    rows += [rows[0], rows[0], (rows[1][0], passage), (None, passage), (None, None), (2**62, passage)]
+    rows += [rows[0], rows[0], (rows[1][0], passage), (None, passage), (None, None)]
+    rows += [(2**62, passage)]
     cut = remove_repeated_passages(documents(spark, rows), window, block_bytes)
     assert outcome(cut) == bag(brute_force(rows, window))
 

@@ -61,7 +61,8 @@ def remove_repeated_passages(
     becomes U+FFFD. Matches are judged on the input and never cross documents.
 
     A null text is empty. A document's repeats of itself stay, as do those between rows of the same
-    id. A row without an id takes no part and is returned whole. Other columns are ignored.
+    id. A row without an id takes no part and is returned whole. Texts of any length are searched
+    whole, other columns are ignored, and an empty table gives an empty one.
     """
     blocks = Blocks(docs, block_bytes)
     anchors = Tally(np.dtype(np.uint16), partial(_snippets, window=min_bytes), _saturating_sums)
@@ -198,7 +199,7 @@ def _search_shard(shard: pa.Table, window: int) -> Columns:
 def _earliest_holders(
     texts: pa.Array, holders: np.ndarray, window: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For every window of the texts, the smallest holder of an equal one; and the texts' offsets."""
+    """For every window, the smallest holder of an equal one; and each text's first window."""
     data, offsets = bytes_of(texts)
     joined = np.insert(data, offsets[1:], _SEPARATOR)
     counts = np.diff(offsets) - window + 1
