@@ -26,6 +26,7 @@ from tillhouse.llm.arrays import elements_of, list_column, merged_spans, owners_
 from tillhouse.llm.blocks import from_cells, to_cells
 from tillhouse.llm.documents import IDENTITY, beside_findings, identified
 from tillhouse.llm.expressions import let
+from tillhouse.llm.parts import one_of, with_visitors
 from tillhouse.llm.set_filters import (
     POSTING,
     WORD_SLOTS,
@@ -33,6 +34,7 @@ from tillhouse.llm.set_filters import (
     PostingIndex,
     Prefixes,
     frequency_level,
+    word_slots,
 )
 from tillhouse.llm.tasks import (
     Columns,
@@ -44,15 +46,18 @@ from tillhouse.llm.tasks import (
     stored,
 )
 from tillhouse.llm.words import word_hashes
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.skew import salted_join
+from tillhouse.operators.versions import first_per_key
 
 MIN_PERCENT = 80
 TASK_POSTINGS = 400_000
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 18
 
 _CROWD = 4
 _SLOTS_PER_ROW = 1 << 14
 _PLACE = (*IDENTITY, "line_no")
+_REPEAT = "line long, doc_id long, text_hash long, line_no int"
 
 
 def remove_repeated_lines(
@@ -69,7 +74,8 @@ def remove_repeated_lines(
 
     A null text stays null and has no lines. Null ids come first. Rows with the same id and text
     get the same result, and different texts of one id are ordered by their hash. Other columns are
-    kept, unless they are named like a result. The two sizes only say how the work is divided.
+    kept, unless they are named like a result. Texts and lines of any length are compared whole, and
+    an empty table stays empty. The two sizes only say how the work is divided.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
@@ -77,10 +83,12 @@ def remove_repeated_lines(
     levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(docs))
     lines = _distinct_lines(docs, filters, levels, task_postings)
     members = _with_texts(_cells(lines, filters, task_postings), lines, docs)
-    repeats = _verified_repeats(members, partial(_verify, filters=filters, levels=levels), part_bytes)
+    verify = partial(_verify, filters=filters, levels=levels)
+    repeats = _verified_repeats(members, verify, part_bytes).withColumnRenamed("line_no", "repeat")
 
-    survivors = lines.join(repeats, "line", "left_anti")
-    kept = stored(survivors.groupBy(*IDENTITY).agg(F.collect_list("line_no").alias("kept")))
+    numbers = union_all([lines, repeats]).select(*_PLACE, "repeat").repartition(*IDENTITY)
+    survivors = F.array_except(F.collect_list("line_no"), F.collect_list("repeat"))
+    kept = stored(numbers.groupBy(*IDENTITY).agg(survivors.alias("kept")))
     return _with_kept_lines(beside_findings(docs, kept, "left"))
 
 
@@ -93,7 +101,7 @@ def _frequency_levels(docs: DataFrame) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(WORD_SLOTS, np.int64)
         for chunk in chunks_of(batches):
-            np.add.at(counts, (word_hashes(chunk["text"])[0] % WORD_SLOTS).view(np.int64), 1)
+            np.add.at(counts, word_slots(word_hashes(chunk["text"])[0]), 1)
         yield _as_rows(counts)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,9 +160,9 @@ def _distinct_lines(
         "rare array<int>, common array<int>"
     )
     lines = map_chunks(identified(docs), described, schema)
-    first = lines.groupBy("digest").agg(F.min(F.struct(*lines.columns[1:])).alias("first"))
-    # The sorted aggregate gives a task that is run again the same order, and so the same numbers.
-    return stored(first.select(F.monotonically_increasing_id().alias("line"), "first.*"))
+    first = first_per_key(lines, ["digest"], [F.col(name) for name in _PLACE]).drop("digest")
+    # The rows are sorted by digest, so a task that is run again gives them the same numbers.
+    return stored(first.withColumn("line", F.monotonically_increasing_id()))
 
 
 def _cells(lines: DataFrame, filters: Filters, task_postings: int) -> DataFrame:
@@ -230,28 +238,19 @@ def _verified_repeats(members: DataFrame, verify: partial, part_bytes: int) -> D
         load = F.ceil(F.sum(F.octet_length("text")) / part_bytes)
         return rows.groupBy("cell").agg(F.least(load, F.count("*")).alias(name))
 
-    def own(pieces: str) -> Column:
-        return F.pmod(F.xxhash64("line", F.lit(pieces)), F.col(pieces))
-
-    def every(pieces: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(pieces) - 1))
-
     parts = stored(pieces_per_cell(members, "parts").where("parts > 1"))
     divided = salted_join(members, parts, ["cell"], "left").fillna({"parts": 1})
-    at_home = divided.withColumns({"part": own("parts"), "is_open": F.lit(True)})
-    repeats = stored(map_packs(at_home, ["cell", "part"], verify, "line long"))
+    at_home = divided.withColumns({"part": one_of("parts", "line"), "is_open": F.lit(True)})
+    repeats = stored(map_packs(at_home, ["cell", "part"], verify, _REPEAT))
     if parts.isEmpty():
         return repeats
 
     large = at_home.where("parts > 1")
     unmatched = stored(large.join(repeats, "line", "left_anti"))
     visits = pieces_per_cell(unmatched, "visits")
-    hosts = salted_join(large, visits, ["cell"]).withColumn("visit", every("visits"))
-    visitors = salted_join(unmatched, visits, ["cell"]).withColumn("part", every("parts"))
-    meetings = hosts.withColumn("is_open", F.lit(False)).unionByName(
-        visitors.withColumn("visit", own("visits"))
-    )
-    return repeats.union(map_packs(meetings, ["cell", "part", "visit"], verify, "line long"))
+    hosts, visitors = (salted_join(rows, visits, ["cell"]) for rows in (large, unmatched))
+    meetings = with_visitors(hosts, visitors, "line").withColumn("is_open", F.col("is_visitor"))
+    return repeats.union(map_packs(meetings, ["cell", "part", "visit"], verify, _REPEAT))
 
 
 def _verify(lines: pa.Table, filters: Filters, levels: Broadcast) -> Columns:
@@ -270,14 +269,14 @@ def _verify(lines: pa.Table, filters: Filters, levels: Broadcast) -> Columns:
     index = PostingIndex(filters.postings(prefixes, np.arange(len(lines))), filters)
     is_open, is_repeat = lines["is_open"].to_numpy()[index.line], np.zeros(len(lines), bool)
     for one, other in index.candidates(is_open):
-        pairs = np.unique(index.line[one] << 32 | index.line[other])
-        for line, earlier in zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist(), strict=True):
+        pairs = np.divmod(np.unique(index.line[one] * len(lines) + index.line[other]), len(lines))
+        for line, earlier in zip(*map(np.ndarray.tolist, pairs), strict=True):
             if not is_repeat[line]:
                 overlap = len(words(line) & words(earlier))
                 union = len(words(line)) + len(words(earlier)) - overlap
                 is_repeat[line] = 100 * overlap >= filters.percent * union
         is_open &= ~is_repeat[index.line]
-    return [lines["line"].filter(is_repeat)]
+    return lines.select(["line", *_PLACE]).filter(is_repeat).columns
 
 
 def _with_kept_lines(rows: DataFrame) -> DataFrame:

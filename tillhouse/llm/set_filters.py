@@ -24,6 +24,11 @@ _LEVELS_PER_DOUBLING = 5
 _PAIRS_PER_BATCH = 1 << 16
 
 
+def word_slots(words: np.ndarray) -> np.ndarray:
+    """Where hashed words are counted."""
+    return words.view(np.int64) & WORD_SLOTS - 1
+
+
 def frequency_level(counts: np.ndarray | int) -> np.ndarray:
     """A count on a logarithmic scale that fits a byte."""
     return (_LEVELS_PER_DOUBLING * np.log2(np.add(counts, 1))).astype(np.uint8)
@@ -60,7 +65,7 @@ class Filters(NamedTuple):
 
     def prefixes(self, lines: pa.Array | pa.ChunkedArray, levels: np.ndarray) -> Prefixes:
         words, counts = word_hashes(lines)
-        level = levels.take((words % WORD_SLOTS).view(np.int64)).astype(np.uint64)
+        level = levels.take(word_slots(words)).astype(np.uint64)
         tokens, sizes = distinct_within(level << 56 | words >> 8, counts)
         offsets = offsets_of(sizes)
         bits = np.append(np.uint64(0), np.uint64(1) << (tokens >> 32 & 63))
