@@ -20,9 +20,9 @@ _MEMO_BITS = 21
 class SuffixAutomaton:
     """After every byte of a text, its state knows the tokens that are suffixes of the text so far.
 
-    This is the automaton of Aho and Corasick with all its transitions filled in, which takes 1 KB
-    for each distinct prefix of a token. A state has its ``longest`` token, and each token the next
-    ``shorter`` one that it ends with.
+    This is the automaton of Aho and Corasick with all its transitions filled in. They lie in pages
+    of 16 bytes each, and a state shares all pages with its fallback but those it has to change. A
+    state has its ``longest`` token, and each token the next ``shorter`` one that it ends with.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -32,20 +32,26 @@ class SuffixAutomaton:
         steps = [(numbers[p[:-1]], p[-1], ids.get(p, -1), len(p)) for p in prefixes[1:]]
         steps = np.array([(0, 0, -1, 0), *steps])
 
-        self.transitions = np.zeros((len(prefixes), 256), np.int32)
+        self._pages_of, self._pages = np.zeros((2, len(prefixes), 16), np.int32)
         self.longest = np.full(len(prefixes), -1)
         self.shorter = np.full(len(vocabulary.tokens), -1)
         fallback = np.zeros(len(prefixes), np.int32)
         for first, count in np.transpose(runs(steps[:, 3]))[1:]:
             states = np.arange(first, first + count)
             parent, byte, token, _ = steps[states].T
-            fallback[states] = self.transitions[fallback[parent], byte]
-            self.transitions[parent, byte] = states
-            self.transitions[states] = self.transitions[fallback[states]]
+            fallback[states] = self.step(fallback[parent], byte)
+            slot = parent, byte >> 4
+            self._pages[states] = self._pages[self._pages_of[slot]]
+            self._pages_of[slot] = states
+            self._pages[self._pages_of[slot], byte & 15] = states
+            self._pages_of[states] = self._pages_of[fallback[states]]
             inherited = self.longest[fallback[states]]
             self.longest[states] = np.where(token >= 0, token, inherited)
             self.shorter[token[token >= 0]] = inherited[token >= 0]
 
+    def step(self, state: np.ndarray | int, byte: np.ndarray | int) -> np.ndarray:
+        return self._pages[self._pages_of[state, byte >> 4], byte & 15]
+
 
 class PrefixEncoder:
     """Encodes many pieces at once. All advance by one byte per step, except the rare long ones."""
@@ -92,7 +98,7 @@ class PrefixEncoder:
         for done in range(lengths.max(initial=0)):
             unfinished = np.flatnonzero(lengths[piece] > done)
             piece, at = piece[unfinished], starts[piece[unfinished]] + done
-            state = automaton.transitions[state[unfinished], data[at]]
+            state = automaton.step(state[unfinished], data[at])
             last_tokens[at] = token = automaton.longest[state]
             doubtful = np.flatnonzero(self._sizes[token] <= done)
             at, token = at[doubtful], token[doubtful]
@@ -111,7 +117,7 @@ class PrefixEncoder:
         automaton, fits = self._automaton, self._vocabulary.compatible
         sizes, state = memoryview(self._sizes), 0
         for at, byte in enumerate(data):
-            state = automaton.transitions.item(state, byte)
+            state = automaton.step(state, byte)
             token = automaton.longest.item(state)
             while sizes[token] <= at and not fits(last_tokens[at - sizes[token]], token):
                 token = automaton.shorter.item(token)
