@@ -89,7 +89,8 @@ def test_all_checks_read_the_line_fact_three_times_and_shuffle_it_once(spark, fo
     reading = [plan for plan in plans if "= mark)" in plan]
     assert len(plans) == 8
     assert len(re.findall(r"- Filter .*= mark\)", "".join(reading))) == 3
-    assert len(re.findall(r"Exchange hashpartitioning\((?!check#)", "".join(reading))) == 1
+    shuffles = re.findall(r"Exchange hashpartitioning\((?!grouping#\d+, \d)", "".join(reading))
+    assert len(shuffles) == 1
 
 
 def test_recommendations_are_never_shuffled_by_taste_alone(spark, folder):
