@@ -166,3 +166,36 @@ def test_arguments_are_validated_at_every_depth(spark):
         return violations(F.parse_json(text), F.lit(json.dumps(TRIP)))
 
     assert evaluate(spark, refused, expected) == list(expected.values())
+
+
+def test_bounds_apply_only_to_values_of_their_own_type(spark):
+    schema = {
+        "exclusiveMinimum": 0,
+        "exclusiveMaximum": 10,
+        "minLength": 2,
+        "maxLength": 3,
+        "minItems": 1,
+        "maxItems": 2,
+        "uniqueItems": True,
+        "properties": {"unit": {"const": {"a": 1, "b": "m"}}, "any": {"uniqueItems": False}},
+    }
+    expected = {
+        "0": ["$: below_minimum"],
+        "9.5": [],
+        "10": ["$: above_maximum"],
+        '"0"': ["$: too_short"],
+        '"é\\n😀"': [],
+        '"abcd"': ["$: too_long"],
+        "[]": ["$: too_few_items"],
+        '[1, "1"]': [],
+        "[1, 2, 1.0]": ["$: repeated_items", "$: too_many_items"],
+        '{"unit": {"b": "m", "a": 1.0}, "any": [1, 1]}': [],
+        '{"unit": null}': ["$.unit: not_the_constant"],
+        "null": [],
+        "false": [],
+    }
+
+    def refused(text):
+        return violations(F.parse_json(text), F.lit(json.dumps(schema)))
+
+    assert evaluate(spark, refused, expected) == list(expected.values())

@@ -1,13 +1,17 @@
 """Validating JSON against a JSON Schema that is itself a column, in Spark's own functions only.
 
-The keywords that are checked, at any depth, are ``type``, ``enum``, ``minimum``, ``maximum``,
-``required``, ``properties``, ``additionalProperties`` and ``items``. Others are ignored.
+These keywords are checked, at any depth: ``type``, ``enum``, ``const``, ``required``,
+``properties``, ``additionalProperties``, ``items``, ``uniqueItems``, and the bounds on numbers,
+lengths and item counts. Others, such as ``pattern``, ``anyOf`` and ``$ref``, are ignored.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.llm.expressions import labels_where, let
+from tillhouse.llm.expressions import let
 
 # How the JSON text of each type begins. Variants print whole numbers without a fraction.
 _TYPE_PATTERNS = {
@@ -55,27 +59,60 @@ def _members(node: Column) -> Column:
     return node["value"].try_cast("map<string, variant>")
 
 
+def _has_type(text: Column, wanted: Column) -> Column:
+    """Whether a JSON text is of the type of that name; null without a name."""
+    cases = ((wanted == name) & text.rlike(start) for name, start in _TYPE_PATTERNS.items())
+    return reduce(or_, cases)
+
+
+def _element_texts(value: Column) -> Column:
+    """The canonical JSON of each element; null unless the value is an array."""
+    return F.transform(value.try_cast("array<variant>"), lambda element: F.to_json(element))
+
+
+def _fault(keyword: Column, setting: Column, value: Column, text: Column) -> Column:
+    """What one keyword finds wrong with a value, whose JSON is ``text``; null if nothing."""
+    types = F.coalesce(setting.try_cast("array<string>"), F.array(setting.try_cast("string")))
+    number, bound = text.try_cast("double"), setting.try_cast("double")
+    length = F.when(text.startswith('"'), F.length(value.try_cast("string")))
+    items = F.array_size(value.try_cast("array<variant>"))
+    distinct_items = F.array_size(F.array_distinct(_element_texts(value)))
+    rules = [
+        ("type", ~F.exists(types, lambda name: _has_type(text, name)), "wrong_type"),
+        ("enum", ~F.array_contains(_element_texts(setting), text), "not_in_enum"),
+        ("const", text != F.to_json(setting), "not_the_constant"),
+        ("minimum", number < bound, "below_minimum"),
+        ("maximum", number > bound, "above_maximum"),
+        ("exclusiveMinimum", number <= bound, "below_minimum"),
+        ("exclusiveMaximum", number >= bound, "above_maximum"),
+        ("minLength", length < bound, "too_short"),
+        ("maxLength", length > bound, "too_long"),
+        ("minItems", items < bound, "too_few_items"),
+        ("maxItems", items > bound, "too_many_items"),
+        ("uniqueItems", setting.try_cast("boolean") & (distinct_items < items), "repeated_items"),
+    ]
+    first, *others = ((keyword == name, F.when(broken, fault)) for name, broken, fault in rules)
+    return reduce(lambda cases, case: cases.when(*case), others, F.when(*first))
+
+
 def _own_violations(node: Column) -> Column:
+    """Only the keywords that the node's schema has are evaluated, so the others cost nothing."""
+    path, value, schema = node["path"], node["value"], node["schema"]
+
     def faults(text: Column) -> Column:
-        types = labels_where(**{name: text.rlike(start) for name, start in _TYPE_PATTERNS.items()})
-        allowed = F.coalesce(
-            _keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string"))
-        )
-        choices = F.transform(_keyword(node, "enum", "array<variant>"), lambda v: F.to_json(v))
-        return labels_where(
-            not_allowed=F.to_json(node["schema"]) == "false",
-            wrong_type=~F.arrays_overlap(types, allowed),
-            not_in_enum=~F.array_contains(choices, text),
-            below_minimum=_keyword(node, "minimum", "double") > text.try_cast("double"),
-            above_maximum=_keyword(node, "maximum", "double") < text.try_cast("double"),
-        )
+        def remark(rule: Column) -> Column:
+            return F.concat(path, F.lit(": "), _fault(rule["key"], rule["value"], value, text))
+
+        keywords = F.map_entries(schema.try_cast("map<string, variant>"))
+        return F.array_compact(F.transform(keywords, remark))
 
     absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(_members(node)))
-    remarks = F.concat(
-        F.transform(let(F.to_json(node["value"]), faults), lambda f: F.concat(F.lit(": "), f)),
-        F.transform(F.coalesce(absent, F.array()), lambda k: F.format_string(".%s: missing", k)),
+    missing = F.transform(absent, lambda key: F.format_string("%s.%s: missing", path, key))
+    return F.coalesce(
+        F.concat(let(F.to_json(value), faults), F.coalesce(missing, F.array())),
+        F.when(F.to_json(schema) == "false", F.array(F.concat(path, F.lit(": not_allowed")))),
+        F.array(),
     )
-    return F.transform(remarks, lambda remark: F.concat(node["path"], remark))
 
 
 def _children(node: Column) -> Column:
