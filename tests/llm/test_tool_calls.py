@@ -67,6 +67,12 @@ ROWS = [
     *(result(3, 1, f"c{n}") for n in range(60)),
     *(said(4, turn, str(turn)) for turn in range(300)),
     *(said(5, 0, str(number)) for number in range(300)),
+    *(said(6, turn, str(turn)) for turn in range(255)),
+    *[calling(6, 255, call("a"), call("b", "gone", "lost", None))] * 3,
+    said(6, 256, "meanwhile"),
+    *(result(6, 257, call_id) for call_id in "ab"),
+    (7, 0, None, None, [call("a")], None),
+    calling(7, 1),
     said(None, None, None, None),
     said(None, 1, "x" * 1_000_000),
     said(None, 1, ""),
@@ -139,6 +145,23 @@ def test_long_conversations_go_on_in_parts_and_nulls_are_kept(parts):
     assert first == {} and sorted(len(one["content"]) for one in others) == [0, 1_000_000]
 
 
+def test_results_stay_with_a_call_that_ends_its_part(parts):
+    first, second = parts[6, 0], parts[6, 1]
+    assert (first.n_messages, first.n_calls, first.problems) == (258, 2, ["b: unknown_dependency"])
+    assert [one["tool_call_id"] for one in json.loads(first.json)[-2:]] == ["a", "b"]
+    assert json.loads(second.json) == [{"content": "meanwhile", "role": "user"}]
+
+
+def test_calls_without_a_role_and_a_role_without_calls(parts):
+    calls = '{"tool_calls":[{"arguments":{},"id":"a","name":"any"}]}'
+    assert parts[7, 0].json == f'[{calls},{{"role":"assistant"}}]'
+
+
+def test_linking_takes_one_hash_join_and_no_sorted_one(spark, tools):
+    plan = physical_plan(link_tool_calls(literal_rows(spark, ROWS[:6], LOG), tools))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan and "Python" not in plan
+
+
 def test_empty_tables(spark, tools):
     assert transcripts(link_tool_calls(literal_rows(spark, [], LOG), tools.limit(0))).isEmpty()
 

@@ -5,8 +5,8 @@ assistant makes, and the ``tool_call_id`` that a result answers. A call is a str
 ``name``, ``arguments`` as JSON text, and the ids that it ``depends_on``. Results are logged as they
 arrive, so they may be out of order, missing, repeated or without a call.
 
-Nothing here gathers a conversation. Calls meet their results by conversation and id, and only the
-calls of one message are ever held together.
+Linking never gathers a conversation. Calls meet their results by conversation and id, without their
+texts and arguments, and only the calls of one message are ever held together.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.expressions import labels_where, let
 from tillhouse.llm.json_schema import violations
 from tillhouse.llm.tasks import stored
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.ranking import with_total_before
 from tillhouse.operators.skew import salted_join
 
@@ -23,6 +24,7 @@ MAX_BROADCAST_SCHEMA_BYTES = 8 << 20
 
 _MESSAGE = ["conversation", "message"]
 _CALL = ["conversation", "id"]
+_WITHOUT_NULLS = {"ignoreNullFields": "true"}
 
 
 def link_tool_calls(log: DataFrame, tools: DataFrame) -> DataFrame:
@@ -47,26 +49,27 @@ def link_tool_calls(log: DataFrame, tools: DataFrame) -> DataFrame:
     digest = F.xxhash64(F.to_json(F.struct(*content))).alias("digest")
     message = F.struct(F.col("turn").cast("long").alias("turn"), digest).alias("message")
     keyed = log.select(F.struct("conv_id").alias("conversation"), message, *content)
-    messages = stored(keyed.distinct())
+    is_plain = F.isnull("tool_calls") & F.isnull("tool_call_id")
 
-    calls = stored(messages.select(*_MESSAGE, F.inline(_in_dependency_order(F.col("tool_calls")))))
-    links = _links(calls, messages)
-    serialised = _serialised_calls(_with_unknown_dependencies(calls, links), links, tools)
-
-    placed = messages.drop("tool_calls").join(_places(messages, links), _MESSAGE)
-    return _formatted(placed.join(serialised, _MESSAGE, "left"))
+    ordered = _in_dependency_order(F.col("tool_calls"))
+    exchanges = stored(keyed.where(~is_plain).withColumn("tool_calls", ordered))
+    calls = exchanges.select(*_MESSAGE, F.inline("tool_calls"))
+    linked = _reassembled(exchanges, _serialised(calls, tools), _link_findings(exchanges, calls))
+    return _formatted(union_all([linked, keyed.where(is_plain).drop("tool_calls").distinct()]))
 
 
 def transcripts(messages: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
     """The linked messages of each conversation as one ``json`` array, with all their problems.
 
-    After ``messages_per_part`` messages of the log, a conversation goes on in a further row,
-    numbered by ``part``. A result is always in the same part as its call.
+    After ``messages_per_part`` messages, a conversation goes on in a further row with a higher
+    ``part``. A result is always in the same part as its call.
     """
-    part = F.floor(F.col("place.position") / messages_per_part).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "json", "problems"))).alias("all")
-    parts = messages.groupBy("conv_id", part).agg(in_order, F.sum("n_calls").alias("n_calls"))
-    return parts.select(
+    entry = F.struct("place", "json", "problems").alias("entry")
+    conversation = F.struct("conv_id").alias("conversation")
+    entries = stored(messages.select(conversation, entry, "n_calls"))
+    in_order = F.sort_array(F.collect_list("entry")).alias("all")
+    parts = _with_parts(entries, messages_per_part).groupBy("conversation.conv_id", "part")
+    return parts.agg(in_order, F.sum("n_calls").alias("n_calls")).select(
         "conv_id",
         "part",
         F.size("all").cast("long").alias("n_messages"),
@@ -76,8 +79,30 @@ def transcripts(messages: DataFrame, messages_per_part: int = MESSAGES_PER_PART)
     )
 
 
+def _with_parts(entries: DataFrame, messages_per_part: int) -> DataFrame:
+    """Add each entry's ``part``. Only the conversations that need several are numbered through."""
+    sizes = entries.groupBy("conversation").count()
+    oversized = stored(sizes.where(F.col("count") > messages_per_part).select("conversation"))
+    first_part = F.lit(0).cast("long")
+    if oversized.isEmpty():
+        return entries.withColumn("part", first_part)
+
+    short = salted_join(entries, oversized, ["conversation"], "left_anti")
+    long = salted_join(entries, oversized, ["conversation"], "left_semi")
+    long = long.withColumn("message", F.col("entry.place.message"))
+    with_results = long.groupBy(*_MESSAGE).count()
+    counted = with_total_before(
+        with_results, "position", F.col("count"), [F.col("message")], ["conversation"]
+    )
+    parts = counted.select(*_MESSAGE, F.floor(F.col("position") / messages_per_part).alias("part"))
+    return union_all([short.withColumn("part", first_part), long.join(parts, _MESSAGE)])
+
+
 def _in_dependency_order(calls: Column) -> Column:
-    """Number a message's calls by ``step`` with Kahn's method, marking those it can't place."""
+    """Number a message's calls by ``step`` with Kahn's method, marking those it can't place.
+
+    Each call also gets the ids that it depends on ``outside`` the message.
+    """
 
     def state(placed: Column, waiting: Column, is_done: Column) -> Column:
         return F.struct(placed.alias("placed"), waiting.alias("waiting"), is_done.alias("is_done"))
@@ -100,6 +125,7 @@ def _in_dependency_order(calls: Column) -> Column:
                 *(call[name].alias(name) for name in ("id", "name", "arguments", "depends_on")),
                 (at + 1).alias("step"),
                 (at >= F.size(last["placed"])).alias("is_stuck"),
+                F.array_except(call["depends_on"], calls["id"]).alias("outside"),
             ),
         )
 
@@ -107,67 +133,59 @@ def _in_dependency_order(calls: Column) -> Column:
     return F.aggregate(calls, start, with_next_layer, numbered)
 
 
-def _results(messages: DataFrame) -> DataFrame:
-    return messages.select(*_MESSAGE, F.col("tool_call_id").alias("id")).dropna(subset="id")
-
+def _link_findings(exchanges: DataFrame, calls: DataFrame) -> DataFrame:
+    """Join every use of an id to the first call and the first result that have it.
 
-def _links(calls: DataFrame, messages: DataFrame) -> DataFrame:
-    """One row per conversation and id, with its first ``call`` and the ``answer`` to it."""
-    first_call = F.min(F.struct("message", "step", "name")).alias("call")
-    asked = calls.dropna(subset="id").groupBy(*_CALL).agg(first_call)
-    answered = _results(messages).groupBy(*_CALL).agg(F.min("message").alias("answer"))
-    return stored(asked.join(answered.hint("shuffle_hash"), _CALL, "left"))
-
-
-def _places(messages: DataFrame, links: DataFrame) -> DataFrame:
-    """Each message's ``place``: its position in the log, or if it ``is_answer``, its call's."""
-    keys = messages.select(*_MESSAGE)
-    positions = with_total_before(keys, "position", F.lit(1), [F.col("message")], ["conversation"])
-    is_answer = F.col("message").eqNullSafe(F.col("answer"))
-    anchor = F.when(is_answer, F.col("call.message")).otherwise(F.col("message"))
-    step = F.when(is_answer, F.col("call.step")).otherwise(0).alias("step")
-    return (
-        keys.join(salted_join(_results(messages), links, _CALL), _MESSAGE, "left")
-        .withColumns({"anchor": anchor, "is_answer": is_answer})
-        .join(positions.withColumnRenamed("message", "anchor"), ["conversation", "anchor"])
-        .select(*_MESSAGE, "call", "is_answer", F.struct("position", step).alias("place"))
+    The first result learns which call it ``answers``, and every faulty use gets a ``remark``.
+    """
+    results = exchanges.select(*_MESSAGE, F.col("tool_call_id").alias("id"), F.lit(0).alias("step"))
+    asked = calls.select(*_MESSAGE, "id", "step", "name")
+    dependant = F.col("id").alias("dependant")
+    needs = calls.select(*_MESSAGE, "step", dependant, F.explode("outside").alias("needed"))
+    by_kind = {"call": asked, "result": results, "need": needs.withColumnRenamed("needed", "id")}
+    uses = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in by_kind.items())
+    uses = uses.dropna(subset="id")
+    is_call, is_result, is_need = (F.col("kind") == kind for kind in by_kind)
+
+    message, call, answer = F.col("message"), F.col("call"), F.col("answer")
+    firsts = uses.groupBy(*_CALL).agg(
+        F.min(F.when(is_call, F.struct("message", "step", "name"))).alias("call"),
+        F.min(F.when(is_result, message)).alias("answer"),
     )
+    is_first = (call["message"] == message) & (call["step"] == F.col("step"))
+    faults = labels_where(
+        duplicate_id=is_call & ~is_first,
+        no_result=is_call & is_first & answer.isNull(),
+        unknown_dependency=is_need & (call.isNull() | (call["message"] > message)),
+        orphan_result=is_result & call.isNull(),
+        duplicate_result=is_result & call.isNotNull() & (message != answer),
+    )
+    answers = F.when(is_result & (message == answer), call).alias("answers")
+    joined = salted_join(uses, firsts.hint("shuffle_hash"), _CALL)
+    findings = joined.select(*_MESSAGE, answers, _remark(F.coalesce("dependant", "id"), faults))
+    return findings.dropna(how="all", subset=["answers", "remark"])
 
 
-def _with_unknown_dependencies(calls: DataFrame, links: DataFrame) -> DataFrame:
-    """Mark the calls that depend on an id that neither their message nor an earlier one has."""
-    needs = calls.select(*_MESSAGE, "step", F.explode(F.array_compact("depends_on")).alias("id"))
-    unmet = salted_join(needs, links, _CALL, "left").where("call IS NULL OR call.message > message")
-    marked = unmet.select(*_MESSAGE, "step", F.lit(True).alias("is_unmet")).distinct()
-    return calls.join(marked, [*_MESSAGE, "step"], "left")
-
-
-def _serialised_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
-    """For each message its checked ``calls`` in order, with canonical arguments and problems."""
-    calls = _with_schemas(salted_join(calls, links, _CALL, "left"), tools)
-    calls = calls.withColumn("parsed", F.try_parse_json("arguments"))
-    parsed, call = F.col("parsed"), F.col("call")
-    is_first = (call["message"] == F.col("message")) & (call["step"] == F.col("step"))
+def _serialised(calls: DataFrame, tools: DataFrame) -> DataFrame:
+    """Each ``call`` as canonical JSON, with a ``remark`` on the faults that it has by itself."""
+    parsed = F.col("parsed")
     faults = labels_where(
         missing_id=F.isnull("id"),
-        duplicate_id=~is_first,
-        no_result=is_first & F.isnull("answer"),
-        unknown_dependency=F.col("is_unmet"),
         dependency_cycle=F.col("is_stuck"),
         unknown_tool=F.isnull("parameters"),
         invalid_json=parsed.isNull(),
     )
     refused = F.coalesce(violations(parsed, F.col("parameters")), F.array())
-    checked = F.struct(
-        "step",
-        F.to_json(F.coalesce(parsed, F.col("arguments").cast("variant"))).alias("arguments"),
-        F.sort_array(F.array_distinct(F.array_compact("depends_on"))).alias("depends_on"),
+    needs = F.sort_array(F.array_distinct(F.array_compact("depends_on")))
+    members = F.struct(
+        F.coalesce(parsed, F.col("arguments").cast("variant")).alias("arguments"),
+        F.when(F.size(needs) > 0, needs).alias("depends_on"),
         "id",
         "name",
-        _problems_of(F.col("id"), F.concat(faults, refused)).alias("problems"),
     )
-    listed = calls.select(*_MESSAGE, checked.alias("checked")).groupBy(*_MESSAGE)
-    return listed.agg(F.sort_array(F.collect_list("checked")).alias("calls"))
+    call = F.struct("step", F.to_json(members, _WITHOUT_NULLS).alias("json")).alias("call")
+    checked = _with_schemas(calls, tools).withColumn("parsed", F.try_parse_json("arguments"))
+    return checked.select(*_MESSAGE, call, _remark(F.col("id"), F.concat(faults, refused)))
 
 
 def _with_schemas(calls: DataFrame, tools: DataFrame) -> DataFrame:
@@ -177,42 +195,52 @@ def _with_schemas(calls: DataFrame, tools: DataFrame) -> DataFrame:
     size = schemas.agg(F.sum(F.octet_length(F.concat("name", "parameters")) + 64)).first()[0]
     if (size or 0) <= MAX_BROADCAST_SCHEMA_BYTES:
         return calls.join(F.broadcast(schemas), "name", "left")
-    return salted_join(stored(calls), schemas, ["name"], "left")
+    return salted_join(calls, schemas, ["name"], "left")
 
 
-def _problems_of(call_id: Column, faults: Column) -> Column:
-    return F.transform(faults, lambda fault: F.concat_ws(": ", call_id, fault))
+def _remark(call_id: Column, faults: Column) -> Column:
+    """The faults as ``problems`` of an id, at the row's ``step``; null if there are none."""
 
+    def remark(problems: Column) -> Column:
+        return F.when(F.size(problems) > 0, F.struct("step", problems.alias("problems")))
 
-def _formatted(messages: DataFrame) -> DataFrame:
-    call, calls, is_answer = F.col("call"), F.col("calls"), F.col("is_answer")
-    is_result = F.isnotnull("tool_call_id") | (F.col("role") == "tool")
-    faults = labels_where(
-        orphan_result=is_result & call.isNull(), duplicate_result=call.isNotNull() & ~is_answer
+    named = F.transform(faults, lambda fault: F.concat_ws(": ", call_id, fault))
+    return let(named, remark).alias("remark")
+
+
+def _reassembled(exchanges: DataFrame, calls: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each message once, with its calls and findings. Repeats are merged before the shuffle."""
+    head = F.struct("role", "text", "tool_call_id").alias("head")
+    pieces = union_all([exchanges.select(*_MESSAGE, head), calls, findings])
+    messages = pieces.groupBy(*_MESSAGE).agg(
+        *(F.first(name, ignorenulls=True).alias(name) for name in ("head", "answers")),
+        F.sort_array(F.collect_set("call"))["json"].alias("calls"),
+        F.flatten(F.sort_array(F.collect_set("remark"))["problems"]).alias("problems"),
     )
+    return messages.select("*", "head.*").drop("head")
 
-    def as_written(one: Column) -> Column:
-        return F.struct(
-            F.parse_json(one["arguments"]).alias("arguments"),
-            F.when(F.size(one["depends_on"]) > 0, one["depends_on"]).alias("depends_on"),
-            one["id"].alias("id"),
-            one["name"].alias("name"),
-        )
 
-    members = F.struct(
-        F.col("text").alias("content"),
-        F.when(is_answer, call["name"]).alias("name"),
-        "role",
-        "tool_call_id",
-        F.transform(calls, as_written).alias("tool_calls"),
+def _formatted(messages: DataFrame) -> DataFrame:
+    answers, n_calls = F.col("answers"), F.coalesce(F.array_size("calls"), F.lit(0))
+    place = F.struct(
+        F.coalesce(answers["message"], "message").alias("message"),
+        F.coalesce(answers["step"], F.lit(0)).alias("step"),
     )
-    call_problems = F.coalesce(F.flatten(calls["problems"]), F.array())
+    unaddressed = labels_where(orphan_result=(F.col("role") == "tool") & F.isnull("tool_call_id"))
+
+    def with_calls(head: Column) -> Column:
+        others = F.nullif(F.substr(head, F.lit(2), F.length(head) - 2), F.lit(""))
+        calls = F.concat(F.lit('"tool_calls":['), F.array_join("calls", ","), F.lit("]"))
+        return F.concat(F.lit("{"), F.concat_ws(",", others, calls), F.lit("}"))
+
+    members = F.col("text").alias("content"), answers["name"].alias("name"), "role", "tool_call_id"
+    head = F.to_json(F.struct(*members), _WITHOUT_NULLS)
     return messages.select(
         "conversation.conv_id",
         "message.turn",
-        "place",
+        place.alias("place"),
         "role",
-        F.coalesce(F.array_size(calls), F.lit(0)).alias("n_calls"),
-        F.concat(call_problems, _problems_of(F.col("tool_call_id"), faults)).alias("problems"),
-        F.to_json(members, {"ignoreNullFields": "true"}).alias("json"),
+        n_calls.alias("n_calls"),
+        F.concat(F.coalesce("problems", F.array()), unaddressed).alias("problems"),
+        F.when(n_calls > 0, let(head, with_calls)).otherwise(head).alias("json"),
     )
