@@ -76,6 +76,31 @@ def test_an_unlabelled_template_is_learned_from_the_site(spark, trust_markup):
     assert texts == {n: "\n".join(article) for n, article in enumerate(articles)}
 
 
+@pytest.mark.parametrize("trust_markup", [True, False])
+def test_a_minority_layout_is_learned_on_a_large_site(spark, trust_markup):
+    rng = random.Random(2)
+    words = corpora.vocabulary(rng, 500)
+
+    def page(section, paragraphs):
+        body = "".join(f"<p>{text}</p>" for text in paragraphs)
+        return (
+            f'<p>The Daily Leaf</p><div class="{section}"><div>All about {section}</div>'
+            f"<div>{body}</div><div>See {paragraphs[0][:12]}</div></div>"
+        )
+
+    sections = ["teas"] * 40 + ["pots"] * 3 + ["cups"] * 2 + ["news"] * 12_000
+    articles = [[corpora.prose(rng, words, 30) for _ in range(2)] for _ in sections]
+    rows = [(n, "//leaf.example", page(sections[n], article)) for n, article in enumerate(articles)]
+    texts = ["\n".join(article) for article in articles]
+    for n in (43, 44):
+        texts[n] = f"All about cups\n{texts[n]}\nSee {texts[n][:12].strip()}"
+    rows += [(None, *row[1:]) for row in rows[:2]] * 2
+    texts += texts[:2] * 2
+    extracted = extract_main_text(pages_of(spark, rows), Pruning(trust_markup=trust_markup))
+    expected = bag((*row[:2], text) for row, text in zip(rows, texts, strict=True))
+    assert bag(extracted) == expected
+
+
 def test_entropies_follow_the_share_of_pages_that_agree(spark):
     bodies = ["<p>same</p>", "<p>same</p>", "<p>once</p>", "<p>only</p><p></p>"]
     tree = style_tree(pages_of(spark, [(1, "//a.example", body) for body in bodies]))

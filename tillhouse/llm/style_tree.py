@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.html_tree import Block, Page, digest, without_numbers
-from tillhouse.llm.tasks import Columns, map_chunks, stored
+from tillhouse.llm.tasks import Columns, broadcast_if_few, map_chunks, stored
 from tillhouse.operators.skew import salted_join
 
 # Only texts this short are taken for templates with a date or a count filled in.
@@ -30,7 +30,10 @@ class Pruning:
 
     Either its importance is below ``min_importance``, or, like a rotating advert, it has a fixed
     place in the layout and less than ``min_information`` of its parent's. To be judged at all it
-    must be on ``min_pages`` pages and ``min_share`` of the site, which bounds their number.
+    must be on ``min_pages`` pages, however large the site.
+
+    No result depends on ``min_share``. Branches on that share of a site are few, so all its pages
+    get one list of them. Each rarer branch is joined to just the pages that have it.
 
     Entropy says nothing about a site with few pages, and takes reader comments for content. With
     ``trust_markup``, whatever a page declares to be furniture, or puts outside its declared
@@ -123,25 +126,58 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
     is_fixed = ~F.col("is_running_text") & (F.col("setting") < pruning.min_importance)
     is_minor = is_fixed & (F.col("information") < pruning.min_information)
     weak = branch_importance(tree).where(is_template | is_minor)
-    enough = F.greatest(F.lit(pruning.min_pages), pruning.min_share * F.col("site_pages"))
-    established = salted_join(weak, sizes, ["site"]).where(F.col("pages") >= enough)
-    noise = established.groupBy("site").agg(
-        F.collect_list(F.when(is_template, F.col("node"))).alias("template"),
-        F.collect_list(F.when(~is_template, F.col("node"))).alias("minor"),
-    )
+    established = salted_join(weak, sizes, ["site"]).where(F.col("pages") >= pruning.min_pages)
+    is_common = F.col("pages") >= pruning.min_share * F.col("site_pages")
+    kinds = is_template.alias("is_template"), is_common.alias("is_common")
+    noise = stored(established.select("site", "node", *kinds))
+
+    def text_of(row: dict) -> str:
+        template = {*(row["template"] or ()), *(row["rare_template"] or ())}
+        minor = {*(row["minor"] or ()), *(row["rare_minor"] or ())}
+        return _main_text(Page(row["site"], row["html"]), template, minor, pruning)
 
     def extracted(rows: pa.RecordBatch) -> Iterator[Columns]:
-        texts = [
-            _main_text(Page(row["site"], row["html"]), row["template"], row["minor"], pruning)
-            for row in rows.to_pylist()
-        ]
-        yield [rows["page_id"], rows["url"], texts]
+        yield [rows["page_id"], rows["url"], list(map(text_of, rows.to_pylist()))]
 
     sited = pages.select(F.col("page_id").cast("long"), "url", "html", _site())
-    judged = salted_join(sited, stored(noise), ["site"], "left")
+    marked = _with_rare_noise(sited, noise.where("not is_common"), pruning)
+    judged = salted_join(marked, _listed(noise.where("is_common"), "site"), ["site"], "left")
     return map_chunks(judged, extracted, "page_id long, url string, text string", "html")
 
 
+def _listed(noise: DataFrame, key: str) -> DataFrame:
+    """A row per ``key`` with its ``template`` nodes and its ``minor`` ones."""
+    is_template, node = F.col("is_template"), F.col("node")
+    lists = noise.groupBy(key).agg(
+        F.collect_set(F.when(is_template, node)).alias("template"),
+        F.collect_set(F.when(~is_template, node)).alias("minor"),
+    )
+    return stored(lists)
+
+
+def _with_rare_noise(sited: DataFrame, rare: DataFrame, pruning: Pruning) -> DataFrame:
+    """Add to each page the ``rare_template`` and ``rare_minor`` nodes that its text lies under."""
+    if rare.isEmpty():
+        nothing = F.lit(None).cast("array<long>")
+        return sited.withColumns({"rare_template": nothing, "rare_minor": nothing})
+
+    def nodes_of(row: dict) -> list[int]:
+        blocks = _candidates(Page(row["site"], row["html"]), pruning)
+        return list({key for block in blocks for key in block.element.node.lineage()})
+
+    def placed(rows: pa.RecordBatch) -> Iterator[Columns]:
+        yield [rows["page"], list(map(nodes_of, rows.to_pylist()))]
+
+    # Pages with the same hash share their lists, which is harmless: each loses only its own nodes.
+    keyed = sited.withColumn("page", F.xxhash64("page_id", "url", "html"))
+    sites = broadcast_if_few(stored(rare.select("site").distinct()))
+    affected = salted_join(keyed, sites, ["site"], "left_semi").select("page", "site", "html")
+    places = stored(map_chunks(affected, placed, "page long, nodes array<long>", "html"))
+    found = salted_join(places.select("page", F.explode("nodes").alias("node")), rare, ["node"])
+    lists = _listed(found, "page").toDF("page", "rare_template", "rare_minor")
+    return salted_join(keyed, lists, ["page"], "left").drop("page")
+
+
 def _site() -> Column:
     host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#]*)", 1)
     named = F.xxhash64(F.regexp_replace(host, r":\d*$", ""))
@@ -165,20 +201,22 @@ def _feature(text: str) -> tuple[int, int]:
     return digest(text), len(text)
 
 
-def _main_text(
-    page: Page, template: list[int] | None, minor: list[int] | None, pruning: Pruning
-) -> str:
-    always, unless_declared = set(template or ()), {*(template or ()), *(minor or ())}
+def _main_text(page: Page, template: set[int], minor: set[int], pruning: Pruning) -> str:
+    always, unless_declared = template, template | minor
 
     def is_important(block: Block) -> bool:
         element = block.element
         is_declared = element.tag == "h1" or pruning.trust_markup and element.in_article
         return (always if is_declared else unless_declared).isdisjoint(element.node.lineage())
 
-    blocks = _declared_content(page.blocks) if pruning.trust_markup else page.blocks
+    blocks = _candidates(page, pruning)
     return "\n".join(block.text for block in list(filter(is_important, blocks)) or blocks)
 
 
+def _candidates(page: Page, pruning: Pruning) -> list[Block]:
+    return _declared_content(page.blocks) if pruning.trust_markup else page.blocks
+
+
 def _declared_content(blocks: list[Block]) -> list[Block]:
     """A wrapper may be named after the sidebar in it, so the headline's article always counts."""
     elements = (block.element for block in blocks)
