@@ -10,7 +10,7 @@ import pytest
 from tests.llm import corpora
 from tests.llm.corpora import AWKWARD_TEXTS, documents, with_clashing_columns
 from tests.support import bag
-from tillhouse.llm.decontamination import drop_leaks, find_leaks
+from tillhouse.llm.decontamination import LeakRule, drop_leaks, find_leaks
 from tillhouse.llm.wand import B, K1, Bm25Index
 from tillhouse.operators.frames import literal_rows
 
@@ -87,6 +87,45 @@ def test_planted_quotes_are_found_as_comparing_all_pairs_finds_them(spark, index
     assert 50 < len(expected) < 120
 
 
+def test_a_short_question_with_one_changed_word_is_a_leak(spark):
+    edited, too_little = QUESTION.replace("Which", "What"), QUESTION.replace("the", "an")
+    docs = documents(spark, [(1, QUESTION), (2, edited), (3, too_little)])
+    items = items_of(spark, [(5, QUESTION, ANSWER)])
+    leaks = {row.doc_id: row for row in find_leaks(docs, items).collect()}
+    assert {n: row.question_overlap for n, row in leaks.items()} == {1: 1, 2: 6 / 7}
+    assert leaks[2].score == pytest.approx(leaks[1].score - math.log(4 / 3))
+    assert bag(drop_leaks(docs, items)) == bag([(3, too_little)])
+
+
+@pytest.mark.parametrize(
+    "rule", [LeakRule(), LeakRule(gram_words=2, min_overlap=0.3), LeakRule(gram_words=7)]
+)
+def test_every_sufficient_overlap_is_found_however_it_is_scattered(spark, rule):
+    rng = random.Random(3)
+    words = corpora.vocabulary(rng, 3_000)
+    questions = [corpora.prose(rng, words, rng.choice([0, 4, 5, 7, 12, 40])) for _ in range(40)]
+
+    def scattered(question):
+        asked, step = corpora.edited(rng, words, question, rng.randrange(3)).split(), 5
+        pieces = [" ".join(asked[at : at + step + 2]) for at in range(0, len(asked), step)]
+        return f" {corpora.prose(rng, words, 40)} ".join(pieces)
+
+    def overlaps(text, question):
+        length = len(question.split())
+        if length < rule.min_question_words:
+            return False
+        width = min(length, rule.gram_words)
+        asked, present = grams(question, width), set(grams(text, width))
+        return sum(gram in present for gram in asked) >= rule.min_overlap * len(asked)
+
+    rows = [(n, scattered(rng.choice(questions))) for n in range(200)]
+    items = [(n, question, None) for n, question in enumerate(questions)]
+    expected = [(n, item[0]) for n, text in rows for item in items if overlaps(text, item[1])]
+    leaks = find_leaks(documents(spark, rows), items_of(spark, items), rule)
+    assert bag(leaks.where("score > 0").select("doc_id", "item_id")) == bag(expected)
+    assert 10 < len(expected) < len(rows)
+
+
 def test_question_and_answer_are_verified_apart_and_only_leaks_are_dropped(spark):
     shuffled = " ".join(sorted(QUESTION.split()))
     clean = [*((9, text) for text in AWKWARD_TEXTS), (1, ANSWER), (None, f"{shuffled} {ANSWER}")]

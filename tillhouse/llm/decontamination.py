@@ -2,16 +2,20 @@
 
 Every document is cut into overlapping passages, and each passage queries a BM25 index of the
 items. An item's threshold is the score of its weakest run of ``run_words`` words, or of its whole
-question if that is shorter, so no passage that quotes that much is missed. Every retrieved pair is
-then verified by the word n-grams of question and answer that the document contains.
+question if that is shorter, so no passage that quotes that much is missed. An edited or scattered
+copy can score far less, so documents are also looked up by the questions' rarest n-grams, of which
+every sufficient overlap has one. Every pair found in either way is then verified by the word
+n-grams of question and answer that the document contains.
 
 Case and ASCII punctuation are ignored. The index goes to the documents, which are not shuffled.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -35,7 +39,7 @@ _LEAK_SCHEMA = (
 
 @dataclass(frozen=True)
 class LeakRule:
-    """When a retrieved item counts as leaked.
+    """When an item counts as leaked.
 
     Either the document has a run of ``run_words`` of its words, or it has ``min_overlap`` of the
     n-grams of ``gram_words`` words of a question that has at least ``min_question_words``.
@@ -105,12 +109,17 @@ class _Benchmark:
         asked = self._weakest_runs(*question)
         asked[self._question_words < rule.min_question_words] = np.inf
         self._index.set_thresholds(np.minimum(asked, self._weakest_runs(*whole)))
+        weights = self._index.weights(self._index.terms_of(question[0]), owners_of(question[1]))
+        self._telltales = _Telltales(*question, weights, rule)
 
     def leaks(self, docs: pa.RecordBatch) -> Iterator[Columns]:
         words, counts = _words(docs["text"])
-        doc, item, score = self._retrieved(words, counts)
-        if not len(doc):
+        retrieved, scores = self._retrieved(words, counts)
+        pairs = np.union1d(retrieved, self._telltales.pairs(words, counts))
+        if not len(pairs):
             return
+        doc, item, score = pairs >> 32, pairs & 0xFFFFFFFF, np.zeros(len(pairs))
+        score[np.searchsorted(pairs, retrieved)] = scores
         (asked, questions), (answered, answers), (quoted, _) = self._shared(
             words, counts, doc, item
         )
@@ -118,6 +127,8 @@ class _Benchmark:
         quoted = quoted * (self._item_words[item] >= rule.run_words)
         is_telling = self._question_words[item] >= rule.min_question_words
         is_leak = (quoted > 0) | is_telling & (asked >= rule.min_overlap * questions)
+        unscored = np.flatnonzero(is_leak & (score == 0))
+        score[unscored] = self._best_scores(words, counts, doc[unscored], item[unscored])
         columns = [
             docs["doc_id"].take(doc),
             docs["text_hash"].take(doc),
@@ -130,17 +141,28 @@ class _Benchmark:
         yield [column.filter(is_leak) for column in columns]
 
     def _retrieved(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each document with every item that a passage of it retrieves, and the best score."""
-        overlap = self._rule.run_words - 1
+        """Each ``document << 32 | item`` that a passage retrieves, and the best score."""
         pairs, scores = [counts[:0]], [np.zeros(0)]
-        for docs, passages, terms in self._passages(words, counts, 2 * overlap + 1, overlap):
+        for docs, passages, terms in self._queries(words, counts):
             passage, item, score = self._index.search(passages, terms)
             pairs.append(docs[passage] << 32 | item)
             scores.append(score)
         distinct, pair = np.unique(np.concatenate(pairs), return_inverse=True)
         best = np.zeros(len(distinct))
         np.maximum.at(best, pair, np.concatenate(scores))
-        return distinct >> 32, distinct & 0xFFFFFFFF, best
+        return distinct, best
+
+    def _best_scores(
+        self, words: np.ndarray, counts: np.ndarray, doc: np.ndarray, item: np.ndarray
+    ) -> np.ndarray:
+        """The score of each pair's best passage, whatever the item's threshold."""
+        best, starts, sizes = np.zeros(len(doc)), offsets_of(counts)[doc], counts[doc]
+        for batch in slices_by_weight(sizes, _WORDS_PER_SEARCH):
+            texts = words[ranges(starts[batch], sizes[batch])]
+            for pairs, passages, terms in self._queries(texts, sizes[batch]):
+                weights = self._index.weights(terms, item[batch][pairs[passages]])
+                np.maximum.at(best[batch], pairs, np.bincount(passages, weights, len(pairs)))
+        return best
 
     def _shared(
         self, words: np.ndarray, counts: np.ndarray, doc: np.ndarray, item: np.ndarray
@@ -151,9 +173,13 @@ class _Benchmark:
         by_width = [shingle_hashes(words, counts[suspects], width) for width in self._widths]
         present = np.sort(np.concatenate([_tagged(*grams, suspects) for grams in by_width]))
         for grams, sizes in self._grams:
-            wanted = _tagged(grams[ranges(offsets_of(sizes)[item], sizes[item])], sizes[item], doc)
-            is_found = present.take(np.searchsorted(present, wanted), mode="clip") == wanted
-            yield np.bincount(owners_of(sizes[item])[is_found], minlength=len(item)), sizes[item]
+            starts, totals, shared = offsets_of(sizes)[item], sizes[item], np.zeros_like(item)
+            for batch in slices_by_weight(totals, _WORDS_PER_SEARCH):
+                lengths = totals[batch]
+                wanted = _tagged(grams[ranges(starts[batch], lengths)], lengths, doc[batch])
+                is_found = present.take(np.searchsorted(present, wanted), mode="clip") == wanted
+                shared[batch] = np.bincount(owners_of(lengths)[is_found], minlength=len(lengths))
+            yield shared, totals
 
     def _weakest_runs(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The lowest score that a run of each item's own words gives it; infinite without words."""
@@ -163,6 +189,11 @@ class _Benchmark:
             np.minimum.at(weakest, items, np.bincount(passages, weights, len(items)))
         return weakest
 
+    def _queries(self, words: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The passages of documents, which overlap so that every run lies whole in one of them."""
+        overlap = self._rule.run_words - 1
+        return self._passages(words, counts, 2 * overlap + 1, overlap)
+
     def _passages(
         self, words: np.ndarray, counts: np.ndarray, length: int, overlap: int
     ) -> Iterator[tuple[np.ndarray, ...]]:
@@ -178,6 +209,43 @@ class _Benchmark:
             yield text[batch], pairs >> 32, pairs & 0xFFFFFFFF
 
 
+class _Telltales:
+    """So many of each question's n-grams that the others alone fall short of ``min_overlap``.
+
+    Any choice of them finds every such overlap. Those that are in the fewest questions, and then
+    those whose words have the highest ``weights``, find the fewest other documents.
+    """
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, weights: np.ndarray, rule: LeakRule):
+        grams, sizes = shingle_hashes(words, counts, rule.gram_words)
+        item, starts = owners_of(sizes), ranges(offsets_of(counts)[:-1], sizes)
+        widths, summed = np.minimum(counts, rule.gram_words)[item], np.append(0, weights.cumsum())
+        _, gram, repeats = np.unique(grams, return_inverse=True, return_counts=True)
+        rarest_first = np.lexsort((summed[starts] - summed[starts + widths], repeats[gram], item))
+        is_needed = sizes[item] - ranges(0, sizes) >= rule.min_overlap * sizes[item]
+        chosen = rarest_first[is_needed & (counts[item] >= rule.min_question_words)]
+        chosen = chosen[np.argsort(grams[chosen])]
+        self._first, self._sizes = runs(grams[chosen])
+        self._grams, self._items = grams[chosen][self._first], item[chosen]
+        self._widths = set(widths[chosen].tolist())
+
+    def pairs(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """A ``document << 32 | item`` for each of an item's chosen n-grams that a document has."""
+        pairs = [counts[:0]]
+        for width in self._widths:
+            grams, sizes = shingle_hashes(words, counts, width)
+            hits = owners_of(sizes) << 32 | self._dictionary.get_indexer(grams)
+            hits = np.unique(hits[hits >= 0])
+            doc, gram = hits >> 32, hits & 0xFFFFFFFF
+            items = self._items[ranges(self._first[gram], self._sizes[gram])]
+            pairs.append(np.repeat(doc, self._sizes[gram]) << 32 | items)
+        return np.concatenate(pairs)
+
+    @cached_property
+    def _dictionary(self) -> pd.Index:
+        return pd.Index(self._grams)
+
+
 def _words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(pc.utf8_lower(texts), AT_PUNCTUATION)
 
