@@ -126,6 +126,22 @@ def test_every_sufficient_overlap_is_found_however_it_is_scattered(spark, rule):
     assert 10 < len(expected) < len(rows)
 
 
+def test_scores_do_not_depend_on_how_the_benchmark_is_divided(spark):
+    rng = random.Random(5)
+    words = corpora.vocabulary(rng, 300)
+    items = [(n, corpora.prose(rng, words, 6 + 3 * n), rng.choice(words)) for n in range(20)]
+    rows = [(n, corpora.edited(rng, words, question, n % 3)) for n, question, _ in items]
+    docs, items = documents(spark, rows), items_of(spark, [*items, items[0], (None, None, None)])
+    whole = bag(find_leaks(docs, items))
+    assert bag(find_leaks(docs, items, index_bytes=2_500)) == whole
+    assert len(whole) > 15
+
+
+def test_a_part_of_the_benchmark_may_be_empty(spark):
+    docs, items = documents(spark, [(1, QUESTION)]), items_of(spark, [(5, QUESTION, ANSWER)])
+    assert bag(find_leaks(docs, items, index_bytes=100)) == bag(find_leaks(docs, items))
+
+
 def test_question_and_answer_are_verified_apart_and_only_leaks_are_dropped(spark):
     shuffled = " ".join(sorted(QUESTION.split()))
     clean = [*((9, text) for text in AWKWARD_TEXTS), (1, ANSWER), (None, f"{shuffled} {ANSWER}")]

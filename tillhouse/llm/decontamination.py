@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN, offsets_of, owners_of, ranges, runs, slices_by_weight
 from tillhouse.llm.documents import identified, without_documents
-from tillhouse.llm.tasks import ROW_BYTES, Columns, map_chunks
-from tillhouse.llm.wand import Bm25Index
+from tillhouse.llm.tasks import ROW_BYTES, Columns, map_chunks, stored
+from tillhouse.llm.wand import Bm25Index, Statistics
 from tillhouse.llm.words import AT_PUNCTUATION, shingle_hashes, word_hashes
 from tillhouse.operators.frames import union_all
 
@@ -63,7 +63,8 @@ def find_leaks(
     and if either table is empty, so is the result.
 
     No index holds much more than ``index_bytes`` of text. A larger benchmark is divided, and the
-    documents are read once for each part, with the word rarities of that part.
+    documents are read once for each part. Word rarities and the average length are those of the
+    whole benchmark, so the result is the same however it is divided.
     """
     return _leaks(docs, items, rule, index_bytes).drop("text_hash")
 
@@ -81,19 +82,44 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule, index_bytes: int)
     items = items.fillna("")
     size = items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + ROW_BYTES)).first()[0]
     parts = -(-(size or 1) // index_bytes)
+    items = items.withColumn("part", F.pmod(F.xxhash64(*items.columns), F.lit(parts)))
 
-    def leaks_of(part: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(parts)) == part)
-        benchmark = docs.sparkSession.sparkContext.broadcast(_Benchmark(chosen.toArrow(), rule))
+    def leaks_of(part: int, statistics: Statistics | None) -> DataFrame:
+        chosen = items.where(F.col("part") == part).toArrow()
+        benchmark = docs.sparkSession.sparkContext.broadcast(_Benchmark(chosen, rule, statistics))
         return map_chunks(identified(docs), lambda rows: benchmark.value.leaks(rows), _LEAK_SCHEMA)
 
-    return union_all(map(leaks_of, range(parts)))
+    if parts == 1:
+        return leaks_of(0, None)
+    return union_all(map(leaks_of, range(parts), _statistics(items, parts)))
+
+
+def _statistics(items: DataFrame, parts: int) -> Iterator[Statistics]:
+    """For each ``part`` in turn, the statistics of all items, for just the words of that part."""
+
+    def counted(rows: pa.RecordBatch) -> Iterator[Columns]:
+        words, counts = _words(rows["text"])
+        uses = pa.table({"item": owners_of(counts), "word": words.view(np.int64)})
+        held = uses.group_by(["item", "word"], use_threads=False).aggregate([([], "count_all")])
+        yield [rows["part"].take(held["item"]), held["word"], held["count_all"]]
+
+    texts = items.select("part", F.concat_ws(" ", "question", "answer").alias("text"))
+    postings = map_chunks(texts, counted, "part long, word long, uses long")
+    totals = F.count("*").alias("holders"), F.sum("uses").alias("uses")
+    by_part = stored(postings.groupBy("part", "word").agg(*totals))
+    overall = by_part.groupBy("word").agg(F.sum("holders").alias("holders"))
+    vocabulary = stored(by_part.select("part", "word").join(overall, "word"))
+    item_count, word_count = items.count(), by_part.agg(F.sum("uses")).first()[0] or 0
+    for part in range(parts):
+        own = vocabulary.where(F.col("part") == part).toArrow()
+        holders = pd.Series(own["holders"].to_numpy(), own["word"].to_numpy().view(np.uint64))
+        yield Statistics(item_count, word_count, holders)
 
 
 class _Benchmark:
     """Test items, indexed for retrieval and hashed for verification."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule):
+    def __init__(self, items: pa.Table, rule: LeakRule, statistics: Statistics | None):
         self._rule, self._ids = rule, items["item_id"].combine_chunks()
         question, answer = _words(items["question"]), _words(items["answer"])
         whole = _words(pc.binary_join_element_wise(items["question"], items["answer"], " "))
@@ -105,7 +131,7 @@ class _Benchmark:
         ]
         shortened = np.minimum(np.append(question[1], answer[1]), rule.gram_words)
         self._widths = {*shortened.tolist(), rule.run_words} - {0}
-        self._index = Bm25Index(*whole)
+        self._index = Bm25Index(*whole, statistics)
         asked = self._weakest_runs(*question)
         asked[self._question_words < rule.min_question_words] = np.inf
         self._index.set_thresholds(np.minimum(asked, self._weakest_runs(*whole)))

@@ -4,6 +4,7 @@ See Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (20
 batch of queries moves its cursors in step, so each move is one array operation.
 """
 
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -18,10 +19,24 @@ BLOCK_ITEMS = 16
 _ENOUGH = 1 - 1e-6
 
 
+@dataclass(frozen=True)
+class Statistics:
+    """A collection's number of ``items`` and ``words``, and the ``holders`` of each word hash."""
+
+    items: int
+    words: int
+    holders: pd.Series
+
+
 class Bm25Index:
-    """Items given as word hashes end to end. Set ``thresholds`` before searching."""
+    """Items given as word hashes end to end. Set ``thresholds`` before searching.
+
+    If they are part of a larger collection, its ``statistics`` must cover all their words.
+    """
 
-    def __init__(self, words: np.ndarray, lengths: np.ndarray):
+    def __init__(
+        self, words: np.ndarray, lengths: np.ndarray, statistics: Statistics | None = None
+    ):
         self._end = len(lengths)
         self._shift = self._end.bit_length()
         self._terms, term = np.unique(words, return_inverse=True)
@@ -32,8 +47,10 @@ class Bm25Index:
         self._term, self._item = self._keys >> self._shift, self._keys % (1 << self._shift)
         self._first, sizes = runs(self._term)
 
-        rarity = np.log1p((self._end - sizes + 1.5) / (sizes - 0.5))
-        relative_length = np.append(lengths * len(lengths) / max(len(words), 1), np.inf)
+        whole = statistics or Statistics(self._end, len(words), pd.Series(sizes - 1, self._terms))
+        holders = whole.holders.loc[self._terms].to_numpy()
+        rarity = np.log1p((whole.items - holders + 0.5) / (holders + 0.5))
+        relative_length = np.append(lengths * whole.items / max(whole.words, 1), np.inf)
         damping = K1 * (1 - B + B * relative_length[self._item])
         self._weight = rarity[self._term] * frequency * (K1 + 1) / (frequency + damping)
 
