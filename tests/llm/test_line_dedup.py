@@ -1,11 +1,16 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import corpora
 from tests.llm.corpora import AWKWARD_TEXTS, documents, near_copies, with_clashing_columns
 from tests.support import bag
+from tillhouse.llm import line_dedup
 from tillhouse.llm.line_dedup import remove_repeated_lines
+from tillhouse.llm.set_filters import WORD_SLOTS, Filters, word_slots
+from tillhouse.llm.words import word_hashes
 
 
 def brute_force(rows, percent):
@@ -57,3 +62,34 @@ def test_lines_are_judged_against_the_input_and_other_columns_are_kept(spark):
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
 def test_tables_without_lines(spark, rows):
     assert remove_repeated_lines(documents(spark, rows)).collect() == brute_force(rows, 80)
+
+
+def test_texts_in_many_cells_are_not_all_shuffled_at_once(spark, monkeypatch):
+    stem = " ".join(f"w{n}" for n in range(30))
+    rows = [(n, f"{stem} own{n}") for n in range(60)]
+    map_packs, shuffled = line_dedup.map_packs, []
+
+    def counting(members, *arguments):
+        shuffled.append(members.count())
+        return map_packs(members, *arguments)
+
+    monkeypatch.setattr(line_dedup, "map_packs", counting)
+    monkeypatch.setattr(line_dedup, "_LEAST_PASS_BYTES", 1)
+    cleaned = remove_repeated_lines(documents(spark, rows), task_postings=50)
+    assert bag(cleaned) == bag(brute_force(rows, 80))
+    assert sum(shuffled) == 6 * len(rows)
+    assert max(shuffled) <= sum(shuffled) / 2
+
+
+def screened_lines(lines):
+    """The lines whose texts would be fetched, by number, if ``shared`` is the rarest word."""
+    filters, levels = Filters(80), np.ones(WORD_SLOTS, np.uint8)
+    levels[word_slots(word_hashes(pa.array(["shared"]))[0])] = 0
+    postings = filters.postings(filters.prefixes(pa.array(lines), levels), np.arange(len(lines)))
+    cells, members, _ = line_dedup._screen(pa.table({"postings": [postings.tobytes()]}), filters)
+    return {*cells.tolist(), *members.tolist()}
+
+
+def test_long_unrelated_lines_are_no_candidates():
+    rng, words = random.Random(1), [f"w{n}" for n in range(2_000)]
+    assert screened_lines([" ".join(rng.sample(words, 200)) for _ in range(200)]) == set()

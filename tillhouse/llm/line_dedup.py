@@ -8,10 +8,11 @@
    a line stops searching at its first earlier match.
 
 A crowd of similar lines becomes one cell instead of pairs. A large cell is verified in parts, and
-only the lines that find no match in their own part visit the others.
+only the lines that find no match in their own part visit the others. A step that would shuffle more
+bytes than the distinct lines have is done in passes, each of which frees its shuffle files.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, partial
 
 import numpy as np
@@ -28,6 +29,7 @@ from tillhouse.llm.documents import IDENTITY, beside_findings, identified
 from tillhouse.llm.expressions import let
 from tillhouse.llm.parts import one_of, with_visitors
 from tillhouse.llm.set_filters import (
+    BITMAP_WORDS,
     POSTING,
     WORD_SLOTS,
     Filters,
@@ -37,6 +39,7 @@ from tillhouse.llm.set_filters import (
     word_slots,
 )
 from tillhouse.llm.tasks import (
+    ROW_BYTES,
     Columns,
     chunks_of,
     map_chunks,
@@ -55,7 +58,9 @@ TASK_POSTINGS = 400_000
 PART_BYTES = 1 << 18
 
 _CROWD = 4
+_LEAST_PASS_BYTES = 256 << 20
 _SLOTS_PER_ROW = 1 << 14
+_BITMAP = tuple(f"bitmap_{word}" for word in range(BITMAP_WORDS))
 _PLACE = (*IDENTITY, "line_no")
 _REPEAT = "line long, doc_id long, text_hash long, line_no int"
 
@@ -82,9 +87,11 @@ def remove_repeated_lines(
     filters = Filters(min_percent)
     levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(docs))
     lines = _distinct_lines(docs, filters, levels, task_postings)
-    members = _with_texts(_cells(lines, filters, task_postings), lines, docs)
+    pass_bytes = max(_load(lines), _LEAST_PASS_BYTES)
+    members = _with_texts(_cells(lines, filters, task_postings, pass_bytes), lines, docs)
     verify = partial(_verify, filters=filters, levels=levels)
-    repeats = _verified_repeats(members, verify, part_bytes).withColumnRenamed("line_no", "repeat")
+    repeats = _verified_repeats(members, verify, part_bytes, pass_bytes)
+    repeats = repeats.withColumnRenamed("line_no", "repeat")
 
     numbers = union_all([lines, repeats]).select(*_PLACE, "repeat").repartition(*IDENTITY)
     survivors = F.array_except(F.collect_list("line_no"), F.collect_list("repeat"))
@@ -149,15 +156,16 @@ def _distinct_lines(
         columns = [
             pa.array(map(xxhash.xxh3_128_digest, texts.to_numpy(zero_copy_only=False))),
             *rows.select(IDENTITY).take(owners_of(counts)).columns,
-            *map(pa.array, (ranges(0, counts), sizes, bitmaps.view(np.int64))),
+            pc.binary_length(texts),
+            *map(pa.array, (ranges(0, counts), sizes, *bitmaps.view(np.int64).T)),
             list_column(tokens[~is_common].astype(np.int32), lengths - common),
             list_column(tokens[is_common].astype(np.int32), common),
         ]
         yield [column.filter(sizes > 0) for column in columns]
 
     schema = (
-        "digest binary, doc_id long, text_hash long, line_no int, size int, bitmap long, "
-        "rare array<int>, common array<int>"
+        "digest binary, doc_id long, text_hash long, bytes int, line_no int, size int, "
+        f"{' long, '.join(_BITMAP)} long, rare array<int>, common array<int>"
     )
     lines = map_chunks(identified(docs), described, schema)
     first = first_per_key(lines, ["digest"], [F.col(name) for name in _PLACE]).drop("digest")
@@ -165,25 +173,50 @@ def _distinct_lines(
     return stored(first.withColumn("line", F.monotonically_increasing_id()))
 
 
-def _cells(lines: DataFrame, filters: Filters, task_postings: int) -> DataFrame:
-    """The ``cells`` of every candidate ``line``. Any two similar lines have one in common."""
-    buckets = -(-(lines.agg(F.sum(F.size("rare"))).first()[0] or 1) // task_postings)
+def _load(lines: DataFrame) -> int:
+    """About how many bytes it takes to shuffle these rows with their texts."""
+    return lines.agg(F.sum(F.col("bytes").cast("long") + ROW_BYTES)).first()[0] or 0
 
-    def posted(rows: pa.RecordBatch) -> Iterator[Columns]:
-        sizes, bitmaps, numbers = (rows[name].to_numpy() for name in ("size", "bitmap", "line"))
-        postings = filters.postings(Prefixes(*elements_of(rows["rare"]), sizes, bitmaps), numbers)
-        yield to_cells(postings["token"] % buckets, postings)
 
-    prefixes = lines.select("line", "size", "bitmap", "rare")
-    postings = map_chunks(prefixes, posted, "bucket long, postings binary", "rare")
-    screen = partial(_screen, filters=filters)
-    hits = map_groups(postings, ["bucket"], screen, "cell long, line long, needed long")
+def _in_passes(load: int, pass_bytes: int, share: Callable[[int, int], DataFrame]) -> DataFrame:
+    """Store ``share(number, passes)`` for each pass in turn, so only one shuffle is on disk."""
+    passes = max(-(-load // pass_bytes), 1)
+    return union_all([stored(share(number, passes)) for number in range(passes)])
+
+
+def _cells(lines: DataFrame, filters: Filters, task_postings: int, pass_bytes: int) -> DataFrame:
+    """The ``cells`` of every candidate ``line``. Any two similar lines have one in common.
+
+    A common word is seldom among a line's rarest, so its postings are counted. Only a token with
+    too many for one task becomes a cell unscreened, and there are fewer of those than buckets.
+    """
+    count = lines.agg(F.sum(F.size("rare") + F.size("common"))).first()[0] or 1
+    buckets = -(-count // task_postings)
+    per_token = lines.select(F.explode("common").alias("token")).groupBy("token").count()
+    heavy = [row.token for row in per_token.where(F.col("count") > task_postings).collect()]
+    prefixes = lines.select("line", "size", *_BITMAP, F.concat("rare", "common").alias("tokens"))
+
+    def screened(number: int, passes: int) -> DataFrame:
+        def posted(rows: pa.RecordBatch) -> Iterator[Columns]:
+            bitmaps = np.column_stack([rows[name].to_numpy() for name in _BITMAP])
+            own = Prefixes(*elements_of(rows["tokens"]), rows["size"].to_numpy(), bitmaps)
+            postings = filters.postings(own, rows["line"].to_numpy())
+            bucket = postings["token"] % buckets
+            due = np.flatnonzero((bucket % passes == number) & ~np.isin(own.tokens, heavy))
+            yield to_cells(bucket[due], postings.take(due))
+
+        postings = map_chunks(prefixes, posted, "bucket long, postings binary", "tokens")
+        screen = partial(_screen, filters=filters)
+        return map_groups(postings, ["bucket"], screen, "cell long, line long, needed long")
+
+    hits = _in_passes(count * POSTING.itemsize, pass_bytes, screened)
     is_met = (F.count("*") >= F.min("needed")).alias("is_met")
     met = hits.groupBy("cell", "line").agg(is_met).where("is_met")
     around_lines = met.select("cell", F.explode(F.array("cell", "line")).alias("line"))
     # Line numbers are never negative, so the cells of common tokens cannot be mistaken for them.
-    token_cells = F.transform("common", lambda token: token.cast("long") - 2**31)
-    around_tokens = lines.select(F.explode(token_cells).alias("cell"), "line")
+    tokens = lines.select(F.explode("common").alias("token"), "line")
+    token_cell = (F.col("token").cast("long") - 2**31).alias("cell")
+    around_tokens = tokens.where(F.col("token").isin(heavy)).select(token_cell, "line")
     members = around_lines.union(around_tokens)
     return stored(members.groupBy("line").agg(F.collect_set("cell").alias("cells")))
 
@@ -216,9 +249,9 @@ def _screen(bucket: pa.Table, filters: Filters) -> Columns:
 
 
 def _with_texts(candidates: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """One row per ``cell`` and ``line``, with the line's place and ``text``."""
-    placed = candidates.join(lines.select("line", *_PLACE), "line")
-    wanted = F.collect_list(F.struct("line", "line_no", "cells")).alias("wanted")
+    """One row per ``cell`` and ``line``, with the line's place, ``bytes`` and ``text``."""
+    placed = candidates.join(lines.select("line", *_PLACE, "bytes"), "line")
+    wanted = F.collect_list(F.struct("line", "line_no", "bytes", "cells")).alias("wanted")
     rows = beside_findings(
         docs.select("doc_id", "text"), placed.groupBy(*IDENTITY).agg(wanted), "inner"
     )
@@ -228,20 +261,30 @@ def _with_texts(candidates: DataFrame, lines: DataFrame, docs: DataFrame) -> Dat
 
     once = rows.dropDuplicates(["identity"])
     fetched = once.select("identity.*", F.inline(let(F.split("row.text", "\n"), picked)))
-    return stored(fetched).select(F.explode("cells").alias("cell"), "line", *_PLACE, "text")
+    cell = F.explode("cells").alias("cell")
+    return stored(fetched).select(cell, "line", *_PLACE, "bytes", "text")
 
 
-def _verified_repeats(members: DataFrame, verify: partial, part_bytes: int) -> DataFrame:
+def _verified_repeats(
+    members: DataFrame, verify: partial, part_bytes: int, pass_bytes: int
+) -> DataFrame:
     """Every ``line`` that is similar to an earlier one in any of its cells."""
 
+    def verified(rows: DataFrame, keys: list[str], dealt_by: list[str]) -> DataFrame:
+        def share(number: int, passes: int) -> DataFrame:
+            is_due = F.pmod(F.hash(*dealt_by), F.lit(passes)) == number
+            return map_packs(rows.where(is_due), keys, verify, _REPEAT)
+
+        return _in_passes(_load(rows), pass_bytes, share)
+
     def pieces_per_cell(rows: DataFrame, name: str) -> DataFrame:
-        load = F.ceil(F.sum(F.octet_length("text")) / part_bytes)
+        load = F.ceil(F.sum("bytes") / part_bytes)
         return rows.groupBy("cell").agg(F.least(load, F.count("*")).alias(name))
 
     parts = stored(pieces_per_cell(members, "parts").where("parts > 1"))
     divided = salted_join(members, parts, ["cell"], "left").fillna({"parts": 1})
     at_home = divided.withColumns({"part": one_of("parts", "line"), "is_open": F.lit(True)})
-    repeats = stored(map_packs(at_home, ["cell", "part"], verify, _REPEAT))
+    repeats = verified(at_home, ["cell", "part"], dealt_by=["cell"])
     if parts.isEmpty():
         return repeats
 
@@ -250,7 +293,8 @@ def _verified_repeats(members: DataFrame, verify: partial, part_bytes: int) -> D
     visits = pieces_per_cell(unmatched, "visits")
     hosts, visitors = (salted_join(rows, visits, ["cell"]) for rows in (large, unmatched))
     meetings = with_visitors(hosts, visitors, "line").withColumn("is_open", F.col("is_visitor"))
-    return repeats.union(map_packs(meetings, ["cell", "part", "visit"], verify, _REPEAT))
+    meeting = ["cell", "part", "visit"]
+    return repeats.union(verified(meetings, meeting, dealt_by=meeting))
 
 
 def _verify(lines: pa.Table, filters: Filters, levels: Broadcast) -> Columns:

@@ -14,14 +14,23 @@ from tillhouse.llm.arrays import distinct_within, offsets_of, ranges, slices_by_
 from tillhouse.llm.words import word_hashes
 
 WORD_SLOTS = 1 << 21
+BITMAP_WORDS = 4
 
 # ``reach`` is the largest overlap of a pair that has this token among its first common ones.
 POSTING = np.dtype(
-    [("token", "u4"), ("size", "i4"), ("reach", "i4"), ("bitmap", "u8"), ("line", "i8")]
+    [
+        ("token", "u4"),
+        ("size", "i4"),
+        ("reach", "i4"),
+        ("bitmap", "u8", BITMAP_WORDS),
+        ("line", "i8"),
+    ]
 )
 
 _LEVELS_PER_DOUBLING = 5
 _PAIRS_PER_BATCH = 1 << 16
+# From this size on, 64 bits no longer tell unrelated lines apart.
+_WIDE_SIZE = 40
 
 
 def word_slots(words: np.ndarray) -> np.ndarray:
@@ -38,7 +47,9 @@ class Prefixes(NamedTuple):
     """For some lines: their rarest tokens end to end, and what the filters know of the rest.
 
     A token is a word's hash with its frequency level in the top byte, so rare tokens sort first.
-    A bitmap has a bit for each of 64 classes of tokens, set if the line has an odd number of them.
+    A bitmap has a bit for each of 256 classes of tokens, set if the line has an odd number of them.
+    Its first word is replaced by the XOR of all four, which is a bitmap of 64 classes. Short lines
+    need no more, so their other words are zero and compress away.
     """
 
     tokens: np.ndarray
@@ -68,11 +79,9 @@ class Filters(NamedTuple):
         level = levels.take(word_slots(words)).astype(np.uint64)
         tokens, sizes = distinct_within(level << 56 | words >> 8, counts)
         offsets = offsets_of(sizes)
-        bits = np.append(np.uint64(0), np.uint64(1) << (tokens >> 32 & 63))
-        parity = np.bitwise_xor.accumulate(bits)[offsets]
         lengths = np.minimum(sizes - self.least_overlap(sizes) + self.hits_needed(sizes), sizes)
         rarest = tokens[ranges(offsets[:-1], lengths)]
-        return Prefixes(rarest, lengths, sizes, parity[:-1] ^ parity[1:])
+        return Prefixes(rarest, lengths, sizes, _bitmaps(tokens, offsets))
 
     def postings(self, prefixes: Prefixes, lines: np.ndarray) -> np.ndarray:
         tokens, lengths, sizes, bitmaps = prefixes
@@ -85,6 +94,17 @@ class Filters(NamedTuple):
         return postings
 
 
+def _bitmaps(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    bits, words = np.uint64(1) << (tokens >> 32 & 63), tokens >> 38 & BITMAP_WORDS - 1
+    bitmaps = np.empty((len(offsets) - 1, BITMAP_WORDS), np.uint64)
+    for word in range(BITMAP_WORDS):
+        own = np.append(np.uint64(0), bits * (words == word) if word else bits)
+        parity = np.bitwise_xor.accumulate(own)[offsets]
+        bitmaps[:, word] = parity[:-1] ^ parity[1:]
+    bitmaps[np.diff(offsets) < _WIDE_SIZE, 1:] = 0
+    return bitmaps
+
+
 class PostingIndex:
     """Postings sorted by token and size, so that each one's possible partners form a range."""
 
@@ -93,12 +113,14 @@ class PostingIndex:
         keys = postings["token"].astype(np.int64) << 32 | postings["size"]
         order = np.argsort(keys)
         keys, postings = keys[order], postings.take(order)
-        self.line, self._bitmap = postings["line"].copy(), postings["bitmap"].copy()
+        self.line, self._bitmaps = postings["line"].copy(), postings["bitmap"].T.copy()
         self.size, self._reach = (postings[field].astype(np.int64) for field in ("size", "reach"))
         by_position = self._reach * (100 + percent) // percent - self.size
         largest = np.minimum(self.size * 100 // percent, by_position)
         self.low = np.searchsorted(keys, keys - self.size + filters.least_overlap(self.size))
         self.high = np.searchsorted(keys, keys - self.size + largest, "right")
+        most_differing = (self.size + largest) * (100 - percent) // (100 + percent)
+        self._most_bits = most_differing.clip(0, 64).astype(np.uint8)
 
     def candidates(self, is_open: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of open postings, each beside a posting of an earlier line that may be similar.
@@ -106,19 +128,48 @@ class PostingIndex:
         The ranges are read in growing steps. The caller may clear ``is_open`` for a posting that
         needs no more partners, so a crowd of similar lines does not produce all of its pairs.
         """
-        percent, active, done, step = self._percent, np.arange(len(self.line)), 0, 8
-        while len(active := active[(self.low[active] + done < self.high[active])]):
-            counts = np.minimum(self.high[active] - self.low[active] - done, step)
+        for one, other in self._passing(is_open, np.arange(len(self.line)), self.low, self.high):
+            is_earlier = self.line[other] < self.line[one]
+            yield one[is_earlier], other[is_earlier]
+
+    def partners_of(self, probes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Those of the ``others`` that are a candidate of any of the sorted ``probes``."""
+        is_open = np.zeros(len(self.line), bool)
+        is_open[others] = True
+        low, high = np.searchsorted(probes, self.low), np.searchsorted(probes, self.high)
+        for other, probe in self._passing(is_open, probes, low, high):
+            is_open[other[self.line[other] < self.line[probe]]] = False
+        return others[~is_open[others]]
+
+    def _passing(
+        self, is_open: np.ndarray, among: np.ndarray, low: np.ndarray, high: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each open posting beside those of its ``among[low:high]`` that pass all filters."""
+        active, done, step = np.flatnonzero(is_open), 0, 8
+        folded = self._bitmaps[0][among]
+        while len(active := active[(low[active] + done < high[active])]):
+            counts = np.minimum(high[active] - low[active] - done, step)
             for batch in slices_by_weight(counts, _PAIRS_PER_BATCH):
                 probes, taken = active[batch], counts[batch] * is_open[active[batch]]
-                one, other = np.repeat(probes, taken), ranges(self.low[probes] + done, taken)
-                total = self.size[one] + self.size[other]
-                differing = np.bitwise_count(self._bitmap[one] ^ self._bitmap[other])
-                is_near = differing * np.int64(100 + percent) <= (100 - percent) * total
-                near = np.flatnonzero(is_near)
-                one, other, total = one[near], other[near], total[near]
-                reach = np.minimum(self._reach[one], self._reach[other])
-                passes = (100 + percent) * reach >= percent * total
-                passes &= self.line[other] < self.line[one]
+                places = ranges(low[probes] + done, taken)
+                differing = np.repeat(self._bitmaps[0][probes], taken) ^ folded.take(places)
+                most = np.repeat(self._most_bits[probes], taken)
+                near = np.flatnonzero(np.bitwise_count(differing) <= most)
+                one, other = np.repeat(probes, taken)[near], among[places[near]]
+                passes = self._may_be_similar(one, other, differing[near])
                 yield one[passes], other[passes]
             active, done, step = active[is_open[active]], done + step, 4 * step
+
+    def _may_be_similar(self, one: np.ndarray, other: np.ndarray, folded: np.ndarray) -> np.ndarray:
+        """The bitmap and positional filters. ``folded`` is the XOR of the pairs' first words."""
+        percent, size, other_size = self._percent, self.size[one], self.size[other]
+        total, is_wide = size + other_size, np.minimum(size, other_size) >= _WIDE_SIZE
+        differing = np.zeros(len(one), np.int64)
+        for words in self._bitmaps[1:]:
+            bits = (words[one] ^ words[other]) * is_wide
+            differing += np.bitwise_count(bits)
+            folded = folded ^ bits
+        differing += np.bitwise_count(folded)
+        reach = np.minimum(self._reach[one], self._reach[other])
+        is_near = differing * (100 + percent) <= (100 - percent) * total
+        return is_near & ((100 + percent) * reach >= percent * total)
