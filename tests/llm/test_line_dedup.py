@@ -90,6 +90,12 @@ def screened_lines(lines):
     return {*cells.tolist(), *members.tolist()}
 
 
+def test_a_crowd_does_not_draw_in_lines_that_only_share_a_word_with_it():
+    crowd = [" ".join(["shared", *(f"w{k}" for k in range(20)), f"own{n}"]) for n in range(30)]
+    others = [" ".join(["shared", *(f"x{n}y{k}" for k in range(21))]) for n in range(300)]
+    assert screened_lines(others + crowd) == set(range(300, 330))
+
+
 def test_long_unrelated_lines_are_no_candidates():
     rng, words = random.Random(1), [f"w{n}" for n in range(2_000)]
     assert screened_lines([" ".join(rng.sample(words, 200)) for _ in range(200)]) == set()

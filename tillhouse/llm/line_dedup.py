@@ -224,7 +224,8 @@ def _cells(lines: DataFrame, filters: Filters, task_postings: int, pass_bytes: i
 def _screen(bucket: pa.Table, filters: Filters) -> Columns:
     """Name each line for the cell of each candidate partner, with the hits that this needs.
 
-    A posting with a crowd of candidates stops looking. Its whole range then forms a single cell.
+    A posting with a crowd of candidates stops looking. Such postings form one cell where their
+    ranges overlap, together with their candidates. Lines that merely share the token stay out.
     """
     index = PostingIndex(from_cells(bucket["postings"], POSTING)[0], filters)
     is_open, found = np.ones(len(index.line), bool), np.zeros(len(index.line), np.int64)
@@ -240,9 +241,10 @@ def _screen(bucket: pa.Table, filters: Filters) -> Columns:
     crowded = np.flatnonzero(~is_open)
     starts, ends = merged_spans(index.low[crowded], np.maximum(index.high[crowded], crowded + 1))
     leaders = np.minimum.reduceat(index.line[crowded], np.searchsorted(crowded, starts))
-    members = ranges(starts, ends - starts)
+    spanned = ranges(starts, ends - starts)
+    members = np.append(crowded, index.partners_of(crowded, spanned[is_open[spanned]]))
     return [
-        np.append(index.line[other], np.repeat(leaders, ends - starts)),
+        np.append(index.line[other], leaders[np.searchsorted(starts, members, "right") - 1]),
         index.line[np.append(one, members)],
         np.append(needed, np.ones_like(members)),
     ]
