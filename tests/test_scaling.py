@@ -26,6 +26,7 @@ def folder(tmp_path, monkeypatch):
     "query",
     [
         quality.check_unique_composite,
+        quality.reconcile_quantity,
     ],
 )
 def test_transactions_are_dealt_into_as_many_tasks_as_they_fill(spark, folder, query):
