@@ -27,6 +27,7 @@ def folder(tmp_path, monkeypatch):
     [
         quality.check_unique_composite,
         quality.reconcile_quantity,
+        quality.check_fraction_sums,
     ],
 )
 def test_transactions_are_dealt_into_as_many_tasks_as_they_fill(spark, folder, query):
