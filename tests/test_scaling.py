@@ -6,7 +6,11 @@ import pytest
 
 from tests.support import MENU, bag, by_sql, feed, feeds, physical_plan, sale, write_feed_folder
 from tillhouse.operators import changes, sizing, skew
+from tillhouse.operators.frames import literal_rows
+from tillhouse.plans import effects, export
 from tillhouse.quality import queries as quality
+from tillhouse.schemas import GOLD
+from tillhouse.sources.warehouse import Warehouse
 
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -36,3 +40,19 @@ def test_transactions_are_dealt_into_as_many_tasks_as_they_fill(spark, folder, q
     shuffles = re.findall(r"Exchange hashpartitioning\(tx_id.*, (\d+)\), (\w+)", plan)
     assert set(shuffles) == {("13", "REPARTITION_BY_NUM")}
     assert bag(result) == bag(by_sql(folder, query.__name__))
+
+
+def test_exports_are_compared_row_by_row_only_where_they_differ(spark, warehouse, tmp_path):
+    exported = Warehouse(spark, str(tmp_path / "export"))
+    ddl = "tx_id string, date_day int, store_id string, order_revenue int"
+    kept = [("A", 1, None, 5), ("A", 1, None, 5), ("B", 2, "N1", 7)]
+    for rows in ([*kept, ("C", 2, "N1", None)], [*kept, ("C", 2, "N1", 1), ("D", 3, "N1", 2)]):
+        draft = warehouse.draft()
+        draft.replace("fct_orders", literal_rows(spark, rows, ddl), GOLD)
+        draft.publish()
+        export.export_gold(warehouse, exported)
+    before = export.replaced_files(exported, "fct_orders")
+    parts = changes.split_off_unchanged(before, exported["fct_orders"], effects.FACT_SLICE)
+    assert ["".join(sorted(row.tx_id for row in p.collect())) for p in parts] == ["BC", "BCD", "AA"]
+    report = effects.export_changes({"fct_orders": before}, exported)
+    assert report.collect() == [("fct_orders", "fct_orders", 4, 5, 2, 1, 17, 20)]

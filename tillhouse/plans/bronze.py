@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
 from tillhouse.models.lineage import Tables
+from tillhouse.operators.changes import fingerprint_of
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.plans.layers import register_views
-from tillhouse.plans.refresh import fingerprint_of
 from tillhouse.schemas import BRONZE, FEEDS, LEDGER, Feed
 from tillhouse.session import run_side_by_side
 from tillhouse.sources.vendor_files import LOADED, read_vendor_files

@@ -65,6 +65,13 @@ def export_gold(warehouse: Warehouse, export: Warehouse, suffix: str = "") -> No
         staged.child(place).move_to(root.child(place))
 
 
+def replaced_files(export: Warehouse, name: str) -> DataFrame:
+    """The files that stood in a table's place until the latest export replaced them."""
+    (place,) = export.tables[name].folders[WHOLE]
+    folder = export.root.child(f"{_REPLACED}/{export.notes['run']}/{place}")
+    return export.spark.read.parquet(folder.url)
+
+
 def require_complete(export: Warehouse) -> None:
     """Raise unless the folder holds tables, and no export has stopped while exchanging them."""
     export.require_published()

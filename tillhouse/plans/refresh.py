@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import __version__
@@ -16,6 +16,7 @@ from tillhouse.models.lineage import (
     Tables,
     upstream,
 )
+from tillhouse.operators.changes import fingerprint_of
 from tillhouse.operators.frames import literal_rows
 from tillhouse.quality.checks import ERROR, WARN, Check, Outcome, outcomes_frame, run_checks
 from tillhouse.quality.suite import WAREHOUSE_CHECKS
@@ -116,13 +117,6 @@ def refresh_warehouse(
     return run
 
 
-def fingerprint_of(rows: DataFrame) -> Column:
-    """An aggregate whose text changes with the rows, but not with their order."""
-    # The hash skips nulls, so it is also told where they are.
-    digest = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    return F.concat_ws(":", F.count("*"), F.sum(digest.cast("decimal(20,0)"))).alias("fingerprint")
-
-
 def _origins(spark: SparkSession, bronze: Tables, source: Tables) -> dict[str, str]:
     """For each built table, a text that changes whenever its feeds' rows or this library do."""
 
