@@ -8,6 +8,7 @@ from tests.support import MENU, bag, by_sql, feed, feeds, physical_plan, sale, w
 from tillhouse.operators import changes, sizing, skew
 from tillhouse.operators.frames import literal_rows
 from tillhouse.plans import effects, export
+from tillhouse.quality import advisories
 from tillhouse.quality import queries as quality
 from tillhouse.schemas import GOLD
 from tillhouse.sources.warehouse import Warehouse
@@ -56,3 +57,11 @@ def test_exports_are_compared_row_by_row_only_where_they_differ(spark, warehouse
     assert ["".join(sorted(row.tx_id for row in p.collect())) for p in parts] == ["BC", "BCD", "AA"]
     report = effects.export_changes({"fct_orders": before}, exported)
     assert report.collect() == [("fct_orders", "fct_orders", 4, 5, 2, 1, 17, 20)]
+
+
+def test_only_ids_with_a_return_are_searched_for_a_matching_sale(spark):
+    rows = [sale("A"), sale(" A", "1x BUN| -1x tea"), sale(None), sale(None, "-2x TEA")]
+    till = feed(spark, "till_feed", [*rows, sale("B"), sale("C", "-1x TEA")])
+    mixed = advisories.sold_and_returned(till)
+    assert re.search(r"Generate explode.*LeftSemi", physical_plan(mixed), re.DOTALL)
+    assert bag(mixed) == bag([("A", "TEA"), (None, "TEA")])

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.silver import till_tokens
+from tillhouse.functions.baskets import has_return
+from tillhouse.models.silver import basket_tokens, till_baskets
 from tillhouse.schemas import UNKNOWN_ITEM, UNKNOWN_LABEL
 
 
@@ -19,8 +20,14 @@ def unsplit_descriptions(catalog: DataFrame) -> DataFrame:
 
 
 def sold_and_returned(till: DataFrame) -> DataFrame:
-    """The codes that one transaction both sells and returns, which netting hides."""
-    signed = till_tokens(till).where(F.col("quantity") != 0)
+    """The codes that one transaction both sells and returns, which netting hides.
+
+    Only the baskets of ids with a return in any of their rows need to be taken apart.
+    """
+    baskets = till_baskets(till)
+    returning = baskets.where(has_return(F.col("items_sold"))).selectExpr("tx_id AS returning")
+    suspects = baskets.join(returning, F.col("tx_id").eqNullSafe(F.col("returning")), "left_semi")
+    signed = basket_tokens(suspects, ["tx_id"]).where(F.col("quantity") != 0)
     is_return = F.col("quantity") < 0
     is_mixed = (F.bool_or(is_return) & F.bool_or(~is_return)).alias("is_mixed")
     return signed.groupBy("tx_id", "item_code").agg(is_mixed).where("is_mixed").drop("is_mixed")
