@@ -65,3 +65,12 @@ def test_only_ids_with_a_return_are_searched_for_a_matching_sale(spark):
     mixed = advisories.sold_and_returned(till)
     assert re.search(r"Generate explode.*LeftSemi", physical_plan(mixed), re.DOTALL)
     assert bag(mixed) == bag([("A", "TEA"), (None, "TEA")])
+
+
+def test_slices_do_not_change_what_became_of_a_row(spark):
+    kept = [(1, 1, None), (2, None, 2), (3, 2, 3)]
+    old = [*kept, (4, 2, 4), (5, 3, 5), (6, 4, 6), (7, 4, 7), (8, 5, 8)]
+    new = [*kept, (4, 2, 0), (5, 6, 5), (6, 4, 7), (7, 4, 6), (9, 7, 9)]
+    before, after = (literal_rows(spark, rows, "id int, day int, units int") for rows in (old, new))
+    sliced = changes.compare_versions(before, after, ["id"], sliced_by=["day"])
+    assert bag(sliced) == bag(changes.compare_versions(before, after, ["id"]))
