@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import MENU, bag, by_sql, feed, feeds, physical_plan, sale, write_feed_folder
+from tillhouse.models import queries as models
 from tillhouse.operators import changes, sizing, skew
 from tillhouse.operators.frames import literal_rows
 from tillhouse.plans import effects, export
@@ -33,6 +34,7 @@ def folder(tmp_path, monkeypatch):
         quality.check_unique_composite,
         quality.reconcile_quantity,
         quality.check_fraction_sums,
+        models.fct_orders,
     ],
 )
 def test_transactions_are_dealt_into_as_many_tasks_as_they_fill(spark, folder, query):
