@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import MENU, bag, by_sql, feed, feeds, physical_plan, sale, write_feed_folder
+from tillhouse.models import gold, screening, silver, step_traces
 from tillhouse.models import queries as models
 from tillhouse.operators import changes, sizing, skew
 from tillhouse.operators.frames import literal_rows
@@ -35,6 +36,7 @@ def folder(tmp_path, monkeypatch):
         quality.reconcile_quantity,
         quality.check_fraction_sums,
         models.fct_orders,
+        quality.reconcile_revenue,
     ],
 )
 def test_transactions_are_dealt_into_as_many_tasks_as_they_fill(spark, folder, query):
@@ -76,3 +78,13 @@ def test_slices_do_not_change_what_became_of_a_row(spark):
     before, after = (literal_rows(spark, rows, "id int, day int, units int") for rows in (old, new))
     sliced = changes.compare_versions(before, after, ["id"], sliced_by=["day"])
     assert bag(sliced) == bag(changes.compare_versions(before, after, ["id"]))
+
+
+def test_a_stuck_id_is_netted_before_it_is_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 20)
+    till = feed(spark, "till_feed", [sale("A"), sale(None)] * 30 + [sale("B", "1x TEA|2x tea")])
+    lines = silver.stg_pos_order_items(till)
+    plan = physical_plan(lines)
+    assert re.search(r"Exchange hashpartitioning\(tx_id#\d+, item_code.*\n.*partial_sum", plan)
+    assert bag(lines) == bag([("A", "TEA", 30), (None, "TEA", 30), ("B", "TEA", 3)])
