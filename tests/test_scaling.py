@@ -1,6 +1,7 @@
 """More data must mean more tasks instead of larger ones, and no needless bytes moved."""
 
 import re
+from unittest import mock
 
 import pytest
 
@@ -10,6 +11,7 @@ from tillhouse.models import queries as models
 from tillhouse.operators import changes, sizing, skew
 from tillhouse.operators.frames import literal_rows
 from tillhouse.plans import effects, export
+from tillhouse.plans import queries as jobs
 from tillhouse.quality import advisories
 from tillhouse.quality import queries as quality
 from tillhouse.schemas import GOLD
@@ -88,3 +90,26 @@ def test_a_stuck_id_is_netted_before_it_is_shuffled(spark, monkeypatch):
     plan = physical_plan(lines)
     assert re.search(r"Exchange hashpartitioning\(tx_id#\d+, item_code.*\n.*partial_sum", plan)
     assert bag(lines) == bag([("A", "TEA", 30), (None, "TEA", 30), ("B", "TEA", 3)])
+
+
+@pytest.mark.parametrize(
+    ("query", "step"),
+    [
+        (jobs.gated_refresh, "plans.refresh.run_checks"),
+    ],
+)
+def test_checks_run_in_small_tasks_and_leave_the_settings_as_they_were(spark, folder, query, step):
+    session = spark.newSession()
+    session.conf.set(SHUFFLE_BYTES, "1m")
+
+    def settings():
+        return [session.conf.get(name) for name in (SCAN_BYTES, SHUFFLE_BYTES, PARTITIONS)]
+
+    def stop(*_):
+        raise InterruptedError(settings())
+
+    before = settings()
+    with mock.patch(f"tillhouse.{step}", stop), pytest.raises(InterruptedError) as stopped:
+        query(session, folder)
+    assert stopped.value.args[0] == [str(sizing.MAX_TASK_BYTES), str(1 << 20), "13"]
+    assert settings() == before

@@ -18,6 +18,7 @@ from tillhouse.models.lineage import (
 )
 from tillhouse.operators.changes import fingerprint_of
 from tillhouse.operators.frames import literal_rows
+from tillhouse.operators.sizing import small_tasks
 from tillhouse.quality.checks import ERROR, WARN, Check, Outcome, outcomes_frame, run_checks
 from tillhouse.quality.suite import WAREHOUSE_CHECKS
 from tillhouse.schemas import FEEDS, LEDGER
@@ -105,12 +106,13 @@ def refresh_warehouse(
 
     outcomes: list[Outcome] = []
     waiting = list(checks)
-    for stage in BUILD_STAGES:
-        so_far = _table_results(row_counts, outcomes)
-        run_side_by_side(spark, build, [name for name in stage if _is_cleared(name, so_far)])
-        due = [check for check in waiting if set(check.reads) <= set(tables)]
-        waiting = [check for check in waiting if check not in due]
-        outcomes += run_checks(spark, tables, due)
+    with small_tasks(tables["brz_pos_system"]):
+        for stage in BUILD_STAGES:
+            so_far = _table_results(row_counts, outcomes)
+            run_side_by_side(spark, build, [name for name in stage if _is_cleared(name, so_far)])
+            due = [check for check in waiting if set(check.reads) <= set(tables)]
+            waiting = [check for check in waiting if check not in due]
+            outcomes += run_checks(spark, tables, due)
 
     run = Refresh(_table_results(row_counts, outcomes), outcomes, reused)
     _publish(spark, draft, run)
