@@ -113,3 +113,10 @@ def test_checks_run_in_small_tasks_and_leave_the_settings_as_they_were(spark, fo
         query(session, folder)
     assert stopped.value.args[0] == [str(sizing.MAX_TASK_BYTES), str(1 << 20), "13"]
     assert settings() == before
+
+
+def test_till_rows_are_screened_in_bounded_tasks_and_parsed_after_the_shuffle(spark, folder):
+    screened = screening.screen_till_rows(spark.read.parquet(f"{folder}/till_feed.parquet"))
+    above, below = re.split(r"Exchange hashpartitioning\(key#\d+, 13\)", physical_plan(screened))
+    assert "$.store_id" in above and "$.store_id" not in below
+    assert screened.columns[-4:] == ["sold_at", "store", "key", "verdict"]
