@@ -9,6 +9,7 @@ from tillhouse.models import screening, silver
 from tillhouse.models.lineage import upstream
 from tillhouse.operators.dimensions import net_quantities
 from tillhouse.operators.frames import union_all, with_columns_once
+from tillhouse.operators.sizing import small_tasks
 from tillhouse.operators.spelling import nearest_spelling
 from tillhouse.quality.checks import ERROR, failure_counters
 from tillhouse.quality.suite import WAREHOUSE_CHECKS
@@ -34,7 +35,8 @@ def held_back_tables(catalog: DataFrame, loyalty: DataFrame, till: DataFrame) ->
     }
     tables = dict(zip(planned, run_side_by_side(spark, written, planned.values()), strict=True))
     checks = [c for c in WAREHOUSE_CHECKS if c.table in tables and c.severity == ERROR]
-    counts = union_all(counter() for counter in failure_counters(tables, checks, by))
+    with small_tasks(till):
+        counts = written(union_all(counter() for counter in failure_counters(tables, checks, by)))
 
     def verdict_on(table: str) -> Column:
         guards = [i for i, check in enumerate(checks) if check.table in upstream(table)]
