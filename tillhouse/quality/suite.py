@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from tillhouse.models.lineage import BUILT_TABLES, PlannedWarehouse, Tables
+from tillhouse.operators.sizing import small_tasks
 from tillhouse.quality import advisories, reconciliation
 from tillhouse.quality.checks import (
     WARN,
@@ -133,8 +134,9 @@ class QualityReport:
 
 def check_feeds(spark: SparkSession, feeds: Tables) -> QualityReport:
     """Build every table in scratch space and run every check. Nothing is skipped or published."""
-    tables = PlannedWarehouse(feeds).store(spark, BUILT_TABLES)
-    outcomes = run_checks(spark, tables, WAREHOUSE_CHECKS)
+    tables = PlannedWarehouse(feeds)
+    with small_tasks(tables["brz_pos_system"]):
+        outcomes = run_checks(spark, tables.store(spark, BUILT_TABLES), WAREHOUSE_CHECKS)
     report = QualityReport(outcomes, status_totals(outcomes))
     log.info("checks by status: %s", report.totals)
     return report
