@@ -3,6 +3,7 @@
 import re
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import MENU, bag, by_sql, feed, feeds, physical_plan, sale, write_feed_folder
@@ -122,3 +123,13 @@ def test_till_rows_are_screened_in_bounded_tasks_and_parsed_after_the_shuffle(sp
     above, below = re.split(r"Exchange hashpartitioning\(key#\d+, 13\)", physical_plan(screened))
     assert "$.store_id" in above and "$.store_id" not in below
     assert screened.columns[-4:] == ["sold_at", "store", "key", "verdict"]
+
+
+def test_stored_and_exported_tables_are_tightly_compressed(spark, warehouse, tmp_path):
+    draft, rows = warehouse.draft(), spark.range(0, 4, numPartitions=1)
+    draft.replace("plain", rows, GOLD)
+    draft.replace("divided", rows, GOLD, partition=rows.id % 2)
+    draft.publish()
+    export.export_gold(warehouse, Warehouse(spark, str(tmp_path / "export")))
+    groups = [pq.read_metadata(file).row_group(0) for file in tmp_path.rglob("*.parquet")]
+    assert {group.column(0).compression for group in groups} == {"ZSTD"}

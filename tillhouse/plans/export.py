@@ -14,7 +14,7 @@ from tillhouse.reports import customers, products, sales
 from tillhouse.reports.slicing import Selection, slice_star
 from tillhouse.schemas import GOLD, MONEY_TOTAL, REPORT
 from tillhouse.session import run_side_by_side
-from tillhouse.sources.warehouse import WHOLE, StoredTable, Warehouse
+from tillhouse.sources.warehouse import COMPRESSION, WHOLE, StoredTable, Warehouse
 
 Report = Callable[[Tables], DataFrame]
 
@@ -54,7 +54,7 @@ def export_gold(warehouse: Warehouse, export: Warehouse, suffix: str = "") -> No
     staged = root.child(f"{_STAGED}/{run}")
 
     def stage(name: str) -> StoredTable:
-        warehouse[name].write.parquet(staged.child(places[name]).url)
+        warehouse[name].write.parquet(staged.child(places[name]).url, compression=COMPRESSION)
         return StoredTable(GOLD, warehouse.tables[name].ddl, {WHOLE: [places[name]]})
 
     tables = dict(zip(places, run_side_by_side(export.spark, stage, places), strict=True))
