@@ -133,3 +133,9 @@ def test_stored_and_exported_tables_are_tightly_compressed(spark, warehouse, tmp
     export.export_gold(warehouse, Warehouse(spark, str(tmp_path / "export")))
     groups = [pq.read_metadata(file).row_group(0) for file in tmp_path.rglob("*.parquet")]
     assert {group.column(0).compression for group in groups} == {"ZSTD"}
+
+
+def test_facts_are_put_in_date_order_in_bounded_tasks(spark, folder):
+    transactions = screening.sound_transactions(spark.read.parquet(f"{folder}/till_feed.parquet"))
+    plan = physical_plan(gold.in_date_order(transactions))
+    assert re.search(r"rangepartitioning\(date_day.*, 13\), REPARTITION_BY_NUM", plan)
