@@ -40,6 +40,7 @@ def folder(tmp_path, monkeypatch):
         quality.check_fraction_sums,
         models.fct_orders,
         quality.reconcile_revenue,
+        step_traces.line_amounts,
     ],
 )
 def test_transactions_are_dealt_into_as_many_tasks_as_they_fill(spark, folder, query):

@@ -7,6 +7,7 @@ from tillhouse.functions import baskets, times
 from tillhouse.models import gold, silver
 from tillhouse.models.lineage import plan_star, plan_warehouse
 from tillhouse.operators import dimensions
+from tillhouse.operators.sizing import tasks_for
 from tillhouse.operators.timeline import day_spine
 from tillhouse.sources.feeds import read_feed
 
@@ -40,7 +41,9 @@ def lookup_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_unknown_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines once all unlisted codes of a transaction are netted into one."""
-    return dimensions.net_quantities(lookup_with_fallback(spark, data_dir), _LINE_KEY)
+    tasks = tasks_for(read_feed(spark, data_dir, "till_feed"))
+    lines = lookup_with_fallback(spark, data_dir).repartition(tasks, "tx_id")
+    return dimensions.net_quantities(lines, _LINE_KEY)
 
 
 def line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
