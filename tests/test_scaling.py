@@ -9,13 +9,16 @@ import pytest
 from tests.support import MENU, bag, by_sql, feed, feeds, physical_plan, sale, write_feed_folder
 from tillhouse.models import gold, screening, silver, step_traces
 from tillhouse.models import queries as models
+from tillhouse.models.lineage import PlannedStar
 from tillhouse.operators import changes, sizing, skew
 from tillhouse.operators.frames import literal_rows
 from tillhouse.plans import effects, export
 from tillhouse.plans import queries as jobs
 from tillhouse.quality import advisories
 from tillhouse.quality import queries as quality
+from tillhouse.reports.measures import measure
 from tillhouse.schemas import GOLD
+from tillhouse.scratch import written
 from tillhouse.sources.warehouse import Warehouse
 
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -141,3 +144,11 @@ def test_facts_are_put_in_date_order_in_bounded_tasks(spark, folder):
     transactions = screening.sound_transactions(spark.read.parquet(f"{folder}/till_feed.parquet"))
     plan = physical_plan(gold.in_date_order(transactions))
     assert re.search(r"rangepartitioning\(date_day.*, 13\), REPARTITION_BY_NUM", plan)
+
+
+def test_only_returned_lines_look_up_whether_their_order_is_a_purchase(spark):
+    star = PlannedStar(feeds(spark, [sale("A"), sale("B", "1x TEA|-1x BUN"), sale("C", "-1x TEA")]))
+    stored = {name: written(star[name]) for name in ("fct_orders", "fct_order_items")}
+    report = measure(stored, ["fractional_orders"], by=["item_code"])
+    assert re.search(r"LeftOuter.*Filter NOT \(is_return", physical_plan(report), re.DOTALL)
+    assert dict(report.collect()) == {"TEA": 1.5, "BUN": 0.5}
