@@ -9,6 +9,7 @@ from tillhouse import scratch
 from tillhouse.models import gold, silver
 from tillhouse.models.lineage import PlannedWarehouse, plan_warehouse, with_replaced
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.sizing import small_tasks
 from tillhouse.quality import deliveries, reconciliation, rules
 from tillhouse.quality.checks import Check, outcomes_frame, run_checks
 from tillhouse.quality.suite import check_feeds, checks_named
@@ -138,7 +139,9 @@ def check_fraction_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose revenue differs from the sum of their transaction's lines."""
     tables = plan_warehouse(spark, data_dir).store(spark, ["fct_order_items"])
-    return reconciliation.order_total_mismatches(tables["fct_orders"], tables["fct_order_items"])
+    orders, lines = tables["fct_orders"], tables["fct_order_items"]
+    with small_tasks(tables["till_feed"]):
+        return scratch.written(reconciliation.order_total_mismatches(orders, lines))
 
 
 def warn_unknown_items(spark: SparkSession, data_dir: str) -> DataFrame:
