@@ -105,6 +105,7 @@ def test_a_stuck_id_is_netted_before_it_is_shuffled(spark, monkeypatch):
         (quality.delivery_gate, "quality.deliveries.failure_counters"),
         (quality.quality_report, "quality.suite.run_checks"),
         (quality.check_order_totals, "quality.reconciliation.order_total_mismatches"),
+        (quality.check_relationships, "quality.queries._listing"),
     ],
 )
 def test_checks_run_in_small_tasks_and_leave_the_settings_as_they_were(spark, folder, query, step):

@@ -66,13 +66,15 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # An id has an order exactly if it has a line, so the earlier facts need not be built.
     parents = with_replaced(earlier, {"fct_orders": earlier["stg_pos_order_items"]})
-    current = PlannedWarehouse(feeds).store(spark, ["fct_order_items", "fct_orders"])
+    current = PlannedWarehouse(feeds)
 
     def orphans(check: Check) -> DataFrame:
         child, parent = check.reads
         return check.violations({child: current[child], parent: parents[parent]})
 
-    return _listing("relationships", "missing_value", orphans)
+    with small_tasks(feeds["till_feed"]):
+        current.store(spark, ["fct_order_items", "fct_orders"])
+        return scratch.written(_listing("relationships", "missing_value", orphans))
 
 
 def check_table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
