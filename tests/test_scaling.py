@@ -45,6 +45,7 @@ def folder(tmp_path, monkeypatch):
         quality.reconcile_revenue,
         step_traces.line_amounts,
         step_traces.net_unknown_lines,
+        models.fct_order_items,
     ],
 )
 def test_transactions_are_dealt_into_as_many_tasks_as_they_fill(spark, folder, query):
