@@ -9,7 +9,7 @@ import pytest
 from tests.support import MENU, bag, by_sql, feed, feeds, physical_plan, sale, write_feed_folder
 from tillhouse.models import gold, screening, silver, step_traces
 from tillhouse.models import queries as models
-from tillhouse.models.lineage import PlannedStar
+from tillhouse.models.lineage import PlannedStar, plan_warehouse
 from tillhouse.operators import changes, sizing, skew
 from tillhouse.operators.frames import literal_rows
 from tillhouse.plans import effects, export
@@ -155,3 +155,29 @@ def test_only_returned_lines_look_up_whether_their_order_is_a_purchase(spark):
     report = measure(stored, ["fractional_orders"], by=["item_code"])
     assert re.search(r"LeftOuter.*Filter NOT \(is_return", physical_plan(report), re.DOTALL)
     assert dict(report.collect()) == {"TEA": 1.5, "BUN": 0.5}
+
+
+def lines_from_stored_silver(spark, folder):
+    stored = ["stg_pos_orders", "stg_pos_order_items"]
+    return plan_warehouse(spark, folder).store(spark, stored)["fct_order_items"]
+
+
+@pytest.mark.parametrize(
+    ("query", "name"),
+    [
+        (quality.reconcile_quantity, "reconcile_quantity"),
+        (models.stg_pos_order_items, "stg_pos_order_items"),
+        (lines_from_stored_silver, "fct_order_items"),
+    ],
+)
+def test_long_baskets_get_as_many_tasks_as_their_lines_fill(
+    spark, tmp_path, monkeypatch, query, name
+):
+    monkeypatch.setattr(sizing, "MAX_TASK_LINES", 100)
+    basket = "|".join(["1x TEA", *(f"2x C{n}" for n in range(49))])
+    till = [*(sale(f"T{n}", basket) for n in range(20)), sale("T0", None), sale(None)]
+    folder = str(write_feed_folder(tmp_path, till_feed=till, catalog_feed=MENU))
+    result = query(spark, folder)
+    tasks = re.findall(r"Exchange hashpartitioning\(tx_id.*, (\d+)\),", physical_plan(result))
+    assert set(tasks) == {"11"}
+    assert bag(result) == bag(by_sql(folder, name))

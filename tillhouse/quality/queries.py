@@ -85,7 +85,7 @@ def check_table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    tables.store(spark, [*STAR_TABLES, "stg_pos_orders"], as_stored)
+    tables.store(spark, [*STAR_TABLES, *_SHARED_TABLES], as_stored)
     audited = {**STAR_TABLES, "catalog_feed": DIM_ITEM, "stg_pos_orders": FCT_ORDERS}
     return union_all(
         rules.audit_table(tables[name], declared).select(F.lit(name).alias("table_name"), "*")
