@@ -1,6 +1,7 @@
 """More data must mean more tasks instead of larger ones, and no needless bytes moved."""
 
 import re
+from decimal import Decimal
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -181,3 +182,24 @@ def test_long_baskets_get_as_many_tasks_as_their_lines_fill(
     tasks = re.findall(r"Exchange hashpartitioning\(tx_id.*, (\d+)\),", physical_plan(result))
     assert set(tasks) == {"11"}
     assert bag(result) == bag(by_sql(folder, name))
+
+
+@pytest.fixture
+def stuck_folder(tmp_path, monkeypatch):
+    """Feeds that fill 13 tasks, in which one id and the missing id are too frequent for a task."""
+    monkeypatch.setattr(sizing, "MAX_TASK_ROWS", 9)
+    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 20)
+    stuck = [sale("S", at=f"2026-03-02 09:00:0{n % 3}") for n in range(31)]
+    till = [*SALES, *stuck, *[sale(None, "1x NEW|2x OLD")] * 30]
+    return str(write_feed_folder(tmp_path / "feeds", till_feed=till, catalog_feed=MENU))
+
+
+def shuffles_above_the_union(df):
+    return re.findall(r"\bExchange .*", physical_plan(df).split("Union")[0])
+
+
+def test_a_stuck_id_does_not_send_all_shares_through_another_shuffle(spark, stuck_folder):
+    sums = quality.check_fraction_sums(spark, stuck_folder)
+    assert shuffles_above_the_union(sums) == []
+    assert sums.collect() == [("S", Decimal("1.0013"))]

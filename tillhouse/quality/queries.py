@@ -135,7 +135,9 @@ def trace_reconciliation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_fraction_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions whose line fractions don't add up to one."""
-    return _assertion(spark, data_dir, "check_fraction_sums")
+    (check,) = checks_named("check_fraction_sums")
+    tables = plan_warehouse(spark, data_dir)
+    return tables.per_transaction(lambda lines: check.violations({check.table: lines}))
 
 
 def check_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
