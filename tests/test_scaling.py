@@ -203,3 +203,9 @@ def test_a_stuck_id_does_not_send_all_shares_through_another_shuffle(spark, stuc
     sums = quality.check_fraction_sums(spark, stuck_folder)
     assert shuffles_above_the_union(sums) == []
     assert sums.collect() == [("S", Decimal("1.0013"))]
+
+
+def test_a_stuck_id_does_not_send_all_orders_through_another_shuffle(spark, stuck_folder):
+    orders = models.fct_orders(spark, stuck_folder)
+    assert shuffles_above_the_union(orders) == []
+    assert bag(orders) == bag(by_sql(stuck_folder, "fct_orders"))
