@@ -209,3 +209,10 @@ def test_a_stuck_id_does_not_send_all_orders_through_another_shuffle(spark, stuc
     orders = models.fct_orders(spark, stuck_folder)
     assert shuffles_above_the_union(orders) == []
     assert bag(orders) == bag(by_sql(stuck_folder, "fct_orders"))
+
+
+@pytest.mark.parametrize("query", [step_traces.net_unknown_lines, step_traces.line_amounts])
+def test_frequent_ids_do_not_send_all_lines_through_another_shuffle(spark, stuck_folder, query):
+    lines = query(spark, stuck_folder)
+    assert shuffles_above_the_union(lines) == []
+    assert bag(lines) == bag(by_sql(stuck_folder, query.__name__))

@@ -7,7 +7,7 @@ from tillhouse.functions import baskets, times
 from tillhouse.models import gold, silver
 from tillhouse.models.lineage import plan_star, plan_warehouse
 from tillhouse.operators import dimensions
-from tillhouse.operators.sizing import tasks_for
+from tillhouse.operators.sizing import reduce_per_key
 from tillhouse.operators.timeline import day_spine
 from tillhouse.sources.feeds import read_feed
 
@@ -41,9 +41,15 @@ def lookup_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_unknown_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines once all unlisted codes of a transaction are netted into one."""
-    tasks = tasks_for(read_feed(spark, data_dir, "till_feed"))
-    lines = lookup_with_fallback(spark, data_dir).repartition(tasks, "tx_id")
-    return dimensions.net_quantities(lines, _LINE_KEY)
+    tables = plan_warehouse(spark, data_dir)
+    till, items = tables["brz_pos_system"], tables["dim_item"]
+    tasks = silver.basket_tasks(till)
+
+    def netted_twice(rows: DataFrame) -> DataFrame:
+        conformed = gold.conform_items(silver.basket_lines(rows), items)
+        return dimensions.net_quantities(conformed.repartition(tasks, "tx_id"), _LINE_KEY)
+
+    return reduce_per_key(silver.till_baskets(till), ["tx_id"], netted_twice, tasks)
 
 
 def line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
