@@ -216,3 +216,22 @@ def test_frequent_ids_do_not_send_all_lines_through_another_shuffle(spark, stuck
     lines = query(spark, stuck_folder)
     assert shuffles_above_the_union(lines) == []
     assert bag(lines) == bag(by_sql(stuck_folder, query.__name__))
+
+
+@pytest.mark.parametrize("query", [models.fct_order_items, step_traces.line_amounts])
+@pytest.mark.parametrize(("rows", "join"), [(4, "BroadcastHashJoin"), (3, "ShuffledHashJoin")])
+def test_lines_are_never_sorted_by_item(spark, stuck_folder, monkeypatch, query, rows, join):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", rows)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lines = query(session, stuck_folder)
+    joins = re.findall(r"(\w+Join) \[item_code.*(?:Inner|LeftOuter)", physical_plan(lines))
+    assert set(joins) == {join}
+    assert bag(lines) == bag(by_sql(stuck_folder, query.__name__))
+
+
+def test_lines_return_to_bounded_tasks_after_meeting_a_large_catalog(spark, folder, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 3)
+    plan = physical_plan(models.fct_order_items(spark, folder))
+    shuffles = re.findall(r"Exchange hashpartitioning\(tx_id.*, (\d+)\), (\w+)", plan)
+    assert shuffles == [("13", "REPARTITION_BY_NUM")] * 4

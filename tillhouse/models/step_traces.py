@@ -7,7 +7,7 @@ from tillhouse.functions import baskets, times
 from tillhouse.models import gold, silver
 from tillhouse.models.lineage import plan_star, plan_warehouse
 from tillhouse.operators import dimensions
-from tillhouse.operators.sizing import reduce_per_key
+from tillhouse.operators.sizing import as_lookup, reduce_per_key
 from tillhouse.operators.timeline import day_spine
 from tillhouse.sources.feeds import read_feed
 
@@ -42,7 +42,7 @@ def lookup_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def net_unknown_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines once all unlisted codes of a transaction are netted into one."""
     tables = plan_warehouse(spark, data_dir)
-    till, items = tables["brz_pos_system"], tables["dim_item"]
+    till, items = tables["brz_pos_system"], as_lookup(tables["dim_item"])
     tasks = silver.basket_tasks(till)
 
     def netted_twice(rows: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def net_unknown_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The netted lines with their price, revenue and return flag, before they meet a header."""
-    items = plan_warehouse(spark, data_dir)["dim_item"]
+    items = as_lookup(plan_warehouse(spark, data_dir)["dim_item"])
     priced = gold.price_lines(net_unknown_lines(spark, data_dir), items)
     return priced.select(*_LINE_KEY, "quantity", "is_return", "unit_price", "line_revenue")
 
